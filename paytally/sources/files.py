@@ -9,8 +9,7 @@ class Location:
     """A file or folder, addressed as Spark addresses it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -39,3 +38,10 @@ class Location:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"Another run has written {target.toString()}")
+
+    def make_temporary_folder(self, prefix: str) -> str:
+        """Make a folder with a new, random name inside this one. It is removed when the application ends."""
+        folder = self._system.makeQualified(self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}"))
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)
+        return folder.toString()

@@ -59,6 +59,9 @@ def write_sources(sources: Mapping[str, DataFrame], folder: str) -> None:
 
 def stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A source or feed as a stream of the files that are added to it."""
+    folder = current_folder(spark, root)
+    if not Location(spark, source_path(folder, name)).exists():
+        raise FileNotFoundError(f"There is no {source_path(folder, name)} to stream from")
     # A file stream must be given a folder or a pattern; the braces let the table be a single file too.
-    pattern = f"{current_folder(spark, root)}/{{{table_name(name)}.parquet}}"
+    pattern = f"{folder}/{{{table_name(name)}.parquet}}"
     return spark.readStream.schema(ddl(name)).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(pattern)

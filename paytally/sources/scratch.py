@@ -1,34 +1,30 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
-import atexit
-import functools
-import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally.sources.files import Location
 
-@functools.cache
-def _folder_on_this_machine() -> str:
-    folder = tempfile.mkdtemp(prefix="paytally-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{folder}"
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
-        return named.rstrip("/")
+        return named
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    return _folder_on_this_machine()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, in this application's own folder."""
-    application = spark.conf.get("spark.app.id")
-    return f"{_shared_folder(spark)}/paytally-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    shared, application = _shared_folder(spark), spark.conf.get("spark.app.id")
+    if (shared, application) not in _own_folders:
+        _own_folders[shared, application] = Location(spark, shared).make_temporary_folder("paytally")
+    return f"{_own_folders[shared, application]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
