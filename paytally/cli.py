@@ -76,6 +76,13 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(refresh.backfill_mart_months(spark, args.landing, args.mart, args.first_month, args.last_month))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rewrite a stored table that has gathered many appends or upserts, while no job is writing to it."""
+    (folder,) = Table(spark, args.table).compact().folders_in_use()
+    print(folder)
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run any named query and show its first rows."""
     query = QUERIES[args.name]
@@ -102,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, "landing", "out")
     command("run", _run, "raw", "out")
     command("backfill", _backfill, "landing", "mart", "first_month", "last_month")
+    command("compact", _compact, "table")
     for sampler in (command("sample", _sample, "source", "out"), command("check-sample", _check_sample, "raw", "out")):
         sampler.add_argument("--orders", type=int, default=extracts.SAMPLE_ORDERS)
         sampler.add_argument("--seed", type=int, default=extracts.SEED)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money
-from paytally.models.dimensions import buyer_orders
+from paytally.models.dimensions import purchases
 from paytally.models.reconciliation import order_balances
 from paytally.models.staging import stg_orders
 from paytally.operators.allocation import allocate
@@ -64,7 +64,7 @@ def match_strays(balances: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _open_entries(balances: DataFrame, orders_with_buyers: DataFrame) -> DataFrame:
-    """Unexplained surpluses as funds and unexplained shortfalls as claims, each identified so as to sort oldest first."""
+    """Unexplained surpluses as funds and shortfalls as claims, each identified so as to sort oldest first."""
     placed = orders_with_buyers.selectExpr("order_id", "ordered_at", "customer_unique_id AS buyer", "TRUE AS is_known")
     breaks = balances.where("recon_status NOT IN ('reconciled', 'voucher_reduced') AND paid_minus_value != 0")
     entry = "struct(ordered_at, order_id, buyer, is_known IS NOT NULL AS is_known)"
@@ -87,8 +87,10 @@ def match_splits(balances: DataFrame, orders_with_buyers: DataFrame) -> DataFram
     remaining = materialize(_open_entries(balances, orders_with_buyers))
     transfers = []
     for rule, pool in POOLING_RULES.items():
-        entries = remaining.selectExpr("*", "coalesce(fund, claim) AS entry").selectExpr(f"{pool} AS pool", *remaining.columns)
-        outcome = materialize(allocate(entries.where("pool IS NOT NULL"), ["pool"]).unionByName(entries.where("pool IS NULL")))
+        entries = remaining.withColumn("entry", F.coalesce("fund", "claim"))
+        pooled = entries.selectExpr(f"{pool} AS pool", *remaining.columns)
+        moves = allocate(pooled.where("pool IS NOT NULL"), ["pool"])
+        outcome = materialize(moves.unionByName(pooled.where("pool IS NULL")))
         transfers.append(outcome.where(is_transfer).withColumn("match_rule", F.lit(rule)))
         remaining = outcome.where(f"NOT ({is_transfer})").drop("pool")
     rows = stack([*transfers, remaining.withColumn("match_rule", F.lit("unexplained"))])
@@ -108,4 +110,4 @@ def stray_payment_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def split_payment_matching(spark: SparkSession, root: str) -> DataFrame:
     """Many-to-many matches in which stray or surplus payments together settle short orders."""
-    return match_splits(order_balances(spark, root), buyer_orders(spark, root))
+    return match_splits(order_balances(spark, root), purchases(spark, root))

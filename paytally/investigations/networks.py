@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money
-from paytally.models.dimensions import buyer_orders
+from paytally.models.dimensions import purchases
 from paytally.models.reconciliation import FLAGGED, TOLERANCE, UNDERPAID, order_balances
 from paytally.models.staging import stg_order_items, stg_order_reviews
 from paytally.operators.components import linked_groups
 from paytally.operators.joins import lookup
 from paytally.operators.rows import stack
-from paytally.sources.scratch import materialize
+from paytally.sources.scratch import materialize, reusable
 
 _STEPS_PER_PLAN = 3
 
@@ -29,7 +29,9 @@ def net_linked_orders(reviews: DataFrame, balances: DataFrame) -> DataFrame:
     return lookup(members, groups, "component").selectExpr("* EXCEPT (component)", nets_out)
 
 
-def bundle_shortfalls(balances: DataFrame, orders_with_buyers: DataFrame, items: DataFrame, one_in: int = 10) -> DataFrame:
+def bundle_shortfalls(
+    balances: DataFrame, orders_with_buyers: DataFrame, items: DataFrame, one_in: int = 10
+) -> DataFrame:
     """One row per underpaid order, with the network of underpaid orders that suspect parties connect it to.
 
     A buyer or seller is suspect if at least one in ``one_in`` of its orders is underpaid.
@@ -50,6 +52,24 @@ def bundle_shortfalls(balances: DataFrame, orders_with_buyers: DataFrame, items:
     return lookup(members, networks, "component").drop("component", "shortfall")
 
 
+def _numbered(nodes: DataFrame, name: str) -> DataFrame:
+    """Give each node a number that is cheaper to shuffle than its id. Storing them fixes the numbers."""
+    return materialize(nodes.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _trade_graph(balances: DataFrame, orders_with_buyers: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered sellers with their direct risk, and one edge ``(buyer, seller, base)`` per trading pair."""
+    placed = reusable(orders_with_buyers.select("order_id", "customer_unique_id").dropna())
+    outcomes = placed.join(balances, "order_id", "left").groupBy("customer_unique_id")
+    buyers = _numbered(outcomes.agg(F.expr(f"count_if({UNDERPAID}) / count(*) AS base")), "buyer")
+    trades = lookup(items.select("order_id", "seller_id").dropna(), placed, "order_id", "inner")
+    pairs = lookup(trades.drop("order_id").distinct(), buyers, "customer_unique_id", "inner")
+    pairs = materialize(pairs.drop("customer_unique_id"))
+    direct = pairs.groupBy("seller_id").agg(F.expr("count(*) AS buyer_count"), F.expr("avg(base) AS direct_risk"))
+    sellers = _numbered(direct, "seller")
+    return sellers, materialize(lookup(pairs, sellers, "seller_id", "inner").select("buyer", "seller", "base"))
+
+
 def spread_risk(
     balances: DataFrame, orders_with_buyers: DataFrame, items: DataFrame, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
@@ -57,20 +77,17 @@ def spread_risk(
 
     A buyer's base risk is the underpaid share of their orders. In each pass a seller takes the mean score of
     its buyers; then a buyer takes ``restart`` of their base risk and the rest from the mean of their sellers.
+    The passes of one plan share the shuffles of the edges.
     """
-    placed = orders_with_buyers.where("customer_unique_id IS NOT NULL").selectExpr("order_id", "customer_unique_id AS buyer")
-    base = placed.join(balances, "order_id", "left").groupBy("buyer").agg(F.expr(f"count_if({UNDERPAID}) / count(*) AS base"))
-    pairs = lookup(items.select("order_id", "seller_id").dropna(), placed, "order_id", "inner").select("buyer", "seller_id")
-    edges = materialize(lookup(pairs.distinct(), base, "buyer", "inner"))
-    direct = edges.groupBy("seller_id").agg(F.expr("count(*) AS buyer_count"), F.expr("avg(base) AS direct_risk"))
-    sellers = direct.selectExpr("seller_id", "direct_risk AS score")
+    sellers, edges = _trade_graph(balances, orders_with_buyers, items)
+    scores = sellers.selectExpr("seller", "direct_risk AS score")
+    blended = F.expr(f"{float(restart)}D * max(base) + {1 - float(restart)}D * avg(score) AS score")
     for step in range(1, steps):
-        blended = f"{float(restart)}D * max(base) + {1 - float(restart)}D * avg(score) AS score"
-        buyers = lookup(edges, sellers, "seller_id", "inner").groupBy("buyer").agg(F.expr(blended))
-        sellers = lookup(edges, buyers, "buyer", "inner").groupBy("seller_id").agg(F.expr("avg(score) AS score"))
+        buyers = lookup(edges, scores, "seller", "inner").groupBy("buyer").agg(blended)
+        scores = lookup(edges, buyers, "buyer", "inner").groupBy("seller").agg(F.expr("avg(score) AS score"))
         if step % _STEPS_PER_PLAN == 0:
-            sellers = materialize(sellers)
-    return direct.join(sellers.withColumnRenamed("score", "spread_risk"), "seller_id")
+            scores = materialize(scores)
+    return sellers.join(scores.withColumnRenamed("score", "spread_risk"), "seller").drop("seller")
 
 
 def linked_order_netting(spark: SparkSession, root: str) -> DataFrame:
@@ -80,9 +97,9 @@ def linked_order_netting(spark: SparkSession, root: str) -> DataFrame:
 
 def shortfall_networks(spark: SparkSession, root: str) -> DataFrame:
     """Underpaid orders bundled into cases through buyers and sellers with frequent shortfalls."""
-    return bundle_shortfalls(order_balances(spark, root), buyer_orders(spark, root), stg_order_items(spark, root))
+    return bundle_shortfalls(order_balances(spark, root), purchases(spark, root), stg_order_items(spark, root))
 
 
 def seller_risk_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Sellers scored by their exposure to underpayment."""
-    return spread_risk(order_balances(spark, root), buyer_orders(spark, root), stg_order_items(spark, root))
+    return spread_risk(order_balances(spark, root), purchases(spark, root), stg_order_items(spark, root))

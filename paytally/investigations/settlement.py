@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money
-from paytally.models.reconciliation import FLAGGED, order_balances
+from paytally.models.reconciliation import FLAGGED, balance_orders
 from paytally.models.staging import stg_order_items, stg_order_payments
 from paytally.operators.allocation import allocate
 from paytally.operators.joins import lookup
@@ -24,12 +24,12 @@ def apply_payments_to_lines(items: DataFrame, payments: DataFrame) -> DataFrame:
     return moves.selectExpr("order_id", "fund AS payment_number", "claim AS item_number", "amount")
 
 
-def attribute_gaps(items: DataFrame, balances: DataFrame) -> DataFrame:
+def attribute_gaps(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Each seller's part of the shortfalls and surpluses of its orders, in proportion to the value of its lines."""
-    lines = items.where("order_id IS NOT NULL").withColumn("cents", money.cents("price + freight")).where("cents > 0")
-    sales = lines.groupBy("order_id", "seller_id").agg(F.expr("sum(cents) AS cents"))
-    order_totals = lines.groupBy("order_id").agg(F.expr("sum(cents) AS order_cents"))
-    breaks = balances.where(FLAGGED).select("order_id", "paid_minus_value").join(order_totals, "order_id")
+    lines = items.where("order_id IS NOT NULL").withColumn("cents", money.cents("price + freight"))
+    sales = lines.where("cents > 0").groupBy("order_id", "seller_id").agg(F.expr("sum(cents) AS cents"))
+    balances = balance_orders(lines, payments, F.expr("sum(greatest(cents, 0)) AS order_cents"))
+    breaks = balances.where(FLAGGED).select("order_id", "paid_minus_value", "order_cents")
     part = "cents / order_cents * abs(paid_minus_value)"
     return lookup(sales, breaks, "order_id").groupBy("seller_id").agg(
         F.expr("count(*) AS order_count"),
@@ -47,4 +47,4 @@ def payment_line_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_gap_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Each order's shortfall or surplus shared among its sellers, for settlement."""
-    return attribute_gaps(stg_order_items(spark, root), order_balances(spark, root))
+    return attribute_gaps(stg_order_items(spark, root), stg_order_payments(spark, root))

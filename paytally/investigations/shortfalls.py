@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money
-from paytally.models.dimensions import buyer_orders, buyer_timelines
-from paytally.models.reconciliation import UNDERPAID, order_balances
-from paytally.models.staging import stg_order_payments
+from paytally.models.dimensions import buyer_timelines, purchases
+from paytally.models.reconciliation import UNDERPAID, balance_orders, order_balances
+from paytally.models.staging import stg_order_items, stg_order_payments
 from paytally.operators.joins import lookup
 from paytally.operators.ordered import ordered_groups, previous, running_sum
 
 DISCOUNT_PERCENTAGES = (5, 10, 15, 20)
 
 
-def explain_shortfalls(balances: DataFrame, percentages: Sequence[int] = DISCOUNT_PERCENTAGES) -> DataFrame:
+def explain_shortfalls(
+    items: DataFrame, payments: DataFrame, percentages: Sequence[int] = DISCOUNT_PERCENTAGES
+) -> DataFrame:
     """Every underpaid order, marked if its shortfall is within a cent of its freight or of a round discount."""
-    short, price, freight = (money.cents(amount) for amount in ("-paid_minus_value", "items_price", "items_freight"))
-    underpaid = balances.where(UNDERPAID).withColumns({"short": short, "price": price, "freight": freight})
-    discounts = " ".join(f"WHEN abs(100 * short - {int(each)} * price) <= 100 THEN {int(each)}" for each in sorted(percentages))
+    parts = (money.rounded_sum(part).alias(f"items_{part}") for part in ("price", "freight"))
+    underpaid = balance_orders(items, payments, *parts).where(UNDERPAID)
+    amounts = {"short": "-paid_minus_value", "price": "items_price", "freight": "items_freight"}
+    in_cents = underpaid.withColumns({name: money.cents(amount) for name, amount in amounts.items()})
     free_shipping = "abs(short - freight) <= 1"
-    return underpaid.selectExpr("*", f"int(CASE WHEN {free_shipping} THEN NULL {discounts} END) AS discount_percent").selectExpr(
+    discounts = (f"WHEN abs(100 * short - {int(each)} * price) <= 100 THEN {int(each)}" for each in sorted(percentages))
+    discount = F.expr(f"int(CASE WHEN {free_shipping} THEN NULL {' '.join(discounts)} END)")
+    return in_cents.withColumn("discount_percent", discount).selectExpr(
         "order_id",
         "-paid_minus_value AS shortfall",
         "items_price",
@@ -39,8 +44,8 @@ def numbering_holes(payments: DataFrame, balances: DataFrame) -> DataFrame:
     """One row per run of numbers that is missing from an order's payments, beside the order's status and gap."""
     numbered = payments.where("order_id IS NOT NULL AND payment_number >= 1")
     numbers = numbered.select("order_id", "payment_number").distinct()
-    steps = ordered_groups(numbers, ["order_id"], ["payment_number"], census=numbered).scan(before=previous("payment_number"))
-    holes = steps.rows.selectExpr(
+    steps = ordered_groups(numbers, ["order_id"], ["payment_number"], census=numbered)
+    holes = steps.scan(before=previous("payment_number")).rows.selectExpr(
         "order_id", "coalesce(before, 0) + 1 AS first_missing", "payment_number - 1 AS last_missing"
     ).where("first_missing <= last_missing")
     return lookup(holes, balances.select("order_id", "recon_status", "paid_minus_value"), "order_id", "inner")
@@ -49,10 +54,11 @@ def numbering_holes(payments: DataFrame, balances: DataFrame) -> DataFrame:
 def find_repeat_underpayers(orders_with_buyers: DataFrame, balances: DataFrame, least_orders: int = 2) -> DataFrame:
     """The people with several underpaid orders, their total shortfall and their longest unbroken streak."""
     shortfalls = balances.where(UNDERPAID).selectExpr("order_id", "-paid_minus_value AS shortfall")
-    placed = orders_with_buyers.where("customer_unique_id IS NOT NULL").select("customer_unique_id", "ordered_at", "order_id")
+    placed = orders_with_buyers.select("customer_unique_id", "ordered_at", "order_id")
+    timelines = buyer_timelines(placed.where("customer_unique_id IS NOT NULL").join(shortfalls, "order_id", "left"))
     # The underpaid orders of one streak all follow the same number of other orders.
-    timelines = buyer_timelines(placed.join(shortfalls, "order_id", "left")).scan(streak=running_sum("int(shortfall IS NULL)"))
-    streaks = timelines.rows.groupBy("customer_unique_id", "streak").agg(
+    in_streaks = timelines.scan(streak=running_sum("int(shortfall IS NULL)")).rows
+    streaks = in_streaks.groupBy("customer_unique_id", "streak").agg(
         F.expr("count(*) AS orders"),
         F.expr("count(shortfall) AS underpaid"),
         money.total("shortfall").alias("shortfall"),
@@ -70,7 +76,7 @@ def find_repeat_underpayers(orders_with_buyers: DataFrame, balances: DataFrame,
 
 def underpaid_discount_triage(spark: SparkSession, root: str) -> DataFrame:
     """The investigation queue refined: shortfalls that look like free shipping or a discount are marked."""
-    return explain_shortfalls(order_balances(spark, root))
+    return explain_shortfalls(stg_order_items(spark, root), stg_order_payments(spark, root))
 
 
 def payment_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -80,4 +86,4 @@ def payment_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_underpayers(spark: SparkSession, root: str) -> DataFrame:
     """The people who underpay again and again."""
-    return find_repeat_underpayers(buyer_orders(spark, root), order_balances(spark, root))
+    return find_repeat_underpayers(purchases(spark, root), order_balances(spark, root))

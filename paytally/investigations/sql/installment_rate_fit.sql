@@ -5,7 +5,8 @@ WITH points AS (
     JOIN stg_orders USING (order_id)
     WHERE recon_status = 'overpaid_or_interest' AND installments >= 2 AND ordered_at IS NOT NULL
 ), fitted AS (
-    SELECT *, sum(x * y) OVER (PARTITION BY order_month) / sum(x * x) OVER (PARTITION BY order_month) AS slope FROM points
+    SELECT *, sum(x * y) OVER (PARTITION BY order_month) / sum(x * x) OVER (PARTITION BY order_month) AS slope
+    FROM points
 )
 SELECT
     order_month,

@@ -11,6 +11,10 @@ SELECT
     -paid_minus_value AS shortfall,
     items_price,
     items_freight,
-    CASE WHEN is_freight THEN 'free_shipping' WHEN discount > 0 THEN 'percent_discount' ELSE 'unexplained' END AS explanation,
+    CASE
+        WHEN is_freight THEN 'free_shipping'
+        WHEN discount > 0 THEN 'percent_discount'
+        ELSE 'unexplained'
+    END AS explanation,
     if(is_freight, NULL, discount) AS discount_percent
 FROM underpaid

@@ -9,23 +9,27 @@ from paytally.models.rollups import roll_up_items, roll_up_payments
 from paytally.models.staging import stg_order_items, stg_order_payments, stg_orders
 from paytally.operators.joins import lookup
 from paytally.operators.ordered import exact_median
+from paytally.sources.scratch import reusable
 
 
 def card_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders of positive value that were mostly paid by card, with their longest card plan as ``installments``."""
     paid = roll_up_payments(payments).where("dominant_payment_type = 'credit_card' AND total_paid IS NOT NULL")
-    plans = payments.where("payment_type = 'credit_card'").groupBy("order_id").agg(F.expr("max(installments) AS installments"))
+    by_card = payments.where("payment_type = 'credit_card'")
+    plans = by_card.groupBy("order_id").agg(F.expr("max(installments) AS installments"))
     return classify(roll_up_items(items).where("order_value > 0").join(paid, "order_id").join(plans, "order_id"))
 
 
 def profile_interest(cards: DataFrame) -> DataFrame:
     """Per number of installments: how many ``card_orders`` are overpaid, by how much, and their median markup."""
-    plans = cards.groupBy("installments").agg(
+    markup = F.expr(f"if({OVERPAID}, paid_minus_value / order_value, NULL) AS markup")
+    markups = reusable(cards.select("installments", "paid_minus_value", markup))
+    plans = markups.groupBy("installments").agg(
         F.expr("count(*) AS order_count"),
-        F.expr(f"count_if({OVERPAID}) AS overpaid_count"),
-        money.total("paid_minus_value", where=OVERPAID).alias("overpaid_amount"),
+        F.expr("count(markup) AS overpaid_count"),
+        money.total("paid_minus_value", where="markup IS NOT NULL").alias("overpaid_amount"),
     )
-    medians = exact_median(cards.where(OVERPAID), ["installments"], "paid_minus_value / order_value", "median_markup")
+    medians = exact_median(markups.where("markup IS NOT NULL"), ["installments"], "markup", "median_markup")
     return lookup(plans, medians, "installments", nulls_match=True)
 
 
@@ -34,7 +38,7 @@ def fit_monthly_rates(cards: DataFrame, orders: DataFrame) -> DataFrame:
 
     It is the least-squares line through the origin from extra installments to the logarithm of paid over owed.
     """
-    months = orders.where("ordered_at IS NOT NULL").select("order_id", wall_clock.month("ordered_at").alias("order_month"))
+    months = orders.select("order_id", wall_clock.month("ordered_at").alias("order_month")).dropna()
     points = cards.where(f"{OVERPAID} AND installments > 1").selectExpr(
         "order_id", "double(installments - 1) AS x", "ln(total_paid / order_value) AS y"
     )
@@ -62,7 +66,9 @@ def repeated_charges(payments: DataFrame, balances: DataFrame) -> DataFrame:
     overpaid = balances.where(OVERPAID).select("order_id", money.cents("paid_minus_value").alias("gap_cents"))
     surplus = "amount_cents * (charge_count - 1)"
     return lookup(repeats, overpaid, "order_id", "inner").select(
-        *repeats.columns, money.from_cents(surplus).alias("surplus"), F.expr(f"abs({surplus} - gap_cents) <= 1 AS explains_gap")
+        *repeats.columns,
+        money.from_cents(surplus).alias("surplus"),
+        F.expr(f"abs({surplus} - gap_cents) <= 1 AS explains_gap"),
     )
 
 

@@ -6,13 +6,12 @@ out. See Goldstein and Dengel, "Histogram-based Outlier Score" (2012).
 """
 
 import math
-from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money
-from paytally.models.dimensions import buyer_orders
+from paytally.models.dimensions import purchases
 from paytally.models.reconciliation import RECONCILED, balance_orders
 from paytally.models.rollups import PAYMENT_TYPES
 from paytally.models.staging import stg_order_items, stg_order_payments
@@ -30,52 +29,62 @@ TRAITS = {
     "number_of_payments": "log2(payment_row_count)",
     "installments": "installments",
     "mix_of_methods": "methods",
-    "unsound_payment_value": "int(unsound_payments > 0)",
+    "unsound_payment_value": "int(has_unsound_payment)",
     "payment_numbering": "sign(coalesce(last_payment_number, 0) - payment_row_count)",
     "amount_for_this_buyer": "round(log2(try_divide(total_paid * (buyer_orders - 1), buyer_paid - total_paid)))",
 }
 
 
+def _binned(value: str) -> str:
+    return f"if(({value}) IS NULL, NULL, int(least(greatest(floor({value}), -{_LAST_BIN}), {_LAST_BIN})))"
+
+
 def describe_payments(items: DataFrame, payments: DataFrame, orders_with_buyers: DataFrame) -> DataFrame:
     """Each non-null order id once, with its status, its amounts and the bin of every trait."""
-    known_types = ", ".join(f"'{name}'" for name in PAYMENT_TYPES)
-    habits = payments.groupBy("order_id").agg(
+    method_number = F.coalesce(F.array_position(F.lit(list(PAYMENT_TYPES)), F.col("payment_type")), F.lit(0))
+    balances = balance_orders(
+        items,
+        payments.withColumn("method_number", method_number.cast("int")),
         F.expr("max(installments) AS installments"),
-        F.expr(f"bit_or(shiftleft(1, int(coalesce(array_position(array({known_types}), payment_type), 0)))) AS methods"),
-        F.expr("count_if((payment_value > 0) IS NOT TRUE) AS unsound_payments"),
+        F.expr("bit_or(shiftleft(1, method_number)) AS methods"),
+        F.expr("bool_or(if(is_item, NULL, (payment_value > 0) IS NOT TRUE)) AS has_unsound_payment"),
         F.expr("max(payment_number) AS last_payment_number"),
     )
-    relative_gap = "try_divide(paid_minus_value, coalesce(order_value, total_paid)) AS relative_gap"
-    balances = balance_orders(items, payments).selectExpr(
-        "order_id", "recon_status", "total_paid", "paid_minus_value", "payment_row_count", relative_gap
-    )
     buyers = orders_with_buyers.select("order_id", "customer_unique_id")
-    orders = materialize(balances.join(habits, "order_id", "left").join(buyers, "order_id", "left"))
-    spending = orders.groupBy("customer_unique_id").agg(F.expr("count(total_paid) AS buyer_orders"), money.total("total_paid").alias("buyer_paid"))
-    bins = (
-        f"if(({value}) IS NULL, NULL, int(least(greatest(floor({value}), -{_LAST_BIN}), {_LAST_BIN}))) AS {trait}"
-        for trait, value in TRAITS.items()
+    relative_gap = F.expr("try_divide(paid_minus_value, coalesce(order_value, total_paid))")
+    orders = materialize(balances.join(buyers, "order_id", "left")).withColumn("relative_gap", relative_gap)
+    spending = orders.groupBy("customer_unique_id").agg(
+        F.expr("count(total_paid) AS buyer_orders"), money.total("total_paid").alias("buyer_paid")
     )
+    bins = (f"{_binned(value)} AS {trait}" for trait, value in TRAITS.items())
     with_spending = lookup(orders, spending.where("buyer_orders > 1"), "customer_unique_id")
     return with_spending.selectExpr("order_id", "recon_status", "total_paid", "paid_minus_value", *bins)
 
 
+def _histograms(described: DataFrame) -> dict[str, dict[int, int]]:
+    """The orders in each bin of each trait."""
+    counts = described.unpivot([], list(TRAITS), "trait", "bin").dropna().groupBy("trait", "bin").count()
+    histograms = {trait: {} for trait in TRAITS}
+    for trait, number, orders in sorted(counts.collect()):
+        histograms[trait][number] = orders
+    return histograms
+
+
+def _surprise(trait: str, histogram: dict[int, int]) -> str:
+    """SQL for the logarithm of how much rarer an order's bin is than the trait's commonest."""
+    commonest = max(histogram.values(), default=1)
+    bins = (f"WHEN {trait} = {number} THEN {math.log(commonest / orders)!r}D" for number, orders in histogram.items())
+    return f"CASE WHEN {trait} IS NULL THEN 0D {' '.join(bins)} END"
+
+
 def rank_anomalies(described: DataFrame) -> DataFrame:
     """Replace the bins by ``anomaly_score``, the ``main_reason`` for it and ``anomaly_rank``; ties share a rank."""
     described = materialize(described)
-    histograms = defaultdict(dict)
-    for trait, bin_number, orders in described.unpivot([], list(TRAITS), "trait", "bin").dropna().groupBy("trait", "bin").count().collect():
-        histograms[trait][bin_number] = orders
-
-    def surprise(trait: str) -> str:
-        commonest = max(histograms[trait].values(), default=1)
-        bins = " ".join(f"WHEN {trait} = {number} THEN {math.log(commonest / orders)!r}D" for number, orders in sorted(histograms[trait].items()))
-        return f"CASE WHEN {trait} IS NULL THEN 0D {bins} END AS {trait}"
-
     kept = [column for column in described.columns if column not in TRAITS]
+    surprises = (f"{_surprise(trait, histogram)} AS {trait}" for trait, histogram in _histograms(described).items())
     reasons = ", ".join(f"named_struct('surprise', {trait}, 'trait', '{trait}')" for trait in TRAITS)
     score = " + ".join(TRAITS)
-    scored = described.selectExpr(*kept, *map(surprise, TRAITS)).selectExpr(
+    scored = described.selectExpr(*kept, *surprises).selectExpr(
         *kept, f"{score} AS anomaly_score", f"if({score} > 0, greatest({reasons}).trait, NULL) AS main_reason"
     )
     return with_rank(scored, "-anomaly_score", "anomaly_rank")
@@ -83,4 +92,5 @@ def rank_anomalies(described: DataFrame) -> DataFrame:
 
 def payment_anomaly_ranking(spark: SparkSession, root: str) -> DataFrame:
     """All orders, reconciled ones too, ranked by how unusual their payments are."""
-    return rank_anomalies(describe_payments(stg_order_items(spark, root), stg_order_payments(spark, root), buyer_orders(spark, root)))
+    items, payments = stg_order_items(spark, root), stg_order_payments(spark, root)
+    return rank_anomalies(describe_payments(items, payments, purchases(spark, root)))

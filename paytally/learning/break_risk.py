@@ -4,9 +4,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.learning.evaluation import TRAINED_UNTIL, compare, compare_ranking
+from paytally.learning.evaluation import TRAINED_UNTIL, compare, compare_ranking, is_before
 from paytally.learning.linear import LinearModel
-from paytally.models.dimensions import buyer_orders
+from paytally.models.dimensions import purchases
 from paytally.models.reconciliation import FLAGGED, balance_orders
 from paytally.models.staging import stg_order_items, stg_order_payments
 from paytally.operators.joins import lookup
@@ -29,30 +29,37 @@ TERMS = (
 )
 
 
-def describe_orders(items: DataFrame, payments: DataFrame, orders_with_buyers: DataFrame, trained_until: str) -> DataFrame:
+def describe_orders(
+    items: DataFrame, payments: DataFrame, orders_with_buyers: DataFrame, trained_until: str
+) -> DataFrame:
     """One row per dated order that has both sides, with its label ``is_break`` and the inputs of ``TERMS``.
 
     A buyer's record counts their training orders only, and never the order that it describes.
     """
-    lines = items.groupBy("order_id").agg(
-        F.expr("count_if((price >= 0 AND freight >= 0) IS NOT TRUE) AS unsound_lines"), F.expr("max(item_number) AS last_item_number")
-    )
-    plans = payments.groupBy("order_id").agg(
+    balances = balance_orders(
+        items,
+        payments,
+        F.expr("count_if(is_item AND (price >= 0 AND freight >= 0) IS NOT TRUE) AS unsound_lines"),
+        F.expr("max(item_number) AS last_item_number"),
         F.expr("coalesce(max(installments), 0) AS installments"),
-        F.expr("count_if(payment_type <=> 'voucher') AS vouchers"),
-        F.expr("count_if(NOT payment_type <=> 'voucher') AS other_payments"),
+        F.expr("count_if(payment_type = 'voucher') AS vouchers"),
+    )
+    labelled = balances.where("total_paid IS NOT NULL AND order_value IS NOT NULL").selectExpr(
+        "* EXCEPT (total_paid, paid_minus_value, recon_status, payment_row_count, used_voucher)",
+        "payment_row_count - vouchers AS other_payments",
+        f"{FLAGGED} AS is_break",
     )
-    is_training = F.col("ordered_at") < F.lit(trained_until).cast("timestamp_ntz")
-    placed = orders_with_buyers.where("ordered_at IS NOT NULL").select("order_id", "customer_unique_id", is_training.alias("is_training"))
-    outcomes = balance_orders(items, payments).where("total_paid IS NOT NULL AND order_value IS NOT NULL")
-    labelled = outcomes.selectExpr("order_id", "item_count", "order_value", f"{FLAGGED} AS is_break")
-    orders = materialize(labelled.join(lines, "order_id").join(plans, "order_id").join(placed, "order_id"))
+    is_training = is_before("ordered_at", trained_until).alias("is_training")
+    placed = orders_with_buyers.where("ordered_at IS NOT NULL").select("order_id", "customer_unique_id", is_training)
+    orders = materialize(labelled.join(placed, "order_id"))
     records = orders.where("is_training").groupBy("customer_unique_id").agg(
         F.expr("count(*) AS buyer_orders"), F.expr("count_if(is_break) AS buyer_breaks")
     )
-    return lookup(orders, records, "customer_unique_id").withColumns(
-        {"buyer_orders": F.expr("buyer_orders - int(is_training)"), "buyer_breaks": F.expr("buyer_breaks - int(is_training AND is_break)")}
-    )
+    without_own = {
+        "buyer_orders": F.expr("buyer_orders - int(is_training)"),
+        "buyer_breaks": F.expr("buyer_breaks - int(is_training AND is_break)"),
+    }
+    return lookup(orders, records, "customer_unique_id").withColumns(without_own).drop("customer_unique_id")
 
 
 def score_orders(described: DataFrame, model: LinearModel) -> DataFrame:
@@ -60,23 +67,30 @@ def score_orders(described: DataFrame, model: LinearModel) -> DataFrame:
     return described.withColumn("break_probability", 1 / (1 + F.exp(-model.score())))
 
 
-def break_risk_model(spark: SparkSession, root: str, out: str | None = None, trained_until: str = TRAINED_UNTIL) -> DataFrame:
-    """Fit a logistic regression to the earlier orders, and return each later order's probability of a break.
-
-    The baselines are ranking by installments, and always predicting the training share of breaks.
-    """
-    out = out or scratch_folder(spark, "break-risk")
-    orders = describe_orders(stg_order_items(spark, root), stg_order_payments(spark, root), buyer_orders(spark, root), trained_until)
-    model = LinearModel.fit(LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4), orders.where("is_training"), TERMS, "is_break")
-    model.store(spark, f"{out}/model")
-    scored = score_orders(orders, model)
-    later = scored.where("NOT is_training")
-    trained_share, later_share = (f"avg(if({period}, int(is_break), NULL))" for period in ("is_training", "NOT is_training"))
+def _quality(scored: DataFrame) -> DataFrame:
+    """The later orders' ranking beside that by installments, and their error beside that of the training share."""
+    trained_share = "avg(if(is_training, int(is_break), NULL))"
+    later_share = "avg(if(is_training, NULL, int(is_break)))"
     squared_error = compare(
         scored,
         "mean_squared_error",
         "avg(if(is_training, NULL, pow(break_probability - int(is_break), 2)))",
         f"{later_share} * pow(1 - {trained_share}, 2) + (1 - {later_share}) * pow({trained_share}, 2)",
     )
-    Table(spark, f"{out}/quality").replace(compare_ranking(later, "is_break", "break_probability", "installments").union(squared_error))
-    return later.select("order_id", "is_break", "break_probability")
+    ranking = compare_ranking(scored.where("NOT is_training"), "is_break", "break_probability", "installments")
+    return ranking.union(squared_error)
+
+
+def break_risk_model(
+    spark: SparkSession, root: str, out: str | None = None, trained_until: str = TRAINED_UNTIL
+) -> DataFrame:
+    """Fit a logistic regression to the earlier orders, and return each later order's probability of a break."""
+    out = out or scratch_folder(spark, "break-risk")
+    items, payments = stg_order_items(spark, root), stg_order_payments(spark, root)
+    orders = materialize(describe_orders(items, payments, purchases(spark, root), trained_until))
+    estimator = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4)
+    model = LinearModel.fit(estimator, orders.where("is_training"), TERMS, "is_break")
+    model.store(spark, f"{out}/model")
+    scored = score_orders(orders, model)
+    Table(spark, f"{out}/quality").replace(_quality(scored))
+    return scored.where("NOT is_training").select("order_id", "is_break", "break_probability")

@@ -31,7 +31,9 @@ def fit_categories(described: DataFrame) -> DataFrame:
     """One row per fold: each category's size, and the mean and variance of its measures, over all other folds."""
     moments = {"products": "count(*)"}
     for name in MEASURES:
-        moments |= {f"{name}_n": f"count({name})", f"{name}_sum": f"sum({name})", f"{name}_squares": f"sum({name} * {name})"}
+        moments |= {
+            f"{name}_n": f"count({name})", f"{name}_sum": f"sum({name})", f"{name}_squares": f"sum({name} * {name})"
+        }
     own = described.where(_IS_LABELLED).groupBy("category", F.expr("fold AS own_fold"))
     shared = own.agg(*(F.expr(f"{moment} AS {name}") for name, moment in moments.items())).selectExpr(
         "*", f"explode(array_remove(sequence(0, {FOLDS}), own_fold)) AS fold"
@@ -41,7 +43,10 @@ def fit_categories(described: DataFrame) -> DataFrame:
     for name in MEASURES:
         scatter = f"{name}_squares - {name}_sum * {name}_sum / {name}_n"
         variance = f"({scatter} + 2 * {_PRIOR_VARIANCE}D) / {name}_n"
-        fields += [f"if({name}_n > 0, {name}_sum / {name}_n, 0) AS {name}_mean", f"if({name}_n > 0, {variance}, 100) AS {name}_variance"]
+        fields += [
+            f"if({name}_n > 0, {name}_sum / {name}_n, 0) AS {name}_mean",
+            f"if({name}_n > 0, {variance}, 100) AS {name}_variance",
+        ]
     return others.groupBy("fold").agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS categories"))
 
 
@@ -51,8 +56,11 @@ def predict_categories(described: DataFrame, model: DataFrame) -> DataFrame:
         f"coalesce(({name} - c.{name}_mean) * ({name} - c.{name}_mean) / c.{name}_variance + ln(c.{name}_variance), 0)"
         for name in MEASURES
     )
-    likeliest = f"array_max(transform(categories, c -> struct(c.log_size - ({misfits}) / 2 AS score, c.category AS name)))"
-    return lookup(described, model, "fold").selectExpr("product_id", "category", f"{likeliest}.name AS predicted_category")
+    candidate = f"struct(c.log_size - ({misfits}) / 2 AS score, c.category AS name)"
+    likeliest = f"array_max(transform(categories, c -> {candidate}))"
+    return lookup(described, model, "fold").selectExpr(
+        "product_id", "category", f"{likeliest}.name AS predicted_category"
+    )
 
 
 def product_category_inference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -67,5 +75,7 @@ def product_category_inference(spark: SparkSession, root: str, out: str | None =
     tallies = predicted.where(_IS_LABELLED).groupBy("category").agg(
         F.expr("count(*) AS products"), F.expr("count_if(predicted_category = category) AS hits")
     )
-    Table(spark, f"{out}/quality").replace(compare(tallies, "accuracy", "sum(hits) / sum(products)", "max(products) / sum(products)"))
+    Table(spark, f"{out}/quality").replace(
+        compare(tallies, "accuracy", "sum(hits) / sum(products)", "max(products) / sum(products)")
+    )
     return predicted

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators.ordered import ordered_groups, running_sum
@@ -11,6 +11,11 @@ from paytally.operators.ordered import ordered_groups, running_sum
 TRAINED_UNTIL = "2023-10-01"
 
 
+def is_before(moment: str, limit: str) -> Column:
+    """Whether a column's date or time is known and lies before the wall-clock ``limit``; never null."""
+    return (F.col(moment).cast("timestamp_ntz") < F.lit(limit).cast("timestamp_ntz")).eqNullSafe(True)
+
+
 def compare(rows: DataFrame, measure: str, model: str, baseline: str) -> DataFrame:
     """One row of a quality report, from two SQL aggregates."""
     return rows.selectExpr(f"'{measure}' AS measure", f"double({model}) AS model", f"double({baseline}) AS baseline")
@@ -20,7 +25,9 @@ def area_under_curve(rows: DataFrame, label: str, scores: Mapping[str, str]) ->
     """For each named score, the exact chance that a positive row outranks a negative one; ties count half."""
     listed = ", ".join(f"'{name}', double({score})" for name, score in scores.items())
     scored = rows.selectExpr(f"{label} AS label", f"stack({len(scores)}, {listed}) AS (scorer, score)")
-    levels = scored.groupBy("scorer", "score").agg(F.expr("count_if(label) AS positives"), F.expr("count_if(NOT label) AS negatives"))
+    levels = scored.groupBy("scorer", "score").agg(
+        F.expr("count_if(label) AS positives"), F.expr("count_if(NOT label) AS negatives")
+    )
     ranked = ordered_groups(levels, ["scorer"], ["score"]).scan(negatives_so_far=running_sum("negatives")).rows
     wins = "sum(positives * (negatives_so_far - negatives / 2D))"
     return ranked.groupBy("scorer").agg(F.expr(f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS area"))
@@ -29,4 +36,6 @@ def area_under_curve(rows: DataFrame, label: str, scores: Mapping[str, str]) ->
 def compare_ranking(rows: DataFrame, label: str, model: str, baseline: str) -> DataFrame:
     """One row of a quality report, with the area under the ROC curve of two scores."""
     areas = area_under_curve(rows, label, {"model": model, "baseline": baseline})
-    return compare(areas, "area_under_roc", *(f"max(if(scorer = '{name}', area, NULL))" for name in ("model", "baseline")))
+    return compare(
+        areas, "area_under_roc", *(f"max(if(scorer = '{name}', area, NULL))" for name in ("model", "baseline"))
+    )

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.learning.evaluation import TRAINED_UNTIL, compare
+from paytally.learning.evaluation import TRAINED_UNTIL, compare, is_before
 from paytally.learning.linear import LinearModel
 from paytally.models.facts import item_facts
 from paytally.models.staging import stg_products
@@ -28,9 +28,8 @@ def describe_shipments(lines: DataFrame, products: DataFrame) -> DataFrame:
     parcels = products.groupBy("product_id").agg(
         F.expr("max(weight_g) AS weight_g"), F.expr("max(length_cm * height_cm * width_cm) AS volume_cm3")
     )
-    shipped = lines.selectExpr(
-        "order_id", "item_number", "product_id", "freight", "order_date", "customer_state = seller_state AS within_state"
-    )
+    within_state = F.expr("customer_state = seller_state AS within_state")
+    shipped = lines.select("order_id", "item_number", "product_id", "freight", "order_date", within_state)
     return lookup(shipped, parcels, "product_id")
 
 
@@ -39,21 +38,24 @@ def estimate_freight(shipments: DataFrame, model: LinearModel) -> DataFrame:
     return shipments.withColumn("expected_freight", F.greatest(model.score(), F.lit(0.0)))
 
 
-def freight_estimate_model(spark: SparkSession, root: str, out: str | None = None, trained_until: str = TRAINED_UNTIL) -> DataFrame:
+def freight_estimate_model(
+    spark: SparkSession, root: str, out: str | None = None, trained_until: str = TRAINED_UNTIL
+) -> DataFrame:
     """Fit a tariff to the earlier lines, and return the expected freight of all others.
 
     The baseline is the least-squares line from weight alone.
     """
     out = out or scratch_folder(spark, "freight")
-    is_training = (F.col("order_date") < F.to_date(F.lit(trained_until))) & (F.col("freight") >= 0)
+    is_training = is_before("order_date", trained_until) & F.expr("(freight >= 0) IS TRUE")
     described = describe_shipments(item_facts(spark, root), stg_products(spark, root))
-    shipments = materialize(described.withColumn("is_training", is_training.eqNullSafe(True)))
+    shipments = materialize(described.withColumn("is_training", is_training))
     training = shipments.where("is_training")
     model = LinearModel.fit(LinearRegression(solver="normal"), training, TERMS, "freight")
     model.store(spark, f"{out}/model")
     slope, intercept = training.selectExpr("regr_slope(freight, weight_g)", "regr_intercept(freight, weight_g)").first()
     estimated = estimate_freight(shipments.where("NOT is_training"), model)
-    judged = estimated.where("weight_g IS NOT NULL AND freight >= 0").withColumn("by_weight", F.col("weight_g") * slope + intercept)
+    by_weight = F.col("weight_g") * slope + intercept
+    judged = estimated.where("weight_g IS NOT NULL AND freight >= 0").withColumn("by_weight", by_weight)
     errors = (f"sqrt(avg(pow({estimate} - freight, 2)))" for estimate in ("expected_freight", "by_weight"))
     Table(spark, f"{out}/quality").replace(compare(judged, "root_mean_squared_error", *errors))
     return estimated.select("order_id", "item_number", "product_id", "freight", "expected_freight")

@@ -1,4 +1,4 @@
-"""Learning from what customers write: who is unhappy, and what those with a break complain about."""
+"""Recognising unhappy customers from what they write."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -6,20 +6,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.functions import money
-from paytally.learning.evaluation import TRAINED_UNTIL, compare_ranking
-from paytally.models.reconciliation import FLAGGED, order_balances
+from paytally.learning.evaluation import TRAINED_UNTIL, compare_ranking, is_before
 from paytally.models.staging import stg_order_reviews
-from paytally.operators.joins import lookup
-from paytally.operators.rows import top_rows
 from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.tables import Table
 from paytally.sources.versions import current_folder, publishing
 
 HASHED_WORDS = 2**16
-NO_THEME = "(other)"
-# A word must be over-represented by this many standard errors, which chance does to one word in a thousand.
-_CONFIDENCE = 3.09
 
 
 def words(text: str) -> Column:
@@ -45,16 +38,18 @@ def load_review_model(spark: SparkSession, location: str) -> LogisticRegressionM
     return LogisticRegressionModel.load(current_folder(spark, location))
 
 
-def low_review_model(spark: SparkSession, root: str, out: str | None = None, trained_until: str = TRAINED_UNTIL) -> DataFrame:
+def low_review_model(
+    spark: SparkSession, root: str, out: str | None = None, trained_until: str = TRAINED_UNTIL
+) -> DataFrame:
     """Fit a logistic regression to the words of earlier reviews; return how likely each other one is to score 1 or 2.
 
     The baseline is ranking by the length of the message.
     """
     out = out or scratch_folder(spark, "low-reviews")
     written = stg_order_reviews(spark, root).where("comment_message IS NOT NULL").distinct()
-    is_low = F.expr("CASE WHEN review_score BETWEEN 1 AND 5 THEN review_score <= 2 END")
-    is_training = is_low.isNotNull() & (F.col("created_at") < F.lit(trained_until).cast("timestamp_ntz")).eqNullSafe(True)
-    reviews = materialize(written.select("review_id", "order_id", "comment_message", is_low.alias("is_low"), is_training.alias("is_training")))
+    labelled = written.withColumn("is_low", F.expr("CASE WHEN review_score BETWEEN 1 AND 5 THEN review_score <= 2 END"))
+    is_training = (F.isnotnull("is_low") & is_before("created_at", trained_until)).alias("is_training")
+    reviews = materialize(labelled.select("review_id", "order_id", "comment_message", "is_low", is_training))
     training = reviews.where("is_training").selectExpr("comment_message", "double(is_low) AS label")
     model = None
     if not training.isEmpty():
@@ -63,64 +58,7 @@ def low_review_model(spark: SparkSession, root: str, out: str | None = None, tra
         # A freshly fitted model carries its training summary, and with it the session, into every task.
         model = load_review_model(spark, f"{out}/model")
     scored = score_reviews(reviews.where("NOT is_training"), model)
-    Table(spark, f"{out}/quality").replace(compare_ranking(scored, "is_low", "low_probability", "length(comment_message)"))
-    return scored.select("review_id", "order_id", "is_low", "low_probability")
-
-
-def _telling_words(usage: DataFrame, flagged_orders: int, other_orders: int) -> DataFrame:
-    """The words that flagged orders use significantly more than reconciled ones, with the ``strength`` of that."""
-    counts = usage.groupBy("word").agg(F.expr("count_if(is_flagged) AS flagged"), F.expr("count_if(NOT is_flagged) AS other"))
-    cells = [f"({count} + 0.5D)" for count in ("flagged", f"{flagged_orders} - flagged", "other", f"{other_orders} - other")]
-    log_odds_ratio = "ln({} / {} / ({} / {}))".format(*cells)
-    standard_error = f"sqrt({' + '.join(f'1 / {cell}' for cell in cells)})"
-    rated = counts.where("flagged > 1").selectExpr(
-        "word", f"exp({log_odds_ratio}) AS odds_ratio", f"{log_odds_ratio} - {_CONFIDENCE}D * {standard_error} AS strength"
-    )
-    return rated.where("strength > 0")
-
-
-def _commonest(rows: DataFrame, value: str, count: int, name: str) -> DataFrame:
-    """Per theme, the ``count`` values with the most rows, joined by commas."""
-    tallies = rows.groupBy("theme", value).agg(F.expr("count(*) AS uses"))
-    top = top_rows(tallies, ["theme"], [F.desc("uses"), F.length(value), value], count, "place")
-    return top.groupBy("theme").agg(F.expr(f"array_join(sort_array(collect_list(struct(place, {value}))).{value}, ', ') AS {name}"))
-
-
-def complaint_themes(balances: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The recurring themes in the review messages of flagged orders, one row each.
-
-    Most of any review is about the product, so a plain topic model would find product topics. Here reviews
-    of reconciled orders serve as the background. Each flagged order goes to the most telling word that it
-    uses, so words that travel together fall into one theme; orders without any form the theme ``(other)``.
-    """
-    outcomes = balances.selectExpr("order_id", "recon_status", "paid_minus_value", f"{FLAGGED} AS is_flagged")
-    split = reviews.selectExpr("order_id", r"explode(split(comment_message, r'[.!?;\r\n]+')) AS sentence")
-    worded = split.select("order_id", F.array_join(words("sentence"), " ").alias("sentence"))
-    sentences = materialize(lookup(worded, outcomes, "order_id", "inner")).where("sentence != ''")
-    mentions = sentences.selectExpr("*", "explode(array_distinct(split(sentence, ' '))) AS word")
-    usage = mentions.select("order_id", "is_flagged", "word").distinct()
-    orders = sentences.drop("sentence").distinct()
-    telling = materialize(_telling_words(usage, *orders.selectExpr("count_if(is_flagged)", "count_if(NOT is_flagged)").first()))
-
-    used = lookup(usage.where("is_flagged"), telling, "word", "inner")
-    anchors = used.groupBy("order_id").agg(F.expr("max(struct(strength, word, odds_ratio)) AS anchor"))
-    themed = materialize(
-        orders.where("is_flagged").join(anchors, "order_id", "left").selectExpr(
-            "* EXCEPT (anchor)", f"coalesce(anchor.word, '{NO_THEME}') AS theme", "anchor.odds_ratio"
-        )
-    )
-    themes = themed.select("order_id", "theme")
-    quotes = lookup(sentences.where("is_flagged"), themes, "order_id", "inner").where("array_contains(split(sentence, ' '), theme)")
-    summary = themed.groupBy("theme").agg(
-        F.expr("count(*) AS order_count"), money.total("abs(paid_minus_value)").alias("abs_gap"), F.expr("max(odds_ratio) AS odds_ratio")
+    Table(spark, f"{out}/quality").replace(
+        compare_ranking(scored, "is_low", "low_probability", "length(comment_message)")
     )
-    return (
-        summary.join(_commonest(themed, "recon_status", 1, "main_status"), "theme")
-        .join(_commonest(lookup(used, themes, "order_id", "inner"), "word", 5, "top_words"), "theme", "left")
-        .join(_commonest(quotes, "sentence", 1, "typical_sentence"), "theme", "left")
-    )
-
-
-def billing_complaint_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Breaks explained in the customers' own words."""
-    return complaint_themes(order_balances(spark, root), stg_order_reviews(spark, root))
+    return scored.select("review_id", "order_id", "is_low", "low_probability")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money, wall_clock
-from paytally.models.dimensions import buyer_orders
+from paytally.models.dimensions import purchases
 from paytally.models.staging import stg_order_payments
 from paytally.operators.rows import report_frame
 from paytally.sources.scratch import materialize, scratch_folder
@@ -18,9 +18,9 @@ TRAITS = ("recency_days", "order_count", "total_paid")
 
 
 def describe_buyers(orders_with_buyers: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per person with a dated, paid order, holding the ``TRAITS``. Recency counts back from the latest order."""
+    """The ``TRAITS`` of each person with a dated, paid order. Recency counts back from the latest order of all."""
     paid = payments.groupBy("order_id").agg(money.rounded_sum("payment_value").alias("paid")).where("paid > 0")
-    orders = orders_with_buyers.where("customer_unique_id IS NOT NULL AND ordered_at IS NOT NULL").join(paid, "order_id")
+    orders = orders_with_buyers.dropna(subset=["customer_unique_id", "ordered_at"]).join(paid, "order_id")
     people = materialize(
         orders.groupBy("customer_unique_id").agg(
             F.unix_date(wall_clock.day("max(ordered_at)")).alias("last_day"),
@@ -66,11 +66,14 @@ class Segments:
     def assign(self, buyers: DataFrame) -> DataFrame:
         """Add ``segment``, the number of the nearest centre, to described buyers."""
         distances = [
-            " + ".join(f"pow(_point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre)) for centre in self.centres
+            " + ".join(f"pow(_point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+            for centre in self.centres
         ]
         located = buyers.selectExpr("*", f"array({', '.join(self._coordinates())}) AS _point")
         measured = located.selectExpr(*buyers.columns, f"array({', '.join(distances)}) AS _distances")
-        return measured.selectExpr(*buyers.columns, "int(array_position(_distances, array_min(_distances)) - 1) AS segment")
+        return measured.selectExpr(
+            *buyers.columns, "int(array_position(_distances, array_min(_distances)) - 1) AS segment"
+        )
 
     def _coordinates(self) -> list[str]:
         scaling = zip(TRAITS, self.means, self.deviations)
@@ -79,7 +82,7 @@ class Segments:
 
 def buyer_segments(spark: SparkSession, root: str, out: str | None = None, count: int = 5, seed: int = 42) -> DataFrame:
     """Every paying buyer with their recency, frequency, spend and segment."""
-    buyers = describe_buyers(buyer_orders(spark, root), stg_order_payments(spark, root))
+    buyers = describe_buyers(purchases(spark, root), stg_order_payments(spark, root))
     segments = Segments.fit(buyers, count, seed)
     segments.store(spark, f"{out or scratch_folder(spark, 'segments')}/model")
     return segments.assign(buyers)

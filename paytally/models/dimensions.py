@@ -13,6 +13,9 @@ ADDRESS = ("zip_code_prefix", "city", "state")
 MEASURES = ("weight_g", "length_cm", "height_cm", "width_cm")
 UNKNOWN_CATEGORY = "unknown"
 
+# Conflicting rows compare from left to right, so a job that needs only leading columns can leave out the rest.
+PURCHASE_COLUMNS = ("order_id", "customer_id", "order_status", "ordered_at")
+
 
 def collapse_customers(customers: DataFrame) -> DataFrame:
     """One row per person, with the address of their least ``customer_id``; order dates play no role."""
@@ -77,6 +80,12 @@ def buyer_orders(spark: SparkSession, root: str) -> DataFrame:
     return attach_buyers(stg_orders(spark, root), stg_customers(spark, root))
 
 
+def purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Who placed each order and when: ``buyer_orders`` without the address and the delivery times."""
+    people = stg_customers(spark, root).select("customer_id", "customer_unique_id")
+    return attach_buyers(stg_orders(spark, root).select(*PURCHASE_COLUMNS), people)
+
+
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """The customer dimension: order-scoped customer records collapsed to one row per person."""
     return collapse_customers(stg_customers(spark, root))

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.functions import money, wall_clock
-from paytally.models.dimensions import UNKNOWN_CATEGORY, buyer_orders, dim_products, seller_states
-from paytally.models.staging import stg_order_items, stg_sellers
+from paytally.models.dimensions import PURCHASE_COLUMNS, UNKNOWN_CATEGORY, attach_buyers, dim_products, seller_states
+from paytally.models.staging import stg_customers, stg_order_items, stg_orders, stg_sellers
 from paytally.operators.joins import lookup
 from paytally.operators.rows import least_row
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
 
 
-def describe_lines(items: DataFrame, orders_with_buyers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+def describe_lines(
+    items: DataFrame, orders_with_buyers: DataFrame, products: DataFrame, sellers: DataFrame
+) -> DataFrame:
     """Exactly one row per item line, with its date, buyer, category and seller location.
 
     Every dimension is first reduced to one row per key, so that no lookup can multiply a line.
@@ -29,9 +31,8 @@ def describe_lines(items: DataFrame, orders_with_buyers: DataFrame, products: Da
 
 def item_facts(spark: SparkSession, root: str) -> DataFrame:
     """The item fact of the landed sources, computed on demand and not stored."""
-    return describe_lines(
-        stg_order_items(spark, root), buyer_orders(spark, root), dim_products(spark, root), stg_sellers(spark, root)
-    )
+    orders = attach_buyers(stg_orders(spark, root).select(*PURCHASE_COLUMNS), stg_customers(spark, root))
+    return describe_lines(stg_order_items(spark, root), orders, dim_products(spark, root), stg_sellers(spark, root))
 
 
 def fact_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

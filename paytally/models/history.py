@@ -11,14 +11,17 @@ def address_versions(orders_with_buyers: DataFrame) -> DataFrame:
     """One row per run of a person's consecutive orders to the same address; the last is the current one."""
     dated = orders_with_buyers.where("customer_unique_id IS NOT NULL AND ordered_at IS NOT NULL")
     timelines = buyer_timelines(dated.select("customer_unique_id", "ordered_at", "order_id", *ADDRESS))
-    return runs(timelines, ADDRESS, "ordered_at").withColumnsRenamed({"is_last": "is_current", "run_length": "order_count"})
+    return runs(timelines, ADDRESS, "ordered_at").withColumnsRenamed(
+        {"is_last": "is_current", "run_length": "order_count"}
+    )
 
 
 def status_periods(order_updates: DataFrame) -> DataFrame:
     """One row per run of an order's consecutive updates with the same status, however late they arrived."""
     changes = order_updates.select("order_id", "changed_at", "update_id", "order_status").distinct()
     timelines = ordered_groups(changes, ["order_id"], ["changed_at", "update_id"], census=order_updates)
-    return runs(timelines, ["order_status"], "changed_at").drop("is_last").withColumnRenamed("run_length", "update_count")
+    periods = runs(timelines, ["order_status"], "changed_at")
+    return periods.drop("is_last").withColumnRenamed("run_length", "update_count")
 
 
 def customer_address_history(spark: SparkSession, root: str) -> DataFrame:

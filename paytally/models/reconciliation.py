@@ -1,6 +1,6 @@
 """Matching what each order was paid against what it was worth, and classifying the difference."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money, wall_clock
@@ -13,6 +13,8 @@ TOLERANCE = 0.01
 
 # The outcomes of reconciling an order.
 STATUSES = ("reconciled", "missing_items", "missing_payment", "overpaid_or_interest", "underpaid", "voucher_reduced")
+# Stands for the status of an order that is not in the mart, where two states of the mart are compared.
+ABSENT = "absent"
 
 RECONCILED = "recon_status = 'reconciled'"
 FLAGGED = "recon_status != 'reconciled'"
@@ -54,6 +56,18 @@ def classify(totals: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     )
 
 
+def _match_sides(values: DataFrame, paid: DataFrame) -> DataFrame:
+    """The full outer match of the two roll-ups by order id, in which a null id matches nothing.
+
+    Spark forgets how a full join is partitioned, and would shuffle it again to add the orders. United and
+    grouped, the sides stay in the partitions in which they were rolled up.
+    """
+    sides = stack([values, paid])
+    is_unassigned_payment = F.expr("order_id IS NULL AND item_count IS NULL")
+    figures = [F.max(column).alias(column) for column in sides.columns if column != "order_id"]
+    return sides.groupBy("order_id", is_unassigned_payment).agg(*figures).select(*sides.columns)
+
+
 def reconcile(orders: DataFrame, values: DataFrame, paid: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The mart, from staged orders and the two roll-ups.
 
@@ -61,7 +75,7 @@ def reconcile(orders: DataFrame, values: DataFrame, paid: DataFrame, tolerance:
     order id is present without status or month. A repeated order repeats its row, for the rules to find.
     """
     placed = orders.select("order_id", "order_status", "ordered_at")
-    matched = fan_out(values.join(paid, "order_id", "full"), placed, "order_id")
+    matched = fan_out(_match_sides(values, paid), placed, "order_id")
     return classify(matched.withColumn("order_month", wall_clock.month("ordered_at")), tolerance).select(*MART_COLUMNS)
 
 
@@ -74,24 +88,23 @@ def reconcile_sources(orders: DataFrame, items: DataFrame, payments: DataFrame)
     )
 
 
-def balance_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
+def balance_orders(items: DataFrame, payments: DataFrame, *figures: Column) -> DataFrame:
     """Each non-null order id once, with the mart's amounts and status, from staged items and payments.
 
     It leaves out the order's own row and its dominant method, and in return is a single aggregation
     without a join. That is all most analyses need, and it works on streams too.
+
+    ``figures`` are further aggregates that share the shuffle. They see an order's items and payments as
+    rows of one table, which ``is_item`` tells apart; the other side's columns are null.
     """
-    sides = [
-        items.selectExpr("order_id", "1 AS items", "price", "freight"),
-        payments.selectExpr("order_id", "1 AS payments", "payment_value", "payment_type <=> 'voucher' AS is_voucher"),
-    ]
-    totals = stack(sides).where("order_id IS NOT NULL").groupBy("order_id").agg(
-        F.expr("sum(items) AS item_count"),
+    rows = stack([items.withColumn("is_item", F.lit(True)), payments.withColumn("is_item", F.lit(False))])
+    totals = rows.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.expr("sum(if(is_item, 1, NULL)) AS item_count"),
         money.rounded_sum("price + freight").alias("order_value"),
-        F.expr("sum(payments) AS payment_row_count"),
+        F.expr("sum(if(is_item, NULL, 1)) AS payment_row_count"),
         money.rounded_sum("payment_value").alias("total_paid"),
-        F.expr("bool_or(is_voucher) AS used_voucher"),
-        money.rounded_sum("price").alias("items_price"),
-        money.rounded_sum("freight").alias("items_freight"),
+        F.expr("bool_or(if(is_item, NULL, payment_type <=> 'voucher')) AS used_voucher"),
+        *figures,
     )
     return classify(totals)
 

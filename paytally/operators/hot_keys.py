@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.sources.scratch import materialize
+from paytally.operators.rows import report_frame
+from paytally.sources.scratch import reads_little
 
-# Session settings and their defaults.
+# A session setting and its default.
 HOT_KEY_ROWS = ("spark.paytally.hotKeyRows", "200000")
-SMALL_INPUT_BYTES = ("spark.paytally.smallInputBytes", str(16 * 2**20))
 
 # Keys beyond the largest 10,000 each hold under a ten-thousandth of the rows and are processed unsplit.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
+# Slices aim at a fraction of the limit, since both the counts and the range bounds are estimates.
+_SLICES_PER_LIMIT = 8
 
 
 @dataclass(frozen=True)
@@ -26,13 +28,6 @@ class HotKeys:
     slices: int
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from would fit in a single task. Runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return size < int(rows.sparkSession.conf.get(*SMALL_INPUT_BYTES))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more than about ``spark.paytally.hotKeyRows`` rows, or ``None`` if there are none.
 
@@ -44,8 +39,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     limit = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot = materialize(counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS))
-    sampled = hot.agg(F.sum("count")).first()[0]
-    if sampled is None:
+    hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hot:
         return None
-    return HotKeys(hot.select(*keys), min(MAX_SLICES, int(8 * sampled / fraction / limit)))
+    hot_rows = sum(key["count"] for key in hot) / fraction
+    slices = min(MAX_SLICES, int(_SLICES_PER_LIMIT * hot_rows / limit))
+    return HotKeys(report_frame(rows.sparkSession, hot, counts.schema.toDDL()).select(*keys), slices)

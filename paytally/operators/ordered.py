@@ -11,9 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paytally.operators.hot_keys import find_hot_keys, reads_little
+from paytally.operators.hot_keys import find_hot_keys
 from paytally.operators.joins import lookup
-from paytally.sources.scratch import materialize
+from paytally.sources.scratch import materialize, reusable
 
 _UNSLICED = -1
 
@@ -150,12 +150,13 @@ def ordered_groups(
     source of the rows. Without one, the rows are stored first so that they are computed only once.
     """
     positions = [F.expr(expression) for expression in order]
-    if census is None and not reads_little(rows):
-        rows = census = materialize(rows)
-    hot = None if census is None else find_hot_keys(census, keys)
+    if census is None:
+        rows = census = reusable(rows)
+    hot = find_hot_keys(census, keys)
     if hot is None:
         return OrderedGroups(rows, keys, positions, is_sliced=False)
-    hot_rows, other_rows = (lookup(rows, F.broadcast(hot.keys), keys, how, nulls_match=True) for how in ("semi", "anti"))
+    hot_rows = lookup(rows, F.broadcast(hot.keys), keys, "semi", nulls_match=True)
+    other_rows = lookup(rows, F.broadcast(hot.keys), keys, "anti", nulls_match=True)
     # Range bounds are sampled anew by every evaluation, so the slices are stored to fix them.
     sliced = materialize(
         hot_rows.repartitionByRange(hot.slices, *keys, *positions).withColumn("_slice", F.spark_partition_id())
@@ -192,9 +193,7 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
 
     Only the distinct values are scanned, so any number of rows may tie.
     """
-    rows = rows.withColumn("_value", F.expr(value))
-    if not reads_little(rows):
-        rows = materialize(rows)
+    rows = reusable(rows.withColumn("_value", F.expr(value)))
     counts = rows.groupBy("_value").agg(F.expr("count(*) AS _ties"), F.expr("0 AS _all"))
     scanned = ordered_groups(counts, ["_all"], ["_value"]).scan(_through=running_sum("_ties")).rows
     ranks = scanned.selectExpr("_value", f"_through - _ties + 1 AS {name}")

@@ -7,23 +7,38 @@ from paytally.operators.joins import lookup
 from paytally.operators.rows import top_rows
 
 
+def _earliest_arrivals(hashed: DataFrame, size: int) -> DataFrame:
+    """The ``_hash`` and the ``_copy`` number of the ``size`` rows that arrive first in a pseudo-random race.
+
+    Rows that share a hash must arrive independently. The gaps between the arrivals of c such rows are
+    exponential with rates c, c - 1, ..., which yields the earliest ones without listing the rest.
+    """
+    counted = hashed.groupBy("_hash").agg(F.expr("count(*) AS copies"))
+    copies = counted.selectExpr("*", f"explode(sequence(1L, least(copies, {size}L))) AS _copy")
+    uniform = f"(shiftrightunsigned(xxhash64(_hash, _copy), 12) + 0.5D) / {2**52}D"
+    arrival = f"sum(-ln({uniform}) / (copies - _copy + 1)) OVER (PARTITION BY _hash ORDER BY _copy)"
+    return copies.selectExpr("_hash", "_copy", f"{arrival} AS arrival").orderBy("arrival", "_hash", "_copy").limit(size)
+
+
 def draw_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """A uniform sample of exactly ``min(size, all)`` rows, without replacement.
+    """A uniform sample of exactly ``min(size, all)`` rows, without replacement; exact copies count one by one.
 
-    Every row gets a pseudo-random arrival time from its content, and the earliest rows are drawn. Exact
-    copies must arrive independently, so they are counted first. The gaps between the arrivals of c copies
-    are exponential with rates c, c - 1, ..., which yields the earliest ones without listing the rest.
+    The draw is made among hashes of the rows' content, and the drawn rows are fetched afterwards. So
+    eight bytes of each row are shuffled, however wide it is.
     """
     if size < 0:
         raise ValueError("A sample cannot have a negative size")
+    if size == 0:
+        return rows.limit(0)
     columns = [f"c{index}" for index in range(len(rows.columns))]
-    counted = rows.toDF(*columns).groupBy(*columns).agg(F.expr("count(*) AS copies"))
     content = ", ".join(f"{column} IS NULL, {column}" for column in columns)
-    uniform = f"(shiftrightunsigned(xxhash64({int(seed)}L, copy, {content}), 12) + 0.5D) / {2**52}D"
-    gaps = counted.selectExpr("*", f"explode(sequence(1L, least(copies, {max(size, 1)}L))) AS copy")
-    gaps = gaps.selectExpr(*columns, "copy", f"-ln({uniform}) / (copies - copy + 1) AS gap")
-    arrivals = gaps.withColumn("arrival", F.sum("gap").over(Window.partitionBy(*columns).orderBy("copy")))
-    return arrivals.orderBy("arrival", *columns).limit(size).select(*columns).toDF(*rows.columns)
+    hashed = rows.toDF(*columns).selectExpr("*", f"xxhash64({int(seed)}L, {content}) AS _hash")
+    wanted = _earliest_arrivals(hashed, size).groupBy("_hash").agg(F.expr("count(*) AS wanted"))
+    found = lookup(hashed, wanted, "_hash", "inner").groupBy("_hash", "wanted", *columns).count()
+    # Should different rows share a hash, the least of them fill its places.
+    listed = found.selectExpr("*", "explode(sequence(1L, least(count, wanted)))")
+    placed = listed.withColumn("place", F.row_number().over(Window.partitionBy("_hash").orderBy(*columns)))
+    return placed.where("place <= wanted").select(*columns).toDF(*rows.columns)
 
 
 def draw_per_stratum(rows: DataFrame, stratum: str, key: str, size: int, seed: int) -> DataFrame:

@@ -9,6 +9,7 @@ from paytally.operators.rows import report_frame
 from paytally.plans.landing import land_sources
 from paytally.quality.rules import RESULT_SCHEMA, Rule, check_rules
 from paytally.quality.suite import RULES, rules_of
+from paytally.session import side_by_side
 from paytally.sources.landed import landed_sources
 from paytally.sources.schemas import SOURCES, ddl
 from paytally.sources.scratch import scratch_folder
@@ -49,11 +50,17 @@ def build_and_test(
         if due := rules_of(ready, rules):
             results += check_rules(models, due).collect()
         for name in members:
-            broken = sum(result.model == name and not result.passed for result in results) if name in ready else None
-            statuses[name] = "skipped" if name not in ready else "failed" if broken or name in absent else "passed"
+            if name in ready:
+                broken = sum(result.model == name and not result.passed for result in results)
+                statuses[name] = "failed" if broken or name in absent else "passed"
+            else:
+                broken, statuses[name] = None, "skipped"
             report.append((name, layer, statuses[name], len(rules_of([name], rules)), broken))
-    Table(spark, f"{out}/rule_results").replace(report_frame(spark, results, RESULT_SCHEMA))
-    Table(spark, f"{out}/model_statuses").replace(report_frame(spark, report, STATUS_SCHEMA))
+    reports = {
+        "rule_results": report_frame(spark, results, RESULT_SCHEMA),
+        "model_statuses": report_frame(spark, report, STATUS_SCHEMA),
+    }
+    side_by_side(spark, lambda name: Table(spark, f"{out}/{name}").replace(reports[name]), reports)
     return statuses
 
 

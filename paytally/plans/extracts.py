@@ -15,7 +15,7 @@ from paytally.plans.landing import land_files
 from paytally.quality.rules import check_rules
 from paytally.quality.suite import RULES
 from paytally.session import side_by_side
-from paytally.sources.csv_folder import read_csv_folder, read_deliveries, write_csv
+from paytally.sources.csv_folder import read_csv_folder, read_deliveries, sorted_by_source, write_csv
 from paytally.sources.csv_schema import header_columns
 from paytally.sources.csv_text import of_sources, read_text, read_typed, storable_names, text_fields
 from paytally.sources.landed import landed_sources, read_source, write_sources
@@ -70,11 +70,12 @@ def coherent_sample(sources: Sources, order_count: int = SAMPLE_ORDERS, seed: in
 
 def text_sources(files: DataFrame) -> dict[str, DataFrame]:
     """The modelled sources among CSV files, with all their columns as text, so that a copy alters no value."""
-    return {
-        source: read_text(of_sources(files, source), list(columns)).drop("file_id", "source_name").toDF(*storable_names(list(columns)))
-        for source, columns in header_columns(files).items()
-        if source in SOURCES
-    }
+    files = sorted_by_source(files)
+
+    def texts(source: str, names: list[str]) -> DataFrame:
+        return read_text(of_sources(files, source), names).drop("file_id", "source_name").toDF(*storable_names(names))
+
+    return {source: texts(source, list(names)) for source, names in header_columns(files).items() if source in SOURCES}
 
 
 def export_csv(sources: Sources, out: str) -> DataFrame:
@@ -127,7 +128,9 @@ def sample_orders(spark: SparkSession, root: str, order_count: int = SAMPLE_ORDE
 
 
 def _rows_per_link(sample: Sources, names: tuple[str, ...]) -> DataFrame:
-    links = stack(sample[name].selectExpr(f"'{name}' AS source_name", f"{LINK_COLUMNS[name]} AS link_value") for name in names)
+    links = stack(
+        sample[name].selectExpr(f"'{name}' AS source_name", f"{LINK_COLUMNS[name]} AS link_value") for name in names
+    )
     return links.groupBy("source_name", "link_value").agg(F.expr("count(*) AS row_count"))
 
 
@@ -151,18 +154,17 @@ def underpaid_case_extract(spark: SparkSession, root: str, out: str | None = Non
     extract = follow_links(sources, with_keys_in(sources["orders"], cases, "order_id"), cases)
     with publishing(spark, out or scratch_folder(spark, "cases")) as folder:
         write_sources(extract, folder)
-    tallies = stack(
-        rows.selectExpr(f"'{name}' AS source_name", f"{is_kept} AS is_kept")
-        for is_kept, tables in ((False, sources), (True, landed_sources(spark, folder)))
-        for name, rows in tables.items()
-    )
-    counts = tallies.groupBy("source_name").agg(F.expr("count_if(NOT is_kept) AS source_rows"), F.expr("count_if(is_kept) AS kept_rows"))
-    names = report_frame(spark, [(name,) for name in sources], "source_name string")
-    return names.join(counts, "source_name", "left").fillna(0)
+
+    def tally(name: str) -> tuple[str, int, int]:
+        return name, sources[name].count(), read_source(spark, folder, name).count()
+
+    tallies = side_by_side(spark, tally, sources)
+    return report_frame(spark, tallies, "source_name string, source_rows bigint, kept_rows bigint")
 
 
 def reviews_csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export all reviews as CSV with their free text intact, and return what the written files hold."""
     out = out or scratch_folder(spark, "reviews")
     export_csv({"order_reviews": read_source(spark, root, "order_reviews")}, out)
-    return read_typed(read_csv_folder(spark, out), SOURCES["order_reviews"], fractions=True).select(*SOURCES["order_reviews"])
+    columns = SOURCES["order_reviews"]
+    return read_typed(read_csv_folder(spark, out), columns, fractions=True).select(*columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paytally.models.staging import stage
 from paytally.operators.rows import report_frame
 from paytally.session import side_by_side
-from paytally.sources.csv_folder import read_deliveries
+from paytally.sources.csv_folder import read_deliveries, sorted_by_source
 from paytally.sources.csv_schema import landing_columns
 from paytally.sources.csv_text import apply_types, of_sources, read_text, read_typed
 from paytally.sources.landed import source_path
@@ -37,6 +37,7 @@ def land_files(files: DataFrame, landing: str) -> DataFrame:
     values that don't fit their type. The tables replace the earlier ones together, or not at all.
     """
     spark = files.sparkSession
+    files = sorted_by_source(files)
     layout = landing_columns(files)
     if not layout:
         raise FileNotFoundError("There is no CSV file of any known source to land")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytally.functions import wall_clock
 from paytally.operators.joins import lookup
 from paytally.sources.landed import read_source
-from paytally.sources.schemas import SOURCES
+from paytally.sources.schemas import IS_DELETE, SOURCES
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
 
@@ -38,7 +38,10 @@ class ChangeLog:
     def unchanged(self, rows: DataFrame) -> DataFrame:
         """The source's rows in stored form, to start a table from."""
         return rows.selectExpr(
-            "*", "CAST(NULL AS TIMESTAMP_NTZ) AS last_changed_at", "bigint(NULL) AS last_update_id", "FALSE AS is_deleted"
+            "*",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS last_changed_at",
+            "bigint(NULL) AS last_update_id",
+            "FALSE AS is_deleted",
         )
 
     def merge(self, table: Table, updates: DataFrame, batch: int | None = None) -> None:
@@ -58,7 +61,10 @@ class ChangeLog:
 
     def _versions(self, updates: DataFrame) -> DataFrame:
         return updates.selectExpr(
-            *SOURCES[self.source], "changed_at AS last_changed_at", "update_id AS last_update_id", f"{self.is_delete} AS is_deleted"
+            *SOURCES[self.source],
+            "changed_at AS last_changed_at",
+            "update_id AS last_update_id",
+            f"{self.is_delete} AS is_deleted",
         )
 
     def _winners(self, versions: DataFrame) -> DataFrame:
@@ -68,7 +74,12 @@ class ChangeLog:
 
 
 ORDER_LOG = ChangeLog("order_updates", "orders", ("order_id",))
-PAYMENT_LOG = ChangeLog("payment_updates", "order_payments", ("order_id", "payment_sequential"), "change_kind <=> 'delete'")
+PAYMENT_LOG = ChangeLog("payment_updates", "order_payments", ("order_id", "payment_sequential"), IS_DELETE)
+
+
+def corrected_source(spark: SparkSession, root: str, log: ChangeLog) -> DataFrame:
+    """A landed source with its whole change log applied."""
+    return log.apply(read_source(spark, root, log.source), read_source(spark, root, log.feed))
 
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:

@@ -1,11 +1,14 @@
 """Keeping the build going on dirty data by setting rule-breaking orders aside whole."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money
 from paytally.models.catalog import MART, Models
 from paytally.models.rollups import PAYMENT_TYPES
+from paytally.models.staging import staged
 from paytally.operators.joins import lookup
 from paytally.operators.rows import stack
 from paytally.quality.rules import check_rules
@@ -17,16 +20,16 @@ from paytally.sources.tables import Table
 from paytally.sources.versions import publishing
 
 _SOURCES = ("orders", "order_items", "order_payments")
-_VERIFIED_MODELS = ("stg_orders", "stg_order_items", "stg_order_payments", "int_order_values", "int_order_payments", MART)
+_VERIFIED_MODELS = (*(f"stg_{name}" for name in _SOURCES), "int_order_values", "int_order_payments", MART)
 
 
 def orders_to_hold(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order id in the staged sources that would break a rule, with its first reason and its row counts."""
-    known_types = ", ".join(f"'{name}'" for name in PAYMENT_TYPES)
+    has_bad_type = F.isnotnull("payment_type") & ~F.col("payment_type").isin(*PAYMENT_TYPES)
     facts = [
         orders.selectExpr("order_id", "customer_id IS NULL AS lacks_customer"),
         items.selectExpr("order_id", "product_id IS NULL AS lacks_product", "price + freight AS owed"),
-        payments.selectExpr("order_id", f"(payment_type NOT IN ({known_types})) IS TRUE AS has_bad_type", "payment_value"),
+        payments.select("order_id", has_bad_type.alias("has_bad_type"), "payment_value"),
     ]
     ids = stack(facts).groupBy("order_id").agg(
         F.expr("count(lacks_customer) AS order_rows"),
@@ -47,6 +50,13 @@ def orders_to_hold(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
     return ids.selectExpr("order_id", reason, "order_rows", "item_rows", "payment_rows").where("reason IS NOT NULL")
 
 
+def _store_verified_mart(spark: SparkSession, clean_sources: Mapping[str, DataFrame], location: str) -> None:
+    models = Models.over(clean_sources)
+    models[MART] = Table(spark, location).replace(models[MART]).read()
+    if broken := check_rules(models, rules_of(_VERIFIED_MODELS)).where("NOT passed").collect():
+        raise RuntimeError(f"Rules still fail after quarantine: {broken}")
+
+
 def quarantine_bad_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Quarantine every row of each rule-breaking order, store the mart of the rest, and return the held ids.
 
@@ -54,20 +64,14 @@ def quarantine_bad_orders(spark: SparkSession, root: str, out: str | None = None
     the remaining rows or their mart still break a rule.
     """
     out = out or scratch_folder(spark, "quarantine")
-    sources = {name: read_source(spark, root, name) for name in _SOURCES}
-    dirty = Models.over(sources)
-    held = materialize(orders_to_hold(*(dirty[f"stg_{name}"] for name in _SOURCES)))
+    held = materialize(orders_to_hold(*(staged(spark, root, name) for name in _SOURCES)))
     reasons = held.select("order_id", "reason")
 
-    def split(how: str) -> dict[str, DataFrame]:
-        return {name: lookup(rows, reasons, "order_id", how, nulls_match=True) for name, rows in sources.items()}
-
-    def store_clean_mart() -> None:
-        clean = Models.over(split("anti"))
-        clean[MART] = Table(spark, f"{out}/{MART}").replace(clean[MART]).read()
-        if broken := [result for result in check_rules(clean, rules_of(_VERIFIED_MODELS)).collect() if not result.passed]:
-            raise RuntimeError(f"Rules still fail after quarantine: {broken}")
+    def with_reason(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(lookup(read_source(spark, root, name), reasons, "order_id", nulls_match=True))
 
+    judged = side_by_side(spark, with_reason, _SOURCES)
     with publishing(spark, f"{out}/quarantine") as folder:
-        side_by_side(spark, lambda step: step(), [store_clean_mart, lambda: write_sources(split("inner"), folder)])
+        write_sources({name: rows.where("reason IS NOT NULL") for name, rows in judged}, folder)
+        _store_verified_mart(spark, {name: rows.where("reason IS NULL") for name, rows in judged}, f"{out}/{MART}")
     return held

@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money
-from paytally.models.reconciliation import balance_orders, mart_rows, order_balances, reconcile_sources
+from paytally.models.reconciliation import ABSENT, balance_orders, mart_rows, order_balances, reconcile_sources
 from paytally.models.staging import stage, stg_order_items
 from paytally.operators.joins import lookup, with_keys_in
-from paytally.plans.merging import ORDER_LOG, PAYMENT_LOG, ChangeLog
+from paytally.plans.merging import ORDER_LOG, PAYMENT_LOG, corrected_source
 from paytally.sources.landed import read_source
 from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.tables import Table
 
 
-def corrected_source(spark: SparkSession, root: str, log: ChangeLog) -> DataFrame:
-    """A landed source with its whole change log applied."""
-    return log.apply(read_source(spark, root, log.source), read_source(spark, root, log.feed))
-
-
 def refresh_orders(mart: Table, order_ids: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> None:
     """Reconcile some distinct order ids again from current sources; insert, replace or delete their mart rows."""
     theirs = (lookup(source, order_ids, "order_id", "semi") for source in (orders, items, payments))
@@ -48,7 +43,7 @@ def status_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per pair of old and new status between two sets of order balances: its orders and how their money moved."""
     old = before.selectExpr("order_id", "recon_status AS old_status", "paid_minus_value AS old_gap")
     new = after.selectExpr("order_id", "recon_status AS new_status", "paid_minus_value AS new_gap")
-    both = old.join(new, "order_id", "full").fillna({"old_status": "absent", "new_status": "absent", "old_gap": 0, "new_gap": 0})
+    both = old.join(new, "order_id", "full").fillna(ABSENT, ["old_status", "new_status"]).fillna(0)
     return both.groupBy("old_status", "new_status").agg(
         F.expr("count(*) AS order_count"),
         F.expr("count_if(old_gap != new_gap) AS changed_count"),

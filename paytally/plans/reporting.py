@@ -23,7 +23,9 @@ def publish_dashboard(
     return {name: spark.read.schema(panel.schema).parquet(f"{folder}/{name}") for name, panel in panels.items()}
 
 
-def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, selection: Selection = EVERYTHING) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, root: str, out: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Store the mart of the landed sources, publish the dashboard from it and return the headline figures."""
     out = out or scratch_folder(spark, "dashboard")
     mart = Table(spark, f"{out}/mart").replace(mart_rows(spark, root))

@@ -13,7 +13,8 @@ WITH id_rows AS (
             SELECT order_id FROM stg_order_payments
             WHERE payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')
         ) THEN 'bad_payment_type'
-        WHEN order_id IN (SELECT order_id FROM order_totals WHERE total_paid < 0 OR order_value < 0) THEN 'negative_total'
+        WHEN order_id IN (SELECT order_id FROM order_totals WHERE total_paid < 0 OR order_value < 0)
+            THEN 'negative_total'
     END AS reason
     FROM id_rows
 )

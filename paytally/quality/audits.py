@@ -110,10 +110,14 @@ def tie_out(mart: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame
         money.total("total_paid").alias("paid"),
     ).selectExpr("stack(2, 'items', item_rows, owed, 'payments', payment_rows, paid) AS (side, mart_rows, mart_amount)")
     in_sources = stack(
-        rows.agg(F.lit(side).alias("side"), F.expr("count(*) AS source_rows"), money.total(amount).alias("source_amount"))
+        rows.agg(
+            F.lit(side).alias("side"), F.expr("count(*) AS source_rows"), money.total(amount).alias("source_amount")
+        )
         for side, rows, amount in (("items", items, "price + freight"), ("payments", payments, "payment_value"))
     )
-    both = in_sources.join(in_mart, "side").withColumn("amount_difference", money.rounded("mart_amount - source_amount"))
+    both = in_sources.join(in_mart, "side").withColumn(
+        "amount_difference", money.rounded("mart_amount - source_amount")
+    )
     return both.selectExpr(
         "side",
         "source_rows",
@@ -144,7 +148,10 @@ def source_freshness(
 ) -> DataFrame:
     """How old each dated source's newest data is at a given time."""
     return _by_table(
-        {name: freshness(read_source(spark, root, name), column, checked_at, allowed_age) for name, column in DATED_BY.items()}
+        {
+            name: freshness(read_source(spark, root, name), column, checked_at, allowed_age)
+            for name, column in DATED_BY.items()
+        }
     )
 
 

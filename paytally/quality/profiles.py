@@ -50,7 +50,9 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
         partial += [f"count({name}) AS {name}_count", f"hll_sketch_agg({hashed}, {SKETCH_BITS}) AS {name}_sketch"]
         values = f"coalesce(sum({name}_count), 0)"
         estimate = f"least({values}, hll_sketch_estimate(hll_union_agg({name}_sketch)))"
-        columns.append(f"named_struct('column_name', '{name}', 'value_count', {values}, 'distinct_estimate', {estimate})")
+        columns.append(
+            f"named_struct('column_name', '{name}', 'value_count', {values}, 'distinct_estimate', {estimate})"
+        )
     return _by_task_group(rows).agg(*map(F.expr, partial)).selectExpr(f"inline(array({', '.join(columns)}))")
 
 
@@ -91,7 +93,9 @@ def profile_tables(spark: SparkSession, root: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """An estimate of the number of distinct values in every column of every landed source."""
     sources = landed_sources(spark, root).items()
-    return stack(distinct_profile(rows).selectExpr(f"'{table_name(name)}' AS table_name", "*") for name, rows in sources)
+    return stack(
+        distinct_profile(rows).selectExpr(f"'{table_name(name)}' AS table_name", "*") for name, rows in sources
+    )
 
 
 def approx_hot_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -145,4 +145,6 @@ def check_rules(models: Frames, rules: Sequence[Rule]) -> DataFrame:
     # There is one total per rule and per model.
     results = declared.join(F.broadcast(totals.toDF("row_counter", "rows_checked")), "row_counter", "left")
     results = results.join(F.broadcast(totals.toDF("failure_counter", "failures")), "failure_counter", "left")
-    return results.fillna(0).selectExpr("model", "column_name", "rule", "rows_checked", "failures", "failures = 0 AS passed")
+    return results.fillna(0).selectExpr(
+        "model", "column_name", "rule", "rows_checked", "failures", "failures = 0 AS passed"
+    )

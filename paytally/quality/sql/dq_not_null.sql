@@ -33,9 +33,11 @@ FROM (
     SELECT 'int_order_values', 'order_id', NULL
     FROM int_order_values WHERE order_id IS NULL
     UNION ALL
-    SELECT 'fct_order_reconciliation', 'order_id', coalesce(order_status, order_month, dominant_payment_type, recon_status)
+    SELECT 'fct_order_reconciliation', 'order_id',
+        coalesce(order_status, order_month, dominant_payment_type, recon_status)
     FROM fct_order_reconciliation WHERE order_id IS NULL
     UNION ALL
-    SELECT 'fct_order_reconciliation', 'recon_status', coalesce(order_id, order_status, order_month, dominant_payment_type)
+    SELECT 'fct_order_reconciliation', 'recon_status',
+        coalesce(order_id, order_status, order_month, dominant_payment_type)
     FROM fct_order_reconciliation WHERE recon_status IS NULL
 ) offenders (model, column_name, row_hint)

@@ -5,7 +5,8 @@ WITH timelines AS (
         [ordered_at, approved_at, delivered_to_carrier_at, delivered_to_customer_at] AS times,
         unnest([1, 2, 3, 4]) AS place,
         unnest([
-            'order_purchase_timestamp', 'order_approved_at', 'order_delivered_carrier_date', 'order_delivered_customer_date'
+            'order_purchase_timestamp', 'order_approved_at',
+            'order_delivered_carrier_date', 'order_delivered_customer_date'
         ]) AS stage
     FROM stg_orders
 )

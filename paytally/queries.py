@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from paytally.investigations import audit, matching, networks, settlement, shortfalls, surpluses
-from paytally.learning import anomalies, break_risk, categories, freight, review_text, segments
-from paytally.models import dimensions, facts, history, rollups, staging
+from paytally.investigations import audit, cancellations, matching, networks, settlement, shortfalls, surpluses
+from paytally.learning import anomalies, break_risk, categories, freight, review_text, segments, themes
+from paytally.models import dimensions, facts, history, replay, rollups, staging
 from paytally.plans import build, extracts, landing, merging, quarantine, refresh, reporting
-from paytally.quality import audits, profiles, suite
-from paytally.reports import breaks, buyers, dashboard, sales
+from paytally.quality import audits, consistency, profiles, suite
+from paytally.reports import breaks, buyers, closing, dashboard, sales
 from paytally.sources import csv_schema
 from paytally.streaming import balances, intake, monitors
 
@@ -44,6 +44,8 @@ _ALL = (
     facts.fact_order_items,
     history.customer_address_history,
     history.order_status_history,
+    replay.order_balance_history,
+    replay.recon_status_history,
     rollups.int_order_values,
     rollups.int_order_payments,
     rollups.dominant_payment_type,
@@ -60,6 +62,9 @@ _ALL = (
     audits.dq_order_timeline,
     audits.source_freshness,
     audits.control_totals,
+    consistency.dq_reference_coverage,
+    consistency.dq_spelling_variants,
+    consistency.payment_mix_drift,
     profiles.staging_views,
     profiles.profile_tables,
     profiles.approx_column_profile,
@@ -76,6 +81,9 @@ _ALL = (
     breaks.largest_breaks_per_month,
     breaks.approx_gap_quantiles,
     breaks.location_reconciliation,
+    closing.monthly_trial_balance,
+    closing.tolerance_sensitivity,
+    closing.break_roll_forward,
     buyers.buyer_cohorts,
     buyers.approx_monthly_buyers,
     dashboard.report_facets,
@@ -104,6 +112,8 @@ _ALL = (
     surpluses.installment_interest_profile,
     surpluses.installment_rate_fit,
     surpluses.double_charge_suspects,
+    cancellations.refunds_due,
+    cancellations.payment_update_context,
     balances.stream_reconciliation,
     balances.stream_underpaid_queue,
     intake.stream_land_sources,
@@ -116,7 +126,7 @@ _ALL = (
     categories.product_category_inference,
     freight.freight_estimate_model,
     review_text.low_review_model,
-    review_text.billing_complaint_topics,
+    themes.billing_complaint_topics,
     segments.buyer_segments,
 )
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money, wall_clock
-from paytally.models.dimensions import buyer_orders, dim_customers
+from paytally.models.dimensions import dim_customers, purchases
 from paytally.models.reconciliation import FLAGGED, mart_rows, order_balances
-from paytally.operators.joins import lookup
 from paytally.operators.rows import top_rows
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -92,7 +91,8 @@ def age_breaks(mart: DataFrame) -> DataFrame:
 def largest_breaks(mart: DataFrame, count: int = 10) -> DataFrame:
     """The largest breaks of each status in each month, with their share of that group's whole gap."""
     group = ["order_month", "recon_status"]
-    breaks = mart.where(f"{FLAGGED} AND order_month IS NOT NULL").select(*group, "order_id", "paid_minus_value").distinct()
+    flagged = mart.where(f"{FLAGGED} AND order_month IS NOT NULL")
+    breaks = flagged.select(*group, "order_id", "paid_minus_value").distinct()
     largest = top_rows(breaks, group, [F.expr("-abs(paid_minus_value)"), "order_id"], count, "gap_rank")
     totals = breaks.groupBy(*group).agg(money.total("abs(paid_minus_value)").alias("group_gap"))
     return largest.join(totals, group).selectExpr(
@@ -104,8 +104,8 @@ def gap_quantiles(mart: DataFrame, percentiles: Sequence[int] = PERCENTILES) ->
     """Percentiles of the absolute gap per status, each within a ten-thousandth of its true rank."""
     estimates = F.percentile_approx(F.abs("paid_minus_value"), [percentile / 100 for percentile in percentiles], 10_000)
     statuses = mart.groupBy("recon_status").agg(F.expr("count(*) AS order_count"), estimates.alias("estimates"))
-    listed = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), estimates)) AS (percentile, gap_estimate)"
-    return statuses.selectExpr("*", listed).select("recon_status", "percentile", "order_count", "gap_estimate")
+    listed = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("percentile", "gap_estimate")
+    return statuses.select("*", listed).select("recon_status", "percentile", "order_count", "gap_estimate")
 
 
 def breaks_by_place(balances: DataFrame, orders_with_buyers: DataFrame, people: DataFrame) -> DataFrame:
@@ -157,4 +157,4 @@ def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def location_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Where breaks occur, by the buyer's city and state."""
-    return breaks_by_place(order_balances(spark, root), buyer_orders(spark, root), dim_customers(spark, root))
+    return breaks_by_place(order_balances(spark, root), purchases(spark, root), dim_customers(spark, root))

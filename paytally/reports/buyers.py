@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money, wall_clock
-from paytally.models.dimensions import buyer_orders
+from paytally.models.dimensions import purchases
 from paytally.models.staging import stg_order_payments
 from paytally.quality.profiles import SKETCH_BITS
 from paytally.sources.scratch import scratch_folder
@@ -58,10 +58,10 @@ def buyers_by_period(summaries: DataFrame) -> DataFrame:
 
 def buyer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """How many of each first-purchase cohort return in later months, and what they pay."""
-    return follow_cohorts(buyer_orders(spark, root), stg_order_payments(spark, root))
+    return follow_cohorts(purchases(spark, root), stg_order_payments(spark, root))
 
 
 def approx_monthly_buyers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store a summary of each month's buyers at ``out``, and estimate buyers per period from the summaries."""
     summaries = Table(spark, out or scratch_folder(spark, "buyer-summaries"))
-    return buyers_by_period(summaries.replace(summarise_buyers(buyer_orders(spark, root))).read())
+    return buyers_by_period(summaries.replace(summarise_buyers(purchases(spark, root))).read())

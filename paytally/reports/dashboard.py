@@ -84,7 +84,8 @@ class Dashboard:
     def counts_by(self, facet: str) -> DataFrame:
         """The selected orders per value of a facet, largest first; ties share a rank."""
         counts = self.selection.apply(self.cells).groupBy(facet).agg(F.expr("sum(orders) AS order_count"))
-        return counts.selectExpr("*", "rank() OVER (ORDER BY order_count DESC) AS count_rank").orderBy("count_rank", facet)
+        ranked = counts.selectExpr("*", "rank() OVER (ORDER BY order_count DESC) AS count_rank")
+        return ranked.orderBy("count_rank", facet)
 
     def monthly_gap(self) -> DataFrame:
         """The absolute gap of the selected flagged orders, month by month. Months without any are left out."""

@@ -28,7 +28,8 @@ def revenue_by_category(lines: DataFrame) -> DataFrame:
         )
     )
     month_before = "PARTITION BY category ORDER BY month_index RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    return months.withColumns({"cents": money.cents("revenue"), "month_index": wall_clock.month_index("order_month")}).select(
+    comparable = {"cents": money.cents("revenue"), "month_index": wall_clock.month_index("order_month")}
+    return months.withColumns(comparable).select(
         *months.columns,
         F.expr("try_divide(cents, sum(cents) OVER (PARTITION BY order_month)) AS revenue_share"),
         money.from_cents(f"cents - sum(cents) OVER ({month_before})").alias("revenue_change"),

@@ -1,5 +1,8 @@
 WITH placed AS (
-    SELECT recon_status, gap, customer_unique_id, upper(trim(person.state, ' ')) AS state, lower(trim(person.city, ' ')) AS city
+    SELECT
+        recon_status, gap, customer_unique_id,
+        upper(trim(person.state, ' ')) AS state,
+        lower(trim(person.city, ' ')) AS city
     FROM order_balances
     LEFT JOIN dim_orders USING (order_id)
     LEFT JOIN dim_customers person USING (customer_unique_id)

@@ -5,23 +5,29 @@ A source is the file ``<source>.csv`` or all ``.csv`` files in the folder ``<sou
 exports, are understood too.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytally.operators.joins import lookup
-from paytally.sources.csv_text import RECORD
+from paytally.sources.csv_text import RECORD, of_sources
 from paytally.sources.landed import find_source
 from paytally.sources.schemas import KNOWN_SOURCES
-from paytally.sources.scratch import materialize
+from paytally.sources.scratch import materialize, reads_little, reusable
 from paytally.sources.versions import current_folder
 
 WHOLE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 2000
 
+_TRANSLATION_ALIAS = "product_category_name_translation"
+_NAME_PARTS = (*KNOWN_SOURCES, _TRANSLATION_ALIAS)
+
 
-def _source_name() -> Column:
+def _source_name(file_path: str) -> Column:
     known = "|".join(KNOWN_SOURCES)
-    path = "replace(_metadata.file_path, '/product_category_name_translation', '/category_translation')"
+    path = f"replace({file_path}, '/{_TRANSLATION_ALIAS}', '/category_translation')"
     by_file = rf"regexp_extract({path}, r'/({known})\.csv$')"
     by_export_name = rf"regexp_extract({path}, r'/[^/_]+_({known})_dataset\.csv$')"
     by_folder = rf"regexp_extract({path}, r'/({known})(?:\.csv)?/[^/]+$')"
@@ -40,14 +46,14 @@ def _cut_into_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     lines settles that for every cut, although the blocks of a file are read independently.
     """
     bundle = F.expr(f"struct(block, line div {lines_per_piece} AS run) AS bundle")
-    bundles = lines.groupBy("path", "source_name", bundle).agg(_joined_in_order("line", "value"))
+    bundles = lines.groupBy("path", bundle).agg(_joined_in_order("line", "value"))
     bundles = materialize(
-        bundles.selectExpr(
+        bundles.withColumn("source_name", _source_name("path")).selectExpr(
             "*",
             """octet_length(text) - octet_length(replace(text, '"', '')) AS quotes""",
             f"regexp_substr(concat(text, chr(10)), r'{RECORD}') AS first_record",
         )
-    )
+    ).where("source_name IS NOT NULL")
     in_file = Window.partitionBy("path").orderBy("bundle")
     cuts = (
         bundles.select("path", "bundle", "quotes")
@@ -83,23 +89,33 @@ def read_csv_folder(
     """
     folder = current_folder(spark, folder)
     listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-    source = _source_name()
+    source = _source_name("_metadata.file_path")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     texts = spark.read.text(folder, wholetext=True, **listing).where(source.isNotNull() & ~is_large)
     small = texts.select(F.xxhash64("_metadata.file_path"), source, "value").toDF("file_id", "source_name", "csv_text")
-    lines = spark.read.text(folder, lineSep="\n", **listing).where(source.isNotNull() & is_large)
+    # Spark applies this filter to files and then again to every line, so it must be cheaper than the exact one.
+    may_be_known = reduce(or_, (F.col("_metadata.file_path").contains(name) for name in _NAME_PARTS))
+    lines = spark.read.text(folder, lineSep="\n", **listing).where(is_large & may_be_known)
     if lines.isEmpty():
         return small
-    placed = lines.select(
-        "_metadata.file_path", source, "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
-    ).toDF("path", "source_name", "block", "line", "value")
+    places = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = lines.select(*places, "value").toDF("path", "block", "line", "value")
     return small.unionByName(_cut_into_pieces(placed, lines_per_piece))
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """The delivered files under a root: its table ``csv_files`` if it has one, and otherwise its CSV files."""
     table = find_source(spark, root, "csv_files")
-    return read_csv_folder(spark, root) if table is None else table
+    if table is None:
+        return read_csv_folder(spark, root)
+    # A small table is read by a single task, although its texts unpack to enough parsing for several.
+    return table.hint("rebalance") if reads_little(table) else table
+
+
+def sorted_by_source(files: DataFrame) -> DataFrame:
+    """The files of known sources, stored so that the jobs of one source don't read the texts of all the others."""
+    known = of_sources(files, *KNOWN_SOURCES).select("file_id", "source_name", "csv_text")
+    return reusable(known, partition_by="source_name")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -111,9 +111,10 @@ def type_violations(files: DataFrame) -> DataFrame:
     """Every field that doesn't fit its column's declared type, with its file and record."""
     fields = _fields_where(with_header(of_sources(files, *SOURCES)), "label.declared != 'string'")
     fails = (f"WHEN '{kind}' THEN {parse('text', kind)} IS NULL" for kind in ("bigint", "double", "timestamp_ntz"))
-    return fields.where(f"text IS NOT NULL AND CASE label.declared {' '.join(fails)} END").selectExpr(
-        "file_id", "record_number", "label.column_name", "source_name", "text AS raw_value"
-    )
+    is_misfit = f"text IS NOT NULL AND CASE label.declared {' '.join(fails)} END"
+    # A filter would be pushed below the unquoting, and repeat that for every mention of the text.
+    misfit = f"explode(if({is_misfit}, array(text), NULL)) AS raw_value"
+    return fields.selectExpr("file_id", "record_number", "label.column_name", "source_name", misfit)
 
 
 def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,9 @@ FEEDS: dict[str, Columns] = {
     "payment_updates": _LOG_ENTRY | {"change_kind": "string"} | SOURCES["order_payments"],
 }
 
+# True for an entry of ``payment_updates`` that removes its payment.
+IS_DELETE = "change_kind <=> 'delete'"
+
 
 def table_name(name: str) -> str:
     """The name under which a source or feed is stored."""

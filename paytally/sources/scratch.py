@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally.sources.files import Location
 
+# A session setting and its default: input below this size is cheaper to read again than to store.
+SMALL_INPUT_BYTES = ("spark.paytally.smallInputBytes", str(16 * 2**20))
+
 _own_folders: dict[tuple[str, str], str] = {}
 
 
@@ -27,13 +30,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared, application]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
-    A written table is used rather than ``checkpoint()``: later steps read only the columns they
-    need, and Spark plans their joins from its true size.
+    A written table is used rather than ``checkpoint()``: later steps read only the columns and
+    partitions that they need, and Spark plans their joins from its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether everything that the rows are computed from would fit in a single task. Runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return size < int(rows.sparkSession.conf.get(*SMALL_INPUT_BYTES))
+
+
+def reusable(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """The rows in a form that is cheap to read several times: stored, unless they come from little input."""
+    return rows if reads_little(rows) else materialize(rows, partition_by)

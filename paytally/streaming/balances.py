@@ -28,14 +28,18 @@ def keep_balances(items: DataFrame, payments: DataFrame, out: str) -> DataStream
     def upsert(changed: DataFrame, batch: int) -> None:
         Table(changed.sparkSession, f"{out}/balances").upsert(changed, ["order_id"], batch=batch)
 
-    return each_batch(_balances(items, payments).drop("items_price", "items_freight"), out, upsert, stateful=True)
+    return each_batch(_balances(items, payments), out, upsert, stateful=True)
 
 
 def keep_unassigned(items: DataFrame, payments: DataFrame, out: str) -> DataStreamWriter:
     """Set the rows without an order id aside, in the Parquet folder ``<out>/unassigned``."""
     sides = {"order_items": items, "order_payments": payments}
-    rows = stack(side.where("order_id IS NULL").selectExpr(f"'{name}' AS source_name", "*") for name, side in sides.items())
-    return rows.writeStream.format("parquet").options(path=f"{out}/unassigned", checkpointLocation=f"{out}/unassigned_checkpoint")
+    rows = stack(
+        side.where("order_id IS NULL").selectExpr(f"'{name}' AS source_name", "*") for name, side in sides.items()
+    )
+    return rows.writeStream.format("parquet").options(
+        path=f"{out}/unassigned", checkpointLocation=f"{out}/unassigned_checkpoint"
+    )
 
 
 def _cases(balances: DataFrame, was_underpaid: str) -> DataFrame:
@@ -57,7 +61,9 @@ def keep_queue(updates: DataFrame, items: DataFrame, payments: DataFrame, out: s
     def update(rows: DataFrame, batch: int) -> None:
         PAYMENT_LOG.merge(corrections, rows, batch)
         touched = rows.select("order_id").distinct()
-        lines, landed, corrected = (lookup(each, touched, "order_id", "semi") for each in (items, payments, corrections.read()))
+        lines, landed, corrected = (
+            lookup(each, touched, "order_id", "semi") for each in (items, payments, corrections.read())
+        )
         first_cases = queue.read().where("case_state != 'opened'").selectExpr("order_id", "TRUE AS was_underpaid")
         balances = _balances(lines, PAYMENT_LOG.overlay(landed, corrected)).join(first_cases, "order_id", "left")
         queue.upsert(_cases(balances, "was_underpaid"), ["order_id"], touched, batch)

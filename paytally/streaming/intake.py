@@ -29,7 +29,8 @@ def _append_records(files: DataFrame, source: str, columns: Columns, out: str, b
 
 def _ledger_entries(files: DataFrame, landed: list[DataFrame]) -> DataFrame:
     widths = with_header(of_sources(files, *KNOWN_SOURCES)).selectExpr("file_id", "size(header) AS width")
-    return stack([files.select("file_id", "source_name", F.expr("int(NULL) AS filled")), widths, *landed]).groupBy("file_id").agg(
+    delivered = files.selectExpr("file_id", "source_name", "int(NULL) AS filled")
+    return stack([delivered, widths, *landed]).groupBy("file_id").agg(
         F.expr("max(source_name) AS source_name"),
         F.expr("if(max(width) IS NULL, 'ignored', 'landed') AS outcome"),
         F.expr("count(filled) AS row_count"),
@@ -61,7 +62,8 @@ def judge_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.expr("CASE WHEN order_id IS NULL THEN 'not_null' WHEN is_known IS NULL THEN 'relationships' END"),
         F.when(~F.col("payment_type").isin(*PAYMENT_TYPES), "accepted_values"),
     )
-    return lookup(payments, known, "order_id").withColumn("verdict", F.when(broken == "", "passed").otherwise(broken)).drop("is_known")
+    verdict = F.when(broken == "", "passed").otherwise(broken)
+    return lookup(payments, known, "order_id").withColumn("verdict", verdict).drop("is_known")
 
 
 def keep_gating(payments: DataFrame, orders: DataFrame, out: str) -> DataStreamWriter:
@@ -89,5 +91,6 @@ def stream_quality_gate(spark: SparkSession, root: str, out: str | None = None)
     """Gate the payments that have arrived, and return the rows and money per verdict."""
     out = out or scratch_folder(spark, "payment-gate")
     catch_up(spark, keep_gating(stream_source(spark, root, "order_payments"), read_source(spark, root, "orders"), out))
-    judged = stack(Table(spark, f"{out}/{name}").read() for name in ("clean", "quarantine")).fillna({"verdict": "passed"})
+    clean = Table(spark, f"{out}/clean").read().withColumn("verdict", F.lit("passed"))
+    judged = clean.unionByName(Table(spark, f"{out}/quarantine").read())
     return judged.groupBy("verdict").agg(F.expr("count(*) AS row_count"), money.total("payment_value").alias("amount"))

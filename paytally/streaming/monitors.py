@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from paytally.functions import money, wall_clock
 from paytally.operators.joins import lookup
 from paytally.sources.landed import stream_source
+from paytally.sources.schemas import IS_DELETE
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
 from paytally.streaming.running import catch_up, each_batch
 
-_IS_DELETE = "change_kind <=> 'delete'"
+MAX_HISTORY_FOLDERS = 64
 
 
 def keep_daily_volume(updates: DataFrame, out: str, late_after_hours: int = 24) -> DataStreamWriter:
@@ -44,7 +45,7 @@ def keep_daily_volume(updates: DataFrame, out: str, late_after_hours: int = 24)
         )
         daily.replace(totals, batch=batch)
 
-    return each_batch(updates.where(f"NOT {_IS_DELETE}").dropDuplicates(["update_id"]), out, add, stateful=True)
+    return each_batch(updates.where(f"NOT {IS_DELETE}").dropDuplicates(["update_id"]), out, add, stateful=True)
 
 
 def _keep_findings(events: DataFrame, out: str, find: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
@@ -54,9 +55,11 @@ def _keep_findings(events: DataFrame, out: str, find: Callable[[DataFrame], Data
     """
 
     def update(rows: DataFrame, batch: int) -> None:
-        history = Table(rows.sparkSession, f"{out}/events").append(rows, batch).read()
+        history = Table(rows.sparkSession, f"{out}/events").append(rows, batch)
+        if len(history.folders_in_use()) > MAX_HISTORY_FOLDERS:
+            history.compact()
         touched = rows.select("order_id").distinct()
-        findings = find(lookup(history, touched, "order_id", "semi").distinct())
+        findings = find(lookup(history.read(), touched, "order_id", "semi").distinct())
         Table(rows.sparkSession, f"{out}/findings").upsert(findings, ["order_id"], touched, batch)
 
     return each_batch(events, out, update)
@@ -77,7 +80,7 @@ def keep_refund_watch(order_updates: DataFrame, payment_updates: DataFrame, out:
     """Keep the outcome of every cancellation current; a refund may arrive before its cancellation does."""
     event = ("order_id", "update_id", "changed_at")
     cancellations = order_updates.where("order_status = 'canceled'").selectExpr(*event, "FALSE AS is_refund")
-    refunds = payment_updates.where(_IS_DELETE).selectExpr(*event, "TRUE AS is_refund")
+    refunds = payment_updates.where(IS_DELETE).selectExpr(*event, "TRUE AS is_refund")
     return _keep_findings(cancellations.union(refunds), out, refund_outcomes)
 
 
@@ -97,13 +100,15 @@ def find_bursts(updates: DataFrame, pause_minutes: int = 30, least_updates: int
     sessions = (
         slots.selectExpr("*", f"if({continues}, NULL, first_at) AS opened_at")
         .selectExpr("order_id", "slot", "updates", f"max(opened_at) {in_sequence} AS started_at")
-        .selectExpr("order_id", "slot", "started_at", "sum(updates) OVER (PARTITION BY order_id, started_at) AS updates")
+        .selectExpr(
+            "order_id", "slot", "started_at", "sum(updates) OVER (PARTITION BY order_id, started_at) AS updates"
+        )
         .where(F.col("updates") >= least_updates)
     )
     return lookup(slotted, sessions, ["order_id", "slot"], "inner").groupBy("order_id", "started_at").agg(
         F.expr("max(changed_at) AS ended_at"),
         F.expr("count(*) AS update_count"),
-        F.expr(f"count_if({_IS_DELETE}) AS delete_count"),
+        F.expr(f"count_if({IS_DELETE}) AS delete_count"),
         F.expr("count(DISTINCT payment_sequential) AS payments_touched"),
     )
 

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # No input is ever too late for these jobs, so their state keeps growing and has to live off the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -30,7 +32,8 @@ def each_batch(
         finally:
             rows.unpersist()
 
-    return stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint")
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{out}/checkpoint")
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:

@@ -1,5 +1,7 @@
 WITH pauses AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) + INTERVAL 30 MINUTES AS paused
+    SELECT
+        *,
+        changed_at > lag(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) + INTERVAL 30 MINUTES AS paused
     FROM (SELECT DISTINCT * FROM payment_updates)
 ), sessions AS (
     SELECT *, count(*) FILTER (paused) OVER (PARTITION BY order_id ORDER BY changed_at) AS session FROM pauses

@@ -21,10 +21,13 @@ FIELD_TEXTS = {
         "1", "5", "01037", "+4", "-2", "3.0", "3.", "1e2", "150e-1", "0.0e999", "2.5", "15e-1", "3x", " 3", "3\n", "٣",
         "9223372036854775807", "9223372036854775808", "-9223372036854775808.0", "1.00000000000000000000000000001",
     ],
-    "double": ["10", "19.99", ".5", "-7.", "1E3", "1e-999", "1e999", "inf", "Infinity", "1,2 kg", "1d", "0x10", ".", "-", "5 "],
+    "double": [
+        "10", "19.99", ".5", "-7.", "1E3", "1e-999", "1e999", "inf", "Infinity", "1,2 kg", "1d", "0x10", ".", "-", "5 "
+    ],
     "timestamp_ntz": [
         "2023-03-12 02:30:00", "2023-11-05 01:30:00", "2024-02-29", "1500-01-01", "2023-02-30 10:15:00", "2023-1-5",
-        "2023-01-05T10:00:00", "2023-01-05 24:00:00", "2023-01-05 23:59:60", "2023-01-05 10:00:00.5", "2023", "0000-01-01",
+        "2023-01-05T10:00:00", "2023-01-05 24:00:00", "2023-01-05 23:59:60", "2023-01-05 10:00:00.5",
+        "2023", "0000-01-01",
     ],
 }
 
@@ -126,7 +129,12 @@ def odd_shop(seed):
     tables["payment_updates"] = _log(rng, {"change_kind": "string"} | SOURCES["order_payments"], 300)
     names = [*SOURCES, "geolocation", "export_notes", "Orders"] * 4
     tables["csv_files"] = [
-        {"file_id": number, "source_name": name, "delivered_at": MOMENTS[0], "csv_text": _csv_text(rng, SOURCES.get(name, {}))}
+        {
+            "file_id": number,
+            "source_name": name,
+            "delivered_at": MOMENTS[0],
+            "csv_text": _csv_text(rng, SOURCES.get(name, {})),
+        }
         for number, name in enumerate(rng.sample(names, len(names)))
     ]
     return tables

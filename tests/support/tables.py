@@ -35,7 +35,8 @@ def read_rows(root, name):
 
 
 def item(order_id, price, freight=0.0, **others):
-    return {"order_id": order_id, "order_item_id": 1, "product_id": "p", "price": price, "freight_value": freight} | others
+    line = {"order_id": order_id, "order_item_id": 1, "product_id": "p"}
+    return line | {"price": price, "freight_value": freight} | others
 
 
 def payment(order_id, value, method="credit_card", number=1, **others):

@@ -18,7 +18,9 @@ from tests.support.tables import add_rows, assert_rows, item, order, payment, re
 
 @pytest.fixture
 def clean_root(tmp_path):
-    return write_tables(tmp_path / "in", orders=[order("o")], order_items=[item("o", 5)], order_payments=[payment("o", 5)])
+    return write_tables(
+        tmp_path / "in", orders=[order("o")], order_items=[item("o", 5)], order_payments=[payment("o", 5)]
+    )
 
 
 def unpassed(statuses):
@@ -32,7 +34,9 @@ def unpassed(statuses):
         (payment("o", -9), {"int_order_payments": "failed", MART: "skipped"}),
     ],
 )
-def test_a_broken_rule_stops_what_is_downstream_and_keeps_the_old_mart(spark, clean_root, tmp_path, bad_payment, expected):
+def test_a_broken_rule_stops_what_is_downstream_and_keeps_the_old_mart(
+    spark, clean_root, tmp_path, bad_payment, expected
+):
     out = str(tmp_path / "out")
     assert unpassed(gated_model_build(spark, clean_root, out)) == {}
     assert Table(spark, f"{out}/rule_results").read().where("passed").count() == 27
@@ -74,7 +78,11 @@ def test_rules_can_be_declared_on_any_frames(spark):
         "child": report_frame(spark, [(1,), (1,), (7,), (7,), (None,)], "n int"),
         "parent": report_frame(spark, [(1,), (1,), (None,)], "id bigint"),
     }
-    rules = [Between("child", "n", greatest=5), AcceptedValues("child", "n", (1, 2)), Relationship("child", "n", "parent", "id")]
+    rules = [
+        Between("child", "n", greatest=5),
+        AcceptedValues("child", "n", (1, 2)),
+        Relationship("child", "n", "parent", "id"),
+    ]
     results = check_rules(models, rules).select("rule", "rows_checked", "failures")
     assert_rows(results, [("between", 5, 2), ("accepted_values", 5, 1), ("relationships", 5, 2)])
 
@@ -91,9 +99,15 @@ def test_quarantined_and_clean_rows_add_up_to_the_input(spark, odd_root, clean_r
     reasons = {row.order_id: row.reason for row in quarantine_bad_orders(spark, odd_root, out).collect()}
     quarantined = landed_sources(spark, f"{out}/quarantine", extra_columns=True)
     for name in ("orders", "order_items", "order_payments"):
-        held = [row | {"reason": reasons[row["order_id"]]} for row in read_rows(odd_root, name) if row["order_id"] in reasons]
+        held = [
+            row | {"reason": reasons[row["order_id"]]}
+            for row in read_rows(odd_root, name)
+            if row["order_id"] in reasons
+        ]
         assert_rows(quarantined[name], held)
-    assert_rows(Table(spark, f"{out}/{MART}").read(), [row for row in stated(odd_root, MART) if row["order_id"] not in reasons])
+    assert_rows(
+        Table(spark, f"{out}/{MART}").read(), [row for row in stated(odd_root, MART) if row["order_id"] not in reasons]
+    )
 
 
 def test_commands_fail_when_a_rule_does(spark, clean_root, odd_root, tmp_path):

@@ -18,7 +18,8 @@ from tests.support.tables import add_rows, assert_rows, order, payment, read_row
 
 def deletion(order_id):
     at = datetime(2024, 1, 1)
-    return {"update_id": len(order_id), "changed_at": at, "received_at": at, "change_kind": "delete"} | payment(order_id, None)
+    entry = {"update_id": len(order_id), "changed_at": at, "received_at": at, "change_kind": "delete"}
+    return entry | payment(order_id, None)
 
 
 @pytest.mark.parametrize("log", [ORDER_LOG, PAYMENT_LOG], ids=lambda log: log.feed)
@@ -43,7 +44,9 @@ def test_a_log_is_cut_in_order_of_arrival(spark, shop_root):
 def test_refreshing_a_stored_mart_twice_equals_a_rebuild(spark, odd_root, tmp_path):
     fct_order_reconciliation(spark, odd_root, str(tmp_path))
     for _ in range(2):
-        assert_rows(incremental_mart_refresh(spark, odd_root, str(tmp_path)), stated(odd_root, "incremental_mart_refresh"))
+        assert_rows(
+            incremental_mart_refresh(spark, odd_root, str(tmp_path)), stated(odd_root, "incremental_mart_refresh")
+        )
 
 
 def test_a_backfill_empties_an_open_month_and_leaves_closed_files_alone(spark, tmp_path):

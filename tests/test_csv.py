@@ -65,7 +65,8 @@ def test_inferred_types_fit_every_value(spark, any_root):
             return "timestamp" if texts and all_fit(declared) else "string"
         if not texts or not all_fit("double"):
             return "string"
-        return "bigint" if all_fit("bigint") and all(re.fullmatch(r"[+-]?\d+", text or "") for text in texts) else "double"
+        only_digits = all(re.fullmatch(r"[+-]?\d+", text or "") for text in texts)
+        return "bigint" if all_fit("bigint") and only_digits else "double"
 
     expected = []
     for source, (headers, records) in parsed_sources(any_root).items():
@@ -76,7 +77,7 @@ def test_inferred_types_fit_every_value(spark, any_root):
     assert_rows(infer_csv_schema(spark, any_root), expected)
 
 
-def test_landing_keeps_and_profiles_every_record(spark, filled_root, tmp_path):
+def test_landing_keeps_and_profiles_every_record(spark, at_either_scale, filled_root, tmp_path):
     profile = land_sources(spark, filled_root, str(tmp_path))
     expected = []
     for source, (headers, records) in parsed_sources(filled_root).items():
@@ -100,6 +101,13 @@ def test_landing_keeps_extra_columns_and_the_text_of_misfits(spark, tmp_path):
     ]
 
 
+def test_a_column_in_another_case_never_stands_in_for_a_declared_one(spark, tmp_path):
+    text = "ORDER_ID,order_id,Customer_Id\nextra,o1,extra\n"
+    land_sources(spark, raw_folder(tmp_path / "raw", {"orders.csv": text}), str(tmp_path / "landing"))
+    landed = read_source(spark, str(tmp_path / "landing"), "orders")
+    assert_rows(landed.select("order_id", "customer_id"), [("o1", None)])
+
+
 def test_a_raw_folder_names_its_sources_in_several_ways(spark, tmp_path):
     names = [
         "orders.csv", "orders/monday.csv", "shop_order_items_dataset.csv", "product_category_name_translation.csv",
@@ -112,7 +120,9 @@ def test_a_raw_folder_names_its_sources_in_several_ways(spark, tmp_path):
 
 def test_a_rerun_replaces_the_whole_landing(spark, tmp_path):
     landing = str(tmp_path / "landing")
-    land_sources(spark, raw_folder(tmp_path / "a", {"orders.csv": "order_id\no1", "sellers.csv": "seller_id\ns"}), landing)
+    land_sources(
+        spark, raw_folder(tmp_path / "a", {"orders.csv": "order_id\no1", "sellers.csv": "seller_id\ns"}), landing
+    )
     land_sources(spark, raw_folder(tmp_path / "b", {"orders.csv": "order_id\no2\n"}), landing)
     assert list(landed_sources(spark, landing)) == ["orders"]
     assert tuples(read_source(spark, landing, "orders").select("order_id")) == [("o2",)]
@@ -140,7 +150,9 @@ def test_large_files_are_cut_between_records(spark, odd_root, tmp_path, lines_pe
     assert pieces.count() > len(files)
     for source in ("orders", "order_reviews"):
         rows = read_typed(pieces.where(f"source_name = '{source}'"), SOURCES[source]).select(*SOURCES[source])
-        assert_rows(rows, [tuple(record.values())[1:] for record in plain_csv.typed_records(files, source, SOURCES[source])])
+        assert_rows(
+            rows, [tuple(record.values())[1:] for record in plain_csv.typed_records(files, source, SOURCES[source])]
+        )
 
 
 def test_an_unclosed_quote_in_a_large_file_fails(spark, tmp_path):

@@ -59,7 +59,9 @@ def test_distinct_counts_are_close(spark, root):
 
 def test_every_frequent_key_and_no_rare_one_is_reported(spark, root):
     items = read_rows(root, "order_items")
-    counts = Counter((name, row[name]) for row in items for name in ("order_id", "product_id", "seller_id") if row[name] is not None)
+    counts = Counter(
+        (name, row[name]) for row in items for name in ("order_id", "product_id", "seller_id") if row[name] is not None
+    )
     reported = {(row.column_name, row.key_value): row for row in profiles.approx_hot_keys(spark, root).collect()}
     assert reported.keys() >= {key for key, count in counts.items() if count >= 0.01 * len(items)}
     for key, row in reported.items():
@@ -68,7 +70,9 @@ def test_every_frequent_key_and_no_rare_one_is_reported(spark, root):
 
 
 def test_sketches_of_many_tasks_merge(spark):
-    rows = spark.range(0, 300_000, 1, 300).selectExpr("id", "if(id % 100 = 0, -1, id) AS key", "string(NULL) AS nothing")
+    rows = spark.range(0, 300_000, 1, 300).selectExpr(
+        "id", "if(id % 100 = 0, -1, id) AS key", "string(NULL) AS nothing"
+    )
     (frequent,) = profiles.frequent_keys(rows, rows.columns).collect()
     assert frequent[:2] == ("key", "-1") and abs(frequent.count_estimate - 3000) <= 1500
     estimates = {row.column_name: row.distinct_estimate for row in profiles.distinct_profile(rows).collect()}
@@ -99,4 +103,6 @@ def test_buyers_per_period_are_close(spark, root):
         month = 12 * int(month_text[:4]) + int(month_text[5:])
         assert order_count == len(buyers[month])
         for estimate, length in zip(periods, (1, 3, month), strict=True):
-            assert is_close(estimate, len({person for other in buyers if 0 <= month - other < length for person in buyers[other]}))
+            assert is_close(
+                estimate, len({person for other in buyers if 0 <= month - other < length for person in buyers[other]})
+            )

@@ -58,7 +58,9 @@ def test_the_sample_is_spread_over_the_months_like_the_orders(spark, shop_root):
         return {month: count / len(orders) for month, count in months.items()}
 
     drawn = shares(sample_of(spark, shop_root, 2000)["orders"])
-    assert all(abs(drawn.get(month, 0) - share) < 0.02 for month, share in shares(read_rows(shop_root, "orders")).items())
+    assert all(
+        abs(drawn.get(month, 0) - share) < 0.02 for month, share in shares(read_rows(shop_root, "orders")).items()
+    )
 
 
 def test_null_keys_match_and_repeats_stay(spark, odd_root):
@@ -66,7 +68,9 @@ def test_null_keys_match_and_repeats_stay(spark, odd_root):
     assert None in {row["order_id"] for row in sample["orders"]}
     assert_rows(extracts.sample_children(spark, odd_root, 60), rows_per_link(sample, extracts.CHILDREN))
     assert_rows(extracts.sample_parents(spark, odd_root, 60), rows_per_link(sample, extracts.PARENTS))
-    assert_rows(extracts.sample_manifest(spark, odd_root, order_count=60), [(name, len(rows)) for name, rows in sample.items()])
+    assert_rows(
+        extracts.sample_manifest(spark, odd_root, order_count=60), [(name, len(rows)) for name, rows in sample.items()]
+    )
 
 
 def test_without_items_the_products_stay_whole_and_without_orders_it_fails(spark, tiny_root):
@@ -100,7 +104,9 @@ def test_the_case_extract_rebuilds_exactly_the_underpaid_rows(spark, filled_root
 
 
 def test_the_audit_sample_has_equal_room_for_every_status(spark, any_root):
-    orders = {row["order_id"]: (row["recon_status"], row["paid_minus_value"]) for row in stated(any_root, "order_balances")}
+    orders = {
+        row["order_id"]: (row["recon_status"], row["paid_minus_value"]) for row in stated(any_root, "order_balances")
+    }
     sizes = Counter(status for status, _ in orders.values())
     drawn = stratified_audit_sample(spark, any_root).collect()
     assert len({row.order_id for row in drawn}) == len(drawn)

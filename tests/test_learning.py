@@ -13,6 +13,7 @@ from paytally.learning.categories import product_category_inference
 from paytally.learning.freight import estimate_freight, freight_estimate_model
 from paytally.learning.linear import LinearModel
 from paytally.learning.segments import Segments, buyer_segments
+from paytally.learning.themes import billing_complaint_topics
 from paytally.operators.rows import report_frame
 from paytally.sources.schemas import SOURCES
 from paytally.sources.tables import Table
@@ -47,7 +48,10 @@ def labelled_orders(root):
 
 def test_every_later_order_gets_a_break_probability(spark, any_root):
     scored = break_risk_model(spark, any_root)
-    assert_rows(scored.where("break_probability BETWEEN 0 AND 1").drop("break_probability"), labelled_orders(any_root)[1].items())
+    assert_rows(
+        scored.where("break_probability BETWEEN 0 AND 1").drop("break_probability"),
+        labelled_orders(any_root)[1].items(),
+    )
 
 
 @pytest.mark.parametrize("size", ["shop_root", "large_root"])
@@ -58,45 +62,76 @@ def test_break_risk_beats_its_baselines(spark, request, tmp_path, size):
     for row in read_rows(root, "order_payments"):
         installments[row["order_id"]] = max(installments[row["order_id"]], row["payment_installments"] or 0)
     areas = [area_under_curve(labels, scores) for scores in (probabilities, [installments[each] for each in ids])]
-    errors = [np.mean((guess - labels) ** 2) for guess in (probabilities, np.mean(list(labelled_orders(root)[0].values())))]
+    errors = [
+        np.mean((guess - labels) ** 2) for guess in (probabilities, np.mean(list(labelled_orders(root)[0].values())))
+    ]
     assert areas[0] > areas[1] and errors[0] < errors[1]
-    assert quality(spark, tmp_path) == {"area_under_roc": pytest.approx(areas), "mean_squared_error": pytest.approx(errors)}
+    assert quality(spark, tmp_path) == {
+        "area_under_roc": pytest.approx(areas), "mean_squared_error": pytest.approx(errors)
+    }
 
 
 def test_break_risk_never_sees_the_later_payment_values(spark, shop_root, tmp_path):
     later = labelled_orders(shop_root)[1]
-    altered = changed_copy(shop_root, tmp_path, "order_payments", lambda row: row | {"payment_value": 1.0} if row["order_id"] in later else row)
+    altered = changed_copy(
+        shop_root,
+        tmp_path,
+        "order_payments",
+        lambda row: row | {"payment_value": 1.0} if row["order_id"] in later else row,
+    )
     first, second = (dict(break_risk_model(spark, root).drop("is_break").collect()) for root in (shop_root, altered))
     assert first == pytest.approx(second, abs=1e-6)
 
 
 def is_training_line(line):
-    return None not in (line["order_date"], line["freight"]) and line["order_date"] < CUT.date() and line["freight"] >= 0
+    day, freight = line["order_date"], line["freight"]
+    return None not in (day, freight) and day < CUT.date() and freight >= 0
 
 
 def test_every_other_line_gets_a_freight_estimate(spark, any_root):
-    estimated = freight_estimate_model(spark, any_root).where("expected_freight BETWEEN 0 AND 1e9").drop("expected_freight")
+    plausible = freight_estimate_model(spark, any_root).where("expected_freight BETWEEN 0 AND 1e9")
+    estimated = plausible.drop("expected_freight")
     lines = [line for line in stated(any_root, "fact_order_items") if not is_training_line(line)]
     assert_rows(estimated, [{name: line[name] for name in estimated.columns} for line in lines])
 
 
 def test_the_stored_freight_model_beats_a_line_through_the_weights(spark, shop_root, tmp_path):
-    products = [row for row in read_rows(shop_root, "products") if None not in (row["product_id"], row["product_weight_g"])]
+    products = [
+        row for row in read_rows(shop_root, "products") if None not in (row["product_id"], row["product_weight_g"])
+    ]
     weights = dict(sorted((row["product_id"], row["product_weight_g"]) for row in products))
-    training = [line for line in stated(shop_root, "fact_order_items") if is_training_line(line) and line["product_id"] in weights]
-    by_weight = np.poly1d(np.polyfit([weights[line["product_id"]] for line in training], [line["freight"] for line in training], 1))
+    training = [
+        line
+        for line in stated(shop_root, "fact_order_items")
+        if is_training_line(line) and line["product_id"] in weights
+    ]
+    by_weight = np.poly1d(
+        np.polyfit([weights[line["product_id"]] for line in training], [line["freight"] for line in training], 1)
+    )
     estimated = freight_estimate_model(spark, shop_root, str(tmp_path)).where("freight >= 0").collect()
-    judged = np.array([(row.expected_freight, by_weight(weights[row.product_id]), row.freight) for row in estimated if row.product_id in weights])
+    judged = np.array(
+        [
+            (row.expected_freight, by_weight(weights[row.product_id]), row.freight)
+            for row in estimated
+            if row.product_id in weights
+        ]
+    )
     errors = np.sqrt(((judged[:, :2] - judged[:, 2:]) ** 2).mean(axis=0))
     assert errors[0] < 0.9 * errors[1]
     assert quality(spark, tmp_path) == {"root_mean_squared_error": pytest.approx(tuple(errors))}
-    parcels = report_frame(spark, [(100.0, None, None), (9000.0, None, None)], "weight_g double, volume_cm3 double, within_state boolean")
+    parcels = report_frame(
+        spark, [(100.0, None, None), (9000.0, None, None)], "weight_g double, volume_cm3 double, within_state boolean"
+    )
     light, heavy = estimate_freight(parcels, LinearModel.load(spark, f"{tmp_path}/model")).collect()
     assert 0 < light.expected_freight < heavy.expected_freight
 
 
 def test_every_product_gets_a_known_category(spark, any_root):
-    products = [(row["product_id"], row["category"]) for row in stated(any_root, "dim_products") if row["product_id"] is not None]
+    products = [
+        (row["product_id"], row["category"])
+        for row in stated(any_root, "dim_products")
+        if row["product_id"] is not None
+    ]
     categories = dict(sorted(products, reverse=True))
     predicted = product_category_inference(spark, any_root)
     assert_rows(predicted.drop("predicted_category"), categories.items())
@@ -112,14 +147,18 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, shop_r
 
 
 def test_a_product_never_teaches_its_own_prediction(spark, tmp_path):
-    products = [{"product_id": f"p{n}", "product_category_name": f"only {n}", "product_weight_g": 10.0**n} for n in range(12)]
+    products = [
+        {"product_id": f"p{n}", "product_category_name": f"only {n}", "product_weight_g": 10.0**n} for n in range(12)
+    ]
     predicted = product_category_inference(spark, write_tables(tmp_path, products=products))
     assert predicted.where("predicted_category != category").count() == 12
 
 
 def test_every_other_review_is_scored_by_its_message_alone(spark, any_root):
     expected = []
-    for review_id, order_id, score, _, message, created_at, _ in {tuple(row.values()) for row in read_rows(any_root, "order_reviews")}:
+    for review_id, order_id, score, _, message, created_at, _ in {
+        tuple(row.values()) for row in read_rows(any_root, "order_reviews")
+    }:
         is_low = score <= 2 if score in range(1, 6) else None
         if message is not None and (is_low is None or created_at is None or created_at >= CUT):
             expected.append((review_id, order_id, is_low))
@@ -131,7 +170,9 @@ def test_the_stored_review_model_recognises_complaints_anywhere_in_a_text(spark,
     scored = review_text.low_review_model(spark, shop_root, str(tmp_path)).where("is_low IS NOT NULL")
     area = area_under_curve(*zip(*scored.select("is_low", "low_probability").collect()))
     assert area > 0.85 and quality(spark, tmp_path)["area_under_roc"][0] == pytest.approx(area)
-    messages = report_frame(spark, [("o péssimo",), ("O PÉSSIMO",), ("o " * 50_000 + "péssimo",), ("o ótimo",)], "comment_message string")
+    messages = report_frame(
+        spark, [("o péssimo",), ("O PÉSSIMO",), ("o " * 50_000 + "péssimo",), ("o ótimo",)], "comment_message string"
+    )
     model = review_text.load_review_model(spark, f"{tmp_path}/model")
     lower, upper, long, praise = (row.low_probability for row in review_text.score_reviews(messages, model).collect())
     assert lower == upper == long > praise
@@ -145,7 +186,10 @@ def test_models_cope_with_a_single_class(spark, tmp_path, score):
         orders=[order(name, day) for name, day in days.items()],
         order_items=[item(name, 4, 1) for name in days],
         order_payments=[payment(name, score) for name in days],
-        order_reviews=[{"review_score": score, "review_comment_message": "ok", "review_creation_date": day} for day in days.values()],
+        order_reviews=[
+            {"review_score": score, "review_comment_message": "ok", "review_creation_date": day}
+            for day in days.values()
+        ],
     )
     assert break_risk_model(spark, root).first().break_probability == (score == 1)
     assert review_text.low_review_model(spark, root).first().low_probability == (score == 1)
@@ -181,7 +225,9 @@ def test_segments_are_tight_and_settled(spark, request, tmp_path, size):
 
 def test_all_orders_are_ranked_by_their_anomaly_score(spark, any_root):
     ranked = anomalies.payment_anomaly_ranking(spark, any_root).collect()
-    assert sorted(row.order_id for row in ranked) == sorted(row["order_id"] for row in stated(any_root, "order_balances"))
+    assert sorted(row.order_id for row in ranked) == sorted(
+        row["order_id"] for row in stated(any_root, "order_balances")
+    )
     scores = np.array([row.anomaly_score for row in ranked])
     assert all(row.anomaly_rank == 1 + (scores > row.anomaly_score).sum() for row in ranked)
 
@@ -190,7 +236,9 @@ def test_a_reconciled_order_with_odd_payments_ranks_first(spark, tmp_path):
     usual = [payment(f"o{number}", 100) for number in range(50)]
     odd = [payment("odd", 5, "voucher", number) for number in range(1, 21)]
     items = [item(name, 100) for name in {row["order_id"] for row in usual + odd}]
-    ranked = anomalies.payment_anomaly_ranking(spark, write_tables(tmp_path, order_items=items, order_payments=usual + odd))
+    ranked = anomalies.payment_anomaly_ranking(
+        spark, write_tables(tmp_path, order_items=items, order_payments=usual + odd)
+    )
     (first,) = ranked.where("anomaly_score > 0").collect()
     assert (first.order_id, first.recon_status, first.anomaly_rank) == ("odd", "reconciled", 1)
     assert first.anomaly_score == pytest.approx(2 * math.log(50))
@@ -204,7 +252,9 @@ def test_planted_complaints_become_themes(spark, tmp_path):
         "silent": (5, 90, "O produto é bom."),
         "fine": (400, 100, "O produto é bom."),
     }
-    orders = [(f"{kind} {number}", paid, text) for kind, (count, paid, text) in kinds.items() for number in range(count)]
+    orders = [
+        (f"{kind} {number}", paid, text) for kind, (count, paid, text) in kinds.items() for number in range(count)
+    ]
     root = write_tables(
         tmp_path,
         order_items=[item(name, 100) for name, _, _ in orders],
@@ -212,7 +262,7 @@ def test_planted_complaints_become_themes(spark, tmp_path):
         order_reviews=[{"order_id": name, "review_comment_message": text} for name, _, text in orders] * 2,
     )
     assert_rows(
-        review_text.billing_complaint_topics(spark, root).drop("odds_ratio"),
+        billing_complaint_topics(spark, root).drop("odds_ratio"),
         [
             ("juros", 30, 300.0, "overpaid_or_interest", "juros, apareceram", "apareceram juros"),
             ("recusado", 20, 200.0, "underpaid", "cupom, recusado", "cupom recusado"),
@@ -225,4 +275,4 @@ def test_every_flagged_order_with_words_has_one_theme(spark, any_root):
     flagged = {row["order_id"] for row in stated(any_root, "order_balances") if row["recon_status"] != "reconciled"}
     reviews = read_rows(any_root, "order_reviews")
     worded = {row["order_id"] for row in reviews if any(map(str.isalnum, row["review_comment_message"] or ""))}
-    assert sum(row.order_count for row in review_text.billing_complaint_topics(spark, any_root).collect()) == len(flagged & worded)
+    assert sum(row.order_count for row in billing_complaint_topics(spark, any_root).collect()) == len(flagged & worded)

@@ -10,7 +10,9 @@ from tests.support.tables import assert_rows, item, order, payment, stated, writ
 def test_strays_pair_by_id_first_and_then_in_id_order(spark, at_either_scale, tmp_path):
     unpaid = [f"o{number:02}" for number in range(30)]
     strays = [" O07", *(f"x{number:02}" for number in range(31))]
-    root = write_tables(tmp_path, order_items=[item(name, 5) for name in unpaid], order_payments=[payment(name, 5) for name in strays])
+    root = write_tables(
+        tmp_path, order_items=[item(name, 5) for name in unpaid], order_payments=[payment(name, 5) for name in strays]
+    )
     by_amount = [(stray, 5.0, match, "same_amount") for stray, match in zip(strays[1:], sorted(set(unpaid) - {"o07"}))]
     unpaired = [(stray, 5.0, None, None) for stray in strays[-2:]]
     assert_rows(stray_payment_matching(spark, root), [(" O07", 5.0, "o07", "same_id"), *by_amount, *unpaired])
@@ -60,7 +62,11 @@ def test_split_matching_accounts_for_every_cent_and_leaves_nothing_matchable(spa
         moved[row.from_order_id] += round(100 * row.amount)
         moved[row.to_order_id] -= round(100 * row.amount)
     del moved[None]
-    breaks = [row for row in stated(any_root, "order_balances") if row["recon_status"] not in ("reconciled", "voucher_reduced")]
+    breaks = [
+        row
+        for row in stated(any_root, "order_balances")
+        if row["recon_status"] not in ("reconciled", "voucher_reduced")
+    ]
     assert moved == Counter({row["order_id"]: int(100 * row["gap"]) for row in breaks})
 
     buyers = {row["order_id"]: row["customer_unique_id"] for row in stated(any_root, "dim_orders")}

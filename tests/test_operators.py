@@ -46,7 +46,9 @@ def test_scans_equal_a_walk_through_each_group(at_either_scale, groups, grouped_
         sums = accumulate(value or 0 for value in values)
         known = accumulate(values, lambda earlier, value: value or earlier)
         columns = zip(values, sums, [None, *values], [*values[1:], None], known)
-        expected += [(key, i, value, i + 1, total, len(values), *rest) for i, (value, total, *rest) in enumerate(columns)]
+        expected += [
+            (key, i, value, i + 1, total, len(values), *rest) for i, (value, total, *rest) in enumerate(columns)
+        ]
     assert_rows(scanned.rows, expected)
 
 
@@ -62,7 +64,9 @@ def test_runs_cover_each_group(at_either_scale, groups, grouped_rows):
         start = 0
         for version, (value, run) in enumerate(groupby(values), start=1):
             end = start + len(list(run))
-            expected.append((key, version, value, start, end if end < len(values) else None, end == len(values), end - start))
+            expected.append(
+                (key, version, value, start, end if end < len(values) else None, end == len(values), end - start)
+            )
             start = end
     assert_rows(ordered.runs(ordered.ordered_groups(grouped_rows, ["key"], ["time"]), ["value"], "time"), expected)
 
@@ -127,7 +131,9 @@ def test_fan_out_leaves_a_hot_key_spread_over_tasks(spark, as_if_large):
     rows = spark.range(5).selectExpr("id AS key", "id * 10 AS total")
     matches = spark.range(0, 800, 1, 8).selectExpr("if(id < 2, 1, 0) AS key", "id AS match")
     joined = fan_out(rows, matches, "key").withColumn("task", F.spark_partition_id()).collect()
-    assert Counter((row.key, row.total) for row in joined) == {(0, 0): 798, (1, 10): 2, (2, 20): 1, (3, 30): 1, (4, 40): 1}
+    assert Counter((row.key, row.total) for row in joined) == {
+        (0, 0): 798, (1, 10): 2, (2, 20): 1, (3, 30): 1, (4, 40): 1
+    }
     assert max(Counter(row.task for row in joined).values()) <= 100
 
 

@@ -65,7 +65,8 @@ def test_panels_come_in_display_order(spark, cases_root):
         ("voucher_reduced", 1, 5),
     ]
     assert tuples(dashboard.monthly_gap()) == [("2018-02", 35.04), ("2018-03", 85.0)]
-    assert tuples(dashboard.underpaid_queue().select("order_id", "queue_rank")) == [("far short", 1), ("two cents under", 2)]
+    queue = dashboard.underpaid_queue().select("order_id", "queue_rank")
+    assert tuples(queue) == [("far short", 1), ("two cents under", 2)]
 
 
 def test_an_empty_selection_selects_nothing_but_still_offers_every_facet(spark, cases_root):
@@ -81,7 +82,8 @@ def test_all_panels_are_published_from_the_stored_mart(spark, cases_root, tmp_pa
     panels = publish_dashboard(spark, str(tmp_path / "mart"), str(tmp_path / "panels"), by_card)
     assert tuples(panels["headline"]) == [(5, 1, 0.2, 1, 60.02)]
     assert tuples(panels["method_counts"]) == [(CARD, 5, 1)]
-    assert [panels[name].count() for name in ("facets", "status_counts", "monthly_gap", "underpaid_queue")] == [12, 4, 2, 1]
+    sizes = [panels[name].count() for name in ("facets", "status_counts", "monthly_gap", "underpaid_queue")]
+    assert sizes == [12, 4, 2, 1]
     assert sorted((tmp_path / "mart").rglob("*")) == stored_files
     assert spark.sql("SELECT count(*) FROM int_order_values").first()[0] == 11
 
@@ -99,7 +101,9 @@ def test_fractions_of_a_cent_are_summed_before_rounding(spark, tmp_path):
 
 def test_null_payment_values_and_types(spark, tmp_path):
     root = write_tables(tmp_path, order_payments=[payment("no value", None), payment("no type", 5, None)])
-    assert_rows(int_order_payments(spark, root), [("no value", 1, 1, False, None, CARD), ("no type", 1, 0, False, 5.0, None)])
+    assert_rows(
+        int_order_payments(spark, root), [("no value", 1, 1, False, None, CARD), ("no type", 1, 0, False, 5.0, None)]
+    )
 
 
 def test_null_order_ids_never_match(spark, tmp_path):
@@ -109,7 +113,9 @@ def test_null_order_ids_never_match(spark, tmp_path):
 
 
 def test_a_person_keeps_the_address_of_the_least_id_as_text(spark, tmp_path):
-    customers = [{"customer_id": name, "customer_unique_id": "u", "customer_city": f"{name}"} for name in ("c2", None, "c10")]
+    customers = [
+        {"customer_id": name, "customer_unique_id": "u", "customer_city": f"{name}"} for name in ("c2", None, "c10")
+    ]
     assert tuples(dim_customers(spark, write_tables(tmp_path, customers=customers))) == [("u", None, "c10", None)]
 
 

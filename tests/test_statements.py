@@ -21,6 +21,8 @@ SPLITTING_HOT_KEYS = [
     "payment_sequence_gaps",
     "repeat_underpayers",
     "installment_interest_profile",
+    "recon_status_history",
+    "payment_update_context",
 ]
 
 

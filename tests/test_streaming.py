@@ -52,7 +52,9 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["stream_underpaid_queue", "stream_quality_gate", "stream_refund_watch", "stream_payment_bursts"])
+@pytest.mark.parametrize(
+    "name", ["stream_underpaid_queue", "stream_quality_gate", "stream_refund_watch", "stream_payment_bursts"]
+)
 def test_a_stream_resumes_without_losing_or_doubling(run_in_pieces, name):
     result, root, _ = run_in_pieces(name)
     assert not result.isEmpty()
@@ -62,7 +64,12 @@ def test_a_stream_resumes_without_losing_or_doubling(run_in_pieces, name):
 def test_live_balances_set_rows_without_an_order_aside(spark, run_in_pieces):
     result, root, out = run_in_pieces("stream_reconciliation")
     assert_rows(result, stated(root, "stream_reconciliation"))
-    unassigned = [(name,) for name in ("order_items", "order_payments") for row in read_rows(root, name) if row["order_id"] is None]
+    unassigned = [
+        (name,)
+        for name in ("order_items", "order_payments")
+        for row in read_rows(root, name)
+        if row["order_id"] is None
+    ]
     assert_rows(spark.read.parquet(f"{out}/unassigned").select("source_name"), unassigned)
 
 

@@ -56,7 +56,8 @@ def test_appended_rows_may_bring_new_columns(table, frame):
 def test_upsert_replaces_inserts_and_removes_whole_keys(table, frame):
     table.replace(frame(("kept", 1), ("kept", 1), ("changed", 1), ("changed", 2), ("gone", 1), (None, 1)))
     touched = frame(("changed", 0), ("gone", 0), ("never there", 0))
-    table.upsert(frame(("changed", 3), ("new", 1), ("new", 2)), ["key"], touched).upsert(frame((None, 2), ("new", 3)), ["key"])
+    table.upsert(frame(("changed", 3), ("new", 1), ("new", 2)), ["key"], touched)
+    table.upsert(frame((None, 2), ("new", 3)), ["key"])
     expected = [("kept", 1), ("kept", 1), ("changed", 3), ("new", 3), (None, 2)]
     assert_rows(table.read(), expected)
     assert_rows(table.compact().read(), expected)
