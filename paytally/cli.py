@@ -1,10 +1,15 @@
-"""The command line: ``python -m paytally COMMAND``. A command that finds a broken rule exits with status 1."""
+"""The command line: ``python -m paytally COMMAND``.
+
+A command exits with 1 if it finds a broken rule, and with 2 if its input is missing or malformed.
+"""
 
 import argparse
 import inspect
+import os
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.plans import build, extracts, landing, refresh, reporting
@@ -16,6 +21,8 @@ from paytally.sources.scratch import materialize
 from paytally.sources.tables import Table
 
 SHOWN_ROWS = 50
+# Without a cluster all tasks share one JVM, for which Spark's default of 1 GB is too little.
+LOCAL_MEMORY = "4g"
 
 
 def _show(result: DataFrame) -> int:
@@ -92,9 +99,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(Table(spark, args.out).replace(result).read() if args.out else result)
 
 
+def _list_queries() -> int:
+    for name, query in QUERIES.items():
+        print(f"{name:<28} {inspect.getdoc(query).splitlines()[0].replace('``', '')}")
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paytally", description="Order-to-payment reconciliation on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[..., int], *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -116,8 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     dashboard = command("dashboard", _dashboard, "mart", "out")
     for facet in FACETS:
         dashboard.add_argument(f"--{facet.replace('_', '-')}", nargs="*", help="default: every non-null value")
+    commands.add_parser("list", help="List the named queries and their purposes.")
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="as the command list shows it")
     query.add_argument("root")
     query.add_argument("--out", help="where a job keeps its tables, or where to store another query's result")
     return parser
@@ -125,8 +139,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        return _list_queries()
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", LOCAL_MEMORY)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args)
     except FileNotFoundError as missing:
-        print(f"paytally: {missing}", file=sys.stderr)
-        return 2
+        problem = str(missing)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        problem = error.getMessageParameters()["errorMessage"]
+    print(f"paytally: {problem}", file=sys.stderr)
+    return 2

@@ -18,7 +18,7 @@ from paytally.session import side_by_side
 from paytally.sources.csv_folder import read_csv_folder, read_deliveries, sorted_by_source, write_csv
 from paytally.sources.csv_schema import header_columns
 from paytally.sources.csv_text import of_sources, read_text, read_typed, storable_names, text_fields
-from paytally.sources.landed import landed_sources, read_source, write_sources
+from paytally.sources.landed import find_source, landed_sources, read_source, write_sources
 from paytally.sources.schemas import SOURCES
 from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.versions import publishing
@@ -97,7 +97,10 @@ def sample_manifest(
     spark: SparkSession, root: str, out: str | None = None, order_count: int = SAMPLE_ORDERS, seed: int = SEED
 ) -> DataFrame:
     """Export a coherent sample of a landing root or a raw folder as CSV, and return each source's row count."""
-    sources = landed_sources(spark, root, extra_columns=True) or text_sources(read_deliveries(spark, root))
+    if find_source(spark, root, "orders") is None:
+        sources = text_sources(read_deliveries(spark, root))
+    else:
+        sources = landed_sources(spark, root, extra_columns=True)
     return export_csv(coherent_sample(sources, order_count, seed), out or scratch_folder(spark, "sample"))
 
 

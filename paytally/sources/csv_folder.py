@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paytally.operators.joins import lookup
 from paytally.sources.csv_text import RECORD, of_sources
+from paytally.sources.files import Location
 from paytally.sources.landed import find_source
 from paytally.sources.schemas import KNOWN_SOURCES
 from paytally.sources.scratch import materialize, reads_little, reusable
@@ -73,7 +74,7 @@ def _cut_into_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     firsts = bundles.where("first_record IS NOT NULL").groupBy("path")
     headers = materialize(firsts.agg(F.expr("min(bundle) AS first"), F.expr("min_by(first_record, bundle) AS header")))
     return lookup(intact.unionByName(mended), headers, "path", "inner").selectExpr(
-        "xxhash64(path, piece) AS file_id",
+        "format_string('%s#%015d-%019d', path, piece.block, piece.run) AS file_id",
         "source_name",
         "concat(if(piece = first, '', concat(header, chr(10))), text, chr(10)) AS csv_text",
     )
@@ -84,15 +85,18 @@ def read_csv_folder(
 ) -> DataFrame:
     """The files of known sources under a folder, as rows of ``file_id``, ``source_name`` and ``csv_text``.
 
-    A file larger than ``whole_file_bytes`` is read by many tasks and arrives as several smaller files,
-    also when its quoted texts span lines.
+    A file's id is its path. A file larger than ``whole_file_bytes`` is read by many tasks and arrives as
+    several smaller files, also when its quoted texts span lines. Their ids add ``#``, the offset of the
+    block in which they start, and a running number.
     """
     folder = current_folder(spark, folder)
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"There is no raw folder {folder}")
     listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
     source = _source_name("_metadata.file_path")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     texts = spark.read.text(folder, wholetext=True, **listing).where(source.isNotNull() & ~is_large)
-    small = texts.select(F.xxhash64("_metadata.file_path"), source, "value").toDF("file_id", "source_name", "csv_text")
+    small = texts.select("_metadata.file_path", source, "value").toDF("file_id", "source_name", "csv_text")
     # Spark applies this filter to files and then again to every line, so it must be cheaper than the exact one.
     may_be_known = reduce(or_, (F.col("_metadata.file_path").contains(name) for name in _NAME_PARTS))
     lines = spark.read.text(folder, lineSep="\n", **listing).where(is_large & may_be_known)

@@ -46,9 +46,12 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def landed_sources(spark: SparkSession, root: str, extra_columns: bool = False) -> dict[str, DataFrame]:
-    """Those of the eight modelled sources that are present."""
+    """Those of the eight modelled sources that are present; at least one must be."""
     found = {name: find_source(spark, root, name, extra_columns) for name in SOURCES}
-    return {name: rows for name, rows in found.items() if rows is not None}
+    present = {name: rows for name, rows in found.items() if rows is not None}
+    if not present:
+        raise FileNotFoundError(f"No source is landed under {root}")
+    return present
 
 
 def write_sources(sources: Mapping[str, DataFrame], folder: str) -> None:

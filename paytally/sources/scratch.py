@@ -9,6 +9,8 @@ from paytally.sources.files import Location
 
 # A session setting and its default: input below this size is cheaper to read again than to store.
 SMALL_INPUT_BYTES = ("spark.paytally.smallInputBytes", str(16 * 2**20))
+# A task holds a whole row group of long texts in memory, so scratch tables keep theirs small.
+_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 _own_folders: dict[tuple[str, str], str] = {}
 
@@ -38,7 +40,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.options(**_ROW_GROUPS).parquet(folder, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 

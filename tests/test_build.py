@@ -9,6 +9,7 @@ from paytally.plans.build import csv_to_mart, gated_model_build
 from paytally.plans.quarantine import quarantine_bad_orders
 from paytally.quality.rules import AcceptedValues, Between, Relationship, check_rules
 from paytally.quality.suite import RULES, dq_not_null
+from paytally.queries import QUERIES
 from paytally.sources.landed import landed_sources
 from paytally.sources.schemas import SOURCES
 from paytally.sources.tables import Table
@@ -117,11 +118,30 @@ def test_commands_fail_when_a_rule_does(spark, clean_root, odd_root, tmp_path):
     assert main(["mart", str(tmp_path / "nowhere"), str(tmp_path / "mart")]) == 2
 
 
+def test_commands_name_their_missing_or_malformed_input(spark, tmp_path, capsys):
+    raw, out = tmp_path / "raw", str(tmp_path / "out")
+    assert main(["land", str(raw), out]) == 2
+    raw.mkdir()
+    assert main(["build", str(raw), out]) == 2
+    # The unclosed quote is made up for the test.
+    (raw / "orders.csv").write_text('order_id\n"o1\n')
+    capsys.readouterr()
+    assert main(["land", str(raw), out]) == 2
+    assert f"{raw}/orders.csv" in capsys.readouterr().err
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(purposes) == list(QUERIES)
+
+
 def test_commands_lead_from_raw_files_to_the_dashboard(spark, clean_root, tmp_path, capsys):
     raw, out = str(tmp_path / "raw"), str(tmp_path / "out")
     assert main(["sample", clean_root, raw, "--orders", "10"]) == 0
     assert main(["run", raw, out]) == 0
     assert main(["query", "status_triage", f"{out}/landing", "--out", f"{out}/triage"]) == 0
+    assert main(["compact", f"{out}/triage"]) == 0
     assert_rows(Table(spark, f"{out}/triage").read(), [("reconciled", 1, 1.0, 0.0)])
     assert main(["dashboard", f"{out}/{MART}", f"{out}/panels", "--order-status", "delivered"]) == 0
     assert "reconciled_share" in capsys.readouterr().out
