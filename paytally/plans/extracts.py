@@ -11,13 +11,13 @@ from paytally.operators.joins import with_keys_in
 from paytally.operators.rows import report_frame, stack
 from paytally.operators.sampling import draw_rows
 from paytally.plans.build import with_absent_as_empty
-from paytally.plans.landing import land_files
+from paytally.plans.landing import land_sources
 from paytally.quality.rules import check_rules
 from paytally.quality.suite import RULES
 from paytally.session import side_by_side
-from paytally.sources.csv_folder import read_csv_folder, read_deliveries, sorted_by_source, write_csv
+from paytally.sources.csv_folder import Deliveries, read_csv_folder, read_deliveries, write_csv
 from paytally.sources.csv_schema import header_columns
-from paytally.sources.csv_text import of_sources, read_text, read_typed, storable_names, text_fields
+from paytally.sources.csv_text import read_typed, storable_names, text_fields
 from paytally.sources.landed import find_source, landed_sources, read_source, write_sources
 from paytally.sources.schemas import SOURCES
 from paytally.sources.scratch import materialize, scratch_folder
@@ -68,14 +68,13 @@ def coherent_sample(sources: Sources, order_count: int = SAMPLE_ORDERS, seed: in
     return follow_links(sources, orders, orders)
 
 
-def text_sources(files: DataFrame) -> dict[str, DataFrame]:
+def text_sources(deliveries: Deliveries) -> dict[str, DataFrame]:
     """The modelled sources among CSV files, with all their columns as text, so that a copy alters no value."""
-    files = sorted_by_source(files)
-
-    def texts(source: str, names: list[str]) -> DataFrame:
-        return read_text(of_sources(files, source), names).drop("file_id", "source_name").toDF(*storable_names(names))
-
-    return {source: texts(source, list(names)) for source, names in header_columns(files).items() if source in SOURCES}
+    headers = {source: list(columns) for source, columns in header_columns(deliveries).items() if source in SOURCES}
+    return {
+        source: deliveries.read_text(source, names).drop("file_id", "source_name").toDF(*storable_names(names))
+        for source, names in headers.items()
+    }
 
 
 def export_csv(sources: Sources, out: str) -> DataFrame:
@@ -121,7 +120,7 @@ def sample_build_check(
     """A quick check for code changes: sample the raw files, land the sample, build every model and run all rules."""
     out = out or scratch_folder(spark, "sample-check")
     export_csv(coherent_sample(text_sources(read_deliveries(spark, root)), order_count, seed), f"{out}/sample")
-    land_files(read_csv_folder(spark, f"{out}/sample"), f"{out}/sample_landing")
+    land_sources(spark, f"{out}/sample", f"{out}/sample_landing")
     return check_rules(Models.over(with_absent_as_empty(spark, landed_sources(spark, f"{out}/sample_landing"))), RULES)
 
 

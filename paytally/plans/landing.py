@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from paytally.models.staging import stage
 from paytally.operators.rows import report_frame
 from paytally.session import side_by_side
-from paytally.sources.csv_folder import read_deliveries, sorted_by_source
+from paytally.sources.csv_folder import Deliveries, read_delivered_files, read_deliveries
 from paytally.sources.csv_schema import landing_columns
-from paytally.sources.csv_text import apply_types, of_sources, read_text, read_typed
+from paytally.sources.csv_text import apply_types, of_sources, read_typed
 from paytally.sources.landed import source_path
 from paytally.sources.schemas import SOURCES, Columns
 from paytally.sources.scratch import scratch_folder
@@ -17,11 +17,11 @@ from paytally.sources.versions import publishing
 PROFILE_SCHEMA = "source_name string, row_count bigint, column_count int, null_columns string"
 
 
-def _land_source(files: DataFrame, source: str, columns: Columns, folder: str) -> tuple:
+def _land_source(deliveries: Deliveries, source: str, columns: Columns, folder: str) -> tuple:
     """Write one source's table and return its profile, which is gathered in the same pass."""
     profile = Observation()
     value_counts = ", ".join(f"count(text_{index})" for index in range(len(columns)))
-    texts = read_text(of_sources(files, source), list(columns)).observe(
+    texts = deliveries.read_text(source, list(columns)).observe(
         profile, F.expr("count(*) AS records"), F.expr(f"array({value_counts}) AS value_counts")
     )
     apply_types(texts, columns).write.parquet(source_path(folder, source))
@@ -30,19 +30,18 @@ def _land_source(files: DataFrame, source: str, columns: Columns, folder: str) -
     return source, counts["records"], len(columns), ", ".join(with_nulls) or "(none)"
 
 
-def land_files(files: DataFrame, landing: str) -> DataFrame:
+def land_files(deliveries: Deliveries, landing: str) -> DataFrame:
     """Land every known source among the files, and return one row of profile for each.
 
     Each table has ``file_id``, every column that any of its files names, and ``_misfits`` with the text of
     values that don't fit their type. The tables replace the earlier ones together, or not at all.
     """
-    spark = files.sparkSession
-    files = sorted_by_source(files)
-    layout = landing_columns(files)
+    spark = deliveries.files.sparkSession
+    layout = landing_columns(deliveries)
     if not layout:
         raise FileNotFoundError("There is no CSV file of any known source to land")
     with publishing(spark, landing) as folder:
-        profiles = side_by_side(spark, lambda source: _land_source(files, source, layout[source], folder), layout)
+        profiles = side_by_side(spark, lambda source: _land_source(deliveries, source, layout[source], folder), layout)
     return report_frame(spark, sorted(profiles), PROFILE_SCHEMA)
 
 
@@ -58,9 +57,9 @@ def ingest_csv(files: DataFrame, source: str) -> DataFrame:
 
 def ingest_orders_csv(spark: SparkSession, root: str) -> DataFrame:
     """Order files of varying layout as staged rows with parsed timestamps."""
-    return ingest_csv(read_deliveries(spark, root), "orders")
+    return ingest_csv(read_delivered_files(spark, root), "orders")
 
 
 def ingest_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
     """Review files, whose quoted text spans lines, as staged rows with not a character altered."""
-    return ingest_csv(read_deliveries(spark, root), "order_reviews")
+    return ingest_csv(read_delivered_files(spark, root), "order_reviews")

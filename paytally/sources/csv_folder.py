@@ -5,25 +5,43 @@ A source is the file ``<source>.csv`` or all ``.csv`` files in the folder ``<sou
 exports, are understood too.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.operators.joins import lookup
-from paytally.sources.csv_text import RECORD, of_sources
+from paytally.operators.rows import stack
+from paytally.sources.csv_large import PlainFiles, as_patterns, cut_into_pieces, describe_files
+from paytally.sources.csv_text import of_sources, read_text, with_header
 from paytally.sources.files import Location
 from paytally.sources.landed import find_source
 from paytally.sources.schemas import KNOWN_SOURCES
-from paytally.sources.scratch import materialize, reads_little, reusable
+from paytally.sources.scratch import reads_little, reusable
 from paytally.sources.versions import current_folder
 
 WHOLE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 2000
 
+_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _TRANSLATION_ALIAS = "product_category_name_translation"
-_NAME_PARTS = (*KNOWN_SOURCES, _TRANSLATION_ALIAS)
+_FILE_COLUMNS = ("file_id", "source_name", "csv_text")
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """CSV files that are ready to be read source by source: most as rows of text, and large plain ones in place."""
+
+    files: DataFrame
+    plain: Sequence[PlainFiles] = ()
+
+    def read_text(self, source: str, names: Sequence[str]) -> DataFrame:
+        """All records of a source, in the form that ``csv_text.read_text`` gives."""
+        in_place = (each.read_text(self.files.sparkSession, names) for each in self.plain if each.source == source)
+        return stack([read_text(of_sources(self.files, source), names), *in_place])
 
 
 def _source_name(file_path: str) -> Column:
@@ -35,49 +53,53 @@ def _source_name(file_path: str) -> Column:
     return F.expr(f"coalesce(nullif({by_file}, ''), nullif({by_export_name}, ''), nullif({by_folder}, ''))")
 
 
-def _joined_in_order(position: str, text: str) -> Column:
-    ordered = f"sort_array(collect_list(named_struct('position', {position}, 'text', {text})))"
-    return F.expr(f"array_join({ordered}.text, chr(10)) AS text")
+def _raw_folder(spark: SparkSession, location: str) -> str:
+    folder = current_folder(spark, location)
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"There is no raw folder {folder}")
+    return folder
+
+
+def _small_files(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    source = _source_name("_metadata.file_path")
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    texts = spark.read.text(folder, wholetext=True, **_LISTING).where(source.isNotNull() & is_small)
+    return texts.select("_metadata.file_path", source, "value").toDF(*_FILE_COLUMNS)
 
 
-def _cut_into_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Regroup the lines of large files into small CSV texts, each with its file's header and whole records.
+def _lines_of_large_files(spark: SparkSession, paths: str | list[str], whole_file_bytes: int) -> DataFrame:
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    # Spark applies this filter to files and then again to every line, so it must be cheaper than the exact one.
+    mentions = (F.col("_metadata.file_path").contains(name) for name in (*KNOWN_SOURCES, _TRANSLATION_ALIAS))
+    lines = spark.read.text(paths, lineSep="\n", **_LISTING).where(is_large & reduce(or_, mentions))
+    origin = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return lines.select(*origin, "value").toDF("path", "block", "place", "line")
 
-    A cut falls inside a record if an odd number of quotes precedes it. Counting quotes per bundle of
-    lines settles that for every cut, although the blocks of a file are read independently.
-    """
-    bundle = F.expr(f"struct(block, line div {lines_per_piece} AS run) AS bundle")
-    bundles = lines.groupBy("path", bundle).agg(_joined_in_order("line", "value"))
-    bundles = materialize(
-        bundles.withColumn("source_name", _source_name("path")).selectExpr(
-            "*",
-            """octet_length(text) - octet_length(replace(text, '"', '')) AS quotes""",
-            f"regexp_substr(concat(text, chr(10)), r'{RECORD}') AS first_record",
-        )
-    ).where("source_name IS NOT NULL")
-    in_file = Window.partitionBy("path").orderBy("bundle")
-    cuts = (
-        bundles.select("path", "bundle", "quotes")
-        .withColumn("quotes_so_far", F.sum("quotes").over(in_file))
-        .withColumn("is_last", F.lead("quotes").over(in_file).isNull())
-        .withColumn("piece", F.max(F.expr("if((quotes_so_far - quotes) % 2 = 0, bundle, NULL)")).over(in_file))
-    )
-    unclosed = "raise_error(concat('Malformed CSV in ', path, ': a quote is unclosed'))"
-    is_torn = f"if(quotes_so_far % 2 = 1, if(is_last, {unclosed}, TRUE), piece != bundle)"
-    torn = materialize(cuts.where(is_torn).select("path", "bundle", "piece"))
-    mended = (
-        bundles.join(torn, ["path", "bundle"])
-        .groupBy("path", "source_name", "piece")
-        .agg(_joined_in_order("bundle", "text"))
-    )
-    intact = bundles.join(torn, ["path", "bundle"], "anti").selectExpr("path", "source_name", "bundle AS piece", "text")
-    firsts = bundles.where("first_record IS NOT NULL").groupBy("path")
-    headers = materialize(firsts.agg(F.expr("min(bundle) AS first"), F.expr("min_by(first_record, bundle) AS header")))
-    return lookup(intact.unionByName(mended), headers, "path", "inner").selectExpr(
-        "format_string('%s#%015d-%019d', path, piece.block, piece.run) AS file_id",
-        "source_name",
-        "concat(if(piece = first, '', concat(header, chr(10))), text, chr(10)) AS csv_text",
+
+def _of_known_sources(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("source_name", _source_name("path")).where("source_name IS NOT NULL")
+
+
+def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    return _of_known_sources(cut_into_pieces(lines, lines_per_piece)).select(*_FILE_COLUMNS)
+
+
+def _sort_large_files(lines: DataFrame) -> tuple[list[PlainFiles], list[str]]:
+    """The plain files by layout, and the paths of the others. Like Spark's own listing, it holds a row per file."""
+    if lines.isEmpty():
+        return [], []
+    described = _of_known_sources(describe_files(lines)).selectExpr(
+        "path AS file_id", "source_name", "is_plain", "if(is_plain, concat(first_line, chr(10)), '') AS csv_text"
     )
+    layouts, others = defaultdict(list), []
+    for file in sorted(with_header(described).drop("csv_text").collect()):
+        (layouts[file.source_name, tuple(file.header)] if file.is_plain else others).append(file.file_id)
+    return [PlainFiles(*layout, paths) for layout, paths in layouts.items()], others
+
+
+def _stored_by_source(files: DataFrame) -> DataFrame:
+    """The files in a form in which the jobs of one source don't read the texts of all the others."""
+    return reusable(of_sources(files, *KNOWN_SOURCES).select(*_FILE_COLUMNS), partition_by="source_name")
 
 
 def read_csv_folder(
@@ -86,29 +108,16 @@ def read_csv_folder(
     """The files of known sources under a folder, as rows of ``file_id``, ``source_name`` and ``csv_text``.
 
     A file's id is its path. A file larger than ``whole_file_bytes`` is read by many tasks and arrives as
-    several smaller files, also when its quoted texts span lines. Their ids add ``#``, the offset of the
-    block in which they start, and a running number.
+    several smaller files, also when its quoted texts span lines.
     """
-    folder = current_folder(spark, folder)
-    if not Location(spark, folder).exists():
-        raise FileNotFoundError(f"There is no raw folder {folder}")
-    listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-    source = _source_name("_metadata.file_path")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    texts = spark.read.text(folder, wholetext=True, **listing).where(source.isNotNull() & ~is_large)
-    small = texts.select("_metadata.file_path", source, "value").toDF("file_id", "source_name", "csv_text")
-    # Spark applies this filter to files and then again to every line, so it must be cheaper than the exact one.
-    may_be_known = reduce(or_, (F.col("_metadata.file_path").contains(name) for name in _NAME_PARTS))
-    lines = spark.read.text(folder, lineSep="\n", **listing).where(is_large & may_be_known)
-    if lines.isEmpty():
-        return small
-    places = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = lines.select(*places, "value").toDF("path", "block", "line", "value")
-    return small.unionByName(_cut_into_pieces(placed, lines_per_piece))
+    folder = _raw_folder(spark, folder)
+    small = _small_files(spark, folder, whole_file_bytes)
+    lines = _lines_of_large_files(spark, folder, whole_file_bytes)
+    return small if lines.isEmpty() else small.unionByName(_pieces(lines, lines_per_piece))
 
 
-def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered files under a root: its table ``csv_files`` if it has one, and otherwise its CSV files."""
+def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files under a root as rows: its table ``csv_files`` if it has one, and otherwise its CSV files."""
     table = find_source(spark, root, "csv_files")
     if table is None:
         return read_csv_folder(spark, root)
@@ -116,10 +125,17 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return table.hint("rebalance") if reads_little(table) else table
 
 
-def sorted_by_source(files: DataFrame) -> DataFrame:
-    """The files of known sources, stored so that the jobs of one source don't read the texts of all the others."""
-    known = of_sources(files, *KNOWN_SOURCES).select("file_id", "source_name", "csv_text")
-    return reusable(known, partition_by="source_name")
+def read_deliveries(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Deliveries:
+    """The same files, prepared for a job that reads all records of all sources."""
+    if find_source(spark, root, "csv_files") is not None:
+        return Deliveries(_stored_by_source(read_delivered_files(spark, root)))
+    folder = _raw_folder(spark, root)
+    files = _small_files(spark, folder, whole_file_bytes)
+    plain, others = _sort_large_files(_lines_of_large_files(spark, folder, whole_file_bytes))
+    if others:
+        pieces = _pieces(_lines_of_large_files(spark, as_patterns(others), whole_file_bytes), LINES_PER_PIECE)
+        files = files.unionByName(_stored_by_source(pieces))
+    return Deliveries(files, plain)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

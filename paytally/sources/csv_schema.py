@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions.typed_text import parse, plain_integer
-from paytally.sources.csv_folder import read_deliveries
+from paytally.operators.rows import report_frame, stack
+from paytally.sources.csv_folder import Deliveries, read_delivered_files
+from paytally.sources.csv_large import PlainFiles
 from paytally.sources.csv_text import cells, has_records, of_sources, with_header
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES, Columns
 
@@ -19,17 +21,32 @@ def _declared_type(column_name: str) -> str:
     return f"try_element_at(map({', '.join(pairs)}), concat(source_name, '.', {column_name}))"
 
 
-def _fields_where(headed_files: DataFrame, condition: str) -> DataFrame:
+def _fields_where(files: DataFrame, condition: str) -> DataFrame:
     """The fields of the columns whose ``label``, a ``column_name`` and its ``declared`` type, meets a condition."""
     labels = f"transform(header, name -> named_struct('column_name', name, 'declared', {_declared_type('name')}))"
-    return cells(headed_files, f"transform({labels}, label -> if({condition}, label, NULL))")
+    chosen = f"transform({labels}, label -> if({condition}, label, NULL))"
+    return cells(with_header(files), chosen).selectExpr("* EXCEPT (label)", "label.*")
 
 
-def _header_facts(headed_files: DataFrame) -> DataFrame:
+def _undeclared_fields(spark: SparkSession, plain: PlainFiles) -> DataFrame | None:
+    """What ``_fields_where`` would give for the columns of plain files that have no declared type, if there are any."""
+    names = [name for name in plain.header if name not in SOURCES.get(plain.source, {})]
+    if not names:
+        return None
+    by_name = F.map_from_arrays(F.lit(names), F.array(*(f"text_{index}" for index in range(len(names)))))
+    return plain.read_text(spark, names).select("source_name", F.explode(by_name).alias("column_name", "text"))
+
+
+def _header_facts(deliveries: Deliveries) -> DataFrame:
     """Per source and column: where it first appears, how many files have it, and whether a record lacks it."""
-    layouts = headed_files.groupBy("source_name", "header").agg(
+    layouts = with_header(of_sources(deliveries.files, *KNOWN_SOURCES)).groupBy("source_name", "header").agg(
         F.expr("min(file_id) AS file_id"), F.expr("count(*) AS files"), F.count_if(has_records()).alias("filled_files")
     )
+    if deliveries.plain:
+        in_place = [
+            (each.source, each.header, min(each.paths), len(each.paths), len(each.paths)) for each in deliveries.plain
+        ]
+        layouts = layouts.union(report_frame(layouts.sparkSession, in_place, layouts.schema.toDDL()))
     names = layouts.selectExpr("*", "sum(filled_files) OVER (PARTITION BY source_name) AS all_filled_files")
     names = names.selectExpr("*", "posexplode(header) AS (place, column_name)")
     return names.groupBy("source_name", "column_name").agg(
@@ -44,12 +61,12 @@ def _value_facts(fields: DataFrame) -> DataFrame:
     """Per source and column: its fields, its values, and the widest form among them."""
     form = f"""CASE
         WHEN text IS NULL THEN NULL
-        WHEN label.declared = 'timestamp_ntz' THEN if({parse("text", "timestamp_ntz")} IS NULL, {_TEXT}, {_TIMESTAMP})
+        WHEN declared = 'timestamp_ntz' THEN if({parse("text", "timestamp_ntz")} IS NULL, {_TEXT}, {_TIMESTAMP})
         WHEN {plain_integer("text")} IS NOT NULL THEN {_INTEGER}
         WHEN {parse("text", "double")} IS NOT NULL THEN {_NUMBER}
         ELSE {_TEXT}
     END"""
-    return fields.groupBy("source_name", "label.column_name").agg(
+    return fields.groupBy("source_name", "column_name").agg(
         F.expr("count(text) AS value_count"),
         F.expr("count(text) = count(*) AS always_filled"),
         F.expr("count_if(place = 0) AS records_begun"),
@@ -57,10 +74,8 @@ def _value_facts(fields: DataFrame) -> DataFrame:
     )
 
 
-def _describe_columns(files: DataFrame, inspected: str) -> DataFrame:
-    headed = with_header(of_sources(files, *KNOWN_SOURCES))
-    values = _value_facts(_fields_where(headed, inspected))
-    return _header_facts(headed).join(values, ["source_name", "column_name"], "left").selectExpr(
+def _describe_columns(deliveries: Deliveries, fields: DataFrame) -> DataFrame:
+    return _header_facts(deliveries).join(_value_facts(fields), ["source_name", "column_name"], "left").selectExpr(
         "*",
         f"""CASE
             WHEN NOT source_has_records OR widest_form = {_TEXT} THEN 'string'
@@ -81,15 +96,16 @@ def _collect_columns(described: DataFrame) -> dict[str, Columns]:
     return layout
 
 
-def landing_columns(files: DataFrame) -> dict[str, Columns]:
+def landing_columns(deliveries: Deliveries) -> dict[str, Columns]:
     """Each known source's columns in order of first appearance, with the declared type or else the inferred one."""
-    return _collect_columns(_describe_columns(files, "label.declared IS NULL"))
+    fields = [_fields_where(of_sources(deliveries.files, *KNOWN_SOURCES), "label.declared IS NULL")]
+    fields += [_undeclared_fields(deliveries.files.sparkSession, plain) for plain in deliveries.plain]
+    return _collect_columns(_describe_columns(deliveries, stack(each for each in fields if each is not None)))
 
 
-def header_columns(files: DataFrame) -> dict[str, Columns]:
+def header_columns(deliveries: Deliveries) -> dict[str, Columns]:
     """Like ``landing_columns``, but from the headers alone: a column without a declared type is text."""
-    facts = _header_facts(with_header(of_sources(files, *KNOWN_SOURCES)))
-    return _collect_columns(facts.withColumn("inferred_type", F.lit("string")))
+    return _collect_columns(_header_facts(deliveries).withColumn("inferred_type", F.lit("string")))
 
 
 def infer_schema(files: DataFrame) -> DataFrame:
@@ -98,7 +114,7 @@ def infer_schema(files: DataFrame) -> DataFrame:
     One null or one ``3.0`` makes an integer column a double, and one stray word makes it text. Only a
     column that is declared a timestamp can be inferred as one.
     """
-    return _describe_columns(files, "TRUE").selectExpr(
+    return _describe_columns(Deliveries(files), _fields_where(of_sources(files, *KNOWN_SOURCES), "TRUE")).selectExpr(
         "source_name",
         "column_name",
         "inferred_type",
@@ -109,19 +125,19 @@ def infer_schema(files: DataFrame) -> DataFrame:
 
 def type_violations(files: DataFrame) -> DataFrame:
     """Every field that doesn't fit its column's declared type, with its file and record."""
-    fields = _fields_where(with_header(of_sources(files, *SOURCES)), "label.declared != 'string'")
+    fields = _fields_where(of_sources(files, *SOURCES), "label.declared != 'string'")
     fails = (f"WHEN '{kind}' THEN {parse('text', kind)} IS NULL" for kind in ("bigint", "double", "timestamp_ntz"))
-    is_misfit = f"text IS NOT NULL AND CASE label.declared {' '.join(fails)} END"
+    is_misfit = f"text IS NOT NULL AND CASE declared {' '.join(fails)} END"
     # A filter would be pushed below the unquoting, and repeat that for every mention of the text.
     misfit = f"explode(if({is_misfit}, array(text), NULL)) AS raw_value"
-    return fields.selectExpr("file_id", "record_number", "label.column_name", "source_name", misfit)
+    return fields.selectExpr("file_id", "record_number", "column_name", "source_name", misfit)
 
 
 def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:
     """The inferred types and layout drift of the delivered files."""
-    return infer_schema(read_deliveries(spark, root))
+    return infer_schema(read_delivered_files(spark, root))
 
 
 def csv_type_violations(spark: SparkSession, root: str) -> DataFrame:
     """The delivered fields that landing turns into nulls, so that it stays auditable."""
-    return type_violations(read_deliveries(spark, root))
+    return type_violations(read_delivered_files(spark, root))

@@ -9,6 +9,7 @@ from paytally.models.rollups import PAYMENT_TYPES
 from paytally.operators.joins import lookup
 from paytally.operators.rows import stack
 from paytally.session import side_by_side
+from paytally.sources.csv_folder import Deliveries
 from paytally.sources.csv_schema import header_columns
 from paytally.sources.csv_text import MISFITS, of_sources, read_typed, with_header
 from paytally.sources.landed import growing_table, read_source, stream_source
@@ -47,7 +48,7 @@ def keep_landing(deliveries: DataFrame, out: str) -> DataStreamWriter:
 
     def land(files: DataFrame, batch: int) -> None:
         spark = files.sparkSession
-        layout = header_columns(files)
+        layout = header_columns(Deliveries(files))
         landed = side_by_side(spark, lambda source: _append_records(files, source, layout[source], out, batch), layout)
         Table(spark, f"{out}/ledger").append(_ledger_entries(files, landed), batch)
 

@@ -1,5 +1,7 @@
 """Reading, typing and landing CSV files. The malformed and misfit texts are made up for the tests."""
 
+import csv
+import io
 import re
 from collections import defaultdict
 
@@ -7,12 +9,13 @@ import pytest
 
 from paytally.models.staging import STAGED_NAMES
 from paytally.plans.landing import ingest_orders_csv, ingest_reviews_csv, land_files, land_sources
-from paytally.sources.csv_folder import read_csv_folder
+from paytally.sources.csv_folder import Deliveries, read_csv_folder, read_deliveries
 from paytally.sources.csv_schema import csv_type_violations, infer_csv_schema
 from paytally.sources.csv_text import read_typed
 from paytally.sources.landed import find_source, landed_sources, read_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES
 from tests.support import plain_csv
+from tests.support.odd_shop import FIELD_TEXTS, TEXTS
 from tests.support.tables import assert_rows, read_rows, tuples
 
 
@@ -155,7 +158,56 @@ def test_large_files_are_cut_between_records(spark, odd_root, tmp_path, lines_pe
         )
 
 
+def test_pieces_stay_small_when_every_cut_falls_inside_a_record(spark, tmp_path):
+    messages = {f"r{number}": f"ótimo\r\n{number}" for number in range(200)}
+    records = "".join(f'{name},"{message}"\r\n' for name, message in messages.items())
+    folder = raw_folder(tmp_path, {"order_reviews.csv": f"review_id,review_comment_message\r\n{records}"})
+    pieces = read_csv_folder(spark, folder, whole_file_bytes=0, lines_per_piece=10)
+    assert max(piece.csv_text.count("ótimo") for piece in pieces.collect()) == 5
+    reviews = read_typed(pieces, SOURCES["order_reviews"])
+    assert_rows(reviews.select("review_id", "review_comment_message"), messages.items())
+
+
 def test_an_unclosed_quote_in_a_large_file_fails(spark, tmp_path):
     folder = raw_folder(tmp_path / "raw", {"orders.csv": 'order_id\n"o1\n' + "o2\n" * 20})
     with pytest.raises(Exception, match="Malformed CSV"):
-        land_files(read_csv_folder(spark, folder, whole_file_bytes=0, lines_per_piece=3), str(tmp_path / "landing"))
+        pieces = read_csv_folder(spark, folder, whole_file_bytes=0, lines_per_piece=3)
+        land_files(Deliveries(pieces), str(tmp_path / "landing"))
+
+
+def written(records, ending):
+    text = io.StringIO()
+    csv.writer(text, lineterminator=ending).writerows(records)
+    return text.getvalue()
+
+
+def test_files_land_alike_whatever_their_size(spark, tmp_path, small_blocks):
+    one_line = [text for text in TEXTS if not set(text) & set("\r\n\x00\ufeff")]
+    weighed = [(text, weight, 7) for text in one_line for weight in FIELD_TEXTS["double"]]
+    header = ("product_id", "product_weight_g", "photos")
+    files = {
+        "products/a [1], 100% {x}.csv": "\ufeff" + written([header, *weighed, ()], "\r\n"),
+        "products/b.csv": written([record[::-1] for record in [header, *weighed]], "\n"),
+        "geolocation.csv": "zip,latitude,city\n01037,-23.5,NA\n1,2,x",
+        "sellers.csv": "seller_id\ns1\n \n",
+    }
+    for number, text in enumerate(sorted(set(TEXTS) - set(one_line))):
+        files[f"products/c{number}.csv"] = written([header, (text, 1, 2)], "\r\n")
+    folder = raw_folder(tmp_path / "raw", files)
+    as_large = read_deliveries(spark, folder, whole_file_bytes=0)
+    assert [plain.source for plain in as_large.plain] == ["geolocation", "products", "products"]
+    profile = land_sources(spark, folder, str(tmp_path / "small"))
+    assert_rows(land_files(as_large, str(tmp_path / "large")), tuples(profile))
+    for source in ("products", "geolocation", "sellers"):
+        small, large = (
+            find_source(spark, str(tmp_path / size), source, True).drop("file_id") for size in ("small", "large")
+        )
+        assert large.dtypes == small.dtypes
+        assert sorted(map(repr, large.collect())) == sorted(map(repr, small.collect()))
+
+
+@pytest.mark.parametrize("records", ["o2", "o2,c2,extra", 'o2,c"2"'])
+def test_a_malformed_record_in_a_large_file_fails(spark, tmp_path, records):
+    folder = raw_folder(tmp_path / "raw", {"orders.csv": f"order_id,customer_id\no1,c1\n{records}\n"})
+    with pytest.raises(Exception, match="Malformed CSV"):
+        land_files(read_deliveries(spark, folder, whole_file_bytes=0), str(tmp_path / "landing"))
