@@ -1,19 +1,24 @@
 """The command line: ``python -m paytally COMMAND``.
 
-A command exits with 1 if it finds a broken rule, and with 2 if its input is missing or malformed.
+A command exits with 1 if it finds a broken rule, and with 2 if it can name what is wrong with its input.
 """
 
 import argparse
 import inspect
+import json
 import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.plans import build, extracts, landing, refresh, reporting
-from paytally.quality.suite import dq_suite
+from paytally.quality.audits import source_freshness
+from paytally.quality.rules import Rule, declare
+from paytally.quality.suite import RULES, dq_suite
 from paytally.queries import QUERIES
 from paytally.reports.dashboard import FACETS, Selection
 from paytally.session import build_session
@@ -36,6 +41,13 @@ def _judge(results: DataFrame, failure: str) -> int:
     return 0 if results.where(failure).isEmpty() else 1
 
 
+def _rules_in(path: str) -> list[Rule]:
+    try:
+        return [declare(**declaration) for declaration in json.loads(Path(path).read_text(encoding="utf-8"))]
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land the CSV files of a raw folder as typed Parquet tables, and profile them."""
     return _show(landing.land_sources(spark, args.raw, args.landing))
@@ -48,12 +60,18 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run every data-quality rule."""
-    return _judge(dq_suite(spark, args.landing), "NOT passed")
+    return _judge(dq_suite(spark, args.landing, [*RULES, *args.rules]), "NOT passed")
+
+
+def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check that every dated source and feed has recent rows."""
+    return _judge(source_freshness(spark, args.landing, args.at, timedelta(hours=args.hours)), "NOT is_fresh")
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build and test all models; a broken rule stops everything downstream of it."""
-    return _judge(build.gated_model_build(spark, args.landing, args.out), "status != 'passed'")
+    statuses = build.gated_model_build(spark, args.landing, args.out, [*RULES, *args.rules])
+    return _judge(statuses, "status != 'passed'")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -118,8 +136,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("land", _land, "raw", "landing")
     command("mart", _mart, "landing", "mart")
-    command("test", _test, "landing")
-    command("build", _build, "landing", "out")
+    for tester in (command("test", _test, "landing"), command("build", _build, "landing", "out")):
+        tester.add_argument("--rules", type=_rules_in, default=[], metavar="FILE", help="a JSON list of further rules")
+    freshness = command("freshness", _freshness, "landing")
+    freshness.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    freshness.add_argument("--hours", type=float, default=24, help="the allowed age; default: %(default)s")
     command("run", _run, "raw", "out")
     command("backfill", _backfill, "landing", "mart", "first_month", "last_month")
     command("compact", _compact, "table")

@@ -15,8 +15,11 @@ from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.tables import Table
 
 FOLDS = 10
+CATEGORIES_PER_ROW = 500
 # A category's spread starts from this variance, with the weight of two products, so a rare one isn't overconfident.
 _PRIOR_VARIANCE = 0.25
+# A measure that a category never shows fits it poorly, whatever its value.
+_UNKNOWN_VARIANCE = 100
 _IS_LABELLED = f"category != '{UNKNOWN_CATEGORY}'"
 
 
@@ -27,40 +30,43 @@ def describe_products(products: DataFrame) -> DataFrame:
     return distinct.selectExpr("product_id", "category", fold, *(f"ln({name}) AS {name}" for name in MEASURES))
 
 
-def fit_categories(described: DataFrame) -> DataFrame:
-    """One row per fold: each category's size, and the mean and variance of its measures, over all other folds."""
+def _moments_of_other_folds(described: DataFrame) -> DataFrame:
+    """Per fold and category: the count, sum and sum of squares of each measure over all other folds."""
     moments = {"products": "count(*)"}
     for name in MEASURES:
-        moments |= {
-            f"{name}_n": f"count({name})", f"{name}_sum": f"sum({name})", f"{name}_squares": f"sum({name} * {name})"
-        }
+        moments[f"{name}_n"] = f"count({name})"
+        moments[f"{name}_sum"] = f"sum({name})"
+        moments[f"{name}_squares"] = f"sum({name} * {name})"
     own = described.where(_IS_LABELLED).groupBy("category", F.expr("fold AS own_fold"))
     shared = own.agg(*(F.expr(f"{moment} AS {name}") for name, moment in moments.items())).selectExpr(
         "*", f"explode(array_remove(sequence(0, {FOLDS}), own_fold)) AS fold"
     )
-    others = shared.groupBy("fold", "category").agg(*(F.expr(f"sum({name}) AS {name}") for name in moments))
+    return shared.groupBy("fold", "category").agg(*(F.expr(f"sum({name}) AS {name}") for name in moments))
+
+
+def fit_categories(described: DataFrame, per_row: int = CATEGORIES_PER_ROW) -> DataFrame:
+    """Each fold's model: every category's size and the mean and variance of its measures, ``per_row`` to a row."""
     fields = ["category", "ln(products) AS log_size"]
     for name in MEASURES:
         scatter = f"{name}_squares - {name}_sum * {name}_sum / {name}_n"
         variance = f"({scatter} + 2 * {_PRIOR_VARIANCE}D) / {name}_n"
-        fields += [
-            f"if({name}_n > 0, {name}_sum / {name}_n, 0) AS {name}_mean",
-            f"if({name}_n > 0, {variance}, 100) AS {name}_variance",
-        ]
-    return others.groupBy("fold").agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS categories"))
+        fields.append(f"if({name}_n > 0, {name}_sum / {name}_n, 0) AS {name}_mean")
+        fields.append(f"if({name}_n > 0, {variance}, {_UNKNOWN_VARIANCE}) AS {name}_variance")
+    part = F.expr(f"(row_number() OVER (PARTITION BY fold ORDER BY category) - 1) div {int(per_row)}")
+    parts = _moments_of_other_folds(described).withColumn("part", part).groupBy("fold", "part")
+    return parts.agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS categories"))
 
 
 def predict_categories(described: DataFrame, model: DataFrame) -> DataFrame:
     """Each product with its likeliest category under the model that wasn't trained on its fold."""
     misfits = " + ".join(
-        f"coalesce(({name} - c.{name}_mean) * ({name} - c.{name}_mean) / c.{name}_variance + ln(c.{name}_variance), 0)"
-        for name in MEASURES
+        f"coalesce(pow({name} - c.{name}_mean, 2) / c.{name}_variance + ln(c.{name}_variance), 0)" for name in MEASURES
     )
     candidate = f"struct(c.log_size - ({misfits}) / 2 AS score, c.category AS name)"
-    likeliest = f"array_max(transform(categories, c -> {candidate}))"
-    return lookup(described, model, "fold").selectExpr(
-        "product_id", "category", f"{likeliest}.name AS predicted_category"
-    )
+    # The generator keeps the scoring ahead of the aggregation, which would otherwise sort the model's rows along.
+    likeliest = f"explode(array(array_max(transform(categories, c -> {candidate})))) AS likeliest"
+    scored = lookup(described, model, "fold").selectExpr("product_id", "category", likeliest)
+    return scored.groupBy("product_id", "category").agg(F.expr("max(likeliest).name AS predicted_category"))
 
 
 def product_category_inference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

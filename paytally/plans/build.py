@@ -71,10 +71,12 @@ def fct_order_reconciliation(spark: SparkSession, root: str, out: str | None = N
     return Table(spark, out or scratch_folder(spark, "mart")).replace(models[MART]).read()
 
 
-def gated_model_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def gated_model_build(
+    spark: SparkSession, root: str, out: str | None = None, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Build and test all models, so that a failed rule stops everything downstream; return their statuses."""
     out = out or scratch_folder(spark, "build")
-    build_and_test(spark, landed_sources(spark, root), out)
+    build_and_test(spark, landed_sources(spark, root), out, rules)
     return Table(spark, f"{out}/model_statuses").read()
 
 

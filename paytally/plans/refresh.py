@@ -1,6 +1,8 @@
 """Bringing a stored mart up to date with the change logs, and showing what they change."""
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,24 @@ from paytally.sources.landed import read_source
 from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.tables import Table
 
+# Gives a source or a change log by name.
+Reader = Callable[[str], DataFrame]
 
-def refresh_orders(mart: Table, order_ids: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> None:
-    """Reconcile some distinct order ids again from current sources; insert, replace or delete their mart rows."""
-    theirs = (lookup(source, order_ids, "order_id", "semi") for source in (orders, items, payments))
-    mart.upsert(reconcile_sources(*theirs).withColumn("refreshed", F.lit(True)), ["order_id"], touched=order_ids)
+
+def refresh_orders(mart: Table, read: Reader) -> None:
+    """Reconcile the orders that either log names again; insert, replace or delete their rows in the mart.
+
+    The sources are cut down to those orders before the logs are applied to them.
+    """
+    order_updates, payment_updates = read(ORDER_LOG.feed), read(PAYMENT_LOG.feed)
+    touched = materialize(order_updates.select("order_id").union(payment_updates.select("order_id")).distinct())
+    orders, items, payments = (
+        lookup(read(name), touched, "order_id", "semi") for name in ("orders", "order_items", "order_payments")
+    )
+    rows = reconcile_sources(
+        ORDER_LOG.apply(orders, order_updates), items, PAYMENT_LOG.apply(payments, payment_updates)
+    )
+    mart.upsert(rows.withColumn("refreshed", F.lit(True)), ["order_id"], touched)
 
 
 def _within(first_month: str, last_month: str) -> str:
@@ -28,15 +43,15 @@ def _within(first_month: str, last_month: str) -> str:
     return f"order_month >= '{first_month}' AND order_month <= '{last_month}'"
 
 
-def restate_months(
-    mart: Table, first_month: str, last_month: str, orders: DataFrame, items: DataFrame, payments: DataFrame
-) -> None:
-    """Rebuild some months of a mart that is stored by month. Only the orders of those months are reconciled."""
+def restate_months(mart: Table, read: Reader, first_month: str, last_month: str) -> None:
+    """Rebuild some months of a mart that is stored by month, from the corrected payments of just their orders."""
     months = _within(first_month, last_month)
     start, end = f"TIMESTAMP_NTZ '{first_month}-01'", f"TIMESTAMP_NTZ '{last_month}-01' + INTERVAL 1 MONTH"
-    placed = orders.where(f"order_purchase_timestamp >= {start} AND order_purchase_timestamp < {end}")
-    children = (with_keys_in(source, placed, "order_id") for source in (items, payments))
-    mart.replace_where(reconcile_sources(placed, *children), months)
+    orders = read("orders").where(f"order_purchase_timestamp >= {start} AND order_purchase_timestamp < {end}")
+    items, payments, updates = (
+        with_keys_in(read(name), orders, "order_id") for name in ("order_items", "order_payments", PAYMENT_LOG.feed)
+    )
+    mart.replace_where(reconcile_sources(orders, items, PAYMENT_LOG.apply(payments, updates)), months)
 
 
 def status_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -57,14 +72,7 @@ def incremental_mart_refresh(spark: SparkSession, root: str, out: str | None = N
     mart = Table(spark, out or scratch_folder(spark, "mart"))
     if not mart.exists():
         mart.replace(mart_rows(spark, root))
-    order_ids, payment_ids = (read_source(spark, root, log.feed).select("order_id") for log in (ORDER_LOG, PAYMENT_LOG))
-    refresh_orders(
-        mart,
-        materialize(order_ids.union(payment_ids).distinct()),
-        corrected_source(spark, root, ORDER_LOG),
-        read_source(spark, root, "order_items"),
-        corrected_source(spark, root, PAYMENT_LOG),
-    )
+    refresh_orders(mart, partial(read_source, spark, root))
     return mart.read().fillna({"refreshed": False})
 
 
@@ -79,8 +87,7 @@ def backfill_mart_months(
     mart = Table(spark, out or scratch_folder(spark, "mart-by-month"))
     if not mart.exists():
         mart.replace(mart_rows(spark, root), partition_by="order_month")
-    orders, items = (read_source(spark, root, name) for name in ("orders", "order_items"))
-    restate_months(mart, first_month, last_month, orders, items, corrected_source(spark, root, PAYMENT_LOG))
+    restate_months(mart, partial(read_source, spark, root), first_month, last_month)
     return mart.read().groupBy("order_month", "recon_status").agg(
         F.expr("count(*) AS order_count"),
         money.total("total_paid").alias("total_paid"),

@@ -1,4 +1,4 @@
-"""Whether the sources agree with each other and with themselves: references, spellings and drift."""
+"""Whether the sources agree with each other and with themselves: foreign keys, spellings and drift."""
 
 from collections.abc import Mapping, Sequence
 
@@ -13,8 +13,8 @@ from paytally.sources.landed import read_source
 from paytally.sources.schemas import table_name
 from paytally.sources.scratch import reusable
 
-# Every reference between the sources: the one that refers, the column in both, and the one referred to.
-REFERENCES = (
+# Each foreign key as the child source, the column that both have, and the parent source.
+FOREIGN_KEYS = (
     ("orders", "customer_id", "customers"),
     ("order_items", "order_id", "orders"),
     ("order_items", "product_id", "products"),
@@ -45,7 +45,7 @@ DRIFT_LIMIT = 0.1
 _LEAST_SHARE = 0.0001
 
 
-def reference_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def key_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row: the child rows without a key or a parent, and the parent keys that nothing refers to."""
     sides = stack([child.selectExpr(key, "TRUE AS is_child"), parent.selectExpr(key, "FALSE AS is_child")])
     keys = sides.groupBy(key).agg(F.expr("count_if(is_child) AS children"), F.expr("bool_and(is_child) AS dangles"))
@@ -107,16 +107,16 @@ def monthly_drift(rows: DataFrame, moment: str, traits: Mapping[str, str], limit
     )
 
 
-def dq_reference_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """How well every reference between the sources holds, including those that no rule guards."""
+def dq_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """How well every foreign key between the sources holds, including those that no rule guards."""
     return stack(
-        reference_coverage(read_source(spark, root, child), read_source(spark, root, parent), key).selectExpr(
+        key_coverage(read_source(spark, root, child), read_source(spark, root, parent), key).selectExpr(
             f"'{table_name(child)}' AS table_name",
             f"'{key}' AS column_name",
             f"'{table_name(parent)}' AS parent_table",
             "*",
         )
-        for child, key, parent in REFERENCES
+        for child, key, parent in FOREIGN_KEYS
     )
 
 

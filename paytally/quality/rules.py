@@ -107,6 +107,16 @@ class Relationship(Rule):
         return without_keys_in(super().violations(models), parents, self.column)
 
 
+KINDS = {rule.kind: rule for rule in (NotNull, Between, Unique, AcceptedValues, Relationship)}
+
+
+def declare(model: str, column: str, kind: str, **parameters) -> Rule:
+    """A rule from plain values, such as those of a JSON object."""
+    if kind not in KINDS:
+        raise ValueError(f"There is no rule {kind!r}; the kinds are {', '.join(KINDS)}")
+    return KINDS[kind](model, column, **parameters)
+
+
 def _tallies(name: str, rows: DataFrame, rules: Sequence[Rule], row_counter: int) -> DataFrame:
     """One tally per row of a model and per rule that the row matters to, and one more to count the row."""
     tallies = [f"struct({row_counter}, string(NULL), 1, 0)"]

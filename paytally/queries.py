@@ -62,7 +62,7 @@ _ALL = (
     audits.dq_order_timeline,
     audits.source_freshness,
     audits.control_totals,
-    consistency.dq_reference_coverage,
+    consistency.dq_foreign_keys,
     consistency.dq_spelling_variants,
     consistency.payment_mix_drift,
     profiles.staging_views,

@@ -1,5 +1,7 @@
 """The tested build, the quarantine and the command line."""
 
+import json
+
 import pytest
 
 from paytally.cli import main
@@ -118,6 +120,18 @@ def test_commands_fail_when_a_rule_does(spark, clean_root, odd_root, tmp_path):
     assert main(["mart", str(tmp_path / "nowhere"), str(tmp_path / "mart")]) == 2
 
 
+def test_further_rules_come_from_a_file(spark, clean_root, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps([{"model": "stg_order_items", "column": "price", "kind": "between", "greatest": 4}]))
+    assert main(["build", clean_root, str(tmp_path / "out"), "--rules", str(rules)]) == 1
+    assert not Table(spark, str(tmp_path / "out" / MART)).exists()
+
+
+def test_the_freshness_command_fails_on_stale_sources(spark, shop_root):
+    assert main(["freshness", shop_root, "--at", "2024-03-01", "--hours", "2400"]) == 0
+    assert main(["freshness", shop_root, "--at", "2025-03-01"]) == 1
+
+
 def test_commands_name_their_missing_or_malformed_input(spark, tmp_path, capsys):
     raw, out = tmp_path / "raw", str(tmp_path / "out")
     assert main(["land", str(raw), out]) == 2

@@ -7,13 +7,14 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from paytally.learning import anomalies, review_text
+from paytally.learning import anomalies, categories, review_text
 from paytally.learning.break_risk import break_risk_model
 from paytally.learning.categories import product_category_inference
 from paytally.learning.freight import estimate_freight, freight_estimate_model
 from paytally.learning.linear import LinearModel
 from paytally.learning.segments import Segments, buyer_segments
 from paytally.learning.themes import billing_complaint_topics
+from paytally.models.dimensions import dim_products
 from paytally.operators.rows import report_frame
 from paytally.sources.schemas import SOURCES
 from paytally.sources.tables import Table
@@ -146,6 +147,13 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, shop_r
     assert quality(spark, tmp_path) == {"accuracy": pytest.approx((accuracy, baseline))}
 
 
+def test_predictions_do_not_depend_on_how_the_model_is_divided(spark, shop_root):
+    products = categories.describe_products(dim_products(spark, shop_root))
+    whole, divided = (categories.fit_categories(products, per_row) for per_row in (1000, 7))
+    expected = tuples(categories.predict_categories(products, whole))
+    assert_rows(categories.predict_categories(products, divided), expected)
+
+
 def test_a_product_never_teaches_its_own_prediction(spark, tmp_path):
     products = [
         {"product_id": f"p{n}", "product_category_name": f"only {n}", "product_weight_g": 10.0**n} for n in range(12)
