@@ -4,6 +4,8 @@ The model is Gaussian naive Bayes over the logarithms of the measures. It consis
 one aggregation trains it for every fold at once, and a missing measure is simply left out of the score.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.tables import Table
 
 FOLDS = 10
-CATEGORIES_PER_ROW = 500
+MODEL_ROWS_IN_MEMORY = 50_000
 # A category's spread starts from this variance, with the weight of two products, so a rare one isn't overconfident.
 _PRIOR_VARIANCE = 0.25
 # A measure that a category never shows fits it poorly, whatever its value.
@@ -44,29 +46,60 @@ def _moments_of_other_folds(described: DataFrame) -> DataFrame:
     return shared.groupBy("fold", "category").agg(*(F.expr(f"sum({name}) AS {name}") for name in moments))
 
 
-def fit_categories(described: DataFrame, per_row: int = CATEGORIES_PER_ROW) -> DataFrame:
-    """Each fold's model: every category's size and the mean and variance of its measures, ``per_row`` to a row."""
-    fields = ["category", "ln(products) AS log_size"]
+def fit_categories(described: DataFrame) -> DataFrame:
+    """Per fold and category: its size, and the mean and variance of its measures, over all other folds."""
+    fields = ["fold", "category", "ln(products) AS log_size"]
     for name in MEASURES:
         scatter = f"{name}_squares - {name}_sum * {name}_sum / {name}_n"
         variance = f"({scatter} + 2 * {_PRIOR_VARIANCE}D) / {name}_n"
         fields.append(f"if({name}_n > 0, {name}_sum / {name}_n, 0) AS {name}_mean")
         fields.append(f"if({name}_n > 0, {variance}, {_UNKNOWN_VARIANCE}) AS {name}_variance")
-    part = F.expr(f"(row_number() OVER (PARTITION BY fold ORDER BY category) - 1) div {int(per_row)}")
-    parts = _moments_of_other_folds(described).withColumn("part", part).groupBy("fold", "part")
-    return parts.agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS categories"))
+    return _moments_of_other_folds(described).selectExpr(*fields)
 
 
-def predict_categories(described: DataFrame, model: DataFrame) -> DataFrame:
-    """Each product with its likeliest category under the model that wasn't trained on its fold."""
-    misfits = " + ".join(
-        f"coalesce(pow({name} - c.{name}_mean, 2) / c.{name}_variance + ln(c.{name}_variance), 0)" for name in MEASURES
+def _weights(categories: pd.DataFrame) -> np.ndarray:
+    """Per category, a column that turns 1 and each measure's presence, value and square into a log likelihood."""
+    means, variances = (categories[[f"{name}_{part}" for name in MEASURES]].to_numpy() for part in ("mean", "variance"))
+    of_presence = -(means**2 / variances + np.log(variances)) / 2
+    return np.column_stack([categories.log_size, of_presence, means / variances, -0.5 / variances]).T
+
+
+def _predict_by_matrix(described: DataFrame, model: pd.DataFrame) -> DataFrame:
+    in_order = model.sort_values("category").groupby("fold")
+    folds = {fold: (categories.category.to_numpy(), _weights(categories)) for fold, categories in in_order}
+
+    @F.pandas_udf("string")
+    def likeliest(fold: pd.Series, measures: pd.DataFrame) -> pd.Series:
+        values = measures.fillna(0)
+        features = np.column_stack([np.ones(len(values)), measures.notna(), values, values**2])
+        predicted = np.full(len(features), None)
+        for number, (names, weights) in folds.items():
+            predicted[fold == number] = names[(features[fold == number] @ weights).argmax(axis=1)]
+        return pd.Series(predicted)
+
+    return described.select(
+        "product_id", "category", likeliest("fold", F.struct(*MEASURES)).alias("predicted_category")
     )
-    candidate = f"struct(c.log_size - ({misfits}) / 2 AS score, c.category AS name)"
-    # The generator keeps the scoring ahead of the aggregation, which would otherwise sort the model's rows along.
-    likeliest = f"explode(array(array_max(transform(categories, c -> {candidate})))) AS likeliest"
-    scored = lookup(described, model, "fold").selectExpr("product_id", "category", likeliest)
-    return scored.groupBy("product_id", "category").agg(F.expr("max(likeliest).name AS predicted_category"))
+
+
+def _predict_by_join(described: DataFrame, model: DataFrame) -> DataFrame:
+    misfit = " + ".join(
+        f"coalesce(pow({name} - {name}_mean, 2) / {name}_variance + ln({name}_variance), 0)" for name in MEASURES
+    )
+    candidates = lookup(described, model.withColumnRenamed("category", "candidate"), "fold")
+    likeliest = f"min(struct(({misfit}) / 2 - log_size, candidate)).candidate AS predicted_category"
+    return candidates.groupBy("product_id", "category").agg(F.expr(likeliest))
+
+
+def predict_categories(described: DataFrame, model: DataFrame, rows_in_memory: int = MODEL_ROWS_IN_MEMORY) -> DataFrame:
+    """Each product with its likeliest category under the model that wasn't trained on its fold.
+
+    A model of up to ``rows_in_memory`` rows goes to every task as a matrix. A larger one is joined instead.
+    """
+    rows = model.take(rows_in_memory + 1)
+    if len(rows) > rows_in_memory:
+        return _predict_by_join(described, model)
+    return _predict_by_matrix(described, pd.DataFrame(rows, columns=model.columns))
 
 
 def product_category_inference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from paytally.learning.evaluation import TRAINED_UNTIL, compare, is_before
 from paytally.learning.linear import LinearModel
-from paytally.models.facts import item_facts
-from paytally.models.staging import stg_products
+from paytally.models.facts import with_parties
+from paytally.models.staging import staged
 from paytally.operators.joins import lookup
 from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.tables import Table
 
+_LINE = ("order_id", "item_number", "product_id", "freight")
+
 # Each measure comes with a term for its absence, which learns a stand-in for it.
 TERMS = (
     "weight_g",
@@ -23,14 +25,16 @@ TERMS = (
 )
 
 
-def describe_shipments(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per line of the item fact, with the inputs of ``TERMS``."""
+def describe_shipments(
+    items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """One row per staged item line, with its date and the inputs of ``TERMS``."""
     parcels = products.groupBy("product_id").agg(
         F.expr("max(weight_g) AS weight_g"), F.expr("max(length_cm * height_cm * width_cm) AS volume_cm3")
     )
+    shipped = with_parties(lookup(items, parcels, "product_id"), orders, customers, sellers)
     within_state = F.expr("customer_state = seller_state AS within_state")
-    shipped = lines.select("order_id", "item_number", "product_id", "freight", "order_date", within_state)
-    return lookup(shipped, parcels, "product_id")
+    return shipped.select(*_LINE, "order_date", "weight_g", "volume_cm3", within_state)
 
 
 def estimate_freight(shipments: DataFrame, model: LinearModel) -> DataFrame:
@@ -38,24 +42,26 @@ def estimate_freight(shipments: DataFrame, model: LinearModel) -> DataFrame:
     return shipments.withColumn("expected_freight", F.greatest(model.score(), F.lit(0.0)))
 
 
+def _quality(training: DataFrame, estimated: DataFrame) -> DataFrame:
+    """The error of the estimates beside that of the least-squares line from weight alone."""
+    slope, intercept = training.selectExpr("regr_slope(freight, weight_g)", "regr_intercept(freight, weight_g)").first()
+    by_weight = F.col("weight_g") * slope + intercept
+    judged = estimated.where("weight_g IS NOT NULL AND freight >= 0").withColumn("by_weight", by_weight)
+    errors = (f"sqrt(avg(pow({estimate} - freight, 2)))" for estimate in ("expected_freight", "by_weight"))
+    return compare(judged, "root_mean_squared_error", *errors)
+
+
 def freight_estimate_model(
     spark: SparkSession, root: str, out: str | None = None, trained_until: str = TRAINED_UNTIL
 ) -> DataFrame:
-    """Fit a tariff to the earlier lines, and return the expected freight of all others.
-
-    The baseline is the least-squares line from weight alone.
-    """
+    """Fit a tariff to the earlier lines, and return the expected freight of all others."""
     out = out or scratch_folder(spark, "freight")
+    sources = (staged(spark, root, name) for name in ("order_items", "products", "orders", "customers", "sellers"))
     is_training = is_before("order_date", trained_until) & F.expr("(freight >= 0) IS TRUE")
-    described = describe_shipments(item_facts(spark, root), stg_products(spark, root))
-    shipments = materialize(described.withColumn("is_training", is_training))
+    shipments = materialize(describe_shipments(*sources).withColumn("is_training", is_training))
     training = shipments.where("is_training")
     model = LinearModel.fit(LinearRegression(solver="normal"), training, TERMS, "freight")
     model.store(spark, f"{out}/model")
-    slope, intercept = training.selectExpr("regr_slope(freight, weight_g)", "regr_intercept(freight, weight_g)").first()
     estimated = estimate_freight(shipments.where("NOT is_training"), model)
-    by_weight = F.col("weight_g") * slope + intercept
-    judged = estimated.where("weight_g IS NOT NULL AND freight >= 0").withColumn("by_weight", by_weight)
-    errors = (f"sqrt(avg(pow({estimate} - freight, 2)))" for estimate in ("expected_freight", "by_weight"))
-    Table(spark, f"{out}/quality").replace(compare(judged, "root_mean_squared_error", *errors))
-    return estimated.select("order_id", "item_number", "product_id", "freight", "expected_freight")
+    Table(spark, f"{out}/quality").replace(_quality(training, estimated))
+    return estimated.select(*_LINE, "expected_freight")

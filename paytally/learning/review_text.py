@@ -58,7 +58,6 @@ def low_review_model(
         # A freshly fitted model carries its training summary, and with it the session, into every task.
         model = load_review_model(spark, f"{out}/model")
     scored = score_reviews(reviews.where("NOT is_training"), model)
-    Table(spark, f"{out}/quality").replace(
-        compare_ranking(scored, "is_low", "low_probability", "length(comment_message)")
-    )
+    quality = compare_ranking(scored, "is_low", "low_probability", "length(comment_message)")
+    Table(spark, f"{out}/quality").replace(quality)
     return scored.select("review_id", "order_id", "is_low", "low_probability")

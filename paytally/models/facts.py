@@ -1,40 +1,47 @@
-"""The central fact of the star schema: item lines with their dimensions."""
+"""The central fact of the star schema: item lines with their dimensions.
+
+Every dimension is reduced to one row per key first, so that no lookup can drop or multiply a line. Each
+lookup shuffles all lines, so a job that needs only some dimensions should add only those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytally.functions import money, wall_clock
 from paytally.models.dimensions import PURCHASE_COLUMNS, UNKNOWN_CATEGORY, attach_buyers, dim_products, seller_states
 from paytally.models.staging import stg_customers, stg_order_items, stg_orders, stg_sellers
 from paytally.operators.joins import lookup
-from paytally.operators.rows import least_row
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
 
 
-def describe_lines(
-    items: DataFrame, orders_with_buyers: DataFrame, products: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    """Exactly one row per item line, with its date, buyer, category and seller location.
+def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``category``: the least of the product's categories in the product dimension, or ``unknown``."""
+    categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
+    return lookup(lines, categories, "product_id").fillna({"category": UNKNOWN_CATEGORY})
+
 
-    Every dimension is first reduced to one row per key, so that no lookup can multiply a line.
-    """
-    orders = orders_with_buyers.withColumn("order_date", wall_clock.day("ordered_at")).selectExpr(
-        "order_id", "order_date", "order_status", "customer_unique_id", "state AS customer_state"
+def with_parties(lines: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Add the order's date and status, its buyer, and the states of buyer and seller, from staged sources."""
+    sales = attach_buyers(orders.select(*PURCHASE_COLUMNS), customers).select(
+        "order_id",
+        wall_clock.day("ordered_at").alias("order_date"),
+        "order_status",
+        "customer_unique_id",
+        F.col("state").alias("customer_state"),
     )
-    lines = items.drop("shipping_limit_at").withColumn("line_value", money.rounded("price + freight"))
-    described = lookup(lines, seller_states(sellers), "seller_id")
-    described = lookup(described, least_row(products.select("product_id", "category"), "product_id"), "product_id")
     # The order's columns are the widest, so they join last and pass through no further shuffle.
-    described = lookup(described, orders, "order_id").fillna({"category": UNKNOWN_CATEGORY})
-    return described.select(*lines.columns, *orders.columns[1:], "category", "seller_state")
+    return lookup(lookup(lines, seller_states(sellers), "seller_id"), sales, "order_id")
 
 
 def item_facts(spark: SparkSession, root: str) -> DataFrame:
     """The item fact of the landed sources, computed on demand and not stored."""
-    orders = attach_buyers(stg_orders(spark, root).select(*PURCHASE_COLUMNS), stg_customers(spark, root))
-    return describe_lines(stg_order_items(spark, root), orders, dim_products(spark, root), stg_sellers(spark, root))
+    items = stg_order_items(spark, root).drop("shipping_limit_at")
+    lines = with_category(items.withColumn("line_value", money.rounded("price + freight")), dim_products(spark, root))
+    facts = with_parties(lines, stg_orders(spark, root), stg_customers(spark, root), stg_sellers(spark, root))
+    return facts.selectExpr("* EXCEPT (category, seller_state)", "category", "seller_state")
 
 
 def fact_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store the item fact as a table at ``out``, replacing the earlier one, and return its rows."""
+    """Store every item line with its date, buyer, category and seller location at ``out``, and return the rows."""
     return Table(spark, out or scratch_folder(spark, "item-fact")).replace(item_facts(spark, root)).read()

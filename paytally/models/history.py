@@ -11,9 +11,8 @@ def address_versions(orders_with_buyers: DataFrame) -> DataFrame:
     """One row per run of a person's consecutive orders to the same address; the last is the current one."""
     dated = orders_with_buyers.where("customer_unique_id IS NOT NULL AND ordered_at IS NOT NULL")
     timelines = buyer_timelines(dated.select("customer_unique_id", "ordered_at", "order_id", *ADDRESS))
-    return runs(timelines, ADDRESS, "ordered_at").withColumnsRenamed(
-        {"is_last": "is_current", "run_length": "order_count"}
-    )
+    versions = runs(timelines, ADDRESS, "ordered_at")
+    return versions.withColumnsRenamed({"is_last": "is_current", "run_length": "order_count"})
 
 
 def status_periods(order_updates: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ DATED_BY = {
 }
 
 
-def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The reports on several sources as one, each row led by its ``table_name``."""
     return stack(report.selectExpr(f"'{table_name(name)}' AS table_name", "*") for name, report in reports.items())
 
 
@@ -115,10 +116,8 @@ def tie_out(mart: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame
         )
         for side, rows, amount in (("items", items, "price + freight"), ("payments", payments, "payment_value"))
     )
-    both = in_sources.join(in_mart, "side").withColumn(
-        "amount_difference", money.rounded("mart_amount - source_amount")
-    )
-    return both.selectExpr(
+    difference = money.rounded("mart_amount - source_amount")
+    return in_sources.join(in_mart, "side").withColumn("amount_difference", difference).selectExpr(
         "side",
         "source_rows",
         "mart_rows",
@@ -132,7 +131,7 @@ def tie_out(mart: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame
 
 def dq_grain_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """The grain of all eight sources, composite keys included."""
-    return _by_table({name: audit_grain(read_source(spark, root, name), key) for name, key in GRAINS.items()})
+    return by_table({name: audit_grain(read_source(spark, root, name), key) for name, key in GRAINS.items()})
 
 
 def dq_order_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -147,12 +146,11 @@ def source_freshness(
     allowed_age: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """How old each dated source's newest data is at a given time."""
-    return _by_table(
-        {
-            name: freshness(read_source(spark, root, name), column, checked_at, allowed_age)
-            for name, column in DATED_BY.items()
-        }
-    )
+    reports = {
+        name: freshness(read_source(spark, root, name), column, checked_at, allowed_age)
+        for name, column in DATED_BY.items()
+    }
+    return by_table(reports)
 
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from paytally.functions import wall_clock
 from paytally.models.staging import stg_order_payments, stg_orders
 from paytally.operators.joins import lookup
 from paytally.operators.rows import stack
+from paytally.quality.audits import by_table
 from paytally.sources.landed import read_source
 from paytally.sources.schemas import table_name
 from paytally.sources.scratch import reusable
@@ -123,7 +124,7 @@ def dq_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def dq_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """The stray spellings that split a status, method, category or place into several lines of a report."""
     found = {name: spelling_variants(read_source(spark, root, name), columns) for name, columns in LABELS.items()}
-    return stack(rows.selectExpr(f"'{table_name(name)}' AS table_name", "*") for name, rows in found.items())
+    return by_table(found)
 
 
 def payment_mix_drift(spark: SparkSession, root: str) -> DataFrame:

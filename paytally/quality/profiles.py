@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from paytally.models.catalog import STAGING_MODELS, Models
 from paytally.operators.rows import stack
+from paytally.quality.audits import by_table
 from paytally.sources.landed import landed_sources, read_source
-from paytally.sources.schemas import table_name
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -50,9 +50,7 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
         partial += [f"count({name}) AS {name}_count", f"hll_sketch_agg({hashed}, {SKETCH_BITS}) AS {name}_sketch"]
         values = f"coalesce(sum({name}_count), 0)"
         estimate = f"least({values}, hll_sketch_estimate(hll_union_agg({name}_sketch)))"
-        columns.append(
-            f"named_struct('column_name', '{name}', 'value_count', {values}, 'distinct_estimate', {estimate})"
-        )
+        columns.append(f"struct('{name}' AS column_name, {values} AS value_count, {estimate} AS distinct_estimate)")
     return _by_task_group(rows).agg(*map(F.expr, partial)).selectExpr(f"inline(array({', '.join(columns)}))")
 
 
@@ -86,16 +84,12 @@ def staging_views(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_tables(spark: SparkSession, root: str) -> DataFrame:
     """The size of each landed source and its columns with nulls, to show where cleaning should focus."""
-    sources = landed_sources(spark, root).items()
-    return stack(table_profile(rows).selectExpr(f"'{table_name(name)}' AS table_name", "*") for name, rows in sources)
+    return by_table({name: table_profile(rows) for name, rows in landed_sources(spark, root).items()})
 
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """An estimate of the number of distinct values in every column of every landed source."""
-    sources = landed_sources(spark, root).items()
-    return stack(
-        distinct_profile(rows).selectExpr(f"'{table_name(name)}' AS table_name", "*") for name, rows in sources
-    )
+    return by_table({name: distinct_profile(rows) for name, rows in landed_sources(spark, root).items()})
 
 
 def approx_hot_keys(spark: SparkSession, root: str) -> DataFrame:

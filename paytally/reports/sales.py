@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions import money, wall_clock
-from paytally.models.dimensions import distinct_orders, seller_states
-from paytally.models.facts import item_facts
+from paytally.models.dimensions import PURCHASE_COLUMNS, dim_products, distinct_orders, seller_states
+from paytally.models.facts import with_category
 from paytally.models.reconciliation import UNDERPAID, order_balances
 from paytally.models.staging import stg_order_items, stg_order_payments, stg_order_reviews, stg_orders, stg_sellers
 from paytally.operators.joins import lookup
@@ -15,11 +15,12 @@ SCORES = range(1, 6)
 _VALID_SCORE = "review_score BETWEEN 1 AND 5"
 
 
-def revenue_by_category(lines: DataFrame) -> DataFrame:
-    """Per category and month of the item fact: revenue, its share of the month and its change from the month before."""
+def revenue_by_category(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per category and month, as the item fact has them: revenue, its share of the month and its monthly change."""
+    dates = distinct_orders(orders.select(*PURCHASE_COLUMNS)).where("ordered_at IS NOT NULL")
     months = (
-        lines.where("order_date IS NOT NULL")
-        .groupBy("category", wall_clock.month("order_date").alias("order_month"))
+        lookup(with_category(items, products), dates, "order_id", "inner")
+        .groupBy("category", wall_clock.month("ordered_at").alias("order_month"))
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count(DISTINCT order_id) AS order_count"),
@@ -101,7 +102,7 @@ def scores_by_status(balances: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, freight and orders per category and month."""
-    return revenue_by_category(item_facts(spark, root))
+    return revenue_by_category(stg_order_items(spark, root), dim_products(spark, root), stg_orders(spark, root))
 
 
 def installment_receivables(spark: SparkSession, root: str) -> DataFrame:

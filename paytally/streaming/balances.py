@@ -34,12 +34,9 @@ def keep_balances(items: DataFrame, payments: DataFrame, out: str) -> DataStream
 def keep_unassigned(items: DataFrame, payments: DataFrame, out: str) -> DataStreamWriter:
     """Set the rows without an order id aside, in the Parquet folder ``<out>/unassigned``."""
     sides = {"order_items": items, "order_payments": payments}
-    rows = stack(
-        side.where("order_id IS NULL").selectExpr(f"'{name}' AS source_name", "*") for name, side in sides.items()
-    )
-    return rows.writeStream.format("parquet").options(
-        path=f"{out}/unassigned", checkpointLocation=f"{out}/unassigned_checkpoint"
-    )
+    rows = stack(side.selectExpr(f"'{name}' AS source_name", "*") for name, side in sides.items())
+    writer = rows.where("order_id IS NULL").writeStream.format("parquet")
+    return writer.options(path=f"{out}/unassigned", checkpointLocation=f"{out}/unassigned_checkpoint")
 
 
 def _cases(balances: DataFrame, was_underpaid: str) -> DataFrame:

@@ -100,9 +100,7 @@ def find_bursts(updates: DataFrame, pause_minutes: int = 30, least_updates: int
     sessions = (
         slots.selectExpr("*", f"if({continues}, NULL, first_at) AS opened_at")
         .selectExpr("order_id", "slot", "updates", f"max(opened_at) {in_sequence} AS started_at")
-        .selectExpr(
-            "order_id", "slot", "started_at", "sum(updates) OVER (PARTITION BY order_id, started_at) AS updates"
-        )
+        .withColumn("updates", F.expr("sum(updates) OVER (PARTITION BY order_id, started_at)"))
         .where(F.col("updates") >= least_updates)
     )
     return lookup(slotted, sessions, ["order_id", "slot"], "inner").groupBy("order_id", "started_at").agg(

@@ -147,11 +147,11 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, shop_r
     assert quality(spark, tmp_path) == {"accuracy": pytest.approx((accuracy, baseline))}
 
 
-def test_predictions_do_not_depend_on_how_the_model_is_divided(spark, shop_root):
-    products = categories.describe_products(dim_products(spark, shop_root))
-    whole, divided = (categories.fit_categories(products, per_row) for per_row in (1000, 7))
-    expected = tuples(categories.predict_categories(products, whole))
-    assert_rows(categories.predict_categories(products, divided), expected)
+def test_a_model_too_large_for_memory_predicts_the_same(spark, filled_root):
+    products = categories.describe_products(dim_products(spark, filled_root))
+    model = categories.fit_categories(products)
+    expected = tuples(categories.predict_categories(products, model))
+    assert_rows(categories.predict_categories(products, model, rows_in_memory=0), expected)
 
 
 def test_a_product_never_teaches_its_own_prediction(spark, tmp_path):
