@@ -10,7 +10,7 @@ from paytally.functions import money, wall_clock
 from paytally.models.reconciliation import mart_rows
 from paytally.models.staging import stg_order_items, stg_order_payments
 from paytally.operators.rows import stack
-from paytally.sources.landed import read_source
+from paytally.sources.landed import find_source, read_source
 from paytally.sources.schemas import table_name
 
 # The columns that should identify a row of each source.
@@ -145,12 +145,11 @@ def source_freshness(
     checked_at: datetime = datetime(2024, 3, 1),
     allowed_age: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """How old each dated source's newest data is at a given time."""
-    reports = {
-        name: freshness(read_source(spark, root, name), column, checked_at, allowed_age)
-        for name, column in DATED_BY.items()
-    }
-    return by_table(reports)
+    """How old the newest data of each dated source or feed under the root is at a given time."""
+    present = {name: rows for name in DATED_BY if (rows := find_source(spark, root, name)) is not None}
+    if not present:
+        raise FileNotFoundError(f"No dated source is landed under {root}")
+    return by_table({name: freshness(rows, DATED_BY[name], checked_at, allowed_age) for name, rows in present.items()})
 
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:

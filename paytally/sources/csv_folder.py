@@ -25,10 +25,12 @@ from paytally.sources.versions import current_folder
 
 WHOLE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 2000
+FILES_PER_MICRO_BATCH = 10_000
 
 _LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _TRANSLATION_ALIAS = "product_category_name_translation"
 _FILE_COLUMNS = ("file_id", "source_name", "csv_text")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,10 @@ def _raw_folder(spark: SparkSession, location: str) -> str:
     return folder
 
 
-def _small_files(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+def _small_files(spark: SparkSession, paths: str | list[str], whole_file_bytes: int) -> DataFrame:
     source = _source_name("_metadata.file_path")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(folder, wholetext=True, **_LISTING).where(source.isNotNull() & is_small)
+    texts = spark.read.text(paths, wholetext=True, **_LISTING).where(source.isNotNull() & is_small)
     return texts.select("_metadata.file_path", source, "value").toDF(*_FILE_COLUMNS)
 
 
@@ -102,6 +104,12 @@ def _stored_by_source(files: DataFrame) -> DataFrame:
     return reusable(of_sources(files, *KNOWN_SOURCES).select(*_FILE_COLUMNS), partition_by="source_name")
 
 
+def _read_files(spark: SparkSession, paths: str | list[str], whole_file_bytes: int, lines_per_piece: int) -> DataFrame:
+    small = _small_files(spark, paths, whole_file_bytes)
+    lines = _lines_of_large_files(spark, paths, whole_file_bytes)
+    return small if lines.isEmpty() else small.unionByName(_pieces(lines, lines_per_piece))
+
+
 def read_csv_folder(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
@@ -110,10 +118,20 @@ def read_csv_folder(
     A file's id is its path. A file larger than ``whole_file_bytes`` is read by many tasks and arrives as
     several smaller files, also when its quoted texts span lines.
     """
-    folder = _raw_folder(spark, folder)
-    small = _small_files(spark, folder, whole_file_bytes)
-    lines = _lines_of_large_files(spark, folder, whole_file_bytes)
-    return small if lines.isEmpty() else small.unionByName(_pieces(lines, lines_per_piece))
+    return _read_files(spark, _raw_folder(spark, folder), whole_file_bytes, lines_per_piece)
+
+
+def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each CSV file that appears under a folder, at most ``FILES_PER_MICRO_BATCH`` at a time."""
+    watcher = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = watcher.load(_raw_folder(spark, folder), maxFilesPerTrigger=FILES_PER_MICRO_BATCH, **_LISTING)
+    return files.selectExpr("_metadata.file_path AS path")
+
+
+def read_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The files of one micro-batch of ``stream_arrivals``, as ``read_csv_folder`` gives them."""
+    paths = as_patterns(arrival.path for arrival in arrivals.collect())
+    return _read_files(arrivals.sparkSession, paths, WHOLE_FILE_BYTES, LINES_PER_PIECE)
 
 
 def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:

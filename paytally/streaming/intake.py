@@ -9,10 +9,10 @@ from paytally.models.rollups import PAYMENT_TYPES
 from paytally.operators.joins import lookup
 from paytally.operators.rows import stack
 from paytally.session import side_by_side
-from paytally.sources.csv_folder import Deliveries
+from paytally.sources.csv_folder import Deliveries, read_arrivals, stream_arrivals
 from paytally.sources.csv_schema import header_columns
 from paytally.sources.csv_text import MISFITS, of_sources, read_typed, with_header
-from paytally.sources.landed import growing_table, read_source, stream_source
+from paytally.sources.landed import find_source, growing_table, read_source, stream_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES, Columns
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
@@ -39,20 +39,25 @@ def _ledger_entries(files: DataFrame, landed: list[DataFrame]) -> DataFrame:
     )
 
 
+def _land_batch(files: DataFrame, out: str, batch: int) -> None:
+    spark = files.sparkSession
+    layout = header_columns(Deliveries(files))
+    landed = side_by_side(spark, lambda source: _append_records(files, source, layout[source], out, batch), layout)
+    Table(spark, f"{out}/ledger").append(_ledger_entries(files, landed), batch)
+
+
 def keep_landing(deliveries: DataFrame, out: str) -> DataStreamWriter:
     """Append each delivered file's typed records to its source's table under the landing root ``out``.
 
     ``<out>/ledger`` gets one row per file. Columns without a declared type land as text, because values
     that are yet to come might not fit an inferred one.
     """
+    return each_batch(deliveries, out, lambda files, batch: _land_batch(files, out, batch))
 
-    def land(files: DataFrame, batch: int) -> None:
-        spark = files.sparkSession
-        layout = header_columns(Deliveries(files))
-        landed = side_by_side(spark, lambda source: _append_records(files, source, layout[source], out, batch), layout)
-        Table(spark, f"{out}/ledger").append(_ledger_entries(files, landed), batch)
 
-    return each_batch(deliveries, out, land)
+def keep_landing_arrivals(arrivals: DataFrame, out: str) -> DataStreamWriter:
+    """``keep_landing`` for the files of known sources in a raw folder. A large file has a ledger row per piece."""
+    return each_batch(arrivals, out, lambda paths, batch: _land_batch(read_arrivals(paths), out, batch))
 
 
 def judge_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -84,7 +89,10 @@ def keep_gating(payments: DataFrame, orders: DataFrame, out: str) -> DataStreamW
 def stream_land_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land the files delivered so far, each exactly once, and return the ledger."""
     out = out or scratch_folder(spark, "continuous-landing")
-    catch_up(spark, keep_landing(stream_source(spark, root, "csv_files"), out))
+    if find_source(spark, root, "csv_files") is None:
+        catch_up(spark, keep_landing_arrivals(stream_arrivals(spark, root), out))
+    else:
+        catch_up(spark, keep_landing(stream_source(spark, root, "csv_files"), out))
     return Table(spark, f"{out}/ledger").read()
 
 

@@ -1,5 +1,8 @@
 """Every query that SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 import pytest
 
 from paytally.queries import QUERIES
@@ -26,9 +29,27 @@ SPLITTING_HOT_KEYS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["shop_root", "odd_root", "empty_root"])
+def root(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, root):
+    """The outcome of every selected query. Small jobs mostly wait for their planning, so several run at once."""
+
+    def run(name):
+        frame = QUERIES[name](spark, root)
+        return SimpleNamespace(columns=frame.columns, collect=frame.collect().copy)
+
+    selected = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, any_root, name):
-    assert_rows(QUERIES[name](spark, any_root), stated(any_root, name))
+def test_query_matches_its_statement(root, results, name):
+    assert_rows(results[name].result(), stated(root, name))
 
 
 @pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)

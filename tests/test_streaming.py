@@ -10,6 +10,7 @@ from paytally.sources.landed import read_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES
 from paytally.sources.tables import Table
 from paytally.sources.versions import Versions
+from paytally.streaming import monitors
 from tests.support import plain_csv
 from tests.support.odd_shop import odd_shop
 from tests.support.tables import add_rows, assert_rows, payment, read_rows, stated, write_tables
@@ -98,6 +99,23 @@ def test_each_file_lands_exactly_once(spark, run_in_pieces):
         assert_rows(read_source(spark, out, source), [tuple(record.values())[1:] for record in records])
 
 
+def test_files_that_appear_in_a_raw_folder_land_once(spark, tmp_path):
+    raw, out = tmp_path / "raw", str(tmp_path / "out")
+    (raw / "orders").mkdir(parents=True)
+    for name, text in {"day 1.csv": "order_id\no1\n", "day [2].csv": "customer_id,order_id\nNA,o2\nc3,o3\n"}.items():
+        (raw / "orders" / name).write_text(text)
+        ledger = QUERIES["stream_land_sources"](spark, str(raw), out)
+    assert_rows(ledger.drop("file_id"), [("orders", "landed", 1, 0), ("orders", "landed", 2, 1)])
+    landed = read_source(spark, out, "orders").select("order_id", "customer_id")
+    assert_rows(landed, [("o1", None), ("o2", None), ("o3", "c3")])
+
+
+def test_compacting_a_history_changes_no_finding(run_in_pieces, monkeypatch):
+    monkeypatch.setattr(monitors, "MAX_HISTORY_FOLDERS", 1)
+    result, root, _ = run_in_pieces("stream_refund_watch")
+    assert_rows(result, stated(root, "stream_refund_watch"))
+
+
 def test_the_ledger_lists_every_delivery(spark, any_root):
     assert_rows(QUERIES["stream_land_sources"](spark, any_root), ledger_of(read_rows(any_root, "csv_files")))
 
