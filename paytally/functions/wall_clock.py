@@ -8,8 +8,6 @@ Every function takes SQL expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BEGINNING_OF_TIME = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-
 
 def day(moment: str) -> Column:
     """The date on the wall calendar."""
@@ -29,3 +27,8 @@ def month_index(month_text: str) -> Column:
 def seconds_between(earlier: str, later: str) -> Column:
     """Whole seconds from one moment to a later one."""
     return F.expr(f"CAST(({later}) - ({earlier}) AS BIGINT)")
+
+
+def second_number(moment: str) -> Column:
+    """A moment as a number that grows by one from each second to the next."""
+    return seconds_between("TIMESTAMP_NTZ '0001-01-01 00:00:00'", moment)

@@ -42,6 +42,7 @@ class LinearModel:
         Table(spark, location).replace(report_frame(spark, self.weights.items(), "term string, weight double"))
 
     def score(self) -> Column:
+        """The weighted sum of the terms."""
         return F.expr(" + ".join(f"{weight!r}D * {_number(term)}" for term, weight in self.weights.items()))
 
 

@@ -17,6 +17,8 @@ MART = "fct_order_reconciliation"
 
 @dataclass(frozen=True)
 class DerivedModel:
+    """A model that ``build`` makes from the models it ``needs``, in that order."""
+
     layer: str
     build: Callable[..., DataFrame]
     needs: tuple[str, ...]
@@ -43,10 +45,12 @@ class Models(dict[str, DataFrame]):
 
     @classmethod
     def landed(cls, spark: SparkSession, root: str) -> "Models":
+        """The models over the sources of a landing root."""
         return cls(lambda name: read_source(spark, root, name))
 
     @classmethod
     def over(cls, sources: Mapping[str, DataFrame]) -> "Models":
+        """The models over sources given by name."""
         return cls(sources.__getitem__)
 
     def __missing__(self, name: str) -> DataFrame:

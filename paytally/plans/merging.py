@@ -84,7 +84,7 @@ def corrected_source(spark: SparkSession, root: str, log: ChangeLog) -> DataFram
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """A log cut by ``received_at`` into batches of about equal size, the earliest first."""
-    arrival = wall_clock.seconds_between(wall_clock.BEGINNING_OF_TIME, "received_at")
+    arrival = wall_clock.second_number("received_at")
     shares = [number / count for number in range(1, count + 1)]
     cuts = (updates.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [])[:-1]
     number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))

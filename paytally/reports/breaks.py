@@ -26,11 +26,8 @@ def triage(mart: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend(mart: DataFrame, prior_days: int = 28, least_flagged: int = 5) -> DataFrame:
-    """One row per calendar day, with a running balance.
-
-    A day is a spike if it has ``least_flagged`` breaks and more than twice the break rate of the ``prior_days``.
-    """
+def _every_day(mart: DataFrame) -> DataFrame:
+    """The figures of each ``day`` from the first order to the last; 0 on a day without orders."""
     busy_days = (
         mart.where("ordered_at IS NOT NULL")
         .groupBy(F.unix_date(wall_clock.day("ordered_at")).alias("busy_day"))
@@ -42,13 +39,20 @@ def daily_trend(mart: DataFrame, prior_days: int = 28, least_flagged: int = 5) -
         )
     )
     figures = busy_days.columns[1:]
-    days = (
+    return (
         busy_days.selectExpr("*", "coalesce(lead(busy_day) OVER (ORDER BY busy_day) - 1, busy_day) AS quiet_until")
         .selectExpr("*", "explode(sequence(busy_day, quiet_until)) AS day")
         .selectExpr("day", *(f"if(day = busy_day, {figure}, 0) AS {figure}" for figure in figures))
     )
+
+
+def daily_trend(mart: DataFrame, prior_days: int = 28, least_flagged: int = 5) -> DataFrame:
+    """One row per calendar day, with a running balance.
+
+    A day is a spike if it has ``least_flagged`` breaks and more than twice the break rate of the ``prior_days``.
+    """
     before = f"OVER (ORDER BY day ROWS BETWEEN {int(prior_days)} PRECEDING AND 1 PRECEDING)"
-    compared = days.selectExpr(
+    compared = _every_day(mart).selectExpr(
         "*",
         "sum(net_cents) OVER (ORDER BY day) AS running_cents",
         f"sum(flagged_count) {before} AS prior_flagged",

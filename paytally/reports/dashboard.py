@@ -25,6 +25,7 @@ class Selection:
     dominant_payment_type: Collection[str] | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a chosen value in every facet."""
         for facet in FACETS:
             chosen = getattr(self, facet)
             rows = rows.where(F.isnotnull(facet) if chosen is None else F.col(facet).isin(*chosen))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from paytally.operators.rows import stack
 from paytally.sources.csv_large import PlainFiles, as_patterns, cut_into_pieces, describe_files
-from paytally.sources.csv_text import of_sources, read_text, with_header
+from paytally.sources.csv_text import cut_long_texts, of_sources, read_text, with_header
 from paytally.sources.files import Location
 from paytally.sources.landed import find_source
 from paytally.sources.schemas import KNOWN_SOURCES
-from paytally.sources.scratch import reads_little, reusable
+from paytally.sources.scratch import materialize, reads_little
 from paytally.sources.versions import current_folder
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -101,7 +101,7 @@ def _sort_large_files(lines: DataFrame) -> tuple[list[PlainFiles], list[str]]:
 
 def _stored_by_source(files: DataFrame) -> DataFrame:
     """The files in a form in which the jobs of one source don't read the texts of all the others."""
-    return reusable(of_sources(files, *KNOWN_SOURCES).select(*_FILE_COLUMNS), partition_by="source_name")
+    return materialize(of_sources(files, *KNOWN_SOURCES).select(*_FILE_COLUMNS), partition_by="source_name")
 
 
 def _read_files(spark: SparkSession, paths: str | list[str], whole_file_bytes: int, lines_per_piece: int) -> DataFrame:
@@ -146,7 +146,10 @@ def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Deliveries:
     """The same files, prepared for a job that reads all records of all sources."""
     if find_source(spark, root, "csv_files") is not None:
-        return Deliveries(_stored_by_source(read_delivered_files(spark, root)))
+        files = read_delivered_files(spark, root)
+        if not reads_little(files):
+            files = _stored_by_source(cut_long_texts(files, whole_file_bytes, LINES_PER_PIECE))
+        return Deliveries(files)
     folder = _raw_folder(spark, root)
     files = _small_files(spark, folder, whole_file_bytes)
     plain, others = _sort_large_files(_lines_of_large_files(spark, folder, whole_file_bytes))

@@ -52,6 +52,6 @@ def reads_little(rows: DataFrame) -> bool:
     return size < int(rows.sparkSession.conf.get(*SMALL_INPUT_BYTES))
 
 
-def reusable(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def reusable(rows: DataFrame) -> DataFrame:
     """The rows in a form that is cheap to read several times: stored, unless they come from little input."""
-    return rows if reads_little(rows) else materialize(rows, partition_by)
+    return rows if reads_little(rows) else materialize(rows)

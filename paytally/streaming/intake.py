@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions import money
 from paytally.models.rollups import PAYMENT_TYPES
-from paytally.operators.joins import lookup
+from paytally.operators.joins import lookup, with_keys_in
 from paytally.operators.rows import stack
 from paytally.session import side_by_side
 from paytally.sources.csv_folder import Deliveries, read_arrivals, stream_arrivals
@@ -62,7 +62,9 @@ def keep_landing_arrivals(arrivals: DataFrame, out: str) -> DataStreamWriter:
 
 def judge_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``verdict``: the rules that a payment breaks, joined by commas, or ``passed``."""
-    known = orders.select("order_id").distinct().withColumn("is_known", F.lit(True))
+    # A small batch is broadcast to the orders, so that those needn't be shuffled for it.
+    named = with_keys_in(orders.select("order_id"), payments, "order_id")
+    known = named.distinct().withColumn("is_known", F.lit(True))
     broken = F.concat_ws(
         ",",
         F.expr("CASE WHEN order_id IS NULL THEN 'not_null' WHEN is_known IS NULL THEN 'relationships' END"),

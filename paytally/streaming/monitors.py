@@ -3,21 +3,19 @@
 An update may come any time late, and twice. A watermark would drop such updates, so none is used.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions import money, wall_clock
-from paytally.operators.joins import lookup
+from paytally.operators.joins import lookup, with_keys_in
 from paytally.sources.landed import stream_source
 from paytally.sources.schemas import IS_DELETE
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
 from paytally.streaming.running import catch_up, each_batch
 
-MAX_HISTORY_FOLDERS = 64
+MAX_HISTORY_FOLDERS = 512
 
 
 def keep_daily_volume(updates: DataFrame, out: str, late_after_hours: int = 24) -> DataStreamWriter:
@@ -48,21 +46,17 @@ def keep_daily_volume(updates: DataFrame, out: str, late_after_hours: int = 24)
     return each_batch(updates.where(f"NOT {IS_DELETE}").dropDuplicates(["update_id"]), out, add, stateful=True)
 
 
-def _keep_findings(events: DataFrame, out: str, find: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Log events in ``<out>/events``, and redo the findings in ``<out>/findings`` of each order that a batch names.
+def _extend_history(events: DataFrame, out: str, batch: int) -> DataFrame:
+    """Add a batch to ``<out>/events``, and return all events of the orders that it names, each once.
 
-    An order's history lies in a table instead of one state entry, so it may be of any length.
+    An order's history lies in a table instead of one state entry, so it may be of any length. A filter on
+    ``second``, the number of ``changed_at``, skips the files of other times.
     """
-
-    def update(rows: DataFrame, batch: int) -> None:
-        history = Table(rows.sparkSession, f"{out}/events").append(rows, batch)
-        if len(history.folders_in_use()) > MAX_HISTORY_FOLDERS:
-            history.compact()
-        touched = rows.select("order_id").distinct()
-        findings = find(lookup(history.read(), touched, "order_id", "semi").distinct())
-        Table(rows.sparkSession, f"{out}/findings").upsert(findings, ["order_id"], touched, batch)
-
-    return each_batch(events, out, update)
+    history = Table(events.sparkSession, f"{out}/events")
+    history.append(events.withColumn("second", wall_clock.second_number("changed_at")), batch)
+    if len(history.folders_in_use()) > MAX_HISTORY_FOLDERS:
+        history.replace(history.read().repartitionByRange("second"))
+    return with_keys_in(history.read(), events, "order_id").distinct()
 
 
 def refund_outcomes(events: DataFrame, within_hours: int = 168) -> DataFrame:
@@ -77,21 +71,25 @@ def refund_outcomes(events: DataFrame, within_hours: int = 168) -> DataFrame:
 
 
 def keep_refund_watch(order_updates: DataFrame, payment_updates: DataFrame, out: str) -> DataStreamWriter:
-    """Keep the outcome of every cancellation current; a refund may arrive before its cancellation does."""
+    """Keep every cancellation's outcome in ``<out>/findings`` current; a refund may arrive before its cancellation."""
     event = ("order_id", "update_id", "changed_at")
     cancellations = order_updates.where("order_status = 'canceled'").selectExpr(*event, "FALSE AS is_refund")
     refunds = payment_updates.where(IS_DELETE).selectExpr(*event, "TRUE AS is_refund")
-    return _keep_findings(cancellations.union(refunds), out, refund_outcomes)
 
+    def update(events: DataFrame, batch: int) -> None:
+        outcomes = refund_outcomes(_extend_history(events, out, batch))
+        Table(events.sparkSession, f"{out}/findings").upsert(outcomes, ["order_id"], batch=batch)
+
+    return each_batch(cancellations.union(refunds), out, update)
 
-def find_bursts(updates: DataFrame, pause_minutes: int = 30, least_updates: int = 3) -> DataFrame:
+
+def find_bursts(updates: DataFrame, pause_minutes: int, least_updates: int) -> DataFrame:
     """The sessions of at least ``least_updates`` distinct updates of one order, with no longer pause between them.
 
     Time is cut into slots as long as the pause, so a slot's updates all belong to one session. Only an
     order's slots are sorted, never its updates, however many it has.
     """
-    clock = wall_clock.seconds_between(wall_clock.BEGINNING_OF_TIME, "changed_at")
-    slotted = updates.withColumn("slot", F.floor(clock / (60 * pause_minutes)))
+    slotted = updates.withColumn("slot", F.floor(wall_clock.second_number("changed_at") / (60 * pause_minutes)))
     slots = slotted.groupBy("order_id", "slot").agg(
         F.expr("min(changed_at) AS first_at"), F.expr("max(changed_at) AS last_at"), F.expr("count(*) AS updates")
     )
@@ -111,10 +109,28 @@ def find_bursts(updates: DataFrame, pause_minutes: int = 30, least_updates: int
     )
 
 
-def keep_bursts(updates: DataFrame, out: str) -> DataStreamWriter:
-    """Keep every order's bursts current; a late update may join two of them into one."""
-    events = updates.select("order_id", "update_id", "changed_at", "change_kind", "payment_sequential")
-    return _keep_findings(events, out, find_bursts)
+def keep_bursts(updates: DataFrame, out: str, pause_minutes: int = 30, least_updates: int = 3) -> DataStreamWriter:
+    """Keep every order's bursts in ``<out>/findings`` current; a late update may join two of them into one.
+
+    A batch can change only the sessions that last until one pause before its earliest update. So history is
+    read from where those may begin: at a stored burst's start, or a few pauses back for a shorter session.
+    """
+    pause = 60 * pause_minutes
+
+    def update(events: DataFrame, batch: int) -> None:
+        history = _extend_history(events, out, batch)
+        bursts = Table(events.sparkSession, f"{out}/findings")
+        reach = (events.select(wall_clock.second_number("min(changed_at)")).first()[0] or 0) - pause
+        is_in_reach = wall_clock.second_number("ended_at") >= reach
+        since, outdated = reach - least_updates * pause, None
+        if bursts.exists():
+            outdated = with_keys_in(bursts.read().where(is_in_reach), events, "order_id")
+            since = outdated.select(F.least(wall_clock.second_number("min(started_at)"), F.lit(since))).first()[0]
+        found = find_bursts(history.where(F.col("second") >= since), pause_minutes, least_updates)
+        bursts.upsert(found.where(is_in_reach), ["order_id", "started_at"], outdated, batch)
+
+    columns = ("order_id", "update_id", "changed_at", "change_kind", "payment_sequential")
+    return each_batch(updates.select(*columns), out, update)
 
 
 def stream_daily_payment_volume(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

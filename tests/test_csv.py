@@ -9,9 +9,9 @@ import pytest
 
 from paytally.models.staging import STAGED_NAMES
 from paytally.plans.landing import ingest_orders_csv, ingest_reviews_csv, land_files, land_sources
-from paytally.sources.csv_folder import Deliveries, read_csv_folder, read_deliveries
+from paytally.sources.csv_folder import Deliveries, read_csv_folder, read_delivered_files, read_deliveries
 from paytally.sources.csv_schema import csv_type_violations, infer_csv_schema
-from paytally.sources.csv_text import read_typed
+from paytally.sources.csv_text import cut_long_texts, of_sources, read_typed
 from paytally.sources.landed import find_source, landed_sources, read_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES
 from tests.support import plain_csv
@@ -158,6 +158,15 @@ def test_large_files_are_cut_between_records(spark, odd_root, tmp_path, lines_pe
         )
 
 
+def test_long_delivered_texts_are_cut_between_records(spark, odd_root):
+    files = read_rows(odd_root, "csv_files")
+    pieces = cut_long_texts(read_delivered_files(spark, odd_root), longest=100, records_per_piece=4)
+    assert pieces.count() > len(files)
+    for source in ("orders", "order_reviews"):
+        rows = read_typed(of_sources(pieces, source), SOURCES[source]).select("file_id", *SOURCES[source])
+        assert_rows(rows, plain_csv.typed_records(files, source, SOURCES[source]))
+
+
 def test_pieces_stay_small_when_every_cut_falls_inside_a_record(spark, tmp_path):
     messages = {f"r{number}": f"ótimo\r\n{number}" for number in range(200)}
     records = "".join(f'{name},"{message}"\r\n' for name, message in messages.items())

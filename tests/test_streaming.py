@@ -1,7 +1,9 @@
 """Streams give the batch result, however their input is cut up and wherever they are stopped."""
 
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 import pytest
 
@@ -134,3 +136,18 @@ def test_a_late_update_joins_two_bursts_into_one(spark, tmp_path):
     assert_rows(bursts(), [(start, 3), (start + timedelta(minutes=62), 3)])
     add_rows(root, "payment_updates", updates(32, 0))
     assert_rows(bursts(), [(start, 7)])
+
+
+def test_bursts_stay_right_while_time_moves_on_and_some_updates_lag(spark, tmp_path):
+    rng, start = random.Random(5), datetime(2024, 1, 1)
+    minutes = list(accumulate(rng.choices([0, 1, 10, 30, 30, 31, 200], k=240)))
+    deliveries = defaultdict(list)
+    for number, minute in enumerate(minutes):
+        changed_at = start + timedelta(minutes=minute)
+        update = {"update_id": number, "changed_at": changed_at, "received_at": start, "change_kind": "upsert"}
+        lag = rng.choice([0, 0, 0, 0, 3, 12])
+        deliveries[(number + lag) // 45].append(update | payment(rng.choice("aaaaab"), 1, number=number % 3))
+    root, out = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    for _, updates in sorted(deliveries.items()):
+        add_rows(root, "payment_updates", updates)
+        assert_rows(QUERIES["stream_payment_bursts"](spark, root, out), stated(root, "stream_payment_bursts"))
