@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.functions import money
+from paytally.functions import money, wall_clock
+from paytally.models.dimensions import PURCHASE_COLUMNS, distinct_orders
 from paytally.models.reconciliation import FLAGGED, balance_orders
-from paytally.models.staging import stg_order_items, stg_order_payments
+from paytally.models.staging import stg_order_items, stg_order_payments, stg_orders
 from paytally.operators.allocation import allocate
 from paytally.operators.joins import lookup
+from paytally.operators.ordered import group_sum, ordered_groups, running_sum
 from paytally.operators.rows import stack
 
 
@@ -24,14 +26,22 @@ def apply_payments_to_lines(items: DataFrame, payments: DataFrame) -> DataFrame:
     return moves.selectExpr("order_id", "fund AS payment_number", "claim AS item_number", "amount")
 
 
+def _priced_lines(items: DataFrame) -> DataFrame:
+    return items.where("order_id IS NOT NULL").withColumn("cents", money.cents("price + freight"))
+
+
+def _sales(lines: DataFrame) -> DataFrame:
+    """Per order and seller, the ``cents`` of the lines that are worth something."""
+    return lines.where("cents > 0").groupBy("order_id", "seller_id").agg(F.expr("sum(cents) AS cents"))
+
+
 def attribute_gaps(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Each seller's part of the shortfalls and surpluses of its orders, in proportion to the value of its lines."""
-    lines = items.where("order_id IS NOT NULL").withColumn("cents", money.cents("price + freight"))
-    sales = lines.where("cents > 0").groupBy("order_id", "seller_id").agg(F.expr("sum(cents) AS cents"))
+    lines = _priced_lines(items)
     balances = balance_orders(lines, payments, F.expr("sum(greatest(cents, 0)) AS order_cents"))
     breaks = balances.where(FLAGGED).select("order_id", "paid_minus_value", "order_cents")
     part = "cents / order_cents * abs(paid_minus_value)"
-    return lookup(sales, breaks, "order_id").groupBy("seller_id").agg(
+    return lookup(_sales(lines), breaks, "order_id").groupBy("seller_id").agg(
         F.expr("count(*) AS order_count"),
         money.from_cents("sum(cents)").alias("sold_value"),
         F.expr("count(paid_minus_value) AS flagged_count"),
@@ -40,6 +50,30 @@ def attribute_gaps(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def pay_out(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and month of sale: what its delivered orders sold for, and its part of what was collected on them.
+
+    An order passes on what was paid, up to the value of its lines. Its sellers are laid end to end and each
+    boundary between them is rounded down, so their parts are whole cents and add up exactly.
+    """
+    delivered = distinct_orders(orders.select(*PURCHASE_COLUMNS)).where("order_status = 'delivered'")
+    paid = payments.groupBy("order_id").agg(F.sum(money.cents("payment_value")).alias("paid"))
+    in_line = ordered_groups(_sales(_priced_lines(items)), ["order_id"], ["seller_id"], census=items)
+    laid_out = in_line.scan(through=running_sum("cents"), whole=group_sum("cents")).rows
+
+    def collected_up_to(position: str) -> str:
+        return f"(CAST(least(greatest(paid, 0), whole) AS DECIMAL(18)) * ({position})) div whole"
+
+    part = f"({collected_up_to('through')} - {collected_up_to('through - cents')})"
+    sales = lookup(laid_out, delivered.join(paid, "order_id", "left"), "order_id", "inner")
+    return sales.groupBy("seller_id", wall_clock.month("ordered_at").alias("order_month")).agg(
+        F.expr("count(*) AS order_count"),
+        money.from_cents("sum(cents)").alias("sold_value"),
+        money.from_cents(f"sum({part})").alias("payout"),
+        money.from_cents(f"sum(cents - {part})").alias("withheld"),
+    )
+
+
 def payment_line_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Which item lines are unpaid and which money is left over."""
     return apply_payments_to_lines(stg_order_items(spark, root), stg_order_payments(spark, root))
@@ -48,3 +82,8 @@ def payment_line_allocation(spark: SparkSession, root: str) -> DataFrame:
 def seller_gap_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Each order's shortfall or surplus shared among its sellers, for settlement."""
     return attribute_gaps(stg_order_items(spark, root), stg_order_payments(spark, root))
+
+
+def seller_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """What each seller is due per month, to the cent, and what is withheld because buyers paid too little."""
+    return pay_out(stg_order_items(spark, root), stg_order_payments(spark, root), stg_orders(spark, root))

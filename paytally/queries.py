@@ -84,6 +84,7 @@ _ALL = (
     closing.monthly_trial_balance,
     closing.tolerance_sensitivity,
     closing.break_roll_forward,
+    closing.break_durations,
     buyers.buyer_cohorts,
     buyers.approx_monthly_buyers,
     dashboard.report_facets,
@@ -106,6 +107,7 @@ _ALL = (
     networks.seller_risk_propagation,
     settlement.payment_line_allocation,
     settlement.seller_gap_attribution,
+    settlement.seller_payouts,
     shortfalls.underpaid_discount_triage,
     shortfalls.payment_sequence_gaps,
     shortfalls.repeat_underpayers,

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from paytally.functions import money, wall_clock
 from paytally.models.reconciliation import ABSENT, FLAGGED, balance_orders, order_balances
-from paytally.models.replay import order_balance_history
+from paytally.models.replay import order_balance_history, recon_status_history
 from paytally.models.staging import stg_order_items, stg_order_payments, stg_orders
-from paytally.operators.ordered import ordered_groups, previous
+from paytally.operators.ordered import exact_median, ordered_groups, previous
 from paytally.operators.rows import stack
+from paytally.sources.scratch import reusable
 
 CANDIDATE_TOLERANCES = (0.0, 0.01, 0.02, 0.05, 0.10, 1.00, 5.00, 10.00)
 
+_IS_BREAK = f"{FLAGGED} AND recon_status != '{ABSENT}'"
+
 # The account that takes an order's gap, by the order's status.
 GAP_ACCOUNTS = {
     "reconciled": "rounding",
@@ -80,8 +83,7 @@ def compare_tolerances(balances: DataFrame, tolerances: Sequence[float] = CANDID
 
 def roll_forward(landed_balances: DataFrame, balance_history: DataFrame) -> DataFrame:
     """Per day with payment updates: the breaks open at its start, raised, resolved and open at its end."""
-    is_open = f"{FLAGGED} AND recon_status != '{ABSENT}'"
-    state = {"is_open": F.expr(is_open), "open_cents": money.cents(f"if({is_open}, abs(paid_minus_value), 0)")}
+    state = {"is_open": F.expr(_IS_BREAK), "open_cents": money.cents(f"if({_IS_BREAK}, abs(paid_minus_value), 0)")}
     at_first = landed_balances.withColumns(state).agg(
         F.expr("count_if(is_open) AS raised_count"),
         F.expr("0L AS resolved_count"),
@@ -108,6 +110,20 @@ def roll_forward(landed_balances: DataFrame, balance_history: DataFrame) -> Data
     return rolled.where("change_date IS NOT NULL")
 
 
+def time_in_status(status_history: DataFrame) -> DataFrame:
+    """Per kind of break: how often a payment update put an order there, how often it has left, and how soon.
+
+    Breaks that were landed have no known start, and are left out.
+    """
+    entered = status_history.where(f"{_IS_BREAK} AND valid_from IS NOT NULL")
+    hours = wall_clock.seconds_between("valid_from", "valid_to") / 3600
+    stays = reusable(entered.select("recon_status", hours.alias("hours")))
+    counts = stays.groupBy("recon_status").agg(
+        F.expr("count(*) AS entered_count"), F.expr("count(hours) AS left_count"), F.expr("max(hours) AS longest_hours")
+    )
+    return counts.join(exact_median(stays.dropna(), ["recon_status"], "hours", "median_hours"), "recon_status", "left")
+
+
 def monthly_trial_balance(spark: SparkSession, root: str) -> DataFrame:
     """Each month's sales, payments and gaps as balanced debits and credits, ready for the general ledger."""
     return post_journal(stg_order_items(spark, root), stg_order_payments(spark, root), stg_orders(spark, root))
@@ -121,3 +137,8 @@ def tolerance_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 def break_roll_forward(spark: SparkSession, root: str) -> DataFrame:
     """Whether the stock of open breaks grows or shrinks from day to day as payments are corrected."""
     return roll_forward(order_balances(spark, root), order_balance_history(spark, root))
+
+
+def break_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long new breaks stand, which tells how long to wait before handing one to an investigator."""
+    return time_in_status(recon_status_history(spark, root))

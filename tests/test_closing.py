@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from paytally.investigations.cancellations import payment_update_context, refunds_due
+from paytally.investigations.settlement import seller_payouts
 from paytally.models.replay import order_balance_history
 from paytally.quality.consistency import dq_spelling_variants, payment_mix_drift
 from paytally.reports.closing import break_roll_forward, monthly_trial_balance, tolerance_sensitivity
@@ -70,6 +71,21 @@ def test_the_default_tolerance_counts_what_the_mart_does(spark, filled_root):
     assert counts.underpaid_count == statuses.count("underpaid")
 
 
+def test_payouts_are_whole_cents_that_add_up_and_never_include_a_surplus(spark, tmp_path):
+    root = write_tables(
+        tmp_path,
+        orders=[order("short"), order("over"), order("canceled", order_status="canceled")],
+        order_items=[
+            *(item("short", 10, seller_id=seller) for seller in "abc"),
+            item("over", 10, seller_id="d"),
+            item("canceled", 10, seller_id="e"),
+        ],
+        order_payments=[payment("short", 10), payment("over", 12), payment("canceled", 10)],
+    )
+    payouts = seller_payouts(spark, root).select("seller_id", "payout", "withheld")
+    assert_rows(payouts, [("a", 3.33, 6.67), ("b", 3.33, 6.67), ("c", 3.34, 6.66), ("d", 10.0, 0.0)])
+
+
 def test_a_charge_after_a_cancellation_is_found_and_due_back(spark, tmp_path):
     root = write_tables(
         tmp_path,

@@ -26,6 +26,7 @@ SPLITTING_HOT_KEYS = [
     "installment_interest_profile",
     "recon_status_history",
     "payment_update_context",
+    "seller_payouts",
 ]
 
 
