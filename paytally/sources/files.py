@@ -16,12 +16,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of this folder's alphabetically last file that matches the pattern."""
-        matches = self._system.globStatus(self._new_path(self._path, pattern))
-        if not matches:
-            return None
-        stream = self._system.open(matches[len(matches) - 1].getPath())
+    def has(self, name: str) -> bool:
+        """Whether this folder holds a file of that name."""
+        return self._system.exists(self._new_path(self._path, name))
+
+    def read(self, name: str) -> str:
+        """The text of a file in this folder."""
+        stream = self._system.open(self._new_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from paytally.operators.joins import lookup
 from paytally.sources.versions import Versions, next_folder_name
 
+# After this many upserts or appends, their folders are rewritten as one.
 MAX_CHANGE_FOLDERS = 16
+MAX_APPENDED_FOLDERS = 256
 
 
 class Table:
@@ -35,12 +37,7 @@ class Table:
         """The rows of the newest version. Later changes to the table don't affect the result."""
         version = self._published()
         schema = StructType.fromJson(version["schema"])
-        unfiltered = [part["folder"] for part in version["parts"] if not part.get("filter")]
-        scans = [self._scan(schema, unfiltered)] if unfiltered else []
-        for part in version["parts"]:
-            if part.get("filter"):
-                scans.append(self._scan(schema, [part["folder"]]).where(part["filter"]).select(*schema.names))
-        rows = reduce(DataFrame.union, scans)
+        rows = self._read_parts(version, version["parts"])
         if not version["changes"]:
             return rows
         changed_keys = self._scan(schema, version["changes"]).select(*version["keys"]).distinct()
@@ -68,7 +65,8 @@ class Table:
             return self.replace(rows, batch=batch)
         if not _has_seen(version, batch):
             self._require_compacted(version)
-            parts = [*version["parts"], self._write_part(rows, version, version["partition_by"])]
+            added = self._write_part(rows, version, version["partition_by"]) | {"appended": True}
+            parts = [*self._gather_appends(version), added]
             self._versions.publish(version, schema=_widened(version, rows), parts=parts, **_progress(batch))
         return self
 
@@ -119,7 +117,7 @@ class Table:
         return self.replace(self.read(), self._published()["partition_by"])
 
     def folders_in_use(self) -> list[str]:
-        """The data folders of the newest version. A retention job may remove the location's other ones."""
+        """The data folders of the newest version. A retention job may remove the others, but not ``_versions``."""
         version = self._published()
         names = [part["folder"] for part in version["parts"]] + version["changes"]
         return [f"{self.location}/{name}" for name in names]
@@ -137,6 +135,23 @@ class Table:
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{name}" for name in folders))
 
+    def _read_parts(self, version: dict, parts: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        unfiltered = [part["folder"] for part in parts if not part.get("filter")]
+        scans = [self._scan(schema, unfiltered)] if unfiltered else []
+        for part in parts:
+            if part.get("filter"):
+                scans.append(self._scan(schema, [part["folder"]]).where(part["filter"]).select(*schema.names))
+        return reduce(DataFrame.union, scans)
+
+    def _gather_appends(self, version: dict) -> list[dict]:
+        """The version's parts, with the appended ones as one if there are many. A row is gathered only once."""
+        appended = [part for part in version["parts"] if part.get("appended")]
+        if len(appended) < MAX_APPENDED_FOLDERS:
+            return version["parts"]
+        gathered = self._write_part(self._read_parts(version, appended), version, version["partition_by"])
+        return [*(part for part in version["parts"] if not part.get("appended")), gathered]
+
     def _latest_changes(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(version["schema"]).add("_removed", "boolean").add("_version", "integer")
         changes = self._scan(schema, version["changes"])

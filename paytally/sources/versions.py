@@ -8,6 +8,7 @@ so a reader that started earlier can finish. One run at a time may write to a lo
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,10 @@ from pyspark.sql import SparkSession
 from paytally.sources.files import Location
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012}.json"
+
+
 class Versions:
     """The published versions of one output location."""
 
@@ -24,13 +29,17 @@ class Versions:
 
     def latest(self) -> dict:
         """The newest version's description. Its ``number`` is 0 if nothing is published yet."""
-        text = self._log.read_last("*.json")
-        return json.loads(text) if text else {"number": 0}
+        # Versions are numbered without gaps, so a few probes find the last, however long a stream has run.
+        beyond = 1
+        while self._log.has(_file_name(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda each: not self._log.has(_file_name(each)))
+        return json.loads(self._log.read(_file_name(number))) if number else {"number": 0}
 
     def publish(self, previous: dict, **changes) -> None:
         """Publish the successor of ``previous``. Fails if another run has done so first."""
         version = previous | changes | {"number": previous["number"] + 1}
-        self._log.create(f"{version['number']:012}.json", json.dumps(version))
+        self._log.create(_file_name(version["number"]), json.dumps(version))
 
 
 def next_folder_name(previous: dict) -> str:

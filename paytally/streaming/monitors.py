@@ -15,8 +15,6 @@ from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
 from paytally.streaming.running import catch_up, each_batch
 
-MAX_HISTORY_FOLDERS = 512
-
 
 def keep_daily_volume(updates: DataFrame, out: str, late_after_hours: int = 24) -> DataStreamWriter:
     """Add each posting once to its day and method in ``<out>/daily``; late ones also go to ``<out>/late``."""
@@ -54,8 +52,6 @@ def _extend_history(events: DataFrame, out: str, batch: int) -> DataFrame:
     """
     history = Table(events.sparkSession, f"{out}/events")
     history.append(events.withColumn("second", wall_clock.second_number("changed_at")), batch)
-    if len(history.folders_in_use()) > MAX_HISTORY_FOLDERS:
-        history.replace(history.read().repartitionByRange("second"))
     return with_keys_in(history.read(), events, "order_id").distinct()
 
 

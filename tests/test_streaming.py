@@ -12,7 +12,6 @@ from paytally.sources.landed import read_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES
 from paytally.sources.tables import Table
 from paytally.sources.versions import Versions
-from paytally.streaming import monitors
 from tests.support import plain_csv
 from tests.support.odd_shop import odd_shop
 from tests.support.tables import add_rows, assert_rows, payment, read_rows, stated, write_tables
@@ -113,7 +112,7 @@ def test_files_that_appear_in_a_raw_folder_land_once(spark, tmp_path):
 
 
 def test_compacting_a_history_changes_no_finding(run_in_pieces, monkeypatch):
-    monkeypatch.setattr(monitors, "MAX_HISTORY_FOLDERS", 1)
+    monkeypatch.setattr("paytally.sources.tables.MAX_APPENDED_FOLDERS", 1)
     result, root, _ = run_in_pieces("stream_refund_watch")
     assert_rows(result, stated(root, "stream_refund_watch"))
 

@@ -53,6 +53,15 @@ def test_appended_rows_may_bring_new_columns(table, frame):
     assert_rows(table.read(), [("a", 1, None), ("b", None, "new")])
 
 
+def test_many_appends_are_gathered_into_few_folders(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDED_FOLDERS", 3)
+    for number in range(8):
+        table.append(frame(("a", number)))
+    assert_rows(table.read(), [("a", number) for number in range(8)])
+    assert_rows(table.last_appended(), [("a", 7)])
+    assert len(table.folders_in_use()) == 4
+
+
 def test_upsert_replaces_inserts_and_removes_whole_keys(table, frame):
     table.replace(frame(("kept", 1), ("kept", 1), ("changed", 1), ("changed", 2), ("gone", 1), (None, 1)))
     touched = frame(("changed", 0), ("gone", 0), ("never there", 0))
@@ -82,6 +91,13 @@ def test_replacing_partitions_leaves_the_others_and_may_empty_one(table, frame):
     assert_rows(table.read(), [("c", 3), (None, 1)])
 
 
+def test_the_newest_version_is_found_however_many_there_are(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for number in range(35):
+        assert versions.latest()["number"] == number
+        versions.publish(versions.latest())
+
+
 def test_of_two_runs_that_start_from_one_version_the_second_fails(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     start = versions.latest()
