@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paytally.plans import build, extracts, landing, refresh, reporting
 from paytally.quality.audits import source_freshness
 from paytally.quality.rules import Rule, declare
-from paytally.quality.suite import RULES, dq_suite
+from paytally.quality.suite import RULES, dq_suite, validated
 from paytally.queries import QUERIES
 from paytally.reports.dashboard import FACETS, Selection
 from paytally.session import build_session
@@ -36,14 +36,15 @@ def _show(result: DataFrame) -> int:
 
 
 def _judge(results: DataFrame, failure: str) -> int:
+    """Show a job's report, which has a row per rule, model or source, and fail if any row meets the condition."""
     results = materialize(results)
-    _show(results)
+    results.show(results.count(), truncate=False)
     return 0 if results.where(failure).isEmpty() else 1
 
 
 def _rules_in(path: str) -> list[Rule]:
     try:
-        return [declare(**declaration) for declaration in json.loads(Path(path).read_text(encoding="utf-8"))]
+        return validated(declare(**declaration) for declaration in json.loads(Path(path).read_text(encoding="utf-8")))
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 

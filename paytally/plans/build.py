@@ -8,7 +8,7 @@ from paytally.models.catalog import DERIVED_MODELS, MART, STAGING_MODELS, Models
 from paytally.operators.rows import report_frame
 from paytally.plans.landing import land_sources
 from paytally.quality.rules import RESULT_SCHEMA, Rule, check_rules
-from paytally.quality.suite import RULES, rules_of
+from paytally.quality.suite import RULES, rules_of, validated
 from paytally.session import side_by_side
 from paytally.sources.landed import landed_sources
 from paytally.sources.schemas import SOURCES, ddl
@@ -39,6 +39,7 @@ def build_and_test(
     and tested there, beside the tables ``model_statuses`` and ``rule_results``; if it is skipped, the mart
     of the previous run stays.
     """
+    rules = validated(rules)
     models = Models.over(with_absent_as_empty(spark, sources))
     absent = {model for model, source in STAGING_MODELS.items() if source not in sources}
     statuses, report, results = {}, [], []

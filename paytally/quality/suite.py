@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.functions import money
-from paytally.models.catalog import MART, Models
+from paytally.models.catalog import DERIVED_MODELS, MART, STAGING_MODELS, Models
 from paytally.models.reconciliation import STATUSES
 from paytally.models.rollups import PAYMENT_TYPES
 from paytally.operators.rows import stack
@@ -54,9 +54,17 @@ def rules_of(models: Iterable[str], rules: Iterable[Rule] = RULES) -> list[Rule]
     return [rule for rule in rules if rule.model in models]
 
 
+def validated(rules: Iterable[Rule]) -> list[Rule]:
+    """The rules, provided that each names a model of the build; one with a misspelled model would never run."""
+    rules = list(rules)
+    if unknown := {rule.model for rule in rules} - STAGING_MODELS.keys() - DERIVED_MODELS.keys():
+        raise ValueError(f"There is no model {', '.join(sorted(unknown))}")
+    return rules
+
+
 def dq_suite(spark: SparkSession, root: str, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Run every rule over the landed sources and their models, whatever the others find."""
-    return check_rules(Models.landed(spark, root), list(rules)).drop("rows_checked")
+    return check_rules(Models.landed(spark, root), validated(rules)).drop("rows_checked")
 
 
 def _violations(spark: SparkSession, root: str, kind: type[Rule]) -> dict[Rule, DataFrame]:

@@ -127,6 +127,11 @@ def test_further_rules_come_from_a_file(spark, clean_root, tmp_path):
     assert not Table(spark, str(tmp_path / "out" / MART)).exists()
 
 
+def test_a_rule_on_a_misspelled_model_is_not_ignored(spark, clean_root):
+    with pytest.raises(ValueError, match="stg_order_item$"):
+        gated_model_build(spark, clean_root, rules=[*RULES, Between("stg_order_item", "price", least=0)])
+
+
 def test_the_freshness_command_fails_on_stale_sources(spark, shop_root):
     assert main(["freshness", shop_root, "--at", "2024-03-01", "--hours", "2400"]) == 0
     assert main(["freshness", shop_root, "--at", "2025-03-01"]) == 1
