@@ -14,8 +14,8 @@ from paytally.sources.scratch import materialize
 
 LANGUAGE = "portuguese"
 NO_THEME = "(other)"
-# A word must be over-represented by this many standard errors, which chance does to one word in a thousand.
-_CONFIDENCE = 3.09
+# The log-likelihood ratio that chance gives to one word in a thousand.
+_SIGNIFICANT = 10.83
 
 
 def _sentences(balances: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -27,20 +27,25 @@ def _sentences(balances: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def _telling_words(usage: DataFrame, flagged_orders: int, other_orders: int) -> DataFrame:
-    """The words that flagged orders use significantly more than reconciled ones, with the ``strength`` of that."""
+    """The words that flagged orders use significantly more than reconciled ones, with the ``strength`` of that.
+
+    The test is the likelihood ratio, which holds up for rare words. See Dunning, "Accurate Methods for the
+    Statistics of Surprise and Coincidence" (1993). Strength is the log odds ratio less its standard error.
+    """
     counts = usage.groupBy("word").agg(
         F.expr("count_if(is_flagged) AS flagged"), F.expr("count_if(NOT is_flagged) AS other")
     )
-    two_by_two = ("flagged", f"{flagged_orders} - flagged", "other", f"{other_orders} - other")
-    cells = [f"({count} + 0.5D)" for count in two_by_two]
-    log_odds_ratio = "ln({} / {} / ({} / {}))".format(*cells)
-    standard_error = f"sqrt({' + '.join(f'1 / {cell}' for cell in cells)})"
-    rated = counts.where("flagged > 1").selectExpr(
-        "word",
-        f"exp({log_odds_ratio}) AS odds_ratio",
-        f"{log_odds_ratio} - {_CONFIDENCE}D * {standard_error} AS strength",
+    flagged, other = F.col("flagged"), F.col("other")
+    rate = (flagged + other) / max(flagged_orders + other_orders, 1)
+    likelihood_ratio = 2 * sum(
+        F.when(uses > 0, uses * F.log(F.try_divide(uses, rate * orders))).otherwise(0)
+        for uses, orders in ((flagged, flagged_orders), (other, other_orders))
     )
-    return rated.where("strength > 0")
+    cells = [count + 0.5 for count in (flagged, flagged_orders - flagged, other, other_orders - other)]
+    odds_ratio = cells[0] * cells[3] / (cells[1] * cells[2])
+    strength = F.log(odds_ratio) - F.sqrt(sum(1 / cell for cell in cells))
+    telling = counts.where((flagged > 1) & (likelihood_ratio >= _SIGNIFICANT) & (strength > 0))
+    return telling.select("word", odds_ratio.alias("odds_ratio"), strength.alias("strength"))
 
 
 def _commonest(rows: DataFrame, value: str, count: int, name: str) -> DataFrame:
