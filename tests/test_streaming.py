@@ -16,6 +16,8 @@ from tests.support import plain_csv
 from tests.support.odd_shop import odd_shop
 from tests.support.tables import add_rows, assert_rows, payment, read_rows, stated, write_tables
 
+START = datetime(2024, 1, 1)
+
 STREAMED_TABLES = {
     "stream_reconciliation": ["order_items", "order_payments"],
     "stream_underpaid_queue": ["payment_updates"],
@@ -121,29 +123,42 @@ def test_the_ledger_lists_every_delivery(spark, any_root):
     assert_rows(QUERIES["stream_land_sources"](spark, any_root), ledger_of(read_rows(any_root, "csv_files")))
 
 
-def test_a_late_update_joins_two_bursts_into_one(spark, tmp_path):
-    start = datetime(2024, 1, 1)
+def updates_at(*minutes):
+    times = [{"update_id": minute, "changed_at": START + timedelta(minutes=minute)} for minute in minutes]
+    return [time | {"received_at": START, "change_kind": "upsert"} | payment("o", 1) for time in times]
+
+
+@pytest.fixture
+def bursts_after(spark, tmp_path):
+    """Deliver some more updates, and give the start and size of every burst so far."""
+    root, out = write_tables(tmp_path / "in"), str(tmp_path / "out")
+
+    def deliver(updates):
+        add_rows(root, "payment_updates", updates)
+        return QUERIES["stream_payment_bursts"](spark, root, out).select("started_at", "update_count")
+
+    return deliver
+
 
-    def updates(*minutes):
-        times = [{"update_id": minute, "changed_at": start + timedelta(minutes=minute)} for minute in minutes]
-        return [time | {"received_at": start, "change_kind": "upsert"} | payment("o", 1) for time in times]
+def test_a_late_update_joins_two_bursts_into_one(bursts_after):
+    assert_rows(bursts_after(updates_at(0, 1, 2, 62, 63, 64)), [(START, 3), (START + timedelta(minutes=62), 3)])
+    assert_rows(bursts_after(updates_at(32, 0)), [(START, 7)])
 
-    def bursts():
-        return QUERIES["stream_payment_bursts"](spark, root, str(tmp_path / "out")).select("started_at", "update_count")
 
-    root = write_tables(tmp_path / "in", payment_updates=updates(0, 1, 2, 62, 63, 64))
-    assert_rows(bursts(), [(start, 3), (start + timedelta(minutes=62), 3)])
-    add_rows(root, "payment_updates", updates(32, 0))
-    assert_rows(bursts(), [(start, 7)])
+def test_a_session_is_followed_back_to_its_start_however_long_ago(bursts_after):
+    assert_rows(bursts_after(updates_at(0, 30)), [])
+    assert_rows(bursts_after(updates_at(*range(60, 301, 30))), [(START, 11)])
+    assert_rows(bursts_after(updates_at(330)), [(START, 12)])
+    assert_rows(bursts_after(updates_at(361)), [(START, 12)])
 
 
 def test_bursts_stay_right_while_time_moves_on_and_some_updates_lag(spark, tmp_path):
-    rng, start = random.Random(5), datetime(2024, 1, 1)
+    rng = random.Random(5)
     minutes = list(accumulate(rng.choices([0, 1, 10, 30, 30, 31, 200], k=240)))
     deliveries = defaultdict(list)
     for number, minute in enumerate(minutes):
-        changed_at = start + timedelta(minutes=minute)
-        update = {"update_id": number, "changed_at": changed_at, "received_at": start, "change_kind": "upsert"}
+        changed_at = START + timedelta(minutes=minute)
+        update = {"update_id": number, "changed_at": changed_at, "received_at": START, "change_kind": "upsert"}
         lag = rng.choice([0, 0, 0, 0, 3, 12])
         deliveries[(number + lag) // 45].append(update | payment(rng.choice("aaaaab"), 1, number=number % 3))
     root, out = write_tables(tmp_path / "in"), str(tmp_path / "out")
