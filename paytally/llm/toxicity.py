@@ -1,4 +1,4 @@
-"""Toxicity as a severity grade, predicted by cumulative-link ordinal regression on sparse word features.
+"""Toxicity as a severity grade, predicted by cumulative-link ordinal regression on hashed words and stems.
 
 One weight vector places a text on a latent scale, and ordered thresholds divide that scale into grades:
 P(grade > k) = sigmoid(weights . features - thresholds[k]). See McCullagh, "Regression models for ordinal
@@ -11,15 +11,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from paytally.llm.batches import binaries, flat_bytes, map_texts, structs
-from paytally.llm.training import Design, SampleBound, SparseRows, count_terms, labelled_sample, minimise, sigmoid
+from paytally.llm.training import (
+    Design,
+    Sample,
+    SampleBound,
+    SparseRows,
+    count_terms,
+    labelled_sample,
+    minimise,
+    sigmoid,
+)
 from paytally.llm.words import split_words
 
 _BITS = 22
-_RIDGE = 0.03
-# The G statistic that a word needs to become a feature: it occurs by chance once in 300 times.
+# A term is a word, or a beginning of these lengths, which the forms of one word share.
+_STEM_BYTES = (5, 6, 7)
+_LASSO, _RIDGE = 0.02, 0.01
+# The G statistic that a term needs to become a feature: it occurs by chance once in 300 times.
 _MIN_EVIDENCE = 8.6
 _MAX_FEATURES = 2**18
 _WITHOUT_PUNCTUATION = np.frombuffer(
@@ -28,27 +40,30 @@ _WITHOUT_PUNCTUATION = np.frombuffer(
 _OTHER_SEPARATORS = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 
 
-def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
     words = split_words(binaries(_WITHOUT_PUNCTUATION[data], offsets))
-    return count_terms(words.hashes, words.owners, _BITS)
+    beginnings = sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)[words.starts].view("<u8").ravel()
+    stems = [(beginnings % np.uint64(256**size))[words.lengths >= size] for size in _STEM_BYTES]
+    owners = [words.owners[words.lengths >= size] for size in _STEM_BYTES]
+    return count_terms(np.concatenate([words.hashes, *stems]), np.concatenate([words.owners, *owners]), _BITS)
 
 
 def _presence(texts: pa.Array) -> SparseRows:
-    rows, buckets, _ = _word_counts(texts)
+    rows, buckets, _ = _term_counts(texts)
     return SparseRows.of(len(texts), (rows, buckets, np.ones(len(rows))))
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """Log counts of the chosen words. They are not divided by length, so clean prose cannot dilute abuse."""
-    rows, buckets, counts = _word_counts(texts)
+    """Log counts of the chosen terms. They are not divided by length, so clean prose cannot dilute abuse."""
+    rows, buckets, counts = _term_counts(texts)
     known = np.isin(buckets, terms, kind="table")
     return SparseRows.of(len(texts), (rows[known], np.searchsorted(terms, buckets[known]), np.log2(1 + counts[known])))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The sorted buckets of the words that count, their weights, and one threshold between any two grades."""
+    """The sorted buckets of the terms that count, their weights, and one threshold between any two grades."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -60,7 +75,7 @@ class SeverityModel:
 
 
 def _telling_terms(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that toxic texts use significantly more than clean ones do, and the log of that ratio."""
+    """The terms that toxic texts use significantly more than clean ones do, and the log of that ratio."""
     design = Design(texts, _presence, 1 << _BITS)
     toxic = design.column_sums(is_toxic.astype(float))
     terms = np.flatnonzero(toxic)
@@ -88,37 +103,41 @@ def ordinal_loss(
     return loss, -(by_above + by_below), by_bounds[1:-1]
 
 
-def fit_severity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", grades: int = 2, bound: SampleBound = SampleBound()
-) -> SeverityModel:
-    """Learn the column ``label``, from 0 (clean) to ``grades - 1`` (worst), on a sample within ``bound``.
-
-    Without a toxic example, the model calls every text clean.
-    """
-    if grades < 2:
-        raise ValueError("A severity scale needs at least two grades")
-    sample = labelled_sample(docs, labels, label, grades, bound)
+def _fit(sample: Sample, grades: int) -> SeverityModel:
     if not sample.labels.any():
         return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(grades - 1, np.inf))
     terms, ratios = _telling_terms(sample.texts, sample.labels > 0)
     design = Design(sample.texts, lambda texts: _features(texts, terms), len(terms))
-    # The more one-sided a word, the less its weight is held back.
-    scales = ratios / ratios.max(initial=1)
+    # The more one-sided a term, the less its weight is held back.
+    scales = (ratios / ratios.max(initial=1)) ** 2
 
     def unpack(point: np.ndarray) -> SeverityModel:
-        """Each threshold after the first is a positive step up, which keeps them in order."""
-        first, steps = point[len(terms)], point[len(terms) + 1 :]
-        return SeverityModel(terms, point[: len(terms)] * scales, np.cumsum([first, *np.logaddexp(0, steps) + 1e-6]))
+        """Weights are squares, which makes their lasso penalty smooth. Each further threshold is a step up."""
+        roots, first, steps = point[: len(terms)], point[len(terms)], point[len(terms) + 1 :]
+        return SeverityModel(terms, roots**2 * scales, np.cumsum([first, *np.logaddexp(0, steps) + 1e-6]))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        model, free = unpack(point), point[: len(terms)]
+        model, roots = unpack(point), point[: len(terms)]
         latent = design.times(model.weights)
         loss, by_latent, by_thresholds = ordinal_loss(latent, model.thresholds, sample.labels, sample.weights)
         by_steps = np.cumsum(by_thresholds[::-1])[::-1] * [1, *sigmoid(point[len(terms) + 1 :])]
-        by_weights = design.column_sums(by_latent) * scales + _RIDGE * free
-        return loss + _RIDGE / 2 * (free @ free), np.concatenate([by_weights, by_steps])
+        by_roots = 2 * roots * (design.column_sums(by_latent) * scales + _LASSO + _RIDGE * roots**2)
+        return loss + np.sum(_LASSO * roots**2 + _RIDGE / 2 * roots**4), np.concatenate([by_roots, by_steps])
+
+    return unpack(minimise(objective, np.ones(len(terms) + grades - 1), steps=300))
 
-    return unpack(minimise(objective, np.zeros(len(terms) + grades - 1), steps=300))
+
+def fit_severity_model(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", grades: int = 2, bound: SampleBound = SampleBound()
+) -> SeverityModel:
+    """Learn the column ``label``, from 0 (clean) to ``grades - 1`` (worst), on a sample within ``bound``.
+
+    An elastic net leaves weight only on the terms that tell, so chance terms don't add up in a long text.
+    Without a toxic example, the model calls every text clean.
+    """
+    if grades < 2:
+        raise ValueError("A severity scale needs at least two grades")
+    return _fit(labelled_sample(docs, labels, label, grades, bound), grades)
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel, max_severity: float = 0.5) -> DataFrame:
@@ -126,7 +145,7 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, max_severity: float =
 
     Adds ``severity``, the expected grade; ``grade``, the median grade; ``toxic_probability``, the chance of
     a grade above 0; and ``toxic``, whether ``severity`` exceeds ``max_severity``. A null or empty text gets
-    the values of a text with no telling word.
+    the values of a text with no telling term.
     """
 
     def grade(texts: pa.Array) -> pa.StructArray:
