@@ -5,8 +5,10 @@ sentencepiece model with one character per byte, scores equal to negative ranks
 encodes a pre-token exactly as tiktoken does.
 """
 
+import codecs
 import struct
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from paytally.llm.batches import binaries, flat_bytes, offsets_of, slices, text_
 from paytally.llm.vocabularies import SPLIT_PATTERN, WordwiseEncoder, read_ranks
 
 # Byte b is the letter U+0100 + b, none of which sentencepiece treats specially.
-_BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
 # Field numbers and enum values of sentencepiece's protocol buffer messages.
 _MODEL = {"pieces": 1, "trainer_spec": 2, "normalizer_spec": 3}
@@ -30,6 +32,11 @@ _NORMALIZER = {"name": 1, "add_dummy_prefix": 3, "remove_extra_whitespaces": 4,
 _UNKNOWN_PIECE, _CONTROL_PIECE, _BPE = 2, 3, 2
 
 _SLICE_BYTES = 2**21
+_WORDS_AT_ONCE = 1024
+
+
+def _as_letters(token: bytes) -> str:
+    return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
 
 def _varint(value: int) -> bytes:
@@ -52,7 +59,7 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     """A sentencepiece model file whose piece ids are the ranks. Unused ranks become control pieces."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    tokens = {rank: token.decode("latin-1").translate(_BYTE_TO_LETTER) for token, rank in ranks.items() if token}
+    tokens = {rank: _as_letters(token) for token, rank in ranks.items() if token}
     pieces = [
         _message(_PIECE, piece=tokens[rank].encode(), score=float(-rank))
         if rank in tokens
@@ -80,21 +87,22 @@ class Codec:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self.size = self._processor.unk_id()
         pieces = self._processor.id_to_piece(list(range(self.size)))
-        self._ids = {piece: number for number, piece in enumerate(pieces)}
+        self._whole_tokens = {piece: [number] for number, piece in enumerate(pieces)}
         tokens = [None if piece.isascii() else piece.translate(_LETTER_TO_BYTE).encode("latin-1") for piece in pieces]
         tokens += [*map(str.encode, specials), None]
         self._tokens = pa.array(tokens, pa.binary()).fill_null("\N{REPLACEMENT CHARACTER}".encode())
 
-    def _encode_word(self, word: str) -> list[int]:
-        ids = []
-        for pre_token in self._split(word):
-            letters = pre_token.encode().decode("latin-1").translate(_BYTE_TO_LETTER)
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            split = list(map(self._split, words[first : first + _WORDS_AT_ONCE]))
+            letters = [_as_letters(pre_token.encode()) for own in split for pre_token in own]
             # A pre-token that is itself a token is taken whole, even if no chain of merges leads to it.
-            ids += [self._ids[letters]] if letters in self._ids else self._processor.encode(letters)
-        return ids
+            ids = map(self._whole_tokens.get, letters, self._processor.encode(letters, num_threads=1))
+            for own in split:
+                yield next(ids) if len(own) == 1 else list(chain.from_iterable(islice(ids, len(own))))
 
     def encoder(self) -> WordwiseEncoder:
-        return WordwiseEncoder(lambda words: map(self._encode_word, words))
+        return WordwiseEncoder(self._encode_words)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
