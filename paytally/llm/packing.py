@@ -22,6 +22,8 @@ from paytally.sources.scratch import materialize
 _GAP, _WAITING, _PLACED = range(3)
 # monotonically_increasing_id() numbers a partition's rows in this many low bits.
 _ROW_BITS = 33
+# A piece is long if at most this many of its length fit into a sequence; that number is its class.
+_LONG_CLASSES = 3
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,17 @@ def _runs(state: DataFrame) -> list[_Run]:
 
 
 def _sequences_needed(runs: list[_Run], capacity: int) -> int:
-    """How many more sequences any packing needs: pieces from each size up must fit by volume and by count."""
+    """How many more sequences any packing needs: pieces from each size up must fit by volume and by count.
+
+    While long pieces wait, sequences open only for the longest class of them, as in best-fit decreasing.
+    Otherwise they would spread over the sequences that shorter pieces are going to need.
+    """
     counts, sizes = np.zeros((2, capacity + 1), np.int64), np.arange(capacity + 1)
     for run in runs:
         counts[run.kind, run.size] += run.count
-    needed = 0
-    for size in np.flatnonzero(counts[_WAITING]):
+    needed, waiting = 0, np.flatnonzero(counts[_WAITING])
+    per_sequence = capacity // waiting
+    for size in waiting[per_sequence == per_sequence[-1]] if per_sequence[-1] <= _LONG_CLASSES else waiting:
         gaps, pieces = counts[_GAP, size:], counts[_WAITING, size:]
         excess_volume = (pieces - gaps) @ sizes[size:]
         excess_count = pieces.sum() - gaps @ (sizes[size:] // size)
