@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from paytally.llm.batches import binaries, flat_bytes, map_texts, structs
+from paytally.llm.batches import binaries, flat_bytes, map_texts, structs, text_slices
 from paytally.llm.training import (
     Design,
     Sample,
@@ -27,6 +27,9 @@ from paytally.llm.training import (
 )
 from paytally.llm.words import split_words
 
+# Each abusive word is rare, so this model needs more examples than the others.
+SAMPLE_BOUND = SampleBound(rows=6_000, text_bytes=24 * 2**20)
+
 _BITS = 22
 # A term is a word, or a beginning of these lengths, which the forms of one word share.
 _STEM_BYTES = (5, 6, 7)
@@ -49,11 +52,6 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return count_terms(np.concatenate([words.hashes, *stems]), np.concatenate([words.owners, *owners]), _BITS)
 
 
-def _presence(texts: pa.Array) -> SparseRows:
-    rows, buckets, _ = _term_counts(texts)
-    return SparseRows.of(len(texts), (rows, buckets, np.ones(len(rows))))
-
-
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     """Log counts of the chosen terms. They are not divided by length, so clean prose cannot dilute abuse."""
     rows, buckets, counts = _term_counts(texts)
@@ -74,12 +72,18 @@ class SeverityModel:
         return sigmoid(_features(texts, self.terms).times(self.weights)[:, None] - self.thresholds)
 
 
+def _texts_per_term(texts: pa.Array) -> np.ndarray:
+    counts = np.zeros(1 << _BITS, np.int32)
+    for part in text_slices(texts):
+        np.add.at(counts, _term_counts(part)[1], np.int32(1))
+    return counts
+
+
 def _telling_terms(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms that toxic texts use significantly more than clean ones do, and the log of that ratio."""
-    design = Design(texts, _presence, 1 << _BITS)
-    toxic = design.column_sums(is_toxic.astype(float))
-    terms = np.flatnonzero(toxic)
-    toxic, clean = toxic[terms], design.column_sums(1.0 - is_toxic)[terms]
+    toxic = _texts_per_term(texts.filter(is_toxic))
+    terms = np.flatnonzero(toxic > 1)
+    toxic, clean = toxic[terms], _texts_per_term(texts.filter(~is_toxic))[terms]
     share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
     seen = toxic + clean
     evidence = 2 * (toxic * np.log(toxic / seen / share) + clean * np.log(np.maximum(clean, 1) / seen / (1 - share)))
@@ -128,7 +132,7 @@ def _fit(sample: Sample, grades: int) -> SeverityModel:
 
 
 def fit_severity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", grades: int = 2, bound: SampleBound = SampleBound()
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", grades: int = 2, bound: SampleBound = SAMPLE_BOUND
 ) -> SeverityModel:
     """Learn the column ``label``, from 0 (clean) to ``grades - 1`` (worst), on a sample within ``bound``.
 

@@ -19,8 +19,8 @@ from paytally.sources.scratch import materialize
 class SampleBound:
     """The most documents and bytes of text that a model is fitted on. Each label gets an equal share of both."""
 
-    rows: int = 6_000
-    text_bytes: int = 24 * 2**20
+    rows: int = 4_000
+    text_bytes: int = 14 * 2**20
 
 
 @dataclass(frozen=True)
