@@ -1,22 +1,22 @@
 """Folders of CSV files.
 
-A source is the file ``<source>.csv`` or all ``.csv`` files in the folder ``<source>``. The names
+A source is the file ``<source>.csv`` or all CSV files in the folder ``<source>``. The names
 ``<shop>_<source>_dataset.csv`` and ``product_category_name_translation.csv``, common in marketplace
-exports, are understood too.
+exports, are understood too. The ending may be in any case, and followed by ``.gz`` or ``.bz2``.
+
+A small file is read as one text, and a large one line by line by many tasks. No result depends on which.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.operators.rows import stack
-from paytally.sources.csv_large import PlainFiles, as_patterns, cut_into_pieces, describe_files
-from paytally.sources.csv_text import cut_long_texts, of_sources, read_text, with_header
+from paytally.sources.csv_large import cut_into_pieces
+from paytally.sources.csv_text import of_sources, quote_count, read_text, spread_long_texts, whole_files
 from paytally.sources.files import Location
 from paytally.sources.landed import find_source
 from paytally.sources.schemas import KNOWN_SOURCES
@@ -27,32 +27,65 @@ WHOLE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 2000
 FILES_PER_MICRO_BATCH = 10_000
 
-_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-_TRANSLATION_ALIAS = "product_category_name_translation"
-_FILE_COLUMNS = ("file_id", "source_name", "csv_text")
+_READABLE = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}"}
+_LISTED = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]*"}
+_READABLE_NAME = r"\.(?i:csv)(\.gz|\.bz2)?$"
+_ARCHIVE_NAME = r"(?i)\.csv\.(gz|gzip|bz2|zip|xz|zst|lz4|7z)$"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# With these options Spark's CSV reader only skips each file's header, and gives the other lines whole.
+_WHOLE_LINES = {"header": True, "sep": "\x01", "quote": ""}
+# It would still alter a line of white space, a leading byte-order mark, a NUL or a lone CR.
+_UNALTERED_LINE = r"\A(?!\x{FEFF}|[\x00-\x20]*+\z)[^\x00\x01\r]*+\r?\z"
+
+Paths = str | list[str]
+
+
+@dataclass(frozen=True)
+class PlainFiles:
+    """Large files with one record per line, which are read in place: a row per file, and one per record."""
+
+    sources: Collection[str]
+    headers: DataFrame
+    lines: DataFrame
+
 
 @dataclass(frozen=True)
 class Deliveries:
     """CSV files that are ready to be read source by source: most as rows of text, and large plain ones in place."""
 
     files: DataFrame
-    plain: Sequence[PlainFiles] = ()
+    plain: PlainFiles | None = None
 
     def read_text(self, source: str, names: Sequence[str]) -> DataFrame:
         """All records of a source, in the form that ``csv_text.read_text`` gives."""
-        in_place = (each.read_text(self.files.sparkSession, names) for each in self.plain if each.source == source)
-        return stack([read_text(of_sources(self.files, source), names), *in_place])
+        records = read_text(of_sources(self.files, source), names)
+        if self.plain is None or source not in self.plain.sources:
+            return records
+        headers, lines = (of_sources(rows, source) for rows in (self.plain.headers, self.plain.lines))
+        return records.union(read_text(headers, names, lines))
+
+
+def _source_name(path: str = "_metadata.file_path") -> Column:
+    """Spark applies a filter on this to the files and then again to every line, so it avoids regular expressions."""
+    name = f"substring_index({path}, '/', -1)"
+    stem = f"if(lower(right(substring_index({name}, '.', 2), 4)) = '.csv', substring_index({name}, '.', 1), '')"
+    folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
+    sources = {source: source for source in KNOWN_SOURCES}
+    sources["product_category_name_translation"] = "category_translation"
 
+    def named(text: str, suffix: str = "") -> str:
+        pairs = ", ".join(f"'{spelling}{suffix}', '{source}'" for spelling, source in sources.items())
+        return f"try_element_at(map({pairs}), {text})"
 
-def _source_name(file_path: str) -> Column:
-    known = "|".join(KNOWN_SOURCES)
-    path = f"replace({file_path}, '/{_TRANSLATION_ALIAS}', '/category_translation')"
-    by_file = rf"regexp_extract({path}, r'/({known})\.csv$')"
-    by_export_name = rf"regexp_extract({path}, r'/[^/_]+_({known})_dataset\.csv$')"
-    by_folder = rf"regexp_extract({path}, r'/({known})(?:\.csv)?/[^/]+$')"
-    return F.expr(f"coalesce(nullif({by_file}, ''), nullif({by_export_name}, ''), nullif({by_folder}, ''))")
+    by_export_name = named(f"substring({stem}, instr({name}, '_') + 1)", "_dataset")
+    return F.expr(f"coalesce({named(stem)}, {by_export_name}, {named(folder)}, {named(folder, '.csv')})")
+
+
+def _is_large() -> Column:
+    """A compressed file may unpack to any size."""
+    name = F.col("_metadata.file_name")
+    return (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | name.endswith(".gz") | name.endswith(".bz2")
 
 
 def _raw_folder(spark: SparkSession, location: str) -> str:
@@ -62,76 +95,80 @@ def _raw_folder(spark: SparkSession, location: str) -> str:
     return folder
 
 
-def _small_files(spark: SparkSession, paths: str | list[str], whole_file_bytes: int) -> DataFrame:
-    source = _source_name("_metadata.file_path")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(paths, wholetext=True, **_LISTING).where(source.isNotNull() & is_small)
-    return texts.select("_metadata.file_path", source, "value").toDF(*_FILE_COLUMNS)
+def _with_origin(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    return rows.select(F.col("_metadata.file_path").alias("file_id"), _source_name().alias("source_name"), *columns)
 
 
-def _lines_of_large_files(spark: SparkSession, paths: str | list[str], whole_file_bytes: int) -> DataFrame:
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    # Spark applies this filter to files and then again to every line, so it must be cheaper than the exact one.
-    mentions = (F.col("_metadata.file_path").contains(name) for name in (*KNOWN_SOURCES, _TRANSLATION_ALIAS))
-    lines = spark.read.text(paths, lineSep="\n", **_LISTING).where(is_large & reduce(or_, mentions))
-    origin = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return lines.select(*origin, "value").toDF("path", "block", "place", "line")
+def _has_large_files(spark: SparkSession, paths: Paths) -> bool:
+    """Told from the listing alone. A source's file in an archive that Spark cannot unpack fails by name."""
+    path = F.col("_metadata.file_path")
+    refusal = F.raise_error(F.concat(F.lit("Only .gz and .bz2 files can be unpacked, not "), path))
+    is_large = F.when(path.rlike(_READABLE_NAME), _is_large()).when(path.rlike(_ARCHIVE_NAME), refusal)
+    files = spark.read.load(paths, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTED)
+    return files.where(_source_name().isNotNull()).agg(F.count_if(is_large)).first()[0] > 0
 
 
-def _of_known_sources(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("source_name", _source_name("path")).where("source_name IS NOT NULL")
+def _small_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    texts = spark.read.text(paths, wholetext=True, **_READABLE).where(~_is_large() & _source_name().isNotNull())
+    return whole_files(_with_origin(texts, F.col("value").alias("csv_text")))
 
 
-def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    return _of_known_sources(cut_into_pieces(lines, lines_per_piece)).select(*_FILE_COLUMNS)
+def _lines_of_large_files(spark: SparkSession, paths: Paths, sources: Collection[str] = KNOWN_SOURCES) -> DataFrame:
+    lines = spark.read.text(paths, lineSep="\n", **_READABLE).where(_is_large() & _source_name().isin(*sources))
+    lines = _with_origin(lines, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    return lines.toDF("file_id", "source_name", "block", "place", "line")
 
 
-def _sort_large_files(lines: DataFrame) -> tuple[list[PlainFiles], list[str]]:
-    """The plain files by layout, and the paths of the others. Like Spark's own listing, it holds a row per file."""
-    if lines.isEmpty():
-        return [], []
-    described = _of_known_sources(describe_files(lines)).selectExpr(
-        "path AS file_id", "source_name", "is_plain", "if(is_plain, concat(first_line, chr(10)), '') AS csv_text"
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Each file with its first line as text, whether more follows, and whether each line is a whole record."""
+    is_record = F.col("line").rlike(_UNALTERED_LINE) & F.expr(f"{quote_count('line')} % 2 = 0")
+    # Unlike bool_and, collect_set gets an aggregation that needn't sort the lines to keep a text.
+    files = lines.where(~F.col("line").isin("", "\r")).groupBy("file_id").agg(
+        F.collect_set(is_record).alias("verdicts"),
+        F.expr("min(struct(block, place, line)) AS first"),
+        F.expr("count(*) > 1 AS is_filled"),
+    )
+    return files.withColumn("source_name", _source_name("file_id")).selectExpr(
+        "* EXCEPT (verdicts, first)",
+        "concat(first.line, chr(10)) AS csv_text",
+        "'' AS piece",
+        "verdicts = array(TRUE) AND first.block = 0 AS is_plain",
     )
-    layouts, others = defaultdict(list), []
-    for file in sorted(with_header(described).drop("csv_text").collect()):
-        (layouts[file.source_name, tuple(file.header)] if file.is_plain else others).append(file.file_id)
-    return [PlainFiles(*layout, paths) for layout, paths in layouts.items()], others
-
 
-def _stored_by_source(files: DataFrame) -> DataFrame:
-    """The files in a form in which the jobs of one source don't read the texts of all the others."""
-    return materialize(of_sources(files, *KNOWN_SOURCES).select(*_FILE_COLUMNS), partition_by="source_name")
 
+def _read_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    files = _small_files(spark, paths)
+    if _has_large_files(spark, paths):
+        return files.unionByName(cut_into_pieces(_lines_of_large_files(spark, paths), LINES_PER_PIECE))
+    return files
 
-def _read_files(spark: SparkSession, paths: str | list[str], whole_file_bytes: int, lines_per_piece: int) -> DataFrame:
-    small = _small_files(spark, paths, whole_file_bytes)
-    lines = _lines_of_large_files(spark, paths, whole_file_bytes)
-    return small if lines.isEmpty() else small.unionByName(_pieces(lines, lines_per_piece))
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of known sources under a folder, as the rows that ``csv_text`` reads. A file's id is its path."""
+    return _read_files(spark, _raw_folder(spark, folder))
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, lines_per_piece: int = LINES_PER_PIECE
-) -> DataFrame:
-    """The files of known sources under a folder, as rows of ``file_id``, ``source_name`` and ``csv_text``.
 
-    A file's id is its path. A file larger than ``whole_file_bytes`` is read by many tasks and arrives as
-    several smaller files, also when its quoted texts span lines.
-    """
-    return _read_files(spark, _raw_folder(spark, folder), whole_file_bytes, lines_per_piece)
+def read_file_table(table: DataFrame) -> DataFrame:
+    """The rows of a table of delivered files, as the rows that ``csv_text`` reads."""
+    return whole_files(table) if reads_little(table) else spread_long_texts(table, WHOLE_FILE_BYTES, LINES_PER_PIECE)
 
 
 def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each CSV file that appears under a folder, at most ``FILES_PER_MICRO_BATCH`` at a time."""
     watcher = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = watcher.load(_raw_folder(spark, folder), maxFilesPerTrigger=FILES_PER_MICRO_BATCH, **_LISTING)
+    files = watcher.load(_raw_folder(spark, folder), maxFilesPerTrigger=FILES_PER_MICRO_BATCH, **_LISTED)
     return files.selectExpr("_metadata.file_path AS path")
 
 
 def read_arrivals(arrivals: DataFrame) -> DataFrame:
-    """The files of one micro-batch of ``stream_arrivals``, as ``read_csv_folder`` gives them."""
-    paths = as_patterns(arrival.path for arrival in arrivals.collect())
-    return _read_files(arrivals.sparkSession, paths, WHOLE_FILE_BYTES, LINES_PER_PIECE)
+    """The files of one micro-batch of ``stream_arrivals``, as ``read_csv_folder`` gives them.
+
+    Every arrival also gets an empty piece, so a file of no known source is there too, under its own name.
+    """
+    patterns = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(arrival.path)) for arrival in arrivals.collect()]
+    known = F.when(F.col("path").rlike(_READABLE_NAME), _source_name("path"))
+    listed = arrivals.select("path", F.coalesce(known, F.substring_index("path", "/", -1)), F.lit(""), F.lit("end"))
+    return _read_files(arrivals.sparkSession, patterns).union(listed)
 
 
 def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
@@ -140,23 +177,28 @@ def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
     if table is None:
         return read_csv_folder(spark, root)
     # A small table is read by a single task, although its texts unpack to enough parsing for several.
-    return table.hint("rebalance") if reads_little(table) else table
+    return read_file_table(table.hint("rebalance") if reads_little(table) else table)
 
 
-def read_deliveries(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Deliveries:
+def read_deliveries(spark: SparkSession, root: str) -> Deliveries:
     """The same files, prepared for a job that reads all records of all sources."""
     if find_source(spark, root, "csv_files") is not None:
-        files = read_delivered_files(spark, root)
-        if not reads_little(files):
-            files = _stored_by_source(cut_long_texts(files, whole_file_bytes, LINES_PER_PIECE))
-        return Deliveries(files)
+        files = of_sources(read_delivered_files(spark, root), *KNOWN_SOURCES)
+        # Stored by source, the texts of the other sources needn't be read for each one.
+        return Deliveries(files if reads_little(files) else materialize(files, partition_by="source_name"))
     folder = _raw_folder(spark, root)
-    files = _small_files(spark, folder, whole_file_bytes)
-    plain, others = _sort_large_files(_lines_of_large_files(spark, folder, whole_file_bytes))
-    if others:
-        pieces = _pieces(_lines_of_large_files(spark, as_patterns(others), whole_file_bytes), LINES_PER_PIECE)
-        files = files.unionByName(_stored_by_source(pieces))
-    return Deliveries(files, plain)
+    files = _small_files(spark, folder)
+    if not _has_large_files(spark, folder):
+        return Deliveries(files)
+    large = materialize(_describe_files(_lines_of_large_files(spark, folder)))
+    kinds = large.select("source_name", "is_plain").distinct().collect()
+    if others := [source for source, is_plain in kinds if not is_plain]:
+        lines = _lines_of_large_files(spark, folder, others).join(large.where("NOT is_plain"), "file_id", "semi")
+        files = files.unionByName(cut_into_pieces(lines, LINES_PER_PIECE))
+    sources = [source for source, is_plain in kinds if is_plain]
+    records = spark.read.csv(folder, "record string", **_WHOLE_LINES, **_READABLE).where(_is_large())
+    records = of_sources(_with_origin(records, "record"), *sources)
+    return Deliveries(files, PlainFiles(sources, large.where("is_plain"), records))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

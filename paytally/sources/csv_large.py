@@ -1,65 +1,16 @@
-"""Reading CSV files that are too large for one task.
+"""Regrouping the lines of large CSV files into small texts of whole records.
 
-A file with one record per line is *plain*: Spark's CSV reader splits it by block and reads it in place.
-Any other file is regrouped into small texts of whole records. The functions here take ``lines``, with
-the ``path`` and ``block`` of each ``line`` and its ``place`` in that block.
+``lines`` has the ``file_id``, ``source_name`` and ``block`` of each ``line``, and its ``place`` in that block.
 """
 
-import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.typed_text import unless_null_spelling
 from paytally.operators.joins import lookup
-from paytally.sources.csv_text import first_record
+from paytally.sources.csv_text import first_record, quote_count
 from paytally.sources.scratch import materialize
 
-_QUOTE = "chr(34)"
-# Spark's CSV reader would alter a line of white space, a leading byte-order mark, a NUL or a lone CR.
-_PLAIN_FIELD = r'"[^"\r\x00]*+(?:""[^"\r\x00]*+)*+"|[^",\r\x00]*+'
-_PLAIN_LINE = rf"\A(?!\x{{FEFF}}|[\x00-\x20]*+\z)(?:{_PLAIN_FIELD})(?:,(?:{_PLAIN_FIELD}))*+\r?\z"
-
-
-def as_patterns(paths: Iterable[str]) -> list[str]:
-    """File paths as Spark reports them, turned into patterns that match just those files."""
-    return [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(path)) for path in paths]
-
-
-@dataclass(frozen=True)
-class PlainFiles:
-    """The plain files of one source that share a header."""
-
-    source: str
-    header: Sequence[str]
-    paths: Sequence[str]
-
-    def read_text(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
-        """Their records, in the form that ``csv_text.read_text`` gives."""
-        fields = {name: f"field_{place}" for place, name in enumerate(self.header)}
-        schema = ", ".join(f"{field} string" for field in fields.values())
-        records = spark.read.csv(as_patterns(self.paths), schema, header=True, escape='"', mode="FAILFAST")
-        texts = (unless_null_spelling(fields[name]) if name in fields else "string(NULL)" for name in names)
-        return records.selectExpr(
-            "_metadata.file_path AS file_id",
-            f"'{self.source}' AS source_name",
-            *(f"{text} AS text_{index}" for index, text in enumerate(texts)),
-        )
-
-
-def describe_files(lines: DataFrame) -> DataFrame:
-    """One row per ``path``, with its ``first_line`` and whether it ``is_plain``."""
-    # Unlike bool_and, collect_set gets an aggregation that needn't sort the lines to keep a text.
-    files = lines.where(~F.col("line").isin("", "\r")).groupBy("path").agg(
-        F.collect_set(F.col("line").rlike(_PLAIN_LINE)).alias("verdicts"),
-        F.expr("min(struct(block, place, line)) AS first"),
-    )
-    return files.selectExpr(
-        "path", "first.line AS first_line", "verdicts = array(TRUE) AND first.block = 0 AS is_plain"
-    )
+_FILE = ["file_id", "source_name"]
 
 
 def _joined_in_order(position: str, text: str) -> Column:
@@ -67,68 +18,55 @@ def _joined_in_order(position: str, text: str) -> Column:
 
 
 def _bundle_lines(lines: DataFrame, lines_per_bundle: int) -> DataFrame:
-    """Join runs of consecutive lines into one ``text`` each; ``bundle`` gives their order within a ``path``.
+    """Join runs of consecutive lines into one ``text`` each; ``bundle`` gives their order within a file.
 
     Should a bundle turn out to start inside a quoted field, ``overhang`` of its characters finish that record.
     """
     bundle = F.expr(f"struct(block, place div {lines_per_bundle} AS run) AS bundle")
-    measured = lines.groupBy("path", bundle).agg(_joined_in_order("place", "line")).selectExpr(
+    measured = lines.groupBy(*_FILE, bundle).agg(_joined_in_order("place", "line")).selectExpr(
         "*",
-        f"octet_length(text) - octet_length(replace(text, {_QUOTE}, '')) AS quotes",
-        f"length({first_record(f'concat({_QUOTE}, text)')}) - 1 AS overhang",
+        f"{quote_count('text')} AS quotes",
+        f"length({first_record('concat(chr(34), text)')}) - 1 AS overhang",
         f"{first_record('concat(text, chr(10))')} AS first_record",
     )
     return measured.withColumn("exceeds_overhang", F.length("text") > F.col("overhang"))
 
 
 def _torn_bundles(bundles: DataFrame) -> DataFrame:
-    """The bundles that start or end inside a record; the former with the ``earlier_piece`` that holds its start.
-
-    A cut falls inside a record if an odd number of quotes precedes it. Counting quotes per bundle settles
-    that for every cut, although the blocks of a file are read independently.
-    """
-    in_file = Window.partitionBy("path").orderBy("bundle")
+    """The bundles that start or end inside a record, which is where an odd number of quotes precedes."""
+    in_file = Window.partitionBy(*_FILE).orderBy("bundle")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        bundles.select("path", "bundle", "quotes", "exceeds_overhang")
-        .withColumn("quotes_so_far", F.sum("quotes").over(in_file))
+        bundles.withColumn("quotes_so_far", F.sum("quotes").over(in_file))
         .withColumn("is_last", F.lead("quotes").over(in_file).isNull())
         .withColumn("starts_inside", F.expr("(quotes_so_far - quotes) % 2 = 1"))
         .withColumn("opens_piece", F.expr("NOT starts_inside OR exceeds_overhang"))
         .withColumn("earlier_piece", F.max(F.expr("if(opens_piece, bundle, NULL)")).over(earlier))
     )
-    unclosed = "raise_error(concat('Malformed CSV in ', path, ': a quote is unclosed'))"
+    unclosed = "raise_error(concat('Malformed CSV in ', file_id, ': a quote is unclosed'))"
     is_torn = f"if(quotes_so_far % 2 = 1, if(is_last, {unclosed}, TRUE), starts_inside)"
-    return cuts.where(is_torn).select("path", "bundle", "starts_inside", "opens_piece", "earlier_piece")
+    return cuts.where(is_torn).select(*_FILE, "bundle", "starts_inside", "opens_piece", "earlier_piece")
 
 
 def _mend(torn_bundles: DataFrame) -> DataFrame:
     """Hand each overhang to the piece before it. A piece thus outgrows its bundle by one record at most."""
-    fragments = torn_bundles.withColumn("cut", F.expr("if(starts_inside, overhang, 0)")).selectExpr(
-        "path",
-        "bundle",
-        """stack(
-            2,
-            if(starts_inside, earlier_piece, NULL), left(text, cut),
-            if(opens_piece, bundle, NULL), substring(text, cut + 1)
-        ) AS (piece, text)""",
-    )
-    return fragments.where("piece IS NOT NULL").groupBy("path", "piece").agg(_joined_in_order("bundle", "text"))
+    handed_back = "if(starts_inside, earlier_piece, NULL), left(text, cut)"
+    kept = "if(opens_piece, bundle, NULL), substring(text, cut + 1)"
+    fragments = torn_bundles.withColumn("cut", F.expr("if(starts_inside, overhang, 0)"))
+    fragments = fragments.selectExpr(*_FILE, "bundle", f"stack(2, {handed_back}, {kept}) AS (piece, text)")
+    return fragments.where("piece IS NOT NULL").groupBy(*_FILE, "piece").agg(_joined_in_order("bundle", "text"))
 
 
 def cut_into_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Regroup lines into small CSV texts, each with its file's header and whole records.
-
-    A piece's ``file_id`` is its ``path``, ``#``, the offset of the block in which it starts, and a number.
-    """
-    bundles = materialize(_bundle_lines(lines, lines_per_piece))
+    """The files as rows of ``csv_text.FILE_COLUMNS``. Every piece has its file's header."""
+    bundles = materialize(_bundle_lines(lines, lines_per_piece), partition_by="source_name")
     torn = materialize(_torn_bundles(bundles))
-    mended = _mend(bundles.join(torn, ["path", "bundle"]))
-    intact = bundles.join(torn, ["path", "bundle"], "anti").selectExpr("path", "bundle AS piece", "text")
-    firsts = bundles.where("first_record != ''").groupBy("path")
+    mended = _mend(bundles.join(torn, [*_FILE, "bundle"]))
+    intact = bundles.join(torn, [*_FILE, "bundle"], "anti").selectExpr(*_FILE, "bundle AS piece", "text")
+    firsts = bundles.where("first_record != ''").groupBy("file_id")
     headers = materialize(firsts.agg(F.expr("min(bundle) AS first"), F.expr("min_by(first_record, bundle) AS header")))
-    return lookup(intact.unionByName(mended), headers, "path", "inner").selectExpr(
-        "path",
-        "format_string('%s#%015d-%019d', path, piece.block, piece.run) AS file_id",
+    return lookup(intact.unionByName(mended), headers, "file_id", "inner").selectExpr(
+        *_FILE,
         "concat(if(piece = first, '', concat(header, chr(10))), text, chr(10)) AS csv_text",
+        "if(piece = first, '', format_string('%019d-%019d', piece.block, piece.run)) AS piece",
     )

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions.typed_text import parse, plain_integer
-from paytally.operators.rows import report_frame, stack
+from paytally.operators.rows import stack
 from paytally.sources.csv_folder import Deliveries, read_delivered_files
-from paytally.sources.csv_large import PlainFiles
-from paytally.sources.csv_text import cells, has_records, of_sources, with_header
+from paytally.sources.csv_text import cells, has_records, number_within_files, of_sources, with_header
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES, Columns
 
 MAX_COLUMNS = 10_000
@@ -21,32 +20,23 @@ def _declared_type(column_name: str) -> str:
     return f"try_element_at(map({', '.join(pairs)}), concat(source_name, '.', {column_name}))"
 
 
-def _fields_where(files: DataFrame, condition: str) -> DataFrame:
+def _fields_where(files: DataFrame, condition: str, lines: DataFrame | None = None) -> DataFrame:
     """The fields of the columns whose ``label``, a ``column_name`` and its ``declared`` type, meets a condition."""
     labels = f"transform(header, name -> named_struct('column_name', name, 'declared', {_declared_type('name')}))"
     chosen = f"transform({labels}, label -> if({condition}, label, NULL))"
-    return cells(with_header(files), chosen).selectExpr("* EXCEPT (label)", "label.*")
-
-
-def _undeclared_fields(spark: SparkSession, plain: PlainFiles) -> DataFrame | None:
-    """What ``_fields_where`` would give for the columns of plain files that have no declared type, if there are any."""
-    names = [name for name in plain.header if name not in SOURCES.get(plain.source, {})]
-    if not names:
-        return None
-    by_name = F.map_from_arrays(F.lit(names), F.array(*(f"text_{index}" for index in range(len(names)))))
-    return plain.read_text(spark, names).select("source_name", F.explode(by_name).alias("column_name", "text"))
+    return cells(with_header(files), chosen, lines).selectExpr("* EXCEPT (label)", "label.*")
 
 
 def _header_facts(deliveries: Deliveries) -> DataFrame:
     """Per source and column: where it first appears, how many files have it, and whether a record lacks it."""
-    layouts = with_header(of_sources(deliveries.files, *KNOWN_SOURCES)).groupBy("source_name", "header").agg(
-        F.expr("min(file_id) AS file_id"), F.expr("count(*) AS files"), F.count_if(has_records()).alias("filled_files")
-    )
+    files = of_sources(deliveries.files, *KNOWN_SOURCES).withColumn("is_filled", has_records())
     if deliveries.plain:
-        in_place = [
-            (each.source, each.header, min(each.paths), len(each.paths), len(each.paths)) for each in deliveries.plain
-        ]
-        layouts = layouts.union(report_frame(layouts.sparkSession, in_place, layouts.schema.toDDL()))
+        files = stack([files, deliveries.plain.headers])
+    layouts = with_header(files).groupBy("source_name", "header").agg(
+        F.expr("min(file_id) AS file_id"),
+        F.expr("count_if(piece IS NULL OR piece = '') AS files"),
+        F.expr("count_if(is_filled) AS filled_files"),
+    )
     names = layouts.selectExpr("*", "sum(filled_files) OVER (PARTITION BY source_name) AS all_filled_files")
     names = names.selectExpr("*", "posexplode(header) AS (place, column_name)")
     return names.groupBy("source_name", "column_name").agg(
@@ -98,9 +88,11 @@ def _collect_columns(described: DataFrame) -> dict[str, Columns]:
 
 def landing_columns(deliveries: Deliveries) -> dict[str, Columns]:
     """Each known source's columns in order of first appearance, with the declared type or else the inferred one."""
-    fields = [_fields_where(of_sources(deliveries.files, *KNOWN_SOURCES), "label.declared IS NULL")]
-    fields += [_undeclared_fields(deliveries.files.sparkSession, plain) for plain in deliveries.plain]
-    return _collect_columns(_describe_columns(deliveries, stack(each for each in fields if each is not None)))
+    is_undeclared = "label.declared IS NULL"
+    fields = _fields_where(of_sources(deliveries.files, *KNOWN_SOURCES), is_undeclared)
+    if deliveries.plain:
+        fields = fields.unionByName(_fields_where(deliveries.plain.headers, is_undeclared, deliveries.plain.lines))
+    return _collect_columns(_describe_columns(deliveries, fields))
 
 
 def header_columns(deliveries: Deliveries) -> dict[str, Columns]:
@@ -130,7 +122,8 @@ def type_violations(files: DataFrame) -> DataFrame:
     is_misfit = f"text IS NOT NULL AND CASE declared {' '.join(fails)} END"
     # A filter would be pushed below the unquoting, and repeat that for every mention of the text.
     misfit = f"explode(if({is_misfit}, array(text), NULL)) AS raw_value"
-    return fields.selectExpr("file_id", "record_number", "column_name", "source_name", misfit)
+    misfits = fields.selectExpr("file_id", "piece", "record_number", "column_name", "source_name", misfit)
+    return number_within_files(misfits, files)
 
 
 def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading, typing and landing CSV files. The malformed and misfit texts are made up for the tests."""
 
 import csv
+import gzip
 import io
 import re
 from collections import defaultdict
@@ -8,10 +9,12 @@ from collections import defaultdict
 import pytest
 
 from paytally.models.staging import STAGED_NAMES
-from paytally.plans.landing import ingest_orders_csv, ingest_reviews_csv, land_files, land_sources
-from paytally.sources.csv_folder import Deliveries, read_csv_folder, read_delivered_files, read_deliveries
-from paytally.sources.csv_schema import csv_type_violations, infer_csv_schema
-from paytally.sources.csv_text import cut_long_texts, of_sources, read_typed
+from paytally.plans.landing import ingest_orders_csv, ingest_reviews_csv, land_sources
+from paytally.queries import QUERIES
+from paytally.sources import csv_folder
+from paytally.sources.csv_folder import read_csv_folder, read_deliveries
+from paytally.sources.csv_schema import csv_type_violations, infer_csv_schema, type_violations
+from paytally.sources.csv_text import of_sources, read_typed, spread_long_texts
 from paytally.sources.landed import find_source, landed_sources, read_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES
 from tests.support import plain_csv
@@ -41,6 +44,17 @@ def raw_folder(folder, files):
     return str(folder)
 
 
+@pytest.fixture
+def cut_above(monkeypatch):
+    """Make files over some size count as large."""
+
+    def set_limits(size, lines_per_piece=2000):
+        monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", size)
+        monkeypatch.setattr(csv_folder, "LINES_PER_PIECE", lines_per_piece)
+
+    return set_limits
+
+
 @pytest.mark.parametrize(("query", "source"), [(ingest_orders_csv, "orders"), (ingest_reviews_csv, "order_reviews")])
 def test_ingest_reads_what_python_reads(spark, any_root, query, source):
     records = plain_csv.typed_records(read_rows(any_root, "csv_files"), source, SOURCES[source])
@@ -146,10 +160,11 @@ def test_landing_fails_without_a_known_source(spark, tmp_path):
 
 
 @pytest.mark.parametrize("lines_per_piece", [1, 3, 1000])
-def test_large_files_are_cut_between_records(spark, odd_root, tmp_path, lines_per_piece, small_blocks):
+def test_large_files_are_cut_between_records(spark, odd_root, tmp_path, lines_per_piece, small_blocks, cut_above):
     files = [file for file in read_rows(odd_root, "csv_files") if file["source_name"] in ("orders", "order_reviews")]
     folder = raw_folder(tmp_path, {f"{file['source_name']}/{file['file_id']}.csv": file["csv_text"] for file in files})
-    pieces = read_csv_folder(spark, folder, whole_file_bytes=300, lines_per_piece=lines_per_piece)
+    cut_above(300, lines_per_piece)
+    pieces = read_csv_folder(spark, folder)
     assert pieces.count() > len(files)
     for source in ("orders", "order_reviews"):
         rows = read_typed(pieces.where(f"source_name = '{source}'"), SOURCES[source]).select(*SOURCES[source])
@@ -160,28 +175,30 @@ def test_large_files_are_cut_between_records(spark, odd_root, tmp_path, lines_pe
 
 def test_long_delivered_texts_are_cut_between_records(spark, odd_root):
     files = read_rows(odd_root, "csv_files")
-    pieces = cut_long_texts(read_delivered_files(spark, odd_root), longest=100, records_per_piece=4)
+    pieces = spread_long_texts(read_source(spark, odd_root, "csv_files"), longest=100, records_per_piece=4)
     assert pieces.count() > len(files)
+    assert_rows(type_violations(pieces), tuples(csv_type_violations(spark, odd_root)))
     for source in ("orders", "order_reviews"):
         rows = read_typed(of_sources(pieces, source), SOURCES[source]).select("file_id", *SOURCES[source])
         assert_rows(rows, plain_csv.typed_records(files, source, SOURCES[source]))
 
 
-def test_pieces_stay_small_when_every_cut_falls_inside_a_record(spark, tmp_path):
+def test_pieces_stay_small_when_every_cut_falls_inside_a_record(spark, tmp_path, cut_above):
     messages = {f"r{number}": f"ótimo\r\n{number}" for number in range(200)}
     records = "".join(f'{name},"{message}"\r\n' for name, message in messages.items())
     folder = raw_folder(tmp_path, {"order_reviews.csv": f"review_id,review_comment_message\r\n{records}"})
-    pieces = read_csv_folder(spark, folder, whole_file_bytes=0, lines_per_piece=10)
+    cut_above(0, 10)
+    pieces = read_csv_folder(spark, folder)
     assert max(piece.csv_text.count("ótimo") for piece in pieces.collect()) == 5
     reviews = read_typed(pieces, SOURCES["order_reviews"])
     assert_rows(reviews.select("review_id", "review_comment_message"), messages.items())
 
 
-def test_an_unclosed_quote_in_a_large_file_fails(spark, tmp_path):
+def test_an_unclosed_quote_in_a_large_file_fails(spark, tmp_path, cut_above):
     folder = raw_folder(tmp_path / "raw", {"orders.csv": 'order_id\n"o1\n' + "o2\n" * 20})
+    cut_above(0, 3)
     with pytest.raises(Exception, match="Malformed CSV"):
-        pieces = read_csv_folder(spark, folder, whole_file_bytes=0, lines_per_piece=3)
-        land_files(Deliveries(pieces), str(tmp_path / "landing"))
+        land_sources(spark, folder, str(tmp_path / "landing"))
 
 
 def written(records, ending):
@@ -190,7 +207,7 @@ def written(records, ending):
     return text.getvalue()
 
 
-def test_files_land_alike_whatever_their_size(spark, tmp_path, small_blocks):
+def test_files_land_alike_whatever_their_size(spark, tmp_path, small_blocks, cut_above):
     one_line = [text for text in TEXTS if not set(text) & set("\r\n\x00\ufeff")]
     weighed = [(text, weight, 7) for text in one_line for weight in FIELD_TEXTS["double"]]
     header = ("product_id", "product_weight_g", "photos")
@@ -198,25 +215,56 @@ def test_files_land_alike_whatever_their_size(spark, tmp_path, small_blocks):
         "products/a [1], 100% {x}.csv": "\ufeff" + written([header, *weighed, ()], "\r\n"),
         "products/b.csv": written([record[::-1] for record in [header, *weighed]], "\n"),
         "geolocation.csv": "zip,latitude,city\n01037,-23.5,NA\n1,2,x",
+        "orders.csv": 'order_id\norder_id\n#o1\n\\o2\\\n" o3, ""x"" "\n',
         "sellers.csv": "seller_id\ns1\n \n",
     }
     for number, text in enumerate(sorted(set(TEXTS) - set(one_line))):
         files[f"products/c{number}.csv"] = written([header, (text, 1, 2)], "\r\n")
     folder = raw_folder(tmp_path / "raw", files)
-    as_large = read_deliveries(spark, folder, whole_file_bytes=0)
-    assert [plain.source for plain in as_large.plain] == ["geolocation", "products", "products"]
     profile = land_sources(spark, folder, str(tmp_path / "small"))
-    assert_rows(land_files(as_large, str(tmp_path / "large")), tuples(profile))
-    for source in ("products", "geolocation", "sellers"):
-        small, large = (
-            find_source(spark, str(tmp_path / size), source, True).drop("file_id") for size in ("small", "large")
-        )
+    cut_above(0)
+    in_place = read_deliveries(spark, folder).plain.headers.select("source_name")
+    assert_rows(in_place, [("geolocation",), ("orders",), ("products",), ("products",)])
+    assert_rows(land_sources(spark, folder, str(tmp_path / "large")), tuples(profile))
+    for source in ("products", "geolocation", "sellers", "orders"):
+        small, large = (find_source(spark, str(tmp_path / size), source, True) for size in ("small", "large"))
         assert large.dtypes == small.dtypes
         assert sorted(map(repr, large.collect())) == sorted(map(repr, small.collect()))
 
 
 @pytest.mark.parametrize("records", ["o2", "o2,c2,extra", 'o2,c"2"'])
-def test_a_malformed_record_in_a_large_file_fails(spark, tmp_path, records):
+def test_a_malformed_record_in_a_large_file_fails(spark, tmp_path, cut_above, records):
     folder = raw_folder(tmp_path / "raw", {"orders.csv": f"order_id,customer_id\no1,c1\n{records}\n"})
+    cut_above(0)
     with pytest.raises(Exception, match="Malformed CSV"):
-        land_files(read_deliveries(spark, folder, whole_file_bytes=0), str(tmp_path / "landing"))
+        land_sources(spark, folder, str(tmp_path / "landing"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["csv_type_violations", "infer_csv_schema", "ingest_orders_csv", "ingest_reviews_csv", "stream_land_sources"],
+)
+def test_no_result_depends_on_the_size_of_a_file(spark, tmp_path, small_blocks, cut_above, name):
+    orders = [(f"o{number}", "bad" if number == 1500 else "2023-01-01") for number in range(1, 2001)]
+    reviews = [(f"r{number}", "3x" if number == 900 else 3, "a\n\nb" * (number % 3)) for number in range(1, 2001)]
+    files = {
+        "orders.csv": written([("order_id", "order_approved_at"), *orders[:9], (), *orders[9:]], "\n"),
+        "order_reviews.csv": written([("review_id", "review_score", "review_comment_message"), *reviews], "\r\n"),
+    }
+    folder = raw_folder(tmp_path, files)
+    whole = tuples(QUERIES[name](spark, folder))
+    if name == "csv_type_violations":
+        assert sorted(row[1] for row in whole) == [900, 1500]
+    cut_above(1000, 70)
+    assert_rows(QUERIES[name](spark, folder), whole)
+
+
+def test_upper_case_and_compressed_files_land_and_other_archives_fail_by_name(spark, tmp_path):
+    names = ("orders/a.csv", "orders/b.CSV", "orders/unfinished.csv.tmp", "notes.csv.zip")
+    folder = raw_folder(tmp_path, dict.fromkeys(names, "order_id\no\n"))
+    (tmp_path / "orders/c.csv.gz").write_bytes(gzip.compress(b"order_id\no\n"))
+    (tmp_path / "sellers.csv.gz").write_bytes(gzip.compress(b'seller_id\n"two\nlines"\n'))
+    assert_rows(land_sources(spark, folder), [("orders", 3, 1, "(none)"), ("sellers", 1, 1, "(none)")])
+    raw_folder(tmp_path, {"orders/d.csv.zip": "packed"})
+    with pytest.raises(Exception, match="d.csv.zip"):
+        land_sources(spark, folder)
