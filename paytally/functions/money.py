@@ -2,20 +2,34 @@
 
 Tables carry money as doubles, but a sum of doubles depends on the order of its terms. Amounts are
 therefore added and compared as 64-bit integers, which is exact and much cheaper than decimals.
-Every function takes SQL expressions, such as ``"price + freight"``.
+
+An amount of a billion or more is most likely an error, such as a card number in the wrong column. Those
+are added up apart, as whole cents in doubles. That is exact as far as a double can hold cents, and it
+cannot overflow, so the rules get to report such a row. Every function takes SQL expressions, such as
+``"price + freight"``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ABSURD = "1e9D"
+
 
 def _scaled(amount: str, factor: int) -> str:
-    return f"CAST(rint(({amount}) * {factor}) AS BIGINT)"
+    return f"rint(({amount}) * {factor})"
+
+
+def _ordinary_sum(amount: str, factor: int) -> str:
+    return f"sum(if(abs({amount}) >= {_ABSURD}, 0L, bigint({_scaled(amount, factor)})))"
+
+
+def _absurd_cents(amount: str) -> str:
+    return f"sum(if(abs({amount}) >= {_ABSURD}, {_scaled(amount, 100)}, 0D))"
 
 
 def cents(amount: str) -> Column:
-    """An amount in whole cents."""
-    return F.expr(_scaled(amount, 100))
+    """An amount in whole cents, up to about 9e16."""
+    return F.expr(f"bigint({_scaled(amount, 100)})")
 
 
 def from_cents(whole_cents: str) -> Column:
@@ -25,21 +39,21 @@ def from_cents(whole_cents: str) -> Column:
 
 def rounded(amount: str) -> Column:
     """An amount rounded to cents; never a negative zero."""
-    return from_cents(_scaled(amount, 100))
+    return from_cents(f"{_scaled(amount, 100)} + 0D")
 
 
 def total(amount: str, where: str | None = None) -> Column:
     """Aggregate: the exact sum of whole-cent amounts, 0 if there are none."""
     counted = f"if({where}, {amount}, NULL)" if where else amount
-    return from_cents(f"coalesce(sum({_scaled(counted, 100)}), 0)")
+    return from_cents(f"coalesce({_ordinary_sum(counted, 100)} + {_absurd_cents(counted)}, 0)")
 
 
 def exact_sum(amount: str) -> Column:
     """Aggregate: a sum within one order, where fractions of a cent may add up; exact to four decimals."""
-    return F.expr(f"sum({_scaled(amount, 10000)}) / 10000D")
+    return F.expr(f"{_ordinary_sum(amount, 10000)} / 10000D + {_absurd_cents(amount)} / 100D")
 
 
 def rounded_sum(amount: str) -> Column:
     """Aggregate: ``exact_sum`` rounded to cents, halves away from zero; null if it has no terms."""
-    exact = f"sum({_scaled(amount, 10000)})"
-    return from_cents(f"({exact} + if({exact} < 0, -50, 50)) div 100")
+    exact = _ordinary_sum(amount, 10000)
+    return from_cents(f"({exact} + if({exact} < 0, -50, 50)) div 100 + {_absurd_cents(amount)}")
