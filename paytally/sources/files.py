@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same in every later session."""
+        return self._system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether this folder holds a file of that name."""
         return self._system.exists(self._new_path(self._path, name))
@@ -46,3 +52,13 @@ class Location:
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
         return folder.toString()
+
+    @contextmanager
+    def short_lived_folder(self, prefix: str) -> Iterator[str]:
+        """Likewise, but the folder is removed as soon as the block ends."""
+        folder = self.make_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._new_path(folder), True)
+            self._system.cancelDeleteOnExit(self._new_path(folder))

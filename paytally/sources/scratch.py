@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ SMALL_INPUT_BYTES = ("spark.paytally.smallInputBytes", str(16 * 2**20))
 _ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 _own_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,12 +30,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    if folder := _short_lived_folder.get():
+        return f"{folder}/{purpose}-{uuid.uuid4().hex}"
     shared, application = _shared_folder(spark), spark.conf.get("spark.app.id")
     if (shared, application) not in _own_folders:
         _own_folders[shared, application] = Location(spark, shared).make_temporary_folder("paytally")
     return f"{_own_folders[shared, application]}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make the scratch space that this thread takes within the block end with the block."""
+    with Location(spark, _shared_folder(spark)).short_lived_folder("paytally") as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
@@ -45,11 +62,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from would fit in a single task. Runs no job."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from. Runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return size < int(rows.sparkSession.conf.get(*SMALL_INPUT_BYTES))
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all of that would fit in a single task."""
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(*SMALL_INPUT_BYTES))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytally.operators.joins import lookup
+from paytally.sources.buckets import laid_out
 from paytally.sources.versions import Versions, next_folder_name
 
-# After this many upserts or appends, their folders are rewritten as one.
+# After this many upserts or appends, their folders are rewritten as one. No row is rewritten twice.
 MAX_CHANGE_FOLDERS = 16
 MAX_APPENDED_FOLDERS = 256
 
@@ -48,14 +49,8 @@ class Table:
         """Make the rows the table's whole content."""
         version = self._versions.latest()
         if not _has_seen(version, batch):
-            self._versions.publish(
-                version,
-                schema=rows.schema.jsonValue(),
-                partition_by=partition_by,
-                parts=[self._write_part(rows, version, partition_by)],
-                changes=[],
-                **_progress(batch),
-            )
+            content = {"parts": [self._write_part(rows, version, partition_by)], "changes": [], "folded": 0}
+            self._publish(version, batch, schema=rows.schema.jsonValue(), partition_by=partition_by, **content)
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> "Table":
@@ -67,7 +62,7 @@ class Table:
             self._require_compacted(version)
             added = self._write_part(rows, version, version["partition_by"]) | {"appended": True}
             parts = [*self._gather_appends(version), added]
-            self._versions.publish(version, schema=_widened(version, rows), parts=parts, **_progress(batch))
+            self._publish(version, batch, schema=_widened(version, rows), parts=parts)
         return self
 
     def last_appended(self) -> DataFrame:
@@ -103,13 +98,12 @@ class Table:
         change = rows.withColumn("_removed", F.lit(False))
         if touched is not None:
             change = change.unionByName(touched.selectExpr(*keys, "TRUE AS _removed"), allowMissingColumns=True)
-        earlier = version["changes"]
-        if len(earlier) >= MAX_CHANGE_FOLDERS:
-            earlier = [self._write(self._latest_changes(version), version)]
-        added = self._write(change.withColumn("_version", F.lit(version["number"])), version)
-        self._versions.publish(
-            version, schema=_widened(version, rows), keys=list(keys), changes=[*earlier, added], **_progress(batch)
-        )
+        changes, folded = list(version["changes"]), version.get("folded", 0)
+        if len(changes) - folded >= MAX_CHANGE_FOLDERS:
+            changes[folded:] = [self._write(self._latest_changes(version | {"changes": changes[folded:]}), version)]
+            folded += 1
+        changes.append(self._write(change.withColumn("_version", F.lit(version["number"])), version))
+        self._publish(version, batch, schema=_widened(version, rows), keys=list(keys), changes=changes, folded=folded)
         return self
 
     def compact(self) -> "Table":
@@ -122,6 +116,9 @@ class Table:
         names = [part["folder"] for part in version["parts"]] + version["changes"]
         return [f"{self.location}/{name}" for name in names]
 
+    def _publish(self, version: dict, batch: int | None, **changes) -> None:
+        self._versions.publish(version, **changes, **({} if batch is None else {"batch": batch}))
+
     def _published(self) -> dict:
         version = self._versions.latest()
         if "parts" not in version:
@@ -162,10 +159,7 @@ class Table:
 
     def _write(self, rows: DataFrame, version: dict, partition_by: str | None = None) -> str:
         name = next_folder_name(version)
-        if partition_by:
-            # Gathers each partition into few files, while Spark still splits a large one over many tasks.
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(f"{self.location}/{name}", partitionBy=partition_by)
+        laid_out(rows, partition_by).write.parquet(f"{self.location}/{name}", partitionBy=partition_by)
         return name
 
     def _write_part(self, rows: DataFrame, version: dict, partition_by: str | None) -> dict:
@@ -178,10 +172,6 @@ def _has_seen(version: dict, batch: int | None) -> bool:
     return batch is not None and batch <= version.get("batch", -1)
 
 
-def _progress(batch: int | None) -> dict:
-    return {} if batch is None else {"batch": batch}
-
-
 def _widened(version: dict, rows: DataFrame) -> dict:
     schema = StructType.fromJson(version["schema"])
     known = {name.lower() for name in schema.names}

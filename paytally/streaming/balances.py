@@ -8,9 +8,11 @@ from paytally.models.staging import stage
 from paytally.operators.joins import lookup
 from paytally.operators.rows import stack
 from paytally.plans.merging import PAYMENT_LOG
+from paytally.sources.buckets import BUCKET, in_buckets_of, with_bucket
 from paytally.sources.landed import read_source, stream_source
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
+from paytally.streaming.lookups import by_bucket
 from paytally.streaming.running import catch_up, each_batch
 
 
@@ -48,21 +50,27 @@ def _cases(balances: DataFrame, was_underpaid: str) -> DataFrame:
 def keep_queue(updates: DataFrame, items: DataFrame, payments: DataFrame, out: str) -> DataStreamWriter:
     """Open, change and close the cases in ``<out>/queue`` as a stream of updates corrects the landed payments.
 
-    A new queue starts from the landed rows. Each batch reconciles only the orders that it names.
+    A new queue starts from the landed rows. Those and the updates so far are stored by bucket, so a batch
+    reads and reconciles only the orders that it names.
     """
     queue = Table(updates.sparkSession, f"{out}/queue")
-    corrections = Table(updates.sparkSession, f"{out}/corrections")
+    history = Table(updates.sparkSession, f"{out}/updates")
     if not queue.exists():
         queue.replace(_cases(_balances(items, payments), UNDERPAID))
+    items = by_bucket(stage("order_items", items).select("order_id", "price", "freight"), f"{out}/landed_items")
+    payments = by_bucket(payments, f"{out}/landed_payments")
 
     def update(rows: DataFrame, batch: int) -> None:
-        PAYMENT_LOG.merge(corrections, rows, batch)
-        touched = rows.select("order_id").distinct()
-        lines, landed, corrected = (
-            lookup(each, touched, "order_id", "semi") for each in (items, payments, corrections.read())
+        history.append(with_bucket(rows), batch)
+        touched, is_near = rows.select("order_id").distinct(), in_buckets_of(rows)
+        lines, landed, logged = (
+            lookup(each.where(is_near).drop(BUCKET), touched, "order_id", "semi")
+            for each in (items, payments, history.read())
         )
-        first_cases = queue.read().where("case_state != 'opened'").selectExpr("order_id", "TRUE AS was_underpaid")
-        balances = _balances(lines, PAYMENT_LOG.overlay(landed, corrected)).join(first_cases, "order_id", "left")
+        before, after = (
+            balance_orders(lines, stage("order_payments", paid)) for paid in (landed, PAYMENT_LOG.apply(landed, logged))
+        )
+        balances = after.join(before.selectExpr("order_id", f"{UNDERPAID} AS was_underpaid"), "order_id", "left")
         queue.upsert(_cases(balances, "was_underpaid"), ["order_id"], touched, batch)
 
     return each_batch(updates, out, update)

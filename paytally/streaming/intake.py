@@ -9,13 +9,15 @@ from paytally.models.rollups import PAYMENT_TYPES
 from paytally.operators.joins import lookup, with_keys_in
 from paytally.operators.rows import stack
 from paytally.session import side_by_side
-from paytally.sources.csv_folder import Deliveries, read_arrivals, stream_arrivals
+from paytally.sources.buckets import in_buckets_of
+from paytally.sources.csv_folder import Deliveries, read_arrivals, read_file_table, stream_arrivals
 from paytally.sources.csv_schema import header_columns
 from paytally.sources.csv_text import MISFITS, of_sources, read_typed, with_header
 from paytally.sources.landed import find_source, growing_table, read_source, stream_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES, Columns
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
+from paytally.streaming.lookups import by_bucket
 from paytally.streaming.running import catch_up, each_batch
 
 
@@ -52,11 +54,11 @@ def keep_landing(deliveries: DataFrame, out: str) -> DataStreamWriter:
     ``<out>/ledger`` gets one row per file. Columns without a declared type land as text, because values
     that are yet to come might not fit an inferred one.
     """
-    return each_batch(deliveries, out, lambda files, batch: _land_batch(files, out, batch))
+    return each_batch(deliveries, out, lambda files, batch: _land_batch(read_file_table(files), out, batch))
 
 
 def keep_landing_arrivals(arrivals: DataFrame, out: str) -> DataStreamWriter:
-    """``keep_landing`` for the files of known sources in a raw folder. A large file has a ledger row per piece."""
+    """``keep_landing`` for the files that appear in a raw folder."""
     return each_batch(arrivals, out, lambda paths, batch: _land_batch(read_arrivals(paths), out, batch))
 
 
@@ -75,10 +77,14 @@ def judge_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def keep_gating(payments: DataFrame, orders: DataFrame, out: str) -> DataStreamWriter:
-    """Append passing payments to ``<out>/clean``, and the others with their verdict to ``<out>/quarantine``."""
+    """Append passing payments to ``<out>/clean``, and the others with their verdict to ``<out>/quarantine``.
+
+    The order ids are stored by bucket, so a batch reads only those near its own.
+    """
+    known = by_bucket(orders.select("order_id").distinct(), f"{out}/known_orders")
 
     def gate(rows: DataFrame, batch: int) -> None:
-        judged = judge_payments(rows, orders).persist()
+        judged = judge_payments(rows, known.where(in_buckets_of(rows))).persist()
         try:
             Table(rows.sparkSession, f"{out}/clean").append(judged.where("verdict = 'passed'").drop("verdict"), batch)
             Table(rows.sparkSession, f"{out}/quarantine").append(judged.where("verdict != 'passed'"), batch)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions import money, wall_clock
 from paytally.operators.joins import lookup, with_keys_in
+from paytally.sources.buckets import BUCKET, in_buckets_of, with_bucket
 from paytally.sources.landed import stream_source
 from paytally.sources.schemas import IS_DELETE
 from paytally.sources.scratch import scratch_folder
@@ -47,12 +48,12 @@ def keep_daily_volume(updates: DataFrame, out: str, late_after_hours: int = 24)
 def _extend_history(events: DataFrame, out: str, batch: int) -> DataFrame:
     """Add a batch to ``<out>/events``, and return all events of the orders that it names, each once.
 
-    An order's history lies in a table instead of one state entry, so it may be of any length. A filter on
-    ``second``, the number of ``changed_at``, skips the files of other times.
+    An order's history lies in a table instead of one state entry, so it may be of any length. Only the
+    buckets of those orders are read, and a filter on ``second``, the number of ``changed_at``, skips more.
     """
     history = Table(events.sparkSession, f"{out}/events")
-    history.append(events.withColumn("second", wall_clock.second_number("changed_at")), batch)
-    return with_keys_in(history.read(), events, "order_id").distinct()
+    history.append(with_bucket(events).withColumn("second", wall_clock.second_number("changed_at")), batch)
+    return with_keys_in(history.read().where(in_buckets_of(events)).drop(BUCKET), events, "order_id").distinct()
 
 
 def refund_outcomes(events: DataFrame, within_hours: int = 168) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paytally.sources.scratch import short_lived_scratch
+
 # No input is ever too late for these jobs, so their state keeps growing and has to live off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +30,8 @@ def each_batch(
             if stateful:
                 # State is saved only when a batch is read to its end, even a batch that the tables have seen.
                 rows.count()
-            store(rows, batch)
+            with short_lived_scratch(rows.sparkSession):
+                store(rows, batch)
         finally:
             rows.unpersist()
 

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -14,7 +15,7 @@ from paytally.sources.tables import Table
 from paytally.sources.versions import Versions
 from tests.support import plain_csv
 from tests.support.odd_shop import odd_shop
-from tests.support.tables import add_rows, assert_rows, payment, read_rows, stated, write_tables
+from tests.support.tables import add_rows, assert_rows, item, order, payment, read_rows, settings, stated, write_tables
 
 START = datetime(2024, 1, 1)
 
@@ -105,10 +106,12 @@ def test_each_file_lands_exactly_once(spark, run_in_pieces):
 def test_files_that_appear_in_a_raw_folder_land_once(spark, tmp_path):
     raw, out = tmp_path / "raw", str(tmp_path / "out")
     (raw / "orders").mkdir(parents=True)
+    (raw / "notes.csv").write_text("note\nnot a source\n")
     for name, text in {"day 1.csv": "order_id\no1\n", "day [2].csv": "customer_id,order_id\nNA,o2\nc3,o3\n"}.items():
         (raw / "orders" / name).write_text(text)
         ledger = QUERIES["stream_land_sources"](spark, str(raw), out)
-    assert_rows(ledger.drop("file_id"), [("orders", "landed", 1, 0), ("orders", "landed", 2, 1)])
+    expected = [("orders", "landed", 1, 0), ("orders", "landed", 2, 1), ("notes.csv", "ignored", 0, 0)]
+    assert_rows(ledger.drop("file_id"), expected)
     landed = read_source(spark, out, "orders").select("order_id", "customer_id")
     assert_rows(landed, [("o1", None), ("o2", None), ("o3", "c3")])
 
@@ -165,3 +168,42 @@ def test_bursts_stay_right_while_time_moves_on_and_some_updates_lag(spark, tmp_p
     for _, updates in sorted(deliveries.items()):
         add_rows(root, "payment_updates", updates)
         assert_rows(QUERIES["stream_payment_bursts"](spark, root, out), stated(root, "stream_payment_bursts"))
+
+
+def rows_scanned(spark, action):
+    """The rows that all stages of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_job():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().jobId()
+
+    earlier = newest_job()
+    action()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(earlier + 1, newest_job() + 1))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["stream_underpaid_queue", "stream_quality_gate", "stream_refund_watch"])
+def test_a_small_batch_reads_no_more_when_ten_times_as_much_is_stored(spark, tmp_path, name):
+    def refund(number, order_id):
+        logged = {"update_id": number, "changed_at": START, "received_at": START, "change_kind": "delete"}
+        return logged | payment(order_id, None)
+
+    scanned = {}
+    for size in (2000, 20_000):
+        ids = [f"o{number}" for number in range(size)]
+        root = write_tables(
+            tmp_path / f"in{size}",
+            orders=map(order, ids),
+            order_items=[item(order_id, 10) for order_id in ids],
+            order_payments=[payment(order_id, 9) for order_id in ids],
+            payment_updates=[refund(*numbered) for numbered in enumerate(ids)],
+        )
+        run = partial(QUERIES[name], spark, root, str(tmp_path / f"out{size}"))
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "500"}):
+            run()
+            add_rows(root, STREAMED_TABLES[name][-1], [refund(size, "o7")])
+            scanned[size] = rows_scanned(spark, run)
+    assert 0 < scanned[20_000] <= 1.5 * scanned[2000] < 3000

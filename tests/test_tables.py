@@ -7,7 +7,7 @@ import pytest
 
 from paytally.operators.rows import report_frame
 from paytally.sources import tables
-from paytally.sources.scratch import materialize, scratch_folder
+from paytally.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from paytally.sources.tables import Table
 from paytally.sources.versions import Versions
 from tests.support.tables import assert_rows
@@ -80,7 +80,16 @@ def test_many_upserts_are_folded_without_rewriting_the_rows(table, frame, monkey
     for number in range(4):
         table.upsert(frame((f"k{number % 3}", number)), ["key"])
     assert_rows(table.read(), [("kept", 0), ("k0", 3), ("k1", 1), ("k2", 2)])
-    assert table.folders_in_use()[0] == first_folder and len(table.folders_in_use()) <= 3
+    assert table.folders_in_use()[0] == first_folder and len(table.folders_in_use()) == 4
+
+
+def test_a_change_is_folded_once_however_many_follow(spark, table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
+    table.replace(frame())
+    for number in range(10):
+        table.upsert(frame((f"k{number}", number)), ["key"])
+    assert table.read().count() == 10
+    assert spark.read.parquet(f"{table.location}/v*").count() < 2 * 10
 
 
 def test_replacing_partitions_leaves_the_others_and_may_empty_one(table, frame):
@@ -112,6 +121,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark, frame):
     assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_short_lived_scratch_ends_with_its_block_and_spares_the_rest(spark, frame):
+    lasting = materialize(frame(("a", 1)))
+    with short_lived_scratch(spark):
+        (file,) = materialize(lasting).inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert_rows(materialize(lasting), [("a", 1)])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
