@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.functions.typed_text import unless_null_spelling
 from paytally.models.catalog import Models
 from paytally.models.reconciliation import UNDERPAID, order_balances
 from paytally.operators.joins import with_keys_in
@@ -77,6 +78,12 @@ def text_sources(deliveries: Deliveries) -> dict[str, DataFrame]:
     }
 
 
+def _with_keys_as_in_csv(rows: DataFrame) -> DataFrame:
+    """A key that is empty or spelled like a missing value would be read back as null, so it links as null too."""
+    keys = [column for column in rows.columns if column in LINK_COLUMNS.values()]
+    return rows.withColumns({key: F.expr(unless_null_spelling(key)) for key in keys})
+
+
 def export_csv(sources: Sources, out: str) -> DataFrame:
     """Write sources as a raw folder of CSV files that replaces the earlier one; return each one's row count."""
     spark = next(iter(sources.values())).sparkSession
@@ -95,11 +102,15 @@ def export_csv(sources: Sources, out: str) -> DataFrame:
 def sample_manifest(
     spark: SparkSession, root: str, out: str | None = None, order_count: int = SAMPLE_ORDERS, seed: int = SEED
 ) -> DataFrame:
-    """Export a coherent sample of a landing root or a raw folder as CSV, and return each source's row count."""
-    if find_source(spark, root, "orders") is None:
-        sources = text_sources(read_deliveries(spark, root))
+    """Export a coherent sample of a landing root or a raw folder as CSV, and return each source's row count.
+
+    A root with any landed source is a landing root, and fails if its orders are missing.
+    """
+    if any(find_source(spark, root, name) is not None for name in SOURCES):
+        landed = landed_sources(spark, root, extra_columns=True)
+        sources = {name: _with_keys_as_in_csv(rows) for name, rows in landed.items()}
     else:
-        sources = landed_sources(spark, root, extra_columns=True)
+        sources = text_sources(read_deliveries(spark, root))
     return export_csv(coherent_sample(sources, order_count, seed), out or scratch_folder(spark, "sample"))
 
 

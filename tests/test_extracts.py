@@ -12,7 +12,7 @@ from paytally.sources.landed import landed_sources
 from paytally.sources.schemas import SOURCES
 from paytally.sources.versions import current_folder
 from tests.support import plain_csv
-from tests.support.tables import assert_rows, read_rows, stated, tuples
+from tests.support.tables import assert_rows, order, payment, read_rows, stated, tuples, write_tables
 
 
 def belonging_to(root, orders):
@@ -83,6 +83,18 @@ def test_without_items_the_products_stay_whole_and_without_orders_it_fails(spark
         extracts.coherent_sample(sources)
 
 
+def test_a_landing_root_without_orders_never_falls_back_to_its_delivered_files(spark, tiny_root, tmp_path):
+    for table in ("csv_files.parquet", "raw_order_items.parquet"):
+        (tmp_path / table).symlink_to(f"{tiny_root}/{table}")
+    with pytest.raises(FileNotFoundError, match="no orders"):
+        extracts.coherent_sample_export(spark, str(tmp_path))
+
+
+def test_keys_spelled_like_nulls_link_as_nulls(spark, tmp_path):
+    root = write_tables(tmp_path, orders=[order("NA")], order_payments=[payment(key, 1) for key in ("", None, "o")])
+    assert_rows(extracts.coherent_sample_export(spark, root), [("orders", None, 1), ("order_payments", None, 2)])
+
+
 def test_a_sample_of_sound_files_passes_every_rule(spark, large_root):
     results = extracts.sample_build_check(spark, large_root).collect()
     assert len(results) == 27 and all(result.passed and result.rows_checked > 0 for result in results)
