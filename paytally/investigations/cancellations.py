@@ -19,7 +19,8 @@ CALLED_OFF = ("canceled", "unavailable")
 
 def money_held(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each called-off order among the staged ones whose payments still add up to more than nothing."""
-    called_off = distinct_orders(orders.select(*PURCHASE_COLUMNS)).where(F.col("order_status").isin(*CALLED_OFF))
+    is_called_off = F.lower(F.trim("order_status")).isin(*CALLED_OFF)
+    called_off = distinct_orders(orders.select(*PURCHASE_COLUMNS)).where(is_called_off)
     paid = payments.groupBy("order_id").agg(
         money.total("payment_value").alias("amount_held"),
         money.total("payment_value", where="payment_type = 'voucher'").alias("held_in_vouchers"),

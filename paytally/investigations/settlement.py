@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from paytally.functions import money, wall_clock
 from paytally.models.dimensions import PURCHASE_COLUMNS, distinct_orders
 from paytally.models.reconciliation import FLAGGED, balance_orders
-from paytally.models.staging import stg_order_items, stg_order_payments, stg_orders
+from paytally.models.staging import stage, stg_order_items, stg_order_payments
 from paytally.operators.allocation import allocate
 from paytally.operators.joins import lookup
 from paytally.operators.ordered import group_sum, ordered_groups, running_sum
 from paytally.operators.rows import stack
+from paytally.plans.merging import ORDER_LOG, PAYMENT_LOG, corrected_source
 
 
 def apply_payments_to_lines(items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -54,9 +55,10 @@ def pay_out(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFra
     """Per seller and month of sale: what its delivered orders sold for, and its part of what was collected on them.
 
     An order passes on what was paid, up to the value of its lines. Its sellers are laid end to end and each
-    boundary between them is rounded down, so their parts are whole cents and add up exactly.
+    boundary between them is rounded down, so their parts are whole cents and add up exactly. The case and
+    padding of a status don't matter.
     """
-    delivered = distinct_orders(orders.select(*PURCHASE_COLUMNS)).where("order_status = 'delivered'")
+    delivered = distinct_orders(orders.select(*PURCHASE_COLUMNS)).where("lower(trim(order_status)) = 'delivered'")
     paid = payments.groupBy("order_id").agg(F.sum(money.cents("payment_value")).alias("paid"))
     in_line = ordered_groups(_sales(_priced_lines(items)), ["order_id"], ["seller_id"], census=items)
     laid_out = in_line.scan(through=running_sum("cents"), whole=group_sum("cents")).rows
@@ -85,5 +87,6 @@ def seller_gap_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_payouts(spark: SparkSession, root: str) -> DataFrame:
-    """What each seller is due per month, to the cent, and what is withheld because buyers paid too little."""
-    return pay_out(stg_order_items(spark, root), stg_order_payments(spark, root), stg_orders(spark, root))
+    """What each seller is due per month once both change logs are applied, and what is withheld as unpaid."""
+    orders, payments = (stage(log.source, corrected_source(spark, root, log)) for log in (ORDER_LOG, PAYMENT_LOG))
+    return pay_out(stg_order_items(spark, root), payments, orders)

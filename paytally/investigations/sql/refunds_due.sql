@@ -9,6 +9,6 @@ SELECT
     coalesce(sum(payment_value::DECIMAL(18, 2)) FILTER (payment_type = 'voucher'), 0)::DOUBLE AS held_in_vouchers
 FROM current_orders
 JOIN merge_payment_updates USING (order_id)
-WHERE order_status IN ('canceled', 'unavailable')
+WHERE lower(trim(order_status, ' ')) IN ('canceled', 'unavailable')
 GROUP BY ALL
 HAVING amount_held > 0

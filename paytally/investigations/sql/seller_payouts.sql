@@ -1,4 +1,8 @@
-WITH sales AS (
+WITH current_orders AS (
+    SELECT order_id, order_status, order_purchase_timestamp AS ordered_at
+    FROM merge_order_updates
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY customer_id, order_status, ordered_at) = 1
+), sales AS (
     SELECT order_id, seller_id, sum(round((price + freight) * 100)::BIGINT) AS cents
     FROM stg_order_items
     WHERE round((price + freight) * 100) > 0
@@ -13,9 +17,9 @@ WITH sales AS (
         least(greatest(round(total_paid * 100)::BIGINT, 0), whole) AS collected,
         collected * through // whole - collected * (through - cents) // whole AS part
     FROM sales
-    JOIN dim_orders USING (order_id)
-    LEFT JOIN int_order_payments USING (order_id)
-    WHERE order_status = 'delivered'
+    JOIN current_orders USING (order_id)
+    LEFT JOIN corrected_totals USING (order_id)
+    WHERE lower(trim(order_status, ' ')) = 'delivered'
 )
 SELECT
     seller_id,

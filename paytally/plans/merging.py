@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions import wall_clock
 from paytally.operators.joins import lookup
-from paytally.sources.landed import read_source
+from paytally.sources.landed import find_source, read_source
 from paytally.sources.schemas import IS_DELETE, SOURCES
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
@@ -78,8 +78,9 @@ PAYMENT_LOG = ChangeLog("payment_updates", "order_payments", ("order_id", "payme
 
 
 def corrected_source(spark: SparkSession, root: str, log: ChangeLog) -> DataFrame:
-    """A landed source with its whole change log applied."""
-    return log.apply(read_source(spark, root, log.source), read_source(spark, root, log.feed))
+    """A landed source with its whole change log applied; unchanged if the root has no such log."""
+    rows, updates = read_source(spark, root, log.source), find_source(spark, root, log.feed)
+    return log.live_rows(log.unchanged(rows)) if updates is None else log.apply(rows, updates)
 
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:

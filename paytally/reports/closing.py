@@ -33,14 +33,15 @@ def post_journal(items: DataFrame, payments: DataFrame, orders: DataFrame) -> Da
 
     An order debits what was paid in cash and vouchers and credits its goods and freight; its gap goes to one
     of the ``GAP_ACCOUNTS``. Its month is that of its earliest order row, and null for an unknown order.
-    Rows without an order id are not posted.
+    Payments without an order id are posted as one such order and lines without one as another, as in the
+    mart, so cash and vouchers add up to all that was paid.
     """
     balances = balance_orders(
-        items,
-        payments,
+        items.withColumn("order_id", F.expr("struct(order_id AS id, FALSE AS is_unassigned_payment)")),
+        payments.withColumn("order_id", F.expr("struct(order_id AS id, order_id IS NULL AS is_unassigned_payment)")),
         money.total("payment_value", where="payment_type = 'voucher'").alias("redeemed"),
         money.total("freight", where="price IS NOT NULL").alias("carriage"),
-    )
+    ).withColumn("order_id", F.col("order_id.id"))
     months = orders.groupBy("order_id").agg(wall_clock.month("min(ordered_at)").alias("order_month"))
     gap_account = " ".join(f"WHEN '{status}' THEN '{account}'" for status, account in GAP_ACCOUNTS.items())
     postings = balances.join(months, "order_id", "left").selectExpr(

@@ -16,11 +16,10 @@ WITH entries AS (
             ELSE 'receivables'
         END,
         -paid_minus_value
-    FROM order_balances
+    FROM order_totals
 ), postings AS (
     SELECT order_id, account, sum(amount::DECIMAL(18, 2)) AS net
     FROM entries
-    WHERE order_id IS NOT NULL
     GROUP BY ALL
 ), months AS (
     SELECT order_id, strftime(min(ordered_at), '%Y-%m') AS order_month FROM stg_orders GROUP BY order_id

@@ -10,7 +10,7 @@ from paytally.investigations.settlement import seller_payouts
 from paytally.models.replay import order_balance_history
 from paytally.quality.consistency import dq_spelling_variants, payment_mix_drift
 from paytally.reports.closing import break_roll_forward, monthly_trial_balance, tolerance_sensitivity
-from tests.support.tables import assert_rows, item, order, payment, stated, write_tables
+from tests.support.tables import assert_rows, item, order, payment, read_rows, stated, write_tables
 
 
 def on_day(day):
@@ -64,6 +64,25 @@ def test_debits_equal_credits_in_every_month(spark, filled_root):
     assert months and all(debit == pytest.approx(credit, abs=1e-6) for _, debit, credit in months)
 
 
+def test_cash_and_vouchers_are_all_that_was_paid(spark, filled_root):
+    accounts = monthly_trial_balance(spark, filled_root).where("account IN ('cash', 'vouchers')").collect()
+    paid = sum(round(100 * (row["payment_value"] or 0)) for row in read_rows(filled_root, "order_payments"))
+    assert sum(round(100 * (row.debit - row.credit)) for row in accounts) == paid
+
+
+def test_payouts_follow_both_logs_and_any_spelling_of_the_status(spark, tmp_path):
+    root = write_tables(
+        tmp_path,
+        orders=[order("padded", order_status=" Delivered"), order("late", order_status="shipped")],
+        order_items=[item(name, 10, seller_id=name) for name in ("padded", "late")],
+        order_payments=[payment("padded", 10), payment("late", 1)],
+        order_updates=[logged(1, order("late"))],
+        payment_updates=[logged(2, payment("late", 8))],
+    )
+    payouts = seller_payouts(spark, root).select("seller_id", "payout", "withheld")
+    assert_rows(payouts, [("padded", 10.0, 0.0), ("late", 8.0, 2.0)])
+
+
 def test_the_default_tolerance_counts_what_the_mart_does(spark, filled_root):
     statuses = [row["recon_status"] for row in stated(filled_root, "order_balances")]
     counts = tolerance_sensitivity(spark, filled_root).where("tolerance = 0.01").first()
