@@ -10,21 +10,19 @@ from paytally.models.dimensions import purchases
 from paytally.models.reconciliation import order_balances
 from paytally.models.staging import stg_orders
 from paytally.operators.allocation import allocate
+from paytally.operators.joins import lookup
 from paytally.operators.ordered import ordered_groups, row_number
 from paytally.operators.rows import stack
 from paytally.sources.scratch import materialize
 
-_OWNERLESS_OR_CLAIM = "(fund IS NULL OR NOT fund.is_known)"
+_PLAIN_ID = "lower(trim(entry.order_id))"
+_CHECKOUT = "concat(entry.buyer, ' ', CAST(entry.ordered_at AS DATE))"
 
-# The rules of split matching, from the strongest evidence to the weakest. Each names the pool within which
-# an entry's money may move; an entry with a null pool sits the rule out.
-POOLING_RULES = {
-    "same_id": "lower(trim(entry.order_id))",
-    "same_checkout": "concat(entry.buyer, ' ', CAST(entry.ordered_at AS DATE))",
-    "same_buyer": "entry.buyer",
-    "same_amount": f"if({_OWNERLESS_OR_CLAIM}, string(cents), NULL)",
-    "suspense": f"if({_OWNERLESS_OR_CLAIM}, 'account', NULL)",
-}
+# The rules of split matching, from the strongest evidence to the weakest. Each of these names the pool within
+# which an entry's money may move; an entry with a null pool sits the rule out.
+POOLING_RULES = {"same_id": _PLAIN_ID, "same_checkout": _CHECKOUT, "same_buyer": "entry.buyer"}
+# Each of these names a group of short orders that stray money may settle if it adds up to exactly their shortfall.
+BALANCING_RULES = {"same_amount": "entry.order_id", "checkout_total": _CHECKOUT, "buyer_total": "entry.buyer"}
 
 
 def _pair_off(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -75,20 +73,31 @@ def _open_entries(balances: DataFrame, orders_with_buyers: DataFrame) -> DataFra
     )
 
 
+def _in_balanced_pools(entries: DataFrame, claim_group: str) -> DataFrame:
+    """Give a ``pool`` to each stray id, in all its spellings, and to one group of claims with the same total."""
+    group = f"CASE WHEN fund IS NULL THEN {claim_group} WHEN NOT fund.is_known THEN {_PLAIN_ID} END"
+    grouped = entries.selectExpr("*", f"{group} AS order_id", "fund IS NOT NULL AS is_stray")
+    totals = grouped.where("order_id IS NOT NULL").groupBy("order_id", "is_stray").agg(F.expr("sum(cents) AS cents"))
+    pairs = _pair_off(totals, ["cents"]).dropna()
+    pools = pairs.selectExpr("stack(2, stray_id, TRUE, open_id, FALSE) AS (order_id, is_stray)", "stray_id AS pool")
+    return materialize(lookup(grouped, pools, ["order_id", "is_stray"]))
+
+
 def match_splits(balances: DataFrame, orders_with_buyers: DataFrame) -> DataFrame:
-    """Transfers from stray and surplus payments to short orders, any number of each in one match.
+    """Transfers from stray and surplus payments to short orders, any number of each under one ``match_id``.
 
-    ``POOLING_RULES`` apply in turn, each to what the earlier ones left. Within a pool as much money moves as
-    can, oldest order first. Only money under an unknown order id may go to a stranger's order; a buyer's
-    surplus stays with that buyer. At the end no further transfer is possible, and what remains on either
-    side is listed as ``unexplained``, so every order's rows add up to its gap.
+    The rules apply in turn, each to what the earlier ones left. Within a pool as much money moves as can,
+    oldest order first. A buyer's surplus stays with that buyer, and money under an unknown order id goes to a
+    stranger only where the amounts add up to the cent. What no evidence links is listed as ``unexplained``,
+    without a ``match_id``, so every order's rows add up to its gap.
     """
     is_transfer = "fund IS NOT NULL AND claim IS NOT NULL"
     remaining = materialize(_open_entries(balances, orders_with_buyers))
     transfers = []
-    for rule, pool in POOLING_RULES.items():
+    for rule, key in (POOLING_RULES | BALANCING_RULES).items():
         entries = remaining.withColumn("entry", F.coalesce("fund", "claim"))
-        pooled = entries.selectExpr(f"{pool} AS pool", *remaining.columns)
+        pooled = entries.withColumn("pool", F.expr(key)) if rule in POOLING_RULES else _in_balanced_pools(entries, key)
+        pooled = pooled.select("pool", *remaining.columns)
         moves = allocate(pooled.where("pool IS NOT NULL"), ["pool"])
         outcome = materialize(moves.unionByName(pooled.where("pool IS NULL")))
         transfers.append(outcome.where(is_transfer).withColumn("match_rule", F.lit(rule)))

@@ -1,9 +1,9 @@
 """Matching misplaced money to short orders."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
 
-from paytally.investigations.matching import split_payment_matching, stray_payment_matching
+from paytally.investigations.matching import BALANCING_RULES, split_payment_matching, stray_payment_matching
 from tests.support.tables import assert_rows, item, order, payment, stated, write_tables
 
 
@@ -47,14 +47,31 @@ def test_each_rule_of_split_matching(spark, tmp_path):
             ("same_checkout", "paid for three", "third", 20.0),
             ("same_buyer", "paid for three", "earlier", 2.0),
             ("same_amount", "x", "exact", 7.0),
-            ("suspense", "y", "large", 40.0),
-            ("suspense", "z", "large", 50.0),
+            ("unexplained", "y", None, 40.0),
+            ("unexplained", "z", None, 50.0),
             ("unexplained", "paid for three", None, 3.0),
-            ("unexplained", None, "large", 10.0),
+            ("unexplained", None, "large", 100.0),
         ],
     )
 
 
+def test_separate_settlements_get_their_own_ids_and_an_unrelated_stray_none(spark, tmp_path):
+    owed = {"a1": 70, "a2": 30, "b1": 25, "b2": 75, "c1": 500}
+    strays = {"X": 40, "x": 60, "Y": 55, "y ": 45, "unrelated": 33}
+    root = write_tables(
+        tmp_path,
+        orders=[order(name, datetime(2023, 1, 1)) for name in owed],
+        customers=[{"customer_id": f"c-{name}", "customer_unique_id": name[0]} for name in owed],
+        order_items=[item(*line) for line in owed.items()],
+        order_payments=[payment(*stray) for stray in strays.items()],
+    )
+    matches = defaultdict(set)
+    for row in split_payment_matching(spark, root).collect():
+        matches[row.match_id] |= {row.from_order_id, row.to_order_id}
+    assert matches.pop(None) == {"unrelated", "c1", None}
+    assert sorted(matches.values(), key=min) == [{"X", "x", "a1", "a2"}, {"Y", "y ", "b1", "b2"}]
+
+
 def test_split_matching_accounts_for_every_cent_and_leaves_nothing_matchable(spark, any_root):
     rows = split_payment_matching(spark, any_root).collect()
     moved = Counter()
@@ -73,4 +90,6 @@ def test_split_matching_accounts_for_every_cent_and_leaves_nothing_matchable(spa
     unused = {row.from_order_id for row in rows if row.to_order_id is None}
     unmet = {row.to_order_id for row in rows if row.from_order_id is None}
     assert not ({buyers.get(name) for name in unused} & {buyers.get(name) for name in unmet}) - {None}
-    assert not (unused - buyers.keys() and unmet)
+    balanced = {row.match_id for row in rows if row.match_rule in BALANCING_RULES}
+    assert not {row.from_order_id for row in rows if row.match_id in balanced} & unused
+    assert not {row.to_order_id for row in rows if row.match_id in balanced} & unmet
