@@ -22,12 +22,12 @@ from paytally.sources.scratch import materialize
 # Bins are whole numbers within this bound, which bounds the size of the histograms.
 _LAST_BIN = 100
 
-# Each trait and its bin. Amounts are binned by doubling; a trait that is null adds nothing.
+# Each trait and its bin. Amounts and long installment plans are binned by doubling; a trait that is null adds nothing.
 TRAITS = {
     "amount_paid": "sign(total_paid) * log2(1 + abs(total_paid))",
     "gap_to_value": f"if({RECONCILED}, 0, sign(paid_minus_value) * ceil(log2(1 + 100 * abs(relative_gap))))",
     "number_of_payments": "log2(payment_row_count)",
-    "installments": "installments",
+    "installments": "if(installments > 32, 27 + log2(installments), installments)",
     "mix_of_methods": "methods",
     "unsound_payment_value": "int(has_unsound_payment)",
     "payment_numbering": "sign(coalesce(last_payment_number, 0) - payment_row_count)",

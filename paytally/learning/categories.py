@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from paytally.learning.evaluation import compare
 from paytally.models.dimensions import MEASURES, UNKNOWN_CATEGORY, dim_products
-from paytally.operators.joins import lookup
 from paytally.operators.rows import least_row
 from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.tables import Table
 
 FOLDS = 10
-MODEL_ROWS_IN_MEMORY = 50_000
+MODEL_ROWS_PER_BLOCK = 50_000
+_GUESS = "struct<misfit: double, category: string>"
 # A category's spread starts from this variance, with the weight of two products, so a rare one isn't overconfident.
 _PRIOR_VARIANCE = 0.25
 # A measure that a category never shows fits it poorly, whatever its value.
@@ -64,42 +64,36 @@ def _weights(categories: pd.DataFrame) -> np.ndarray:
     return np.column_stack([categories.log_size, of_presence, means / variances, -0.5 / variances]).T
 
 
-def _predict_by_matrix(described: DataFrame, model: pd.DataFrame) -> DataFrame:
-    in_order = model.sort_values("category").groupby("fold")
+def _with_better_guesses(guesses: DataFrame, block: pd.DataFrame) -> DataFrame:
+    """Replace each product's ``best`` guess where a block of the model has a likelier category."""
+    in_order = block.sort_values("category").groupby("fold")
     folds = {fold: (categories.category.to_numpy(), _weights(categories)) for fold, categories in in_order}
 
-    @F.pandas_udf("string")
-    def likeliest(fold: pd.Series, measures: pd.DataFrame) -> pd.Series:
+    @F.pandas_udf(_GUESS)
+    def likeliest(fold: pd.Series, measures: pd.DataFrame) -> pd.DataFrame:
         values = measures.fillna(0)
         features = np.column_stack([np.ones(len(values)), measures.notna(), values, values**2])
-        predicted = np.full(len(features), None)
+        misfit, predicted = np.full(len(features), np.inf), np.full(len(features), None)
         for number, (names, weights) in folds.items():
-            predicted[fold == number] = names[(features[fold == number] @ weights).argmax(axis=1)]
-        return pd.Series(predicted)
+            fits = features[fold == number] @ weights
+            misfit[fold == number], predicted[fold == number] = -fits.max(axis=1), names[fits.argmax(axis=1)]
+        return pd.DataFrame({"misfit": misfit, "category": predicted})
 
-    return described.select(
-        "product_id", "category", likeliest("fold", F.struct(*MEASURES)).alias("predicted_category")
-    )
-
-
-def _predict_by_join(described: DataFrame, model: DataFrame) -> DataFrame:
-    misfit = " + ".join(
-        f"coalesce(pow({name} - {name}_mean, 2) / {name}_variance + ln({name}_variance), 0)" for name in MEASURES
-    )
-    candidates = lookup(described, model.withColumnRenamed("category", "candidate"), "fold")
-    likeliest = f"min(struct(({misfit}) / 2 - log_size, candidate)).candidate AS predicted_category"
-    return candidates.groupBy("product_id", "category").agg(F.expr(likeliest))
+    return guesses.withColumn("best", F.least("best", likeliest("fold", F.struct(*MEASURES))))
 
 
-def predict_categories(described: DataFrame, model: DataFrame, rows_in_memory: int = MODEL_ROWS_IN_MEMORY) -> DataFrame:
+def predict_categories(described: DataFrame, model: DataFrame, block_rows: int = MODEL_ROWS_PER_BLOCK) -> DataFrame:
     """Each product with its likeliest category under the model that wasn't trained on its fold.
 
-    A model of up to ``rows_in_memory`` rows goes to every task as a matrix. A larger one is joined instead.
+    The model goes to the tasks as matrices of about ``block_rows`` rows, one at a time, and each product
+    keeps its best guess so far. Products are neither shuffled nor paired with categories.
     """
-    rows = model.take(rows_in_memory + 1)
-    if len(rows) > rows_in_memory:
-        return _predict_by_join(described, model)
-    return _predict_by_matrix(described, pd.DataFrame(rows, columns=model.columns))
+    blocks = model.count() // block_rows + 1
+    guesses = described.withColumn("best", F.lit(None).cast(_GUESS))
+    for number in range(blocks):
+        block = model.where(f"pmod(xxhash64(category), {blocks}) = {number}").toArrow().to_pandas()
+        guesses = _with_better_guesses(materialize(guesses) if number else guesses, block)
+    return guesses.selectExpr("product_id", "category", "best.category AS predicted_category")
 
 
 def product_category_inference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

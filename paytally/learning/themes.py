@@ -8,6 +8,7 @@ from paytally.functions import money
 from paytally.learning.review_text import words
 from paytally.models.reconciliation import FLAGGED, order_balances
 from paytally.models.staging import stg_order_reviews
+from paytally.operators.components import connected_components
 from paytally.operators.joins import lookup
 from paytally.operators.rows import top_rows
 from paytally.sources.scratch import materialize
@@ -16,12 +17,15 @@ LANGUAGE = "portuguese"
 NO_THEME = "(other)"
 # The log-likelihood ratio that chance gives to one word in a thousand.
 _SIGNIFICANT = 10.83
+# Two words belong to one theme if the cosine between the sets of orders that use them is at least this.
+_KINSHIP = 0.25
 
 
 def _sentences(balances: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Every sentence of every review as its words, beside the outcome of the order."""
+    """Every sentence of every review's title and message as its words, beside the outcome of the order."""
     outcomes = balances.selectExpr("order_id", "recon_status", "paid_minus_value", f"{FLAGGED} AS is_flagged")
-    split = reviews.selectExpr("order_id", r"explode(split(comment_message, r'[.!?;\r\n]+')) AS sentence")
+    text = "concat_ws('.', comment_title, comment_message)"
+    split = reviews.selectExpr("order_id", rf"explode(split({text}, r'[.!?;\r\n]+')) AS sentence")
     worded = split.select("order_id", F.array_join(words("sentence"), " ").alias("sentence"))
     return materialize(lookup(worded, outcomes, "order_id", "inner")).where("sentence != ''")
 
@@ -56,31 +60,49 @@ def _commonest(rows: DataFrame, value: str, count: int, name: str) -> DataFrame:
     return top.groupBy("theme").agg(F.expr(f"array_join({in_order}, ', ') AS {name}"))
 
 
+def _word_families(used: DataFrame) -> DataFrame:
+    """The ``family`` of each telling word that has kin: words that occur together and with the same kind of break.
+
+    An order ties its words to its most telling and to its commonest one, not each to each.
+    """
+    by_status = used.groupBy("word", "recon_status").count()
+    profiles = by_status.groupBy("word").agg(
+        F.expr("sum(count) AS uses"), F.expr("max(struct(count, recon_status)).recon_status AS main_status")
+    )
+    profiled = lookup(used, profiles, "word").withColumn("own", F.struct("uses", "word", "main_status"))
+    hubs = profiled.groupBy("order_id").agg(F.expr("array(max_by(own, struct(strength, word)), max(own)) AS hubs"))
+    ties = profiled.join(hubs, "order_id").selectExpr("own", "explode(array_distinct(hubs)) AS hub")
+    together = ties.where("own.word != hub.word AND own.main_status = hub.main_status").groupBy("own", "hub").count()
+    kin = together.where(f"count >= {_KINSHIP} * sqrt(own.uses) * sqrt(hub.uses)")
+    return connected_components(kin.selectExpr("own.word AS a", "hub.word AS b")).toDF("word", "family")
+
+
 def complaint_themes(balances: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The recurring themes in the review messages of flagged orders, one row each.
+    """The recurring themes in the review titles and messages of flagged orders, one row each.
 
     Most of any review is about the product, so a plain topic model would find product topics. Here reviews
-    of reconciled orders serve as the background. Each flagged order goes to the most telling word that it
-    uses, so words that travel together fall into one theme; orders without any form the theme ``(other)``.
+    of reconciled orders serve as the background. Telling words that occur together form a theme, which is
+    named by its commonest sentence. Each flagged order goes to the theme of its most telling word; orders
+    without any form the theme ``(other)``.
     """
     sentences = _sentences(balances, reviews)
     mentions = sentences.selectExpr("*", "explode(array_distinct(split(sentence, ' '))) AS word")
     is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords(LANGUAGE))
-    usage = mentions.where(~is_stop_word).select("order_id", "is_flagged", "word").distinct()
+    usage = mentions.where(~is_stop_word).select("order_id", "is_flagged", "recon_status", "word").distinct()
     orders = sentences.drop("sentence").distinct()
     flagged_orders, other_orders = orders.selectExpr("count_if(is_flagged)", "count_if(NOT is_flagged)").first()
-    telling = materialize(_telling_words(usage, flagged_orders, other_orders))
+    telling = _telling_words(usage, flagged_orders, other_orders)
+    used = materialize(lookup(usage.where("is_flagged"), telling, "word", "inner"))
+    used = materialize(lookup(used, _word_families(used), "word").withColumn("theme", F.coalesce("family", "word")))
 
-    used = lookup(usage.where("is_flagged"), telling, "word", "inner")
-    anchors = used.groupBy("order_id").agg(F.expr("max(struct(strength, word, odds_ratio)) AS anchor"))
+    anchors = used.groupBy("order_id").agg(F.expr("max(struct(strength, word, theme, odds_ratio)) AS anchor"))
     themed = materialize(
         orders.where("is_flagged").join(anchors, "order_id", "left").selectExpr(
-            "* EXCEPT (anchor)", f"coalesce(anchor.word, '{NO_THEME}') AS theme", "anchor.odds_ratio"
+            "* EXCEPT (anchor)", f"coalesce(anchor.theme, '{NO_THEME}') AS theme", "anchor.odds_ratio"
         )
     )
-    themes = themed.select("order_id", "theme")
-    themed_sentences = lookup(sentences.where("is_flagged"), themes, "order_id", "inner")
-    quotes = themed_sentences.where("array_contains(split(sentence, ' '), theme)")
+    own_words = used.join(themed, ["order_id", "theme"], "semi").select("order_id", "word", "theme")
+    quotes = lookup(mentions.where("is_flagged"), own_words, ["order_id", "word"], "inner")
     summary = themed.groupBy("theme").agg(
         F.expr("count(*) AS order_count"),
         money.total("abs(paid_minus_value)").alias("abs_gap"),
@@ -88,8 +110,10 @@ def complaint_themes(balances: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     return (
         summary.join(_commonest(themed, "recon_status", 1, "main_status"), "theme")
-        .join(_commonest(lookup(used, themes, "order_id", "inner"), "word", 5, "top_words"), "theme", "left")
-        .join(_commonest(quotes, "sentence", 1, "typical_sentence"), "theme", "left")
+        .join(_commonest(own_words, "word", 5, "top_words"), "theme", "left")
+        .join(_commonest(quotes.distinct(), "sentence", 1, "phrase"), "theme", "left")
+        .withColumn("theme", F.coalesce("phrase", "theme"))
+        .drop("phrase")
     )
 
 

@@ -18,7 +18,17 @@ from paytally.models.dimensions import dim_products
 from paytally.operators.rows import report_frame
 from paytally.sources.schemas import SOURCES
 from paytally.sources.tables import Table
-from tests.support.tables import assert_rows, item, order, payment, read_rows, stated, tuples, write_tables
+from tests.support.tables import (
+    assert_rows,
+    executed_plan,
+    item,
+    order,
+    payment,
+    read_rows,
+    stated,
+    tuples,
+    write_tables,
+)
 
 CUT = datetime(2023, 10, 1)
 
@@ -147,11 +157,13 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, shop_r
     assert quality(spark, tmp_path) == {"accuracy": pytest.approx((accuracy, baseline))}
 
 
-def test_a_model_too_large_for_memory_predicts_the_same(spark, filled_root):
+def test_a_model_in_several_blocks_predicts_the_same_without_a_join(spark, filled_root):
     products = categories.describe_products(dim_products(spark, filled_root))
     model = categories.fit_categories(products)
     expected = tuples(categories.predict_categories(products, model))
-    assert_rows(categories.predict_categories(products, model, rows_in_memory=0), expected)
+    in_blocks = categories.predict_categories(products, model, block_rows=model.count() // 2)
+    assert_rows(in_blocks, expected)
+    assert "Join" not in executed_plan(in_blocks)
 
 
 def test_a_product_never_teaches_its_own_prediction(spark, tmp_path):
@@ -254,27 +266,36 @@ def test_a_reconciled_order_with_odd_payments_ranks_first(spark, tmp_path):
 
 
 def test_planted_complaints_become_themes(spark, tmp_path):
-    kinds = {
-        "interest": (30, 110, "O produto é bom. Apareceram JUROS!"),
-        "coupon": (20, 90, "O produto é bom.\n" * 2000 + "Cupom recusado"),
-        "silent": (5, 90, "O produto é bom."),
-        "fine": (400, 100, "O produto é bom."),
-    }
-    orders = [
-        (f"{kind} {number}", paid, text) for kind, (count, paid, text) in kinds.items() for number in range(count)
+    # Orders, money paid, title and message.
+    kinds = [
+        (30, 110, None, "O produto é bom. Apareceram JUROS!"),
+        (20, 90, None, "O produto é bom.\n" * 2000 + "Cupom recusado"),
+        (12, 80, "Boleto vencido", None),
+        (10, 200, None, "Cobrado duas vezes"),
+        (9, 200, None, "Debitaram duas vezes"),
+        (8, 200, None, "Fui cobrado em dobro"),
+        (5, 90, None, "O produto é bom."),
+        (400, 100, "Bom", "O produto é bom."),
+    ]
+    orders = {f"{kind} {number}": rest for kind, (count, *rest) in enumerate(kinds) for number in range(count)}
+    reviews = [
+        {"order_id": name, "review_comment_title": title, "review_comment_message": message}
+        for name, (_, title, message) in orders.items()
     ]
     root = write_tables(
         tmp_path,
-        order_items=[item(name, 100) for name, _, _ in orders],
-        order_payments=[payment(name, paid) for name, paid, _ in orders],
-        order_reviews=[{"order_id": name, "review_comment_message": text} for name, _, text in orders] * 2,
+        order_items=[item(name, 100) for name in orders],
+        order_payments=[payment(name, paid) for name, (paid, _, _) in orders.items()],
+        order_reviews=reviews * 2,
     )
     assert_rows(
         billing_complaint_topics(spark, root).drop("odds_ratio"),
         [
-            ("juros", 30, 300.0, "overpaid_or_interest", "juros, apareceram", "apareceram juros"),
-            ("recusado", 20, 200.0, "underpaid", "cupom, recusado", "cupom recusado"),
-            ("(other)", 5, 50.0, "underpaid", None, None),
+            ("apareceram juros", 30, 300.0, "overpaid_or_interest", "juros, apareceram"),
+            ("cupom recusado", 20, 200.0, "underpaid", "cupom, recusado"),
+            ("boleto vencido", 12, 240.0, "underpaid", "boleto, vencido"),
+            ("cobrado duas vezes", 27, 2700.0, "overpaid_or_interest", "duas, vezes, cobrado, debitaram, dobro"),
+            ("(other)", 5, 50.0, "underpaid", None),
         ],
     )
 
@@ -282,5 +303,6 @@ def test_planted_complaints_become_themes(spark, tmp_path):
 def test_every_flagged_order_with_words_has_one_theme(spark, any_root):
     flagged = {row["order_id"] for row in stated(any_root, "order_balances") if row["recon_status"] != "reconciled"}
     reviews = read_rows(any_root, "order_reviews")
-    worded = {row["order_id"] for row in reviews if any(map(str.isalnum, row["review_comment_message"] or ""))}
+    texts = [(row["order_id"], row[f"review_comment_{part}"] or "") for row in reviews for part in ("title", "message")]
+    worded = {order_id for order_id, text in texts if any(map(str.isalnum, text))}
     assert sum(row.order_count for row in billing_complaint_topics(spark, any_root).collect()) == len(flagged & worded)
