@@ -12,9 +12,7 @@ from paytally.sources.scratch import reads_little
 # A session setting and its default.
 HOT_KEY_ROWS = ("spark.paytally.hotKeyRows", "200000")
 
-# Keys beyond the largest 10,000 each hold under a ten-thousandth of the rows and are processed unsplit.
-MAX_HOT_KEYS = 10_000
-MAX_SLICES = 10_000
+_LEAST_BOUND = 10_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 # Slices aim at a fraction of the limit, since both the counts and the range bounds are estimates.
 _SLICES_PER_LIMIT = 8
@@ -22,7 +20,11 @@ _SLICES_PER_LIMIT = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` keys, and the number of slices over which to spread their rows."""
+    """The hot keys, and the number of slices over which to spread their rows.
+
+    Both numbers are bounded by the shuffle partitions, which are set for the size of the input, or by 10,000
+    if that is more. A key beyond that bound holds fewer rows than an average task, so it needs no split.
+    """
 
     keys: DataFrame
     slices: int
@@ -37,11 +39,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if reads_little(rows):
         return None
     limit = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+    bound = max(_LEAST_BOUND, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(bound)
     if not hot:
         return None
     hot_rows = sum(key["count"] for key in hot) / fraction
-    slices = min(MAX_SLICES, int(_SLICES_PER_LIMIT * hot_rows / limit))
+    slices = min(bound, int(_SLICES_PER_LIMIT * hot_rows / limit))
     return HotKeys(report_frame(rows.sparkSession, hot, counts.schema.toDDL()).select(*keys), slices)

@@ -134,7 +134,7 @@ class OrderedGroups:
             .withColumns({carried[name]: scans[name].across_slices(F.col(carried[name]), across) for name in scans})
         )
         scanned = self.frame.withColumns({name: scan.within_slice(within) for name, scan in scans.items()})
-        # Slices are ranges, so there are at most MAX_HOT_KEYS + MAX_SLICES carries.
+        # Slices are ranges, so there is at most one carry per hot key and one per slice; ``HotKeys`` bounds both.
         joined = lookup(scanned, F.broadcast(carries), slice_keys, nulls_match=True)
         results = {name: scan.finish(scan.combine(F.col(name), F.col(carried[name]))) for name, scan in scans.items()}
         return joined.withColumns(results).drop(*carried.values())
