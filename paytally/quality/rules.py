@@ -17,6 +17,9 @@ Frames = Mapping[str, DataFrame]
 
 RESULT_SCHEMA = "model string, column_name string, rule string, rows_checked bigint, failures bigint, passed boolean"
 
+# Marks the tallies of whole rows, whose value lists the counters that they add to.
+_ROWS = -1
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -27,7 +30,8 @@ class Rule:
 
     kind: ClassVar[str]
     # SQL for the failures of one suspect value that has ``occurrences`` rows and ``parents`` parent rows.
-    failures: ClassVar[str] = "occurrences"
+    # Without it, every suspect row is a failure whatever its value.
+    failures: ClassVar[str | None] = None
 
     def suspects(self) -> Column:
         """True in the rows that may break the rule."""
@@ -118,15 +122,18 @@ def declare(model: str, column: str, kind: str, **parameters) -> Rule:
 
 
 def _tallies(name: str, rows: DataFrame, rules: Sequence[Rule], row_counter: int) -> DataFrame:
-    """One tally per row of a model and per rule that the row matters to, and one more to count the row."""
-    tallies = [f"struct({row_counter}, string(NULL), 1, 0)"]
-    flags = {}
+    """Per row of a model: a tally that counts it and names the rules it breaks alone, and one per suspect value."""
+    tallies, broken, flags = [], [str(row_counter)], {}
     for number, rule in enumerate(rules):
         if rule.model == name:
             flags[f"_suspect_{number}"] = rule.suspects()
-            tallies.append(f"if(_suspect_{number}, struct({number}, string({rule.column}), 1, 0), NULL)")
+            if rule.failures:
+                tallies.append(f"if(_suspect_{number}, struct({number}, string({rule.column}), 1, 0), NULL)")
+            else:
+                broken.append(f"if(_suspect_{number}, '{number}', NULL)")
         if isinstance(rule, Relationship) and rule.parent_model == name:
             tallies.append(f"struct({number}, string({rule.parent_column}), 0, 1)")
+    tallies.append(f"struct({_ROWS}, concat_ws(' ', {', '.join(broken)}), 1, 0)")
     listed = f"inline(array({', '.join(tallies)})) AS (counter, value, occurrences, parents)"
     return rows.withColumns(flags).selectExpr(listed).where("counter IS NOT NULL")
 
@@ -145,8 +152,12 @@ def check_rules(models: Frames, rules: Sequence[Rule]) -> DataFrame:
     values = tallies.groupBy("counter", "value").agg(
         F.expr("sum(occurrences) AS occurrences"), F.expr("sum(parents) AS parents")
     )
-    failures = " ".join(f"WHEN {number} THEN {rule.failures}" for number, rule in enumerate(rules))
-    totals = values.groupBy("counter").agg(F.expr(f"sum(CASE counter {failures} ELSE occurrences END) AS total"))
+    failures = " ".join(f"WHEN {number} THEN {rule.failures}" for number, rule in enumerate(rules) if rule.failures)
+    counts = values.selectExpr(
+        f"CASE counter WHEN {_ROWS} THEN occurrences {failures} END AS count",
+        f"explode(if(counter = {_ROWS}, CAST(split(value, ' ') AS ARRAY<INT>), array(counter))) AS target",
+    )
+    totals = counts.groupBy("target").sum("count")
     declared = report_frame(
         tallies.sparkSession,
         [(rule.model, rule.column, rule.kind, number, row_counters[rule.model]) for number, rule in enumerate(rules)],

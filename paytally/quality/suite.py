@@ -10,6 +10,8 @@ from paytally.models.reconciliation import STATUSES
 from paytally.models.rollups import PAYMENT_TYPES
 from paytally.operators.rows import stack
 from paytally.quality.rules import AcceptedValues, Between, NotNull, Relationship, Rule, Unique, check_rules
+from paytally.session import side_by_side
+from paytally.sources.scratch import reusable
 
 
 def _key(model: str, column: str) -> tuple[Rule, Rule]:
@@ -57,14 +59,19 @@ def rules_of(models: Iterable[str], rules: Iterable[Rule] = RULES) -> list[Rule]
 def validated(rules: Iterable[Rule]) -> list[Rule]:
     """The rules, provided that each names a model of the build; one with a misspelled model would never run."""
     rules = list(rules)
-    if unknown := {rule.model for rule in rules} - STAGING_MODELS.keys() - DERIVED_MODELS.keys():
+    named = {rule.model for rule in rules} | {rule.parent_model for rule in rules if isinstance(rule, Relationship)}
+    if unknown := named - STAGING_MODELS.keys() - DERIVED_MODELS.keys():
         raise ValueError(f"There is no model {', '.join(sorted(unknown))}")
     return rules
 
 
 def dq_suite(spark: SparkSession, root: str, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Run every rule over the landed sources and their models, whatever the others find."""
-    return check_rules(Models.landed(spark, root), validated(rules)).drop("rows_checked")
+    rules, models = validated(rules), Models.landed(spark, root)
+    # The roll-ups serve their own rules and the mart's.
+    shared = [name for name in DERIVED_MODELS[MART].needs if name in DERIVED_MODELS and rules_of([name], rules)]
+    models.update(zip(shared, side_by_side(spark, reusable, [models[name] for name in shared])))
+    return check_rules(models, rules).drop("rows_checked")
 
 
 def _violations(spark: SparkSession, root: str, kind: type[Rule]) -> dict[Rule, DataFrame]:

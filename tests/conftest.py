@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -24,19 +26,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_root(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_root():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_root("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def shop_root():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_root("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_root():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_root("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,13 +10,23 @@ from paytally.operators.rows import report_frame
 from paytally.plans.build import csv_to_mart, gated_model_build
 from paytally.plans.quarantine import quarantine_bad_orders
 from paytally.quality.rules import AcceptedValues, Between, Relationship, check_rules
-from paytally.quality.suite import RULES, dq_not_null
+from paytally.quality.suite import RULES, dq_not_null, dq_suite
 from paytally.queries import QUERIES
 from paytally.sources.landed import landed_sources
 from paytally.sources.schemas import SOURCES
 from paytally.sources.tables import Table
 from tests.support import plain_csv
-from tests.support.tables import add_rows, assert_rows, item, order, payment, read_rows, stated, write_tables
+from tests.support.tables import (
+    add_rows,
+    assert_rows,
+    executed_plan,
+    item,
+    order,
+    payment,
+    read_rows,
+    stated,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -130,6 +140,14 @@ def test_further_rules_come_from_a_file(spark, clean_root, tmp_path):
 def test_a_rule_on_a_misspelled_model_is_not_ignored(spark, clean_root):
     with pytest.raises(ValueError, match="stg_order_item$"):
         gated_model_build(spark, clean_root, rules=[*RULES, Between("stg_order_item", "price", least=0)])
+    with pytest.raises(ValueError, match="stg_seller$"):
+        dq_suite(spark, clean_root, [Relationship("stg_order_items", "seller_id", "stg_seller", "seller_id")])
+
+
+def test_the_suite_rolls_a_large_source_up_once(spark, as_if_large, odd_root):
+    results = dq_suite(spark, odd_root)
+    assert "payment_value" not in executed_plan(results)
+    assert_rows(results, stated(odd_root, "dq_suite"))
 
 
 def test_the_freshness_command_fails_on_stale_sources(spark, shop_root):
