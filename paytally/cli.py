@@ -12,11 +12,11 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from paytally.plans import build, extracts, landing, refresh, reporting
-from paytally.quality.audits import source_freshness
+from paytally.plans import build, extracts, landing, mart_audit, model_sql, refresh, reporting
+from paytally.quality.audits import DATED_BY, source_freshness
 from paytally.quality.rules import Rule, declare
 from paytally.quality.suite import RULES, dq_suite, validated
 from paytally.queries import QUERIES
@@ -49,6 +49,10 @@ def _rules_in(path: str) -> list[Rule]:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(**{facet: getattr(args, facet) for facet in FACETS})
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land the CSV files of a raw folder as typed Parquet tables, and profile them."""
     return _show(landing.land_sources(spark, args.raw, args.landing))
@@ -65,8 +69,9 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check that every dated source and feed has recent rows."""
-    return _judge(source_freshness(spark, args.landing, args.at, timedelta(hours=args.hours)), "NOT is_fresh")
+    """Check that every dated source and feed is there and has recent rows."""
+    ages = source_freshness(spark, args.landing, args.at, timedelta(hours=args.hours), args.tables)
+    return _judge(ages, "NOT is_fresh")
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -93,8 +98,29 @@ def _check_sample(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the dashboard's panels from a stored mart."""
-    selection = Selection(**{facet: getattr(args, facet) for facet in FACETS})
-    return _show(reporting.publish_dashboard(spark, args.mart, args.out, selection)["headline"])
+    return _show(reporting.publish_dashboard(spark, args.mart, args.out, _selection(args))["headline"])
+
+
+def _reports(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish named reports from a stored mart as it stands."""
+    for name, report in reporting.publish_reports(spark, args.mart, args.names, args.out, _selection(args)).items():
+        print(name)
+        _show(report)
+    return 0
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check a stored mart, order by order, against the sources with their change logs applied."""
+    audit = mart_audit.audit_mart(spark, args.mart, args.landing)
+    findings = Table(spark, args.out).replace(audit.findings).read() if args.out else materialize(audit.findings)
+    _show(audit.control_totals)
+    _show(findings)
+    return 0 if findings.isEmpty() else 1
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Answer a SQL query over the models of an earlier build."""
+    return _show(model_sql.answer_sql(spark, args.build, args.query, args.out))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -142,15 +168,20 @@ def _parser() -> argparse.ArgumentParser:
     freshness = command("freshness", _freshness, "landing")
     freshness.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     freshness.add_argument("--hours", type=float, default=24, help="the allowed age; default: %(default)s")
+    freshness.add_argument("--tables", nargs="+", choices=DATED_BY, default=list(DATED_BY), help="default: all")
     command("run", _run, "raw", "out")
     command("backfill", _backfill, "landing", "mart", "first_month", "last_month")
     command("compact", _compact, "table")
     for sampler in (command("sample", _sample, "source", "out"), command("check-sample", _check_sample, "raw", "out")):
         sampler.add_argument("--orders", type=int, default=extracts.SAMPLE_ORDERS)
         sampler.add_argument("--seed", type=int, default=extracts.SEED)
-    dashboard = command("dashboard", _dashboard, "mart", "out")
-    for facet in FACETS:
-        dashboard.add_argument(f"--{facet.replace('_', '-')}", nargs="*", help="default: every non-null value")
+    reports = command("reports", _reports, "mart", "out")
+    reports.add_argument("names", nargs="+", choices=reporting.REPORTS, metavar="name", help="any of %(choices)s")
+    for reporter in (command("dashboard", _dashboard, "mart", "out"), reports):
+        for facet in FACETS:
+            reporter.add_argument(f"--{facet.replace('_', '-')}", nargs="*", help="default: every non-null value")
+    command("audit", _audit, "mart", "landing").add_argument("--out", help="where to store all findings")
+    command("sql", _sql, "build", "query").add_argument("--out", help="a new folder for the result, as plain Parquet")
     commands.add_parser("list", help="List the named queries and their purposes.")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="as the command list shows it")
@@ -169,6 +200,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(SparkSession.getActiveSession() or build_session(), args)
     except FileNotFoundError as missing:
         problem = str(missing)
+    except AnalysisException as error:
+        if args.command != "sql":
+            raise
+        problem = error.getMessage()
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise

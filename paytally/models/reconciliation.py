@@ -8,6 +8,7 @@ from paytally.models.rollups import int_order_payments, int_order_values, roll_u
 from paytally.models.staging import stage, stg_order_items, stg_order_payments, stg_orders
 from paytally.operators.joins import fan_out
 from paytally.operators.rows import stack
+from paytally.sources.tables import Table
 
 TOLERANCE = 0.01
 
@@ -109,8 +110,15 @@ def balance_orders(items: DataFrame, payments: DataFrame, *figures: Column) -> D
     return classify(totals)
 
 
-def mart_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The mart of the landed sources, computed on demand and not stored."""
+def stored_mart(spark: SparkSession, location: str) -> DataFrame:
+    """A stored mart as it stands, with every refresh and backfill."""
+    return Table(spark, location).read().select(*MART_COLUMNS)
+
+
+def mart_rows(spark: SparkSession, root: str, stored_at: str | None = None) -> DataFrame:
+    """The mart that is stored at a location, or else that of the landed sources, computed on demand."""
+    if stored_at:
+        return stored_mart(spark, stored_at)
     return reconcile(stg_orders(spark, root), int_order_values(spark, root), int_order_payments(spark, root))
 
 

@@ -10,10 +10,12 @@ from paytally.plans.landing import land_sources
 from paytally.quality.rules import RESULT_SCHEMA, Rule, check_rules
 from paytally.quality.suite import RULES, rules_of, validated
 from paytally.session import side_by_side
+from paytally.sources.files import Location
 from paytally.sources.landed import landed_sources
 from paytally.sources.schemas import SOURCES, ddl
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
+from paytally.sources.versions import Versions
 
 STATUS_SCHEMA = "model string, layer string, status string, rule_count int, failed_rules int"
 
@@ -65,6 +67,25 @@ def build_and_test(
     return statuses
 
 
+def _record_landing(spark: SparkSession, root: str, build: str) -> None:
+    versions = Versions(spark, f"{build}/sources")
+    versions.publish(versions.latest(), root=Location(spark, root).qualified())
+
+
+def landing_of(spark: SparkSession, build: str) -> str:
+    """The landing root from which the models at a location were last built."""
+    root = Versions(spark, f"{build}/sources").latest().get("root")
+    if root is None:
+        raise FileNotFoundError(f"No models are built at {build}")
+    return root
+
+
+def build_untested(spark: SparkSession, root: str, out: str) -> None:
+    """Build all models at ``out``, whatever their rules would find."""
+    Table(spark, f"{out}/{MART}").replace(Models.landed(spark, root)[MART])
+    _record_landing(spark, root, out)
+
+
 def fct_order_reconciliation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the mart at ``out`` without testing anything, and return its rows. The models it needs become views."""
     models = Models.landed(spark, root)
@@ -78,6 +99,7 @@ def gated_model_build(
     """Build and test all models, so that a failed rule stops everything downstream; return their statuses."""
     out = out or scratch_folder(spark, "build")
     build_and_test(spark, landed_sources(spark, root), out, rules)
+    _record_landing(spark, root, out)
     return Table(spark, f"{out}/model_statuses").read()
 
 
@@ -86,6 +108,7 @@ def csv_to_mart(spark: SparkSession, root: str, out: str | None = None) -> DataF
     out = out or scratch_folder(spark, "run")
     land_sources(spark, root, f"{out}/landing")
     statuses = build_and_test(spark, landed_sources(spark, f"{out}/landing"), out)
+    _record_landing(spark, f"{out}/landing", out)
     if statuses[MART] == "skipped":
         return Models.over(with_absent_as_empty(spark, {}))[MART]
     return Table(spark, f"{out}/{MART}").read()

@@ -1,14 +1,54 @@
-"""Publishing the dashboard's panels from the stored mart."""
+"""Running the dashboard's panels and the named reports on a stored mart."""
+
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paytally.models.reconciliation import mart_rows
+from paytally.models.reconciliation import mart_rows, stored_mart
+from paytally.operators.rows import stack
+from paytally.plans.refresh import refresh_orders
+from paytally.reports import breaks
 from paytally.reports.dashboard import EVERYTHING, Dashboard, Selection
 from paytally.session import side_by_side
+from paytally.sources.landed import read_source
 from paytally.sources.scratch import scratch_folder
 from paytally.sources.tables import Table
 from paytally.sources.versions import publishing
 
+# The reports that need only the mart. Those named report_... follow the selection; the others cover all of it.
+REPORTS: dict[str, Callable[[Dashboard], DataFrame]] = {
+    "status_triage": lambda dashboard: breaks.triage(dashboard.mart),
+    "daily_gap_trend": lambda dashboard: breaks.daily_trend(dashboard.mart),
+    "break_aging": lambda dashboard: breaks.age_breaks(dashboard.mart),
+    "largest_breaks_per_month": lambda dashboard: breaks.largest_breaks(dashboard.mart),
+    "approx_gap_quantiles": lambda dashboard: breaks.gap_quantiles(dashboard.mart),
+    "report_facets": Dashboard.facets,
+    "report_filtered": Dashboard.selected_orders,
+    "report_kpis": Dashboard.headline,
+    "report_status_counts": lambda dashboard: dashboard.counts_by("recon_status"),
+    "report_method_counts": lambda dashboard: dashboard.counts_by("dominant_payment_type"),
+    "report_monthly_gap": Dashboard.monthly_gap,
+    "report_underpaid_queue": Dashboard.underpaid_queue,
+    "report_facet_cube": Dashboard.cube,
+}
+
+# The label, order count and amount by which a report's rows are compared between two editions of the mart.
+_DIGESTS = {
+    "status_triage": ("recon_status", "order_count", "net_gap"),
+    "report_method_counts": ("dominant_payment_type", "order_count", "double(NULL)"),
+    "report_monthly_gap": ("order_month", "bigint(NULL)", "abs_gap"),
+    "break_aging": ("concat(recon_status, '/', age_bucket)", "order_count", "abs_gap"),
+    "report_underpaid_queue": ("order_id", "1L", "paid_minus_value"),
+}
+
+
+def _published(spark: SparkSession, results: Mapping[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    with publishing(spark, out) as folder:
+        side_by_side(spark, lambda name: results[name].write.parquet(f"{folder}/{name}"), results)
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in results.items()}
+
 
 def publish_dashboard(
     spark: SparkSession, mart_location: str, out: str, selection: Selection = EVERYTHING
@@ -17,10 +57,33 @@ def publish_dashboard(
 
     The panels replace the earlier ones together. A panel's files, in name order, hold its rows in display order.
     """
-    panels = Dashboard(Table(spark, mart_location).read(), selection).panels()
-    with publishing(spark, out) as folder:
-        side_by_side(spark, lambda name: panels[name].write.parquet(f"{folder}/{name}"), panels)
-    return {name: spark.read.schema(panel.schema).parquet(f"{folder}/{name}") for name, panel in panels.items()}
+    return _published(spark, Dashboard(stored_mart(spark, mart_location), selection).panels(), out)
+
+
+def publish_reports(
+    spark: SparkSession, mart_location: str, names: Collection[str], out: str, selection: Selection = EVERYTHING
+) -> dict[str, DataFrame]:
+    """Likewise for some of the ``REPORTS``, each whole. They read the mart as it stands, and no source."""
+    if unknown := set(names) - REPORTS.keys():
+        raise ValueError(f"There is no report {', '.join(sorted(unknown))}")
+    dashboard = Dashboard(stored_mart(spark, mart_location), selection)
+    return _published(spark, {name: REPORTS[name](dashboard) for name in names}, out)
+
+
+def stored_mart_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Five reports on the stored mart, before and after the change logs refresh it, as one figure per label."""
+    out = out or scratch_folder(spark, "mart-reports")
+    mart = Table(spark, f"{out}/mart").replace(mart_rows(spark, root))
+    editions = {"initial": publish_reports(spark, mart.location, _DIGESTS, f"{out}/initial")}
+    refresh_orders(mart, partial(read_source, spark, root))
+    editions["refreshed"] = publish_reports(spark, mart.location, _DIGESTS, f"{out}/refreshed")
+    key = ("edition", "report", "label")
+    rows = stack(
+        report.selectExpr(f"'{edition}'", f"'{name}'", *_DIGESTS[name]).toDF(*key, "order_count", "amount")
+        for edition, reports in editions.items()
+        for name, report in reports.items()
+    )
+    return rows.groupBy(*key).agg(F.expr("sum(order_count) AS order_count"), F.expr("max(amount) AS amount"))
 
 
 def dashboard_refresh(

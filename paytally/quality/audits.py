@@ -1,6 +1,6 @@
 """Checks that go beyond single columns: grain, timelines, freshness and control totals."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from paytally.functions import money, wall_clock
 from paytally.models.reconciliation import mart_rows
 from paytally.models.staging import stg_order_items, stg_order_payments
-from paytally.operators.rows import stack
+from paytally.operators.rows import report_frame, stack
 from paytally.sources.landed import find_source, read_source
-from paytally.sources.schemas import table_name
+from paytally.sources.schemas import ddl, table_name
 
 # The columns that should identify a row of each source.
 GRAINS = {
@@ -144,14 +144,17 @@ def source_freshness(
     root: str,
     checked_at: datetime = datetime(2024, 3, 1),
     allowed_age: timedelta = timedelta(hours=24),
+    names: Collection[str] = tuple(DATED_BY),
 ) -> DataFrame:
-    """How old the newest data of each dated source or feed under the root is at a given time."""
-    present = {name: rows for name in DATED_BY if (rows := find_source(spark, root, name)) is not None}
-    if not present:
-        raise FileNotFoundError(f"No dated source is landed under {root}")
-    return by_table({name: freshness(rows, DATED_BY[name], checked_at, allowed_age) for name, rows in present.items()})
+    """How old the newest data of each named source or feed is at a given time. An absent one is not fresh."""
 
+    def rows_of(name: str) -> DataFrame:
+        rows = find_source(spark, root, name)
+        return report_frame(spark, [], ddl(name)) if rows is None else rows
 
-def control_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Proof that the mart lost or doubled no row or cent of its sources, or how much it did."""
-    return tie_out(mart_rows(spark, root), stg_order_items(spark, root), stg_order_payments(spark, root))
+    return by_table({name: freshness(rows_of(name), DATED_BY[name], checked_at, allowed_age) for name in names})
+
+
+def control_totals(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    """Proof that the mart, stored at ``mart`` or else computed, lost or doubled no row or cent, or how much it did."""
+    return tie_out(mart_rows(spark, root, mart), stg_order_items(spark, root), stg_order_payments(spark, root))

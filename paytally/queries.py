@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from paytally.investigations import audit, cancellations, matching, networks, settlement, shortfalls, surpluses
 from paytally.learning import anomalies, break_risk, categories, freight, review_text, segments, themes
 from paytally.models import dimensions, facts, history, replay, rollups, staging
-from paytally.plans import build, extracts, landing, merging, quarantine, refresh, reporting
+from paytally.plans import build, extracts, landing, mart_audit, merging, model_sql, quarantine, refresh, reporting
 from paytally.quality import audits, consistency, profiles, suite
-from paytally.reports import breaks, buyers, closing, dashboard, sales
+from paytally.reports import breaks, buyers, closing, dashboard, lanes, sales
 from paytally.sources import csv_schema
 from paytally.streaming import balances, intake, monitors
 
@@ -35,6 +35,9 @@ _ALL = (
     refresh.backfill_mart_months,
     refresh.mart_status_transitions,
     reporting.dashboard_refresh,
+    reporting.stored_mart_reports,
+    mart_audit.stored_mart_audit,
+    model_sql.sql_over_models,
     csv_schema.infer_csv_schema,
     csv_schema.csv_type_violations,
     dimensions.dim_customers,
@@ -98,6 +101,7 @@ _ALL = (
     sales.category_monthly_revenue,
     sales.installment_receivables,
     sales.seller_scorecard,
+    lanes.delivery_lane_performance,
     sales.review_scores_by_status,
     audit.stratified_audit_sample,
     matching.stray_payment_matching,

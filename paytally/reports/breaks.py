@@ -1,6 +1,7 @@
 """How many orders fail to reconcile, by how much, since when and where.
 
 The windows without a partition in this module run over statuses or calendar days, never over orders.
+A query that is given ``mart``, the location of a stored mart, reads that instead of the sources.
 """
 
 from collections.abc import Sequence
@@ -134,29 +135,29 @@ def breaks_by_place(balances: DataFrame, orders_with_buyers: DataFrame, people:
     return levels.selectExpr("geo_level", "* EXCEPT (geo_level)")
 
 
-def status_triage(spark: SparkSession, root: str) -> DataFrame:
+def status_triage(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     """The headline finding: how many orders fall into each reconciliation status, and the money involved."""
-    return triage(mart_rows(spark, root))
+    return triage(mart_rows(spark, root, mart))
 
 
-def daily_gap_trend(spark: SparkSession, root: str) -> DataFrame:
+def daily_gap_trend(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     """Breaks day by day, flagging the days whose break rate jumps above that of the four weeks before."""
-    return daily_trend(mart_rows(spark, root))
+    return daily_trend(mart_rows(spark, root, mart))
 
 
-def break_aging(spark: SparkSession, root: str) -> DataFrame:
+def break_aging(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     """The open breaks by status and by how long they have stood."""
-    return age_breaks(mart_rows(spark, root))
+    return age_breaks(mart_rows(spark, root, mart))
 
 
-def largest_breaks_per_month(spark: SparkSession, root: str) -> DataFrame:
+def largest_breaks_per_month(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     """The month-end worklist: the ten largest breaks of each kind in each month."""
-    return largest_breaks(mart_rows(spark, root))
+    return largest_breaks(mart_rows(spark, root, mart))
 
 
-def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_gap_quantiles(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     """How large gaps typically and exceptionally are, to set tolerances and write-off limits."""
-    return gap_quantiles(mart_rows(spark, root))
+    return gap_quantiles(mart_rows(spark, root, mart))
 
 
 def location_reconciliation(spark: SparkSession, root: str) -> DataFrame:

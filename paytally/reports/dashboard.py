@@ -1,4 +1,7 @@
-"""The reconciliation dashboard: facet filters, headline figures, breakdowns and the investigation queue."""
+"""The reconciliation dashboard: facet filters, headline figures, breakdowns and the investigation queue.
+
+A query that is given ``mart``, the location of a stored mart, reads that instead of the sources.
+"""
 
 from collections.abc import Collection
 from dataclasses import dataclass, fields
@@ -72,6 +75,10 @@ class Dashboard:
         position = "row_number() OVER (PARTITION BY facet ORDER BY facet_value) AS sort_position"
         return offered.distinct().selectExpr("*", position)
 
+    def selected_orders(self) -> DataFrame:
+        """The mart's rows under the selection, each with its absolute gap."""
+        return self.selection.apply(self.mart).selectExpr("*", "abs(paid_minus_value) AS abs_gap")
+
     def headline(self) -> DataFrame:
         """One row: the selected orders, how many are reconciled or underpaid, and the gap on all flagged ones."""
         return self.selection.apply(self.cells).agg(*_figures()).selectExpr(
@@ -116,42 +123,54 @@ class Dashboard:
         }
 
 
-def report_facets(spark: SparkSession, root: str) -> DataFrame:
+def report_facets(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     """The values that the dashboard's three filters offer."""
-    return Dashboard(mart_rows(spark, root)).facets()
+    return Dashboard(mart_rows(spark, root, mart)).facets()
 
 
-def report_filtered(spark: SparkSession, root: str, selection: Selection = CARD_AND_BOLETO_BREAKS) -> DataFrame:
+def report_filtered(
+    spark: SparkSession, root: str, selection: Selection = CARD_AND_BOLETO_BREAKS, mart: str | None = None
+) -> DataFrame:
     """The mart's rows under a selection, each with its absolute gap."""
-    return selection.apply(mart_rows(spark, root)).selectExpr("*", "abs(paid_minus_value) AS abs_gap")
+    return Dashboard(mart_rows(spark, root, mart), selection).selected_orders()
 
 
-def report_kpis(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
+def report_kpis(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING, mart: str | None = None
+) -> DataFrame:
     """The dashboard's headline figures."""
-    return Dashboard(mart_rows(spark, root), selection).headline()
+    return Dashboard(mart_rows(spark, root, mart), selection).headline()
 
 
-def report_status_counts(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
+def report_status_counts(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING, mart: str | None = None
+) -> DataFrame:
     """The selected orders per reconciliation status."""
-    return Dashboard(mart_rows(spark, root), selection).counts_by("recon_status")
+    return Dashboard(mart_rows(spark, root, mart), selection).counts_by("recon_status")
 
 
-def report_method_counts(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
+def report_method_counts(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING, mart: str | None = None
+) -> DataFrame:
     """The selected orders per dominant payment method."""
-    return Dashboard(mart_rows(spark, root), selection).counts_by("dominant_payment_type")
+    return Dashboard(mart_rows(spark, root, mart), selection).counts_by("dominant_payment_type")
 
 
-def report_monthly_gap(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
+def report_monthly_gap(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING, mart: str | None = None
+) -> DataFrame:
     """The absolute gap of flagged orders, month by month."""
-    return Dashboard(mart_rows(spark, root), selection).monthly_gap()
+    return Dashboard(mart_rows(spark, root, mart), selection).monthly_gap()
 
 
-def report_underpaid_queue(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
+def report_underpaid_queue(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING, mart: str | None = None
+) -> DataFrame:
     """The investigation queue: every underpaid order, worst shortfall first."""
-    return Dashboard(mart_rows(spark, root), selection).underpaid_queue()
+    return Dashboard(mart_rows(spark, root, mart), selection).underpaid_queue()
 
 
-def report_facet_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def report_facet_cube(spark: SparkSession, root: str, out: str | None = None, mart: str | None = None) -> DataFrame:
     """Store the dashboard's figures for every combination of facets, so that filtering needn't scan the mart."""
-    cube = Dashboard(mart_rows(spark, root)).cube()
+    cube = Dashboard(mart_rows(spark, root, mart)).cube()
     return Table(spark, out or scratch_folder(spark, "facet-cube")).replace(cube).read()
