@@ -1,40 +1,53 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
-import json
 from collections.abc import Iterator
-from pathlib import Path
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from paytally.llm.batches import binaries, offsets_of, places_within, text_slices, whole_text
-from paytally.llm.vocabularies import WordwiseEncoder
+from paytally.llm.vocabularies import SPLIT_PATTERN
 
 _SLICE_BYTES = 2**21
+# tiktoken runs out of stack on a very long pre-token of white space, so those are found here instead.
+_LONG_BLANK_CHARS = 50_000
+_LONG_BLANK = rf"(?<!\s)(\s{{{_LONG_BLANK_CHARS},}})(?!\S)"
 
 
-def _read_tokenizer(path: str) -> str:
-    definition = Path(path).read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    splitter = {"use_regex": True} | (parts.get("pre_tokenizer") or {})
-    expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    has_added_words = any(not token["special"] for token in parts.get("added_tokens", []))
-    if parts.get("normalizer") or has_added_words or not expected.items() <= splitter.items():
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return definition
+class _Encoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+        self._texts = self._encoding(SPLIT_PATTERN)
 
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 
-def _encoder(definition: str) -> WordwiseEncoder:
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordwiseEncoder(lambda words: (tokenizer.encode(word, add_special_tokens=False).ids for word in words))
+    @cached_property
+    def _blanks(self) -> tiktoken.Encoding:
+        return self._encoding(r"\s+")
 
+    def encode(self, text: str, end_id: int) -> np.ndarray:
+        parts = regex.split(_LONG_BLANK, text) if len(text) >= _LONG_BLANK_CHARS else [text]
+        encodings = (self._blanks if place % 2 else self._texts for place in range(len(parts)))
+        ids = [encoding.encode_to_numpy(part, disallowed_special=()) for encoding, part in zip(encodings, parts)]
+        return np.concatenate([*ids, np.uint32([end_id])], dtype="<u4")
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+
+def _pieces_of(doc_ids: pa.Array, encoded: list[np.ndarray], capacity: int) -> pa.RecordBatch:
+    totals = np.fromiter(map(len, encoded), np.int64)
+    counts = -(-totals // capacity)
+    owners, numbers = np.repeat(np.arange(len(totals)), counts), places_within(counts)
+    ends = totals[owners] - (counts[owners] - 1 - numbers) * capacity
+    lengths = np.minimum(ends, capacity)
+    places = {"doc_id": doc_ids.take(owners), "piece": numbers.astype(np.int32), "start": ends - lengths}
+    return pa.record_batch(places | {"length": lengths, "ids": binaries(np.concatenate(encoded), offsets_of(lengths))})
+
+
+def cut_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id: int) -> DataFrame:
     """Encode each text, append ``end_id``, and cut only what exceeds ``capacity``; the first piece is the short one.
 
     Returns only ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, which
@@ -43,24 +56,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    definition = _read_tokenizer(tokenizer_file)
-
-    def pieces_of(doc_ids: pa.Array, encoded: pa.ListArray) -> pa.RecordBatch:
-        totals = encoded.value_lengths().to_numpy().astype(np.int64) + 1
-        counts = -(-totals // capacity)
-        owners, numbers = np.repeat(np.arange(len(totals)), counts), places_within(counts)
-        ends = totals[owners] - (counts[owners] - 1 - numbers) * capacity
-        lengths = np.minimum(ends, capacity)
-        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
-        places = {"doc_id": doc_ids.take(owners), "piece": numbers.astype(np.int32), "start": ends - lengths}
-        return pa.record_batch(places | {"length": lengths, "ids": binaries(ids, offsets_of(lengths))})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
-        for batch in batches:
+        encoder = _Encoder(ranks)
+        for batch in filter(len, batches):
             first = 0
             for texts in text_slices(batch["text"], _SLICE_BYTES):
-                yield pieces_of(batch["doc_id"].slice(first), encoder.encode(texts))
+                encoded = [encoder.encode(text, end_id) for text in texts.to_pylist()]
+                yield _pieces_of(batch["doc_id"].slice(first), encoded, capacity)
                 first += len(texts)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -18,7 +18,7 @@ from paytally.llm.toxicity import fit_severity_model, grade_toxicity
 from paytally.llm.vocabularies import read_ranks, vocabulary_file
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-TRAINING_TOKENIZER = "byte_bpe_50k.json"
+TRAINING_RANK_FILE = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 GOOD_SCORE = 0.7
@@ -37,7 +37,7 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    return cut_pieces(docs, vocabulary_file(TRAINING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return cut_pieces(docs, read_ranks(vocabulary_file(TRAINING_RANK_FILE)), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,6 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from paytally.llm.queries import TRAINING_TOKENIZER
 from paytally.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import documents, labelled, prose
 
@@ -47,7 +46,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert [row[2:] for row in final] == [("k", "t", "r", "p")] * 52
     pieces = results[-1].where("doc_id = 104").orderBy("piece").collect()
     tokens = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
-    packed_text = Tokenizer.from_file(vocabulary_file(TRAINING_TOKENIZER)).decode(tokens[:-1].tolist())
+    packed_text = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json")).decode(tokens[:-1].tolist())
     assert packed_text[:-16] == CASES[104][:-16] and packed_text[-16:].isdigit() and CARD not in packed_text
 
 

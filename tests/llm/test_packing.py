@@ -10,16 +10,16 @@ from tokenizers import Tokenizer
 
 from paytally.llm.packing import assemble_sequences, pack_best_fit
 from paytally.llm.pieces import cut_pieces
-from paytally.llm.queries import TRAINING_TOKENIZER, packed_pieces
-from paytally.llm.vocabularies import vocabulary_file
+from paytally.llm.queries import TRAINING_RANK_FILE, packed_pieces
+from paytally.llm.vocabularies import read_ranks, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, stored_texts
 from tests.support.tables import assert_rows, settings
 
-TOKENIZER_FILE = vocabulary_file(TRAINING_TOKENIZER)
+RANKS = read_ranks(vocabulary_file(TRAINING_RANK_FILE))
 
 
 def expected_pieces(texts, capacity):
-    tokenizer = Tokenizer.from_file(TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -90,12 +90,12 @@ def test_a_piece_longer_than_a_sequence_is_refused(spark):
 
 
 def test_an_empty_table(spark):
-    assert pack_best_fit(cut_pieces(documents(spark, []), TOKENIZER_FILE, 8, 2), 8).collect() == []
+    assert pack_best_fit(cut_pieces(documents(spark, []), RANKS, 8, 2), 8).collect() == []
 
 
 def test_odd_texts_are_cut_packed_and_assembled_without_losing_a_token(spark):
     texts = [*ODD_TEXTS, " a" * 255, " a" * 256]
-    packed = pack_best_fit(cut_pieces(documents(spark, texts, length="clash"), TOKENIZER_FILE, 256, 2), 256)
+    packed = pack_best_fit(cut_pieces(documents(spark, texts, length="clash"), RANKS, 256, 2), 256)
     assert_rows(packed.drop("sequence_id", "offset"), expected_pieces(texts, 256))
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     rows = packed.collect()
@@ -103,9 +103,9 @@ def test_odd_texts_are_cut_packed_and_assembled_without_losing_a_token(spark):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
 
 
-def test_only_byte_level_tokenizers_are_accepted(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        cut_pieces(documents(spark, []), vocabulary_file("word_bpe_49k.json"), 8, 2)
+def test_very_long_runs_of_white_space(spark):
+    texts = ["a" + "\n" * 1_100_001 + " b" + "\n" * 60_001]
+    assert_rows(cut_pieces(documents(spark, texts), RANKS, 1024, 2), expected_pieces(texts, 1024))
 
 
 def test_the_query_on_stored_documents(spark, shop_root):
