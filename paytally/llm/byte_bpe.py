@@ -113,7 +113,11 @@ class Codec:
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """Add ``token_ids``, without a shuffle. No string is a special token; a null or empty text has no ids."""
+    """Add ``token_ids``, without a shuffle.
+
+    No string is a special token. A null or empty text has no ids, and texts of any length are encoded whole.
+    Repeated rows get equal results, an empty table gives no rows, and a result replaces a column of its name.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -67,7 +67,10 @@ def from_fingerprint(fingerprint: Column) -> Column:
 
 
 def sketch_documents(docs: DataFrame, fraction: float = FRACTION, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Add ``sketch``, without a shuffle. Equal texts get equal sketches."""
+    """Add the ``sketch`` of each whole text, without a shuffle; it is empty for a null or empty text.
+
+    Repeated rows get equal results, an empty table gives no rows, and a result replaces a column of its name.
+    """
     return docs.withColumn("sketch", scaled_sketch(whole_text(), fraction, width))
 
 

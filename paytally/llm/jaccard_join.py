@@ -139,7 +139,8 @@ def jaccard_classes(
 
     Words are parted by ASCII white space, with A to Z lower-cased. A text of fewer than ``width`` words is
     one shingle. A null or wordless text has none and is linked to nothing. Repeated rows, and rows whose
-    id is repeated or null, each count as a document.
+    id is repeated or null, each count as a document. A similarity exactly at the threshold links, texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     members, texts = _classify(docs, width, threshold, block_bytes, band_rows)
     component = F.when(F.col("n_shingles") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id"))

@@ -116,9 +116,10 @@ def _superstep(state: DataFrame, runs: list[_Run], capacity: int) -> DataFrame:
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id``, numbered from 0, and ``offset``, gapless from 0, to rows with a ``length``.
 
-    The supersteps move only ids and lengths. Their number grows with the logarithm of the input at most.
+    The supersteps move only ids and lengths. Their number follows the spread of the lengths; ten is a lot.
     Pieces of equal length, repeated rows among them, are placed in input order. A row whose length is null
     or not positive is in no sequence and gets nulls. A length above ``capacity`` raises ``ValueError``.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     spark = pieces.sparkSession
     items = pieces.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS item", "bigint(length) AS size")

@@ -173,6 +173,7 @@ def score_passages(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """Add ``score``, the chance that the label is 1, and ``attention``, the weight of each passage in order.
 
     Every passage is read, and nothing is shuffled. A null or empty text is scored as one empty passage.
+    Repeated rows get equal results, an empty table gives no rows, and a result replaces a column of its name.
     """
 
     def score(texts: pa.Array) -> pa.StructArray:

@@ -52,7 +52,8 @@ def cut_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id:
 
     Returns only ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, which
     are little-endian 32-bit numbers. A null or empty text is one piece that holds ``end_id``. Strings of
-    special tokens are ordinary text, so no document can forge a boundary. Nothing is shuffled.
+    special tokens are ordinary text, so no document can forge a boundary. Repeated rows each get their pieces.
+    Nothing is shuffled.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

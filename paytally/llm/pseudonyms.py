@@ -238,6 +238,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     The kinds are those of ``KINDS``. A look-alike that fails validation, such as a wrong check digit or the
     30th of February, stays as it is. Every text keeps its length. A null text stays null, with no kinds.
+    Repeated rows get equal results, an empty table gives no rows, and a result replaces a column of its name.
 
     Whoever has ``key`` can reverse the pseudonyms. It is a literal of the query plan, so guard the event
     logs as you guard the key.

@@ -139,7 +139,8 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel, thresholds: Threshol
     ``n_dup_lines``, the lines with a word that equal an earlier line; ``n_repeat_words``, the words in
     three-word runs that occur more than once; ``base_failed``, for too few words or too many repeated
     ones; ``kept``; and the model's ``probability`` that the text is good. A null or empty text has
-    counts of 0 and is not kept. A value exactly at a threshold passes.
+    counts of 0 and is not kept. A value exactly at a threshold passes. Texts of any length are read whole.
+    Repeated rows get equal results, an empty table gives no rows, and a result replaces a column of its name.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     fields = ", ".join(f"{name}: bigint" for name in counts)

@@ -97,7 +97,8 @@ def find_secrets(docs: DataFrame, ranks: dict[bytes, int], randomness: Randomnes
     - ``hex``: 24 or more lower-case hexadecimal digits;
     - ``random``: any other string that tokenises badly under ``ranks`` and is no known digest or identifier.
 
-    A null or empty text has an empty list.
+    A null or empty text has an empty list, and texts of any length are scanned whole.
+    Repeated rows get equal results, an empty table gives no rows, and a result replaces a column of its name.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")

@@ -149,7 +149,8 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, max_severity: float =
 
     Adds ``severity``, the expected grade; ``grade``, the median grade; ``toxic_probability``, the chance of
     a grade above 0; and ``toxic``, whether ``severity`` exceeds ``max_severity``. A null or empty text gets
-    the values of a text with no telling term.
+    the values of a text with no telling term, and texts of any length are read whole.
+    Repeated rows get equal results, an empty table gives no rows, and a result replaces a column of its name.
     """
 
     def grade(texts: pa.Array) -> pa.StructArray:

@@ -1,11 +1,13 @@
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paytally.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import documents, labelled, prose
+from tests.support.tables import assert_rows
 
 # The junk, the insult and the card number are made up for the test.
 CARD = "4111111111111111"
@@ -50,6 +52,27 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert packed_text[:-16] == CASES[104][:-16] and packed_text[-16:].isdigit() and CARD not in packed_text
 
 
+@pytest.mark.parametrize(
+    "name, staying",
+    [
+        ("quality_rules", [3, 3, None]),
+        ("toxicity", [1, 2, 3, 3, None]),
+        ("near_duplicates", [1, 2, 3, None]),
+        ("pii", [1, 2, 3, 3, None]),
+        ("packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_a_stage_on_nulls_repeats_a_long_text_and_clashing_columns(spark, tmp_path, name, staying):
+    texts = {1: None, 2: "", 3: CASES[100], None: prose(60_000, "long")}
+    ids = [1, 2, 3, 3, None]
+    root = write_corpus(spark, tmp_path, [texts[doc_id] for doc_id in ids], ids, quality=[None], toxic=[None])
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    if name == "packing":
+        assert_rows(result.where("piece = 0").select("doc_id"), zip(staying))
+    else:
+        assert_rows(result, [(doc_id, texts[doc_id], "k", "t", "r", "p") for doc_id in staying])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     root = write_corpus(spark, tmp_path, [], [], quality=[], toxic=[])
     assert corpus_pipeline.run(spark, root).collect() == []
