@@ -1,7 +1,9 @@
 """From raw documents to packed training tokens.
 
 A stage takes a session, the documents that the stage before it kept, and the root folder of the corpus.
-The two filters learn from the root's labelled documents. All stages but the last return documents.
+The two filters learn from the root's labelled documents. All stages but the last return documents, with
+every column as it came, whatever its name. Texts are read whole, repeated rows are judged alike until the
+near-duplicate stage keeps one, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
