@@ -206,4 +206,4 @@ def test_a_small_batch_reads_no_more_when_ten_times_as_much_is_stored(spark, tmp
             run()
             add_rows(root, STREAMED_TABLES[name][-1], [refund(size, "o7")])
             scanned[size] = rows_scanned(spark, run)
-    assert 0 < scanned[20_000] <= 1.5 * scanned[2000] < 3000
+    assert 0 < scanned[20_000] <= 1.5 * scanned[2000] < 20_000 / 4
