@@ -15,6 +15,9 @@ from paytally.sources.scratch import materialize
 
 LANGUAGE = "portuguese"
 NO_THEME = "(other)"
+DISCONTENT = "(general discontent)"
+# Below this odds ratio a word is one that any unhappy customer uses, whatever was paid.
+_SPECIFIC = 4
 # The log-likelihood ratio that chance gives to one word in a thousand.
 _SIGNIFICANT = 10.83
 # Two words belong to one theme if the cosine between the sets of orders that use them is at least this.
@@ -82,8 +85,8 @@ def complaint_themes(balances: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Most of any review is about the product, so a plain topic model would find product topics. Here reviews
     of reconciled orders serve as the background. Telling words that occur together form a theme, which is
-    named by its commonest sentence. Each flagged order goes to the theme of its most telling word; orders
-    without any form the theme ``(other)``.
+    named by its commonest sentence. Words that tell only a little form the one theme ``(general discontent)``.
+    Each flagged order goes to the theme of its most telling word; orders without any form the theme ``(other)``.
     """
     sentences = _sentences(balances, reviews)
     mentions = sentences.selectExpr("*", "explode(array_distinct(split(sentence, ' '))) AS word")
@@ -93,7 +96,9 @@ def complaint_themes(balances: DataFrame, reviews: DataFrame) -> DataFrame:
     flagged_orders, other_orders = orders.selectExpr("count_if(is_flagged)", "count_if(NOT is_flagged)").first()
     telling = _telling_words(usage, flagged_orders, other_orders)
     used = materialize(lookup(usage.where("is_flagged"), telling, "word", "inner"))
-    used = materialize(lookup(used, _word_families(used), "word").withColumn("theme", F.coalesce("family", "word")))
+    is_specific = F.col("odds_ratio") >= _SPECIFIC
+    theme = F.when(is_specific, F.coalesce("family", "word")).otherwise(DISCONTENT)
+    used = materialize(lookup(used, _word_families(used.where(is_specific)), "word").withColumn("theme", theme))
 
     anchors = used.groupBy("order_id").agg(F.expr("max(struct(strength, word, theme, odds_ratio)) AS anchor"))
     themed = materialize(
@@ -102,7 +107,8 @@ def complaint_themes(balances: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     own_words = used.join(themed, ["order_id", "theme"], "semi").select("order_id", "word", "theme")
-    quotes = lookup(mentions.where("is_flagged"), own_words, ["order_id", "word"], "inner")
+    naming_words = own_words.where(F.col("theme") != DISCONTENT)
+    quotes = lookup(mentions.where("is_flagged"), naming_words, ["order_id", "word"], "inner")
     summary = themed.groupBy("theme").agg(
         F.expr("count(*) AS order_count"),
         money.total("abs(paid_minus_value)").alias("abs_gap"),

@@ -275,6 +275,10 @@ def test_planted_complaints_become_themes(spark, tmp_path):
         (9, 200, None, "Debitaram duas vezes"),
         (8, 200, None, "Fui cobrado em dobro"),
         (5, 90, None, "O produto é bom."),
+        (30, 90, None, "Frouxo"),
+        (40, 90, None, "Rachado"),
+        (35, 100, None, "Frouxo"),
+        (45, 100, None, "Rachado"),
         (400, 100, "Bom", "O produto é bom."),
     ]
     orders = {f"{kind} {number}": rest for kind, (count, *rest) in enumerate(kinds) for number in range(count)}
@@ -295,6 +299,7 @@ def test_planted_complaints_become_themes(spark, tmp_path):
             ("cupom recusado", 20, 200.0, "underpaid", "cupom, recusado"),
             ("boleto vencido", 12, 240.0, "underpaid", "boleto, vencido"),
             ("cobrado duas vezes", 27, 2700.0, "overpaid_or_interest", "duas, vezes, cobrado, debitaram, dobro"),
+            ("(general discontent)", 70, 700.0, "underpaid", "rachado, frouxo"),
             ("(other)", 5, 50.0, "underpaid", None),
         ],
     )
