@@ -92,6 +92,23 @@ def _card(value: Column, key: Column) -> Column:
     return let(_digits(value), pseudonym)
 
 
+def _iban_remainder(iban: Column) -> Column:
+    """The remainder by 97 of the number that an IBAN spells with its first four characters moved to the end."""
+    plain = F.replace(iban, F.lit(" "))
+    characters = F.split(F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 4)), "")
+    numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda so_far, x: (so_far * F.when(x > 9, 100).otherwise(10) + x) % 97)
+
+
+def _iban(value: Column, key: Column) -> Column:
+    """The last 18 digits of the account are permuted, and the check digits are worked out anew."""
+    digits = F.substr(_digits(value), F.lit(3))
+    account = F.concat(F.left(digits, F.length(digits) - 18), _permute_digits(F.right(digits, F.lit(18)), key))
+    unchecked = _in_layout(value, F.concat(F.lit("00"), account))
+    checked = let(unchecked, lambda own: F.overlay(own, F.format_string("%02d", 98 - _iban_remainder(own)), 3))
+    return F.when((_iban_remainder(value) == 1) & (F.length(digits) >= 8), checked)
+
+
 def _phone(value: Column, key: Column) -> Column:
     """The last ten digits are permuted, so a number is linked with and without its country code."""
 
@@ -205,6 +222,7 @@ _YEAR = r"(?:19|20)\d\d"
 
 KINDS = {
     "email": Kind(rf"{_NAME}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}-]*+){{1,126}}+", _email),
+    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){1,6} \d{4}(?: \d{1,3})?)", _iban),
     "card": Kind(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _social_security),
     "ip": Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
@@ -219,7 +237,7 @@ KINDS = {
 _NUMBERS = "|".join(kind.pattern for name, kind in KINDS.items() if name != "email")
 _ANY_VALUE = (
     rf"(?<!{_NAME}){KINDS['email'].pattern}"
-    rf"|(?=[\d(+])(?<![A-Za-z\d])(?<!\d\.)(?:{_NUMBERS})(?=T\d|(?![A-Za-z\d]|\.\d))"
+    rf"|(?=[\d(+A-Z])(?<![A-Za-z\d])(?<!\d\.)(?:{_NUMBERS})(?=T\d|(?![A-Za-z\d]|\.\d))"
 )
 
 

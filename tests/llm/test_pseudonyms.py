@@ -15,6 +15,7 @@ from tests.support.tables import executed_plan
 VALUES = {
     "email": ["Jo.Doe+7@example.com", "jo.doe+7@example.com", "a_b@mail.example.org"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "6011000000000000001"],
+    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606"],
     "ssn": ["123-45-6789", "899-99-9999", "001-01-0001", "667-01-0001"],
     "ip": ["192.0.2.17", "255.255.255.255", "10.20.30.40"],
     "date": ["2020-02-29", "29.02.2020", "02/29/2020", "29/02/2020", "2020/02/29", "1900-01-01", "2099-12-31"],
@@ -22,7 +23,7 @@ VALUES = {
 }
 LOOK_ALIKES = [
     "4111111111111112 9111111111111110 41111111111111110000 a4111111111111111",
-    "000-12-3456 666-12-3456 123-00-4567",
+    "000-12-3456 666-12-3456 123-00-4567 DE88370400440532013000",
     "256.1.1.1 1.2.3 1.2.3.4.5 01.2.3.4 version 2.0.",
     "2023-02-30 31.04.2020 13/13/2020 1899-12-31",
     "3.4111111111111111 12345 +5 @handle user@localhost",
@@ -56,6 +57,8 @@ def pseudonyms(spark):
 def test_pseudonyms_are_valid_values(pseudonyms):
     assert all(passes_luhn(new) and new[0] == old[0] for new, old in zip(pseudonyms["card"], VALUES["card"]))
     assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", new) for new in pseudonyms["ssn"])
+    for iban in (new.replace(" ", "") for new in pseudonyms["iban"]):
+        assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert all(map(ipaddress.IPv4Address, pseudonyms["ip"]))
     assert all(1900 <= date.fromisoformat(new).year <= 2099 for new in pseudonyms["date"][-2:])
     assert re.fullmatch(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}", pseudonyms["phone"][0])
