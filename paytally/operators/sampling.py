@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.operators.joins import lookup
-from paytally.operators.rows import top_rows
+from paytally.operators.rows import stack, top_rows
 
 
 def _earliest_arrivals(hashed: DataFrame, size: int) -> DataFrame:
@@ -15,9 +15,11 @@ def _earliest_arrivals(hashed: DataFrame, size: int) -> DataFrame:
     """
     counted = hashed.groupBy("_hash").agg(F.expr("count(*) AS copies"))
     copies = counted.selectExpr("*", f"explode(sequence(1L, least(copies, {size}L))) AS _copy")
-    uniform = f"(shiftrightunsigned(xxhash64(_hash, _copy), 12) + 0.5D) / {2**52}D"
-    arrival = f"sum(-ln({uniform}) / (copies - _copy + 1)) OVER (PARTITION BY _hash ORDER BY _copy)"
-    return copies.selectExpr("_hash", "_copy", f"{arrival} AS arrival").orderBy("arrival", "_hash", "_copy").limit(size)
+    gap = f"-ln((shiftrightunsigned(xxhash64(_hash, _copy), 12) + 0.5D) / {2**52}D) / (copies - _copy + 1)"
+    # Only repeated rows are sorted; each task just keeps the earliest of the others.
+    arrivals = {"copies = 1": gap, "copies > 1": f"sum({gap}) OVER (PARTITION BY _hash ORDER BY _copy)"}
+    timed = stack(copies.where(rows).withColumn("arrival", F.expr(arrival)) for rows, arrival in arrivals.items())
+    return timed.orderBy("arrival", "_hash", "_copy").limit(size)
 
 
 def draw_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
