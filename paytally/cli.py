@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from paytally.plans import build, extracts, landing, mart_audit, model_sql, refresh, reporting
+from paytally.plans import build, extracts, handover, landing, mart_audit, model_sql, refresh, reporting, retention
 from paytally.quality.audits import DATED_BY, source_freshness
 from paytally.quality.rules import Rule, declare
 from paytally.quality.suite import RULES, dq_suite, validated
@@ -123,6 +123,20 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(model_sql.answer_sql(spark, args.build, args.query, args.out))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish landed or sampled sources and a stored mart at plain, fixed paths."""
+    tables = handover.tables_at(spark, args.sources, args.mart)
+    if not tables:
+        raise FileNotFoundError("Name the tables to publish with --sources or --mart")
+    handover.publish_tables(tables, args.out, args.formats)
+    return _show(handover.published_figures(spark, args.out, tables, args.formats))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the customers and reviews to a new folder, without the data of long-inactive buyers."""
+    return _show(retention.buyer_data_retention(spark, args.landing, args.out, args.cutoff))
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Restate some months (yyyy-MM) of a mart that is stored by month, from corrected payments."""
     return _show(refresh.backfill_mart_months(spark, args.landing, args.mart, args.first_month, args.last_month))
@@ -182,6 +196,11 @@ def _parser() -> argparse.ArgumentParser:
             reporter.add_argument(f"--{facet.replace('_', '-')}", nargs="*", help="default: every non-null value")
     command("audit", _audit, "mart", "landing").add_argument("--out", help="where to store all findings")
     command("sql", _sql, "build", "query").add_argument("--out", help="a new folder for the result, as plain Parquet")
+    publish = command("publish", _publish, "out")
+    publish.add_argument("--sources", help="a landing root or an exported sample")
+    publish.add_argument("--mart", help="the location of a stored mart")
+    publish.add_argument("--formats", nargs="+", choices=handover.FORMATS, default=handover.FORMATS)
+    command("erase", _erase, "landing", "out").add_argument("cutoff", type=datetime.fromisoformat)
     commands.add_parser("list", help="List the named queries and their purposes.")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="as the command list shows it")
@@ -198,8 +217,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     os.environ.setdefault("SPARK_DRIVER_MEMORY", LOCAL_MEMORY)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args)
-    except FileNotFoundError as missing:
-        problem = str(missing)
+    except (FileNotFoundError, FileExistsError) as error:
+        problem = str(error)
     except AnalysisException as error:
         if args.command != "sql":
             raise

@@ -19,7 +19,7 @@ from paytally.session import side_by_side
 from paytally.sources.csv_folder import Deliveries, read_csv_folder, read_deliveries, write_csv
 from paytally.sources.csv_schema import header_columns
 from paytally.sources.csv_text import read_typed, storable_names, text_fields
-from paytally.sources.landed import find_source, landed_sources, read_source, write_sources
+from paytally.sources.landed import is_landing_root, landed_sources, read_source, write_sources
 from paytally.sources.schemas import SOURCES
 from paytally.sources.scratch import materialize, scratch_folder
 from paytally.sources.versions import publishing
@@ -106,7 +106,7 @@ def sample_manifest(
 
     A root with any landed source is a landing root, and fails if its orders are missing.
     """
-    if any(find_source(spark, root, name) is not None for name in SOURCES):
+    if is_landing_root(spark, root):
         landed = landed_sources(spark, root, extra_columns=True)
         sources = {name: _with_keys_as_in_csv(rows) for name, rows in landed.items()}
     else:

@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame
 from paytally.investigations import audit, cancellations, matching, networks, settlement, shortfalls, surpluses
 from paytally.learning import anomalies, break_risk, categories, freight, review_text, segments, themes
 from paytally.models import dimensions, facts, history, replay, rollups, staging
-from paytally.plans import build, extracts, landing, mart_audit, merging, model_sql, quarantine, refresh, reporting
+from paytally.plans import (
+    build,
+    extracts,
+    handover,
+    landing,
+    mart_audit,
+    merging,
+    model_sql,
+    quarantine,
+    refresh,
+    reporting,
+    retention,
+)
 from paytally.quality import audits, consistency, profiles, suite
 from paytally.reports import breaks, buyers, closing, dashboard, lanes, sales
 from paytally.sources import csv_schema
@@ -38,6 +50,8 @@ _ALL = (
     reporting.stored_mart_reports,
     mart_audit.stored_mart_audit,
     model_sql.sql_over_models,
+    handover.publish_plain_tables,
+    retention.buyer_data_retention,
     csv_schema.infer_csv_schema,
     csv_schema.csv_type_violations,
     dimensions.dim_customers,

@@ -36,14 +36,19 @@ class Location:
 
     def create(self, name: str, text: str) -> None:
         """Add a file to this folder. It appears whole or not at all, and never replaces another."""
-        draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")
-        target = self._new_path(self._path, name)
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._new_path(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give something in this folder an unused relative path."""
+        source, target = self._new_path(self._path, name), self._new_path(self._path, new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(source, target):
             raise FileExistsError(f"Another run has written {target.toString()}")
 
     def make_temporary_folder(self, prefix: str) -> str:

@@ -37,14 +37,18 @@ def find_source(spark: SparkSession, root: str, name: str, extra_columns: bool =
     return table.read() if extra_columns else table.read().select(*SOURCES[name])
 
 
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, root: str, name: str, extra_columns: bool = False) -> DataFrame:
     """A source or feed that must be there."""
-    rows = find_source(spark, root, name)
+    rows = find_source(spark, root, name, extra_columns)
     if rows is None:
         raise FileNotFoundError(f"{table_name(name)} is not landed under {root}")
     return rows
 
 
+def is_landing_root(spark: SparkSession, root: str) -> bool:
+    return any(find_source(spark, root, name) is not None for name in SOURCES)
+
+
 def landed_sources(spark: SparkSession, root: str, extra_columns: bool = False) -> dict[str, DataFrame]:
     """Those of the eight modelled sources that are present; at least one must be."""
     found = {name: find_source(spark, root, name, extra_columns) for name in SOURCES}
