@@ -61,10 +61,17 @@ def follow_links(sources: Sources, orders: DataFrame, order_ids: DataFrame) -> d
     return kept
 
 
+def _with_keys_as_in_csv(rows: DataFrame) -> DataFrame:
+    """A key that is empty or spelled like a missing value would be read back as null, so it links as null too."""
+    keys = [column for column in rows.columns if column in LINK_COLUMNS.values()]
+    return rows.withColumns({key: F.expr(unless_null_spelling(key)) for key in keys})
+
+
 def coherent_sample(sources: Sources, order_count: int = SAMPLE_ORDERS, seed: int = SEED) -> dict[str, DataFrame]:
     """A repeatable sample of order rows, with the rows of the other sources that belong to them."""
     if "orders" not in sources:
         raise FileNotFoundError("There are no orders to sample")
+    sources = {name: _with_keys_as_in_csv(rows) for name, rows in sources.items()}
     orders = materialize(draw_rows(sources["orders"], order_count, seed))
     return follow_links(sources, orders, orders)
 
@@ -78,12 +85,6 @@ def text_sources(deliveries: Deliveries) -> dict[str, DataFrame]:
     }
 
 
-def _with_keys_as_in_csv(rows: DataFrame) -> DataFrame:
-    """A key that is empty or spelled like a missing value would be read back as null, so it links as null too."""
-    keys = [column for column in rows.columns if column in LINK_COLUMNS.values()]
-    return rows.withColumns({key: F.expr(unless_null_spelling(key)) for key in keys})
-
-
 def export_csv(sources: Sources, out: str) -> DataFrame:
     """Write sources as a raw folder of CSV files that replaces the earlier one; return each one's row count."""
     spark = next(iter(sources.values())).sparkSession
@@ -107,8 +108,7 @@ def sample_manifest(
     A root with any landed source is a landing root, and fails if its orders are missing.
     """
     if is_landing_root(spark, root):
-        landed = landed_sources(spark, root, extra_columns=True)
-        sources = {name: _with_keys_as_in_csv(rows) for name, rows in landed.items()}
+        sources = landed_sources(spark, root, extra_columns=True)
     else:
         sources = text_sources(read_deliveries(spark, root))
     return export_csv(coherent_sample(sources, order_count, seed), out or scratch_folder(spark, "sample"))
@@ -137,7 +137,7 @@ def sample_build_check(
 
 def sample_orders(spark: SparkSession, root: str, order_count: int = SAMPLE_ORDERS, seed: int = SEED) -> DataFrame:
     """The order rows that a sample draws."""
-    return draw_rows(read_source(spark, root, "orders"), order_count, seed)
+    return draw_rows(_with_keys_as_in_csv(read_source(spark, root, "orders")), order_count, seed)
 
 
 def _rows_per_link(sample: Sources, names: tuple[str, ...]) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from paytally.functions.typed_text import NULL_SPELLINGS
 from paytally.investigations.audit import stratified_audit_sample
 from paytally.models.reconciliation import mart_rows
 from paytally.plans import extracts
@@ -18,9 +19,12 @@ from tests.support.tables import assert_rows, order, payment, read_rows, stated,
 def belonging_to(root, orders):
     """The rows of every source that belong to some order rows."""
 
+    def as_exported(row):
+        return row | {key: None for key in extracts.LINK_COLUMNS.values() if row.get(key) in NULL_SPELLINGS}
+
     def matching(source, rows, column):
         keys = {row[column] for row in rows}
-        return [row for row in read_rows(root, source) if row[column] in keys]
+        return [row for row in map(as_exported, read_rows(root, source)) if row[column] in keys]
 
     kept = {name: matching(name, orders, "order_id") for name in ("order_items", "order_payments", "order_reviews")}
     return kept | {
