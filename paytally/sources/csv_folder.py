@@ -10,6 +10,8 @@ A small file is read as one text, and a large one line by line by many tasks. No
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,7 @@ _READABLE = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]{,.gz
 _LISTED = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]*"}
 _READABLE_NAME = r"\.(?i:csv)(\.gz|\.bz2)?$"
 _ARCHIVE_NAME = r"(?i)\.csv\.(gz|gzip|bz2|zip|xz|zst|lz4|7z)$"
+_TRANSLATION_ALIAS = "product_category_name_translation"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # With these options Spark's CSV reader only skips each file's header, and gives the other lines whole.
@@ -62,17 +65,17 @@ class Deliveries:
         records = read_text(of_sources(self.files, source), names)
         if self.plain is None or source not in self.plain.sources:
             return records
-        headers, lines = (of_sources(rows, source) for rows in (self.plain.headers, self.plain.lines))
-        return records.union(read_text(headers, names, lines))
+        lines = self.plain.lines.where(_mentions("file_id", [source]))
+        return records.union(read_text(of_sources(self.plain.headers, source), names, lines))
 
 
 def _source_name(path: str = "_metadata.file_path") -> Column:
-    """Spark applies a filter on this to the files and then again to every line, so it avoids regular expressions."""
+    """The source that a file belongs to, or null."""
     name = f"substring_index({path}, '/', -1)"
     stem = f"if(lower(right(substring_index({name}, '.', 2), 4)) = '.csv', substring_index({name}, '.', 1), '')"
     folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
     sources = {source: source for source in KNOWN_SOURCES}
-    sources["product_category_name_translation"] = "category_translation"
+    sources[_TRANSLATION_ALIAS] = "category_translation"
 
     def named(text: str, suffix: str = "") -> str:
         pairs = ", ".join(f"'{spelling}{suffix}', '{source}'" for spelling, source in sources.items())
@@ -82,6 +85,11 @@ def _source_name(path: str = "_metadata.file_path") -> Column:
     return F.expr(f"coalesce({named(stem)}, {by_export_name}, {named(folder)}, {named(folder, '.csv')})")
 
 
+def _mentions(path: str, sources: Collection[str]) -> Column:
+    """A rough test for the files of some sources. Spark repeats a filter on files for every line, so it is cheap."""
+    return reduce(or_, map(F.col(path).contains, (*sources, _TRANSLATION_ALIAS)))
+
+
 def _is_large() -> Column:
     """A compressed file may unpack to any size."""
     name = F.col("_metadata.file_name")
@@ -114,7 +122,9 @@ def _small_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _lines_of_large_files(spark: SparkSession, paths: Paths, sources: Collection[str] = KNOWN_SOURCES) -> DataFrame:
-    lines = spark.read.text(paths, lineSep="\n", **_READABLE).where(_is_large() & _source_name().isin(*sources))
+    """The lines of the sources' large files, and of others with similar paths."""
+    is_wanted = _is_large() & _mentions("_metadata.file_path", sources)
+    lines = spark.read.text(paths, lineSep="\n", **_READABLE).where(is_wanted)
     lines = _with_origin(lines, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
     return lines.toDF("file_id", "source_name", "block", "place", "line")
 
@@ -138,9 +148,10 @@ def _describe_files(lines: DataFrame) -> DataFrame:
 
 def _read_files(spark: SparkSession, paths: Paths) -> DataFrame:
     files = _small_files(spark, paths)
-    if _has_large_files(spark, paths):
-        return files.unionByName(cut_into_pieces(_lines_of_large_files(spark, paths), LINES_PER_PIECE))
-    return files
+    if not _has_large_files(spark, paths):
+        return files
+    lines = _lines_of_large_files(spark, paths).where("source_name IS NOT NULL")
+    return files.unionByName(cut_into_pieces(lines, LINES_PER_PIECE))
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,14 +201,14 @@ def read_deliveries(spark: SparkSession, root: str) -> Deliveries:
     files = _small_files(spark, folder)
     if not _has_large_files(spark, folder):
         return Deliveries(files)
-    large = materialize(_describe_files(_lines_of_large_files(spark, folder)))
+    large = materialize(_describe_files(_lines_of_large_files(spark, folder))).where("source_name IS NOT NULL")
     kinds = large.select("source_name", "is_plain").distinct().collect()
     if others := [source for source, is_plain in kinds if not is_plain]:
         lines = _lines_of_large_files(spark, folder, others).join(large.where("NOT is_plain"), "file_id", "semi")
         files = files.unionByName(cut_into_pieces(lines, LINES_PER_PIECE))
     sources = [source for source, is_plain in kinds if is_plain]
     records = spark.read.csv(folder, "record string", **_WHOLE_LINES, **_READABLE).where(_is_large())
-    records = of_sources(_with_origin(records, "record"), *sources)
+    records = records.selectExpr("_metadata.file_path AS file_id", "record").where(_mentions("file_id", sources))
     return Deliveries(files, PlainFiles(sources, large.where("is_plain"), records))
 
 
