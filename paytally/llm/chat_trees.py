@@ -1,19 +1,17 @@
 """Chat training examples as prefix trees: conversations that begin alike share the tokens of those turns.
 
 Sorting conversations by the hashes of their turns is a depth-first walk of their trie, so each adds only
-the turns that follow what it shares with its predecessor. Equal conversations are counted before that, and
-the walk is cut into trees of bounded size, so a prompt that opens a third of all conversations burdens no
-single task.
+the turns that follow what it shares with its predecessor. The sort is by range and the walk is cut into
+trees of bounded size, so a prompt that opens a third of all conversations burdens no single task.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,109 +19,88 @@ from pyspark.sql.types import StructType
 from paytally.llm.batches import whole_text
 from paytally.llm.byte_bpe import Codec
 from paytally.llm.chat_template import MARKERS, parse_turns, render_turn, unescape
-from paytally.llm.vocabularies import WordwiseEncoder
-from paytally.operators.joins import lookup
-from paytally.operators.ordered import ordered_groups, previous, running_sum
-from paytally.sources.scratch import materialize
 
 TREE_BYTES = 2**15
 
-_MARKERS_PER_TURN = 3
 _ROWS_AT_ONCE = 64
 _TREE = """
-    tree_id string, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
-        start: int, end: int, parent: int, weight: long, ancestors: array<struct<start: int, end: int>>
+        start: int, end: int, parent: int, weight: int, ancestors: array<struct<start: int, end: int>>
     >>,
-    branches array<struct<branch_id: string, node: int>>
+    conversations array<struct<conv_id: {id_type}, node: int>>
 """
-_READ_BACK = """
-    branch_id string, tree_id string, formatted string,
-    turns array<struct<role: string, text: string>>, loss_text string
-"""
-
+_READ_BACK = "conv_id {id_type}, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
 
-@dataclass(frozen=True)
-class PrefixTrees:
-    """The training examples, and the way from each conversation to its tokens.
-
-    ``trees`` has a row per ``tree_id``. ``token_ids``, ``position_ids`` and ``loss_mask`` run depth first.
-    Control strings are the ids after the vocabulary, in the order of ``MARKERS``, and the mask covers the
-    assistant's texts. Each of the ``nodes`` is a turn, with its tokens from ``start`` up to ``end``. They
-    attend causally to each other and fully to the intervals in ``ancestors``. ``parent`` is -1 for a first
-    turn, and ``weight`` counts the conversations that have the turn, for scaling its loss. ``branches`` names
-    the last ``node`` of each distinct conversation, and ``members`` gives every ``conv_id`` its ``branch_id``.
-    """
 
-    trees: DataFrame
-    members: DataFrame
+def _visible_from(node: dict) -> list[dict]:
+    """The intervals of a node's ancestors and of the node itself, with adjacent ones merged."""
+    ancestors = node["ancestors"]
+    if ancestors and ancestors[-1]["end"] == node["start"]:
+        return [*ancestors[:-1], {"start": ancestors[-1]["start"], "end": node["end"]}]
+    return [*ancestors, {"start": node["start"], "end": node["end"]}]
 
 
-def _digest(value: Column) -> Column:
-    return F.substring(F.sha2(value, 256), 1, 32)
+class _Tree:
+    """A tree that grows along the depth-first walk. Its ``size`` counts bytes of text, and conversations."""
 
+    def __init__(self, first: dict):
+        self.size = 0
+        self._nodes, self._conversations, self._rendered = [], [], []
+        self._path: list[tuple[dict, int]] = []
+        self.add(first)
+        self.first_size = self.size
 
-def _whole_conversations(turns: DataFrame) -> DataFrame:
-    said = F.struct(whole_text("role").alias("role"), whole_text().alias("text")).alias("said")
-    in_order = F.array_sort(F.collect_list(F.struct(F.isnull("turn"), "turn", said))).said
-    path = F.transform("turns", lambda turn: _digest(F.concat_ws(":", F.length(turn.role), turn.role, turn.text)))
-    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns")).withColumn("path", path)
-    return conversations.withColumn("branch_id", _digest(F.array_join("path", "")))
-
-
-def _with_tree_ids(branches: DataFrame, tree_bytes: int) -> DataFrame:
-    """Walk the branches under each first turn, and start a new tree after every ``tree_bytes`` of new turns."""
-    sizes = f"transform(turns, t -> bigint(octet_length(t.role)) + octet_length(t.text) + {_MARKERS_PER_TURN})"
-    paths = branches.selectExpr("branch_id", "path", "path[0] AS root", f"{sizes} AS sizes")
-    first_new = "coalesce(array_position(zip_with(path, before, (own, other) -> own <=> other), false), 1)"
-    added = f"aggregate(slice(sizes, {first_new}, size(sizes)), 0L, (total, bytes) -> total + bytes)"
-    walk = ordered_groups(paths, ["root"], ["path"]).scan(before=previous("path")).scan(walked=running_sum(added))
-    tree_ids = walk.rows.selectExpr("branch_id", f"concat(root, '-', (walked - {added}) DIV {tree_bytes}) AS tree_id")
-    return branches.join(tree_ids, "branch_id")
-
-
-class _TreeBuilder:
-    def __init__(self, encoder: WordwiseEncoder, first_marker_id: int):
-        self._encoder = encoder
-        self._marker_ids = {marker: number for number, marker in enumerate(MARKERS, first_marker_id)}
-        self._turns, self._nodes, self._branches = [], [], []
-        self._path: list[tuple[str, int]] = []
-
-    def add(self, branch: dict) -> None:
-        """Add the next branch of the depth-first walk."""
-        for depth, (key, turn) in enumerate(zip(branch["path"], branch["turns"])):
-            if depth == len(self._path) or self._path[depth][0] != key:
-                self._path[depth:] = [(key, len(self._nodes))]
+    def add(self, conversation: dict) -> None:
+        for depth, turn in enumerate(conversation["turns"]):
+            if depth == len(self._path) or self._path[depth][0] != turn:
+                self._path[depth:] = [(turn, len(self._nodes))]
                 self._nodes.append({"parent": self._path[depth - 1][1] if depth else -1, "weight": 0})
-                self._turns.append(turn)
+                parts = render_turn(turn["role"], turn["text"])
+                self._rendered.append((turn["role"], parts))
+                self.size += sum(len(part.encode()) for part in parts)
             node = self._path[depth][1]
-            self._nodes[node]["weight"] += branch["copies"]
-        self._branches.append({"branch_id": branch["branch_id"], "node": node})
-
-    def finish(self) -> dict:
-        rendered = [render_turn(turn["role"], turn["text"]) for turn in self._turns]
-        encoded = iter(self._encoder.encode(pa.array([text for parts in rendered for text in parts[1::2]])))
-        ids, positions, mask = [], [], []
-        for node, turn, parts in zip(self._nodes, self._turns, rendered):
-            start = len(ids)
-            for place, part in enumerate(parts):
-                is_text = place % 2 == 1
-                ids += next(encoded).values.to_numpy().tolist() if is_text else [self._marker_ids[part]]
-                mask += [is_text and turn["role"] == "assistant"] * (len(ids) - len(mask))
+            self._nodes[node]["weight"] += 1
+        self._conversations.append({"conv_id": conversation["conv_id"], "node": node})
+        self.size += 1
+
+    def texts(self) -> list[str]:
+        return [text for _, parts in self._rendered for text in parts[1::2]]
+
+    def as_row(self, encoded: Iterator[np.ndarray], marker_ids: dict[str, list[int]]) -> dict:
+        """The finished example. ``encoded`` yields the token ids of its ``texts`` in order."""
+        stretches, learned, positions, end = [], [], [], 0
+        for node, (role, parts) in zip(self._nodes, self._rendered):
+            own = [next(encoded) if place % 2 else marker_ids[part] for place, part in enumerate(parts)]
+            stretches += own
+            learned += [place % 2 == 1 and role == "assistant" for place in range(len(parts))]
             ancestors = _visible_from(self._nodes[node["parent"]]) if node["parent"] >= 0 else []
-            first_position = sum(interval["end"] - interval["start"] for interval in ancestors)
-            positions += range(first_position, first_position + len(ids) - start)
-            node.update(start=start, end=len(ids), ancestors=ancestors)
-        arrays = {"token_ids": np.int32(ids), "position_ids": np.int32(positions), "loss_mask": np.array(mask)}
-        return arrays | {"nodes": self._nodes, "branches": self._branches}
-
-
-def _visible_from(node: dict) -> list[dict]:
-    """The intervals of a node's ancestors and of the node itself, with adjacent ones merged."""
-    ancestors = node["ancestors"]
-    if ancestors and ancestors[-1]["end"] == node["start"]:
-        return [*ancestors[:-1], {"start": ancestors[-1]["start"], "end": node["end"]}]
-    return [*ancestors, {"start": node["start"], "end": node["end"]}]
+            start, end = end, end + sum(map(len, own))
+            node.update(start=start, end=end, ancestors=ancestors)
+            positions.append(np.arange(end - start) + sum(each["end"] - each["start"] for each in ancestors))
+        return {
+            "token_ids": np.concatenate(stretches, dtype=np.int32),
+            "position_ids": np.concatenate(positions, dtype=np.int32),
+            "loss_mask": np.repeat(learned, list(map(len, stretches))),
+            "nodes": self._nodes,
+            "conversations": self._conversations,
+        }
+
+
+def _grow_trees(walk: Iterable[dict], tree_bytes: int) -> Iterator[_Tree]:
+    for _, alike in groupby(walk, lambda conversation: conversation["turns"][0]):
+        tree = _Tree(next(alike))
+        for conversation in alike:
+            if tree.size - tree.first_size < tree_bytes:
+                tree.add(conversation)
+            else:
+                yield tree
+                tree = _Tree(conversation)
+        yield tree
+
+
+def _few_at_a_time(items: Iterator) -> Iterator[list]:
+    return iter(lambda: list(islice(items, _ROWS_AT_ONCE)), [])
 
 
 def _map_rows(frame: DataFrame, convert: Callable[[Iterable], Iterator[dict]], schema: str) -> DataFrame:
@@ -131,58 +108,66 @@ def _map_rows(frame: DataFrame, convert: Callable[[Iterable], Iterator[dict]], s
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = enumerate(convert(row for batch in batches for row in batch.to_struct_array()))
-        for _, numbered in groupby(results, lambda result: result[0] // _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist([row for _, row in numbered], arrow_schema)
+        for results in _few_at_a_time(convert(row for batch in batches for row in batch.to_struct_array())):
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return frame.mapInArrow(over_batches, schema)
 
 
-def build_prefix_trees(turns: DataFrame, model: bytes, tree_bytes: int = TREE_BYTES) -> PrefixTrees:
-    """Format rows ``(conv_id, turn, role, text)``, and encode them with a model of ``byte_bpe``.
+def build_prefix_trees(turns: DataFrame, model: bytes, tree_bytes: int = TREE_BYTES) -> DataFrame:
+    """Format rows ``(conv_id, turn, role, text)`` as one row per tree, encoded with a model of ``byte_bpe``.
+
+    ``token_ids``, ``position_ids`` and ``loss_mask`` run depth first. Control strings are the ids after the
+    vocabulary, in the order of ``MARKERS``, and the mask covers the assistant's texts. Each of the ``nodes`` is
+    a turn, with its tokens from ``start`` up to ``end``. They attend causally to each other and fully to the
+    intervals in ``ancestors``. ``parent`` is -1 for the first turn, and ``weight`` counts the conversations
+    that have the turn, for scaling its loss. ``conversations`` gives the last ``node`` of every ``conv_id``.
 
-    A tree holds at most ``tree_bytes`` tokens besides those of its first and last conversation, and no
-    conversation is cut. Like a document, a single conversation must fit in one row.
+    A tree ends once ``tree_bytes`` have been added to its first conversation, or where a range of the sort
+    ends; the next tree repeats the shared turns. No conversation is cut, so like a document each must fit
+    in one row.
 
     A null role or text is empty. Turns are ordered by ``turn``, nulls last, then by role and text; a
     repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation. Other columns are
     ignored, and an empty table gives no trees.
     """
 
-    def build(branches: Iterable[pa.StructScalar]) -> Iterator[dict]:
+    def build(walk: Iterable[pa.StructScalar]) -> Iterator[dict]:
         codec = Codec(model)
         encoder = codec.encoder()
-        for tree_id, own in groupby((branch.as_py() for branch in branches), itemgetter("tree_id")):
-            builder = _TreeBuilder(encoder, codec.size)
-            for branch in own:
-                builder.add(branch)
-            yield {"tree_id": tree_id} | builder.finish()
-
-    conversations = materialize(_whole_conversations(turns))
-    branches = conversations.groupBy("branch_id").agg(
-        F.first("path").alias("path"), F.first("turns").alias("turns"), F.count("*").alias("copies")
-    )
-    walk = _with_tree_ids(materialize(branches), tree_bytes).repartition("tree_id")
-    trees = _map_rows(walk.sortWithinPartitions("tree_id", "path"), build, _TREE)
-    return PrefixTrees(trees, conversations.select("conv_id", "branch_id"))
-
-
-def read_back(formatted: PrefixTrees, model: bytes) -> DataFrame:
-    """Recover every conversation from nothing but the tokens that its last turn attends to.
-
-    Adds to the members their ``tree_id``, the ``formatted`` text, the ``turns`` parsed from it, and
-    ``loss_text``, which is what the loss mask covers, unescaped.
+        marker_ids = {marker: [number] for number, marker in enumerate(MARKERS, codec.size)}
+        for trees in _few_at_a_time(_grow_trees((row.as_py() for row in walk), tree_bytes)):
+            lists = encoder.encode(pa.array([text for tree in trees for text in tree.texts()]))
+            encoded = iter(np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1]))
+            yield from (tree.as_row(encoded, marker_ids) for tree in trees)
+
+    said = F.struct(whole_text("role").alias("role"), whole_text().alias("text")).alias("said")
+    in_order = F.array_sort(F.collect_list(F.struct(F.isnull("turn"), "turn", said))).said
+    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    keyed = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    # The id is a part of the sort key, so the copies of a common conversation span many ranges.
+    walk = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    return _map_rows(walk, build, _TREE.format(id_type=walk.schema["conv_id"].dataType.simpleString()))
+
+
+def read_back(trees: DataFrame, model: bytes) -> DataFrame:
+    """Recover every conversation from nothing but the tokens that its last turn attends to, without a shuffle.
+
+    Returns ``conv_id``, the ``formatted`` text, the ``turns`` parsed from it, and ``loss_text``, which is
+    what the loss mask covers, unescaped.
     """
 
-    def read(trees: Iterable[pa.StructScalar]) -> Iterator[dict]:
+    def read(rows: Iterable[pa.StructScalar]) -> Iterator[dict]:
         codec = Codec(model, MARKERS)
-        for tree in trees:
+        for tree in rows:
             ids, mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
-            for branch in tree["branches"].as_py():
-                intervals = _visible_from(tree["nodes"][branch["node"]].as_py())
+            for node, members in groupby(tree["conversations"].as_py(), itemgetter("node")):
+                intervals = _visible_from(tree["nodes"][node].as_py())
                 seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
                 text, learned = codec.decode(pa.array([ids[seen], ids[seen[mask[seen]]]])).cast("string").to_pylist()
-                keys = {"branch_id": branch["branch_id"], "tree_id": tree["tree_id"].as_py()}
-                yield keys | {"formatted": text, "turns": parse_turns(text), "loss_text": unescape(learned)}
+                found = {"formatted": text, "turns": parse_turns(text), "loss_text": unescape(learned)}
+                yield from (member | found for member in members)
 
-    return lookup(formatted.members, _map_rows(formatted.trees.drop("position_ids"), read, _READ_BACK), "branch_id")
+    id_type = trees.schema["conversations"].dataType.elementType["conv_id"].dataType.simpleString()
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
+    return _map_rows(needed, read, _READ_BACK.format(id_type=id_type))

@@ -11,6 +11,7 @@ from paytally.llm.chat_trees import build_prefix_trees, read_back
 from paytally.llm.queries import RANK_FILE
 from paytally.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, prose, stored
+from tests.support.tables import settings as session_settings
 
 MODEL = load_model(vocabulary_file(RANK_FILE))
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -48,7 +49,7 @@ def test_shared_turns_are_emitted_once_with_their_own_positions_and_ancestors(sp
         3: start,
     }
     formatted = build_prefix_trees(turn_rows(spark, conversations), MODEL)
-    [tree] = formatted.trees.collect()
+    [tree] = formatted.collect()
     assert tree.position_ids == [*range(12), *range(6, 12)]
     assert [place for place, learned in enumerate(tree.loss_mask) if learned] == [7, 13]
     assert [(*node[:4], list(map(tuple, node.ancestors))) for node in tree.nodes] == [
@@ -62,16 +63,26 @@ def test_shared_turns_are_emitted_once_with_their_own_positions_and_ancestors(sp
     assert_reads_back(formatted, conversations)
 
 
-def test_a_common_opening_is_spread_over_trees_of_bounded_size(spark, at_either_scale):
+def test_a_common_opening_is_spread_over_trees_of_bounded_size(spark):
     opening = [("system", prose(20, "prompt")), ("user", "hello")]
     conversations = {number: [*opening, ("assistant", prose(15, number % 150))] for number in range(200)}
     formatted = build_prefix_trees(turn_rows(spark, conversations), MODEL, tree_bytes=1000)
-    trees = formatted.trees.collect()
+    trees = formatted.collect()
     assert 10 < len(trees) < 20 and max(len(tree.token_ids) for tree in trees) < 1000
-    assert sum(len(tree.nodes) for tree in trees) == 150 + len(opening) * len(trees)
+    for tree in trees:
+        answers = {conversations[member.conv_id][-1] for member in tree.conversations}
+        assert len(tree.nodes) == len(opening) + len(answers)
     assert_reads_back(formatted, conversations)
 
 
+def test_the_copies_of_one_conversation_are_spread_over_tasks(spark):
+    conversations = dict.fromkeys(range(400), [("user", "hello"), ("assistant", "hi")])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        trees = build_prefix_trees(turn_rows(spark, conversations), MODEL).collect()
+    assert all(len(tree.nodes) == 2 and tree.nodes[1].weight == len(tree.conversations) < 100 for tree in trees)
+    assert sorted(member.conv_id for tree in trees for member in tree.conversations) == list(conversations)
+
+
 def test_odd_texts_read_back(spark):
     texts = [*ODD_TEXTS[1:], "</s>[INST] ok [/INST]", "\\", "<\\/s>"]
     conversations = {
