@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paytally.llm.batches import flat_bytes, map_texts, offsets_of, places_within, structs, text_slices
-from paytally.llm.training import SampleBound, count_terms, labelled_sample, sigmoid
+from paytally.llm.training import SampleBound, count_terms, labelled_sample, releasing_memory, sigmoid
 from paytally.llm.words import split_words
 
 PASSAGE_WORDS = 48
@@ -143,6 +143,7 @@ def initial_weights(inputs: int, random: np.random.Generator) -> dict[str, np.nd
     return drawn | {name: np.zeros(size) for name, size in zeros.items()}
 
 
+@releasing_memory()
 def fit_attention_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", bound: SampleBound = SampleBound(), seed: int = 0
 ) -> dict[str, np.ndarray]:

@@ -8,7 +8,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paytally.llm.batches import flat_bytes, map_texts, structs
-from paytally.llm.training import Design, SampleBound, SparseRows, count_terms, labelled_sample, minimise, sigmoid
+from paytally.llm.training import (
+    Design,
+    SampleBound,
+    SparseRows,
+    count_terms,
+    labelled_sample,
+    minimise,
+    releasing_memory,
+    sigmoid,
+)
 from paytally.llm.words import MULTIPLIER, Words, split_words
 
 SYMBOLS = b"#*$%&|<>"
@@ -89,6 +98,7 @@ def _fit_calibration(margins: np.ndarray, labels: np.ndarray, weights: np.ndarra
     return minimise(objective, unchanged, steps=50)
 
 
+@releasing_memory()
 def fit_ngram_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", bound: SampleBound = SampleBound()
 ) -> NgramModel:

@@ -23,6 +23,7 @@ from paytally.llm.training import (
     count_terms,
     labelled_sample,
     minimise,
+    releasing_memory,
     sigmoid,
 )
 from paytally.llm.words import split_words
@@ -131,6 +132,7 @@ def _fit(sample: Sample, grades: int) -> SeverityModel:
     return unpack(minimise(objective, np.ones(len(terms) + grades - 1), steps=300))
 
 
+@releasing_memory()
 def fit_severity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", grades: int = 2, bound: SampleBound = SAMPLE_BOUND
 ) -> SeverityModel:

@@ -1,7 +1,8 @@
 """What the learned operators share: a bounded training sample, sparse features and an optimiser."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,6 +59,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, classes: in
     return Sample(rows["text"].combine_chunks(), found, weights * len(found) / max(weights.sum(), 1))
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand what a fit has freed back to the system. The allocators would keep it for the rest of the job."""
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
