@@ -50,16 +50,18 @@ def publish_tables(tables: Mapping[str, DataFrame], out: str, formats: Collectio
     if not tables or not set(formats) <= set(FORMATS):
         raise ValueError(f"Name at least one table, and formats among {', '.join(FORMATS)}")
     spark, run = next(iter(tables.values())).sparkSession, uuid.uuid4().hex
-    outputs = {f"{name}.{kind}": (tables[name], kind) for name, kind in product(tables, formats)}
-
-    def draft(path: str) -> None:
-        (rows, kind), folder = outputs[path], f"{out}/_drafts/{run}/{path}"
-        if kind == "csv":
-            write_csv(rows, folder)
-        else:
-            rows.write.parquet(folder)
-
-    side_by_side(spark, draft, outputs)
+    outputs = dict.fromkeys(f"{name}.{kind}" for name, kind in product(tables, formats))
+
+    def draft(name: str) -> None:
+        rows, stem = tables[name], f"{out}/_drafts/{run}/{name}"
+        if "parquet" in formats:
+            rows.write.parquet(f"{stem}.parquet")
+            # The CSV is made from these files, so that the table's scans and joins run only once.
+            rows = spark.read.schema(rows.schema).parquet(f"{stem}.parquet")
+        if "csv" in formats:
+            write_csv(rows, f"{stem}.csv")
+
+    side_by_side(spark, draft, tables)
     folder = Location(spark, out)
     for path in outputs:
         if folder.has(path):

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from paytally.sources.schemas import FEEDS, SOURCES, table_name
 from paytally.statements import statement
@@ -89,6 +90,17 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting(frame):
+    """The same rows, and an accumulator that goes up by one each time that Spark computes one of them."""
+    computed = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count():
+        computed.add(1)
+        return True
+
+    return frame.where(F.udf(count, "boolean").asNondeterministic()()), computed
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -7,12 +7,12 @@ import pytest
 
 from paytally.cli import main
 from paytally.models.catalog import MART
-from paytally.plans.handover import AMOUNTS, publish_plain_tables
+from paytally.plans.handover import AMOUNTS, publish_plain_tables, publish_tables
 from paytally.plans.retention import buyer_data_retention
 from paytally.sources.landed import read_source
 from paytally.sources.schemas import SOURCES, table_name
 from tests.support import plain_csv
-from tests.support.tables import assert_rows, item, order, payment, read_rows, stated, write_tables
+from tests.support.tables import assert_rows, counting, item, order, payment, read_rows, stated, write_tables
 
 
 def test_plain_readers_find_the_corrected_tables_at_fixed_paths(spark, odd_root, tmp_path):
@@ -43,6 +43,28 @@ def test_a_later_run_replaces_a_table_even_by_an_empty_one(spark, odd_root, empt
     assert plain_csv.read(file.read_text()) == (list(SOURCES["sellers"]), [])
 
 
+def test_a_table_is_computed_once_for_both_formats(spark, tmp_path):
+    rows, computed = counting(spark.range(5))
+    publish_tables({"numbers": rows}, str(tmp_path))
+    assert computed.value == 5
+
+
+def test_the_csv_is_the_same_with_or_without_parquet_beside_it(spark, tmp_path):
+    # The texts are made up for the test.
+    texts = [None, "", "NA", " padded ", 'a "quote", and\r\ntwo lines', "ação"]
+    times = [None, datetime(1500, 1, 1), datetime(2023, 3, 12, 2, 30, 0, 1)]
+    reviews = [{"review_comment_message": text, "review_creation_date": at} for text in texts for at in times]
+    root = write_tables(tmp_path / "in", order_reviews=reviews * 2)
+    rows = read_source(spark, root, "order_reviews").selectExpr("*", "map('b', '1', 'a', '2') AS `odd.name 1`", "-0D")
+    tables = {"filled": rows, "empty": rows.limit(0)}
+    publish_tables(tables, str(tmp_path / "both"))
+    publish_tables(tables, str(tmp_path / "alone"), ["csv", "csv"])
+    for name in tables:
+        (both,), (alone,) = ((tmp_path / out / f"{name}.csv").glob("*.csv") for out in ("both", "alone"))
+        assert both.read_bytes() == alone.read_bytes()
+    assert not list((tmp_path / "alone").rglob("*.parquet"))
+
+
 def test_only_inactive_buyers_without_a_case_are_erased(spark, tmp_path):
     # The people and their texts are made up for the test.
     ordered = {"gone": datetime(2022, 12, 31), "case": datetime(2022, 1, 1), "edge": datetime(2023, 1, 1), "new": None}
