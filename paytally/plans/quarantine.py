@@ -15,7 +15,7 @@ from paytally.quality.rules import check_rules
 from paytally.quality.suite import rules_of
 from paytally.session import side_by_side
 from paytally.sources.landed import read_source, write_sources
-from paytally.sources.scratch import materialize, scratch_folder
+from paytally.sources.scratch import materialize, scratch_folder, unsorted_writes
 from paytally.sources.tables import Table
 from paytally.sources.versions import publishing
 
@@ -69,10 +69,13 @@ def quarantine_bad_orders(spark: SparkSession, root: str, out: str | None = None
     reasons = held.select("order_id", "reason")
 
     def with_reason(name: str) -> tuple[str, DataFrame]:
-        return name, materialize(lookup(read_source(spark, root, name), reasons, "order_id", nulls_match=True))
+        rows = lookup(read_source(spark, root, name), reasons, "order_id", nulls_match=True)
+        # Stored apart, the held rows can be read without the clean ones.
+        return name, materialize(rows.withColumn("is_held", F.isnotnull("reason")), partition_by="is_held")
 
-    judged = side_by_side(spark, with_reason, _SOURCES)
+    with unsorted_writes(spark, partitions=2):
+        judged = side_by_side(spark, with_reason, _SOURCES)
     with publishing(spark, f"{out}/quarantine") as folder:
-        write_sources({name: rows.where("reason IS NOT NULL") for name, rows in judged}, folder)
-        _store_verified_mart(spark, {name: rows.where("reason IS NULL") for name, rows in judged}, f"{out}/{MART}")
+        write_sources({name: rows.where("is_held").drop("is_held") for name, rows in judged}, folder)
+        _store_verified_mart(spark, {name: rows.where("NOT is_held") for name, rows in judged}, f"{out}/{MART}")
     return held

@@ -12,7 +12,7 @@ from paytally.plans.quarantine import quarantine_bad_orders
 from paytally.quality.rules import AcceptedValues, Between, Relationship, check_rules
 from paytally.quality.suite import RULES, dq_not_null, dq_suite
 from paytally.queries import QUERIES
-from paytally.sources.landed import landed_sources
+from paytally.sources.landed import landed_sources, write_sources
 from paytally.sources.schemas import SOURCES
 from paytally.sources.tables import Table
 from tests.support import plain_csv
@@ -123,6 +123,33 @@ def test_quarantined_and_clean_rows_add_up_to_the_input(spark, odd_root, clean_r
     )
 
 
+def test_the_quarantine_is_written_without_reading_clean_rows(spark, at_either_scale, tmp_path, monkeypatch):
+    ids = ["clean", "", "twice", "twice", None]
+    root = write_tables(
+        tmp_path / "in",
+        orders=map(order, ids),
+        order_items=[item(order_id, 5) for order_id in [*ids, "unknown"]],
+        order_payments=[payment("clean", 5)],
+    )
+    scanned = {}
+
+    def count_and_write(sources, folder):
+        for name, rows in sources.items():
+            rows.collect()
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            scanned[name] = scan.metrics().apply("numOutputRows").value()
+        write_sources(sources, folder)
+
+    monkeypatch.setattr("paytally.plans.quarantine.write_sources", count_and_write)
+    out = str(tmp_path / "out")
+    held = [("twice", "repeated_order", 2, 2, 0), (None, "null_order_id", 1, 1, 0)]
+    assert_rows(quarantine_bad_orders(spark, root, out), [*held, ("unknown", "unknown_order", 0, 1, 0)])
+    assert_rows(Table(spark, f"{out}/{MART}").read().select("order_id"), [("clean",), ("",)])
+    payments = landed_sources(spark, f"{out}/quarantine", extra_columns=True)["order_payments"]
+    assert payments.isEmpty() and payments.columns == [*SOURCES["order_payments"], "reason"]
+    assert scanned == {"orders": 3, "order_items": 4, "order_payments": 0}
+
+
 def test_commands_fail_when_a_rule_does(spark, clean_root, odd_root, tmp_path):
     assert main(["test", clean_root]) == 0
     assert main(["test", odd_root]) == 1

@@ -7,10 +7,10 @@ import pytest
 
 from paytally.operators.rows import report_frame
 from paytally.sources import tables
-from paytally.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from paytally.sources.scratch import materialize, scratch_folder, short_lived_scratch, unsorted_writes
 from paytally.sources.tables import Table
 from paytally.sources.versions import Versions
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, settings
 
 
 @pytest.fixture
@@ -129,6 +129,20 @@ def test_short_lived_scratch_ends_with_its_block_and_spares_the_rest(spark, fram
     assert_rows(materialize(lasting), [("a", 1)])
 
 
+def test_unsorted_writes_end_with_their_block_and_respect_a_limit_that_is_set(spark, tmp_path):
+    def sorts():
+        (plan,) = spark.sql("EXPLAIN INSERT INTO halves SELECT id, id % 2 FROM range(9)").first()
+        return "Sort [" in plan
+
+    spark.sql(f"CREATE TABLE halves (id bigint) USING parquet PARTITIONED BY (half bigint) LOCATION '{tmp_path}'")
+    with unsorted_writes(spark, 2):
+        assert not sorts()
+    assert sorts()
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}), unsorted_writes(spark, 2):
+        assert sorts()
+    spark.sql("DROP TABLE halves")
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
