@@ -52,10 +52,13 @@ def orders_to_hold(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
 
 def _store_verified_mart(spark: SparkSession, clean_sources: Mapping[str, DataFrame], location: str) -> None:
     models = Models.over(clean_sources)
-    models[MART] = materialize(models[MART])
-    if broken := check_rules(models, rules_of(_VERIFIED_MODELS)).where("NOT passed").collect():
-        raise RuntimeError(f"Rules still fail after quarantine: {broken}")
-    Table(spark, location).replace(models[MART])
+
+    def verify(stored: DataFrame) -> None:
+        models[MART] = stored
+        if broken := check_rules(models, rules_of(_VERIFIED_MODELS)).where("NOT passed").collect():
+            raise RuntimeError(f"Rules still fail after quarantine: {broken}")
+
+    Table(spark, location).replace(models[MART], verify=verify)
 
 
 def quarantine_bad_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -150,6 +150,28 @@ def test_the_quarantine_is_written_without_reading_clean_rows(spark, at_either_s
     assert scanned == {"orders": 3, "order_items": 4, "order_payments": 0}
 
 
+def test_the_verified_mart_is_published_without_a_copy(spark, clean_root, tmp_path, monkeypatch):
+    verified = []
+
+    def note_and_check(models, rules):
+        verified.extend(models[MART].inputFiles())
+        return check_rules(models, rules)
+
+    monkeypatch.setattr("paytally.plans.quarantine.check_rules", note_and_check)
+    quarantine_bad_orders(spark, clean_root, str(tmp_path / "out"))
+    assert verified and sorted(verified) == sorted(Table(spark, f"{tmp_path}/out/{MART}").read().inputFiles())
+
+
+def test_a_rule_that_fails_after_quarantine_leaves_both_outputs(spark, odd_root, clean_root, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    quarantine_bad_orders(spark, clean_root, out)
+    monkeypatch.setattr("paytally.plans.quarantine.rules_of", lambda _: [Between(MART, "item_count", greatest=0)])
+    with pytest.raises(RuntimeError, match="Rules still fail"):
+        quarantine_bad_orders(spark, odd_root, out)
+    assert_rows(Table(spark, f"{out}/{MART}").read().select("order_id"), [("o",)])
+    assert all(rows.isEmpty() for rows in landed_sources(spark, f"{out}/quarantine").values())
+
+
 def test_commands_fail_when_a_rule_does(spark, clean_root, odd_root, tmp_path):
     assert main(["test", clean_root]) == 0
     assert main(["test", odd_root]) == 1
