Cut a batch's long files into pieces only once

Symptom: For a batch of 16 MB or more, stream_land_sources searched all texts for long files again for the headers, for each source and for the ledger.
Evidence: The batch was scanned 22 times, and 11 of 27 stages did only that search. A long file would be split and shuffled four times.
Fix: The pieces of long files are stored once per batch, each source in files of its own. A batch without long files goes on with its whole files alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 273 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.03 -> 4.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 640 -> 661 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 48.85 -> 24.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 280 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 4.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -15,12 +15,25 @@ from paytally.sources.csv_schema import header_columns
 from paytally.sources.csv_text import MISFITS, of_sources, read_typed, with_header
 from paytally.sources.landed import find_source, growing_table, read_source, stream_source
 from paytally.sources.schemas import KNOWN_SOURCES, SOURCES, Columns
-from paytally.sources.scratch import scratch_folder
+from paytally.sources.scratch import materialize, reads_little, scratch_folder, unsorted_writes
 from paytally.sources.tables import Table
 from paytally.streaming.lookups import by_bucket
 from paytally.streaming.running import catch_up, each_batch
 
 
+def _with_pieces_stored(files: DataFrame) -> DataFrame:
+    """The same rows, with long files found and cut into pieces once rather than by every step that reads them."""
+    if reads_little(files):
+        return files
+    # With each source in files of its own, Parquet statistics skip the others. An unknown name may not suit a path.
+    known_source = F.when(F.col("source_name").isin(*KNOWN_SOURCES), F.col("source_name"))
+    pieces = files.where("piece IS NOT NULL").withColumn("known_source", known_source)
+    with unsorted_writes(files.sparkSession, partitions=len(KNOWN_SOURCES) + 1):
+        stored = materialize(pieces, partition_by="known_source").drop("known_source")
+    whole = files.where("piece IS NULL")
+    return whole.unionByName(stored) if stored.inputFiles() else whole
+
+
 def _append_records(files: DataFrame, source: str, columns: Columns, out: str, batch: int) -> DataFrame:
     """Land one source's files; return each landed record's file and filled fields, as read back from the table."""
     typed = read_typed(of_sources(files, source), SOURCES.get(source, {}) | columns)
@@ -54,7 +67,11 @@ def keep_landing(deliveries: DataFrame, out: str) -> DataStreamWriter:
     ``<out>/ledger`` gets one row per file. Columns without a declared type land as text, because values
     that are yet to come might not fit an inferred one.
     """
-    return each_batch(deliveries, out, lambda files, batch: _land_batch(read_file_table(files), out, batch))
+
+    def land(files: DataFrame, batch: int) -> None:
+        _land_batch(_with_pieces_stored(read_file_table(files)), out, batch)
+
+    return each_batch(deliveries, out, land)
 
 
 def keep_landing_arrivals(arrivals: DataFrame, out: str) -> DataStreamWriter:

@@ -126,6 +126,41 @@ def test_the_ledger_lists_every_delivery(spark, any_root):
     assert_rows(QUERIES["stream_land_sources"](spark, any_root), ledger_of(read_rows(any_root, "csv_files")))
 
 
+@pytest.fixture
+def appended_plans(monkeypatch):
+    """The plan of what was last appended to each table, by the table's name."""
+    plans, append = {}, Table.append
+
+    def note_and_append(table, rows, batch):
+        plans[table.location.rpartition("/")[2]] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return append(table, rows, batch)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    return plans
+
+
+@pytest.mark.parametrize("longest", [30, 2**20], ids=["some_long", "none_long"])
+def test_long_files_are_cut_once_for_all_tables(spark, as_if_large, appended_plans, tmp_path, monkeypatch, longest):
+    monkeypatch.setattr("paytally.sources.csv_folder.WHOLE_FILE_BYTES", longest)
+    monkeypatch.setattr("paytally.sources.csv_folder.LINES_PER_PIECE", 2)
+    # The files are made up for the test.
+    text = '\ufefforder_id,order_approved_at\r\no1,bad\r\n\r\n"o\n2",NA\r\n,\r\no1,bad\r\no3,2023-01-01'
+    delivered = [
+        (1, "orders", text),
+        (2, "orders", text),
+        (3, "orders", "order_id\no4\n"),
+        (4, "sellers", "seller_id,seller_city,seller_state\n"),
+        *((5 + place, name, text + '"') for place, name in enumerate(["", None, "Orders", "a/b=c" * 99])),
+    ]
+    files = [dict(zip(("file_id", "source_name", "csv_text"), file)) for file in delivered]
+    root, out = write_tables(tmp_path / "in", csv_files=files), str(tmp_path / "out")
+    assert_rows(QUERIES["stream_land_sources"](spark, root, out), ledger_of(files))
+    records = plain_csv.typed_records(files, "orders", SOURCES["orders"])
+    assert_rows(read_source(spark, out, "orders", extra_columns=True).drop("_misfits"), records)
+    assert appended_plans["raw_orders"].count("InMemoryRelation") == 1
+    assert not any("Rebalance" in plan for plan in appended_plans.values())
+
+
 def updates_at(*minutes):
     times = [{"update_id": minute, "changed_at": START + timedelta(minutes=minute)} for minute in minutes]
     return [time | {"received_at": START, "change_kind": "upsert"} | payment("o", 1) for time in times]
