Scan the delivered files once for the ledger

Symptom: stream_land_sources scanned each batch twice for its ledger, once to list the files and once for the width of their headers.
Evidence: The ledger's first stage held two scans of the batch, and sent two rows per known file into the shuffle besides its counts.
Fix: One scan gives each file's source and header width. The records are still counted in the landed tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 273 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.03 -> 4.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 640 -> 661 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 48.85 -> 24.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 280 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 4.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,6 +1,6 @@
 """Landing files and checking payments as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,13 +21,17 @@ from paytally.streaming.lookups import by_bucket
 from paytally.streaming.running import catch_up, each_batch
 
 
+def _if_known(value: Column) -> Column:
+    """The value for a file of a known source, and otherwise null."""
+    return F.when(F.col("source_name").isin(*KNOWN_SOURCES), value)
+
+
 def _with_pieces_stored(files: DataFrame) -> DataFrame:
     """The same rows, with long files found and cut into pieces once rather than by every step that reads them."""
     if reads_little(files):
         return files
     # With each source in files of its own, Parquet statistics skip the others. An unknown name may not suit a path.
-    known_source = F.when(F.col("source_name").isin(*KNOWN_SOURCES), F.col("source_name"))
-    pieces = files.where("piece IS NOT NULL").withColumn("known_source", known_source)
+    pieces = files.where("piece IS NOT NULL").withColumn("known_source", _if_known(F.col("source_name")))
     with unsorted_writes(files.sparkSession, partitions=len(KNOWN_SOURCES) + 1):
         stored = materialize(pieces, partition_by="known_source").drop("known_source")
     whole = files.where("piece IS NULL")
@@ -44,9 +48,11 @@ def _append_records(files: DataFrame, source: str, columns: Columns, out: str, b
 
 
 def _ledger_entries(files: DataFrame, landed: list[DataFrame]) -> DataFrame:
-    widths = with_header(of_sources(files, *KNOWN_SOURCES)).selectExpr("file_id", "size(header) AS width")
-    delivered = files.selectExpr("file_id", "source_name", "int(NULL) AS filled")
-    return stack([delivered, widths, *landed]).groupBy("file_id").agg(
+    # An ignored file needn't be CSV at all, so its text is not parsed.
+    headed = with_header(files.withColumn("csv_text", _if_known(F.col("csv_text")).otherwise("")))
+    width = _if_known(F.size("header")).alias("width")
+    delivered = headed.select("file_id", "source_name", width, F.expr("int(NULL) AS filled"))
+    return stack([delivered, *landed]).groupBy("file_id").agg(
         F.expr("max(source_name) AS source_name"),
         F.expr("if(max(width) IS NULL, 'ignored', 'landed') AS outcome"),
         F.expr("count(filled) AS row_count"),

@@ -161,6 +161,23 @@ def test_long_files_are_cut_once_for_all_tables(spark, as_if_large, appended_pla
     assert not any("Rebalance" in plan for plan in appended_plans.values())
 
 
+def test_the_ledger_scans_a_batch_once_even_with_odd_deliveries(spark, at_either_scale, appended_plans, tmp_path):
+    # The files are made up for the test.
+    delivered = [
+        (1, "orders", "order_id,customer_id\no1,NA\n"),
+        (1, "orders", "order_id,customer_id\no1,NA\n"),
+        (2, "orders", ""),
+        (3, "notes", 'note\n"unclosed'),
+        (None, "orders", "order_id,customer_id\no2,c2\n"),
+        (None, "scraps", "order_id,customer_id\n"),
+    ]
+    files = [dict(zip(("file_id", "source_name", "csv_text"), file)) for file in delivered]
+    ledger = QUERIES["stream_land_sources"](spark, write_tables(tmp_path, csv_files=files))
+    landed = [(1, "orders", "landed", 2, 2), (2, "orders", "landed", 0, 0), (None, "scraps", "landed", 1, 0)]
+    assert_rows(ledger, [*landed, (3, "notes", "ignored", 0, 0)])
+    assert appended_plans["ledger"].count("InMemoryRelation") == 1
+
+
 def updates_at(*minutes):
     times = [{"update_id": minute, "changed_at": START + timedelta(minutes=minute)} for minute in minutes]
     return [time | {"received_at": START, "change_kind": "upsert"} | payment("o", 1) for time in times]
