@@ -232,8 +232,10 @@ def rows_scanned(spark, action):
 
     earlier = newest_job()
     action()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(earlier + 1, newest_job() + 1))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(earlier + 1, newest_job() + 1))
+    # A long session forgets skipped stages first, however recent. They have read nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
